@@ -1,0 +1,60 @@
+"""Exact quantiles and ranks, computed from counts of distinct values instead of from sorted rows.
+
+Counting is an ordinary aggregation that spreads a hot group over all tasks. Only the distinct values are then put in
+order, and a ``slice_width`` shares even those between tasks. Nothing holds a group's values in memory.
+"""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lapledger.operators.joins import lookup
+from lapledger.operators.ordered import Ordering, steps_of, sum_before, sum_of_group, with_running
+
+
+def distribution(
+    rows: DataFrame, group: Sequence[str], value: str, slice_width: int | None = None, weight: str | None = None
+) -> DataFrame:
+    """One row per group and distinct numeric ``value``, null included, ready to be aggregated with ``quantile``.
+
+    ``n`` counts the rows with that value, or sums their ``weight``. ``n_below`` does so for the group's smaller values
+    and ``n_values`` for all its non-null ones.
+    """
+    counts = rows.groupBy(*group, value).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
+    known = F.expr(f"IF({value} IS NULL, 0, n)")
+    ordering = Ordering(group, [value], [steps_of(value, slice_width)] if slice_width else [])
+    return with_running(counts, ordering, n_below=sum_before(known), n_values=sum_of_group(known))
+
+
+def quantile(value: str, share: Fraction) -> Column:
+    """An aggregate over a group of ``distribution``: its exact quantile, interpolated linearly and skipping nulls."""
+    place, scale = f"(n_values - 1) * {share.numerator}", share.denominator
+    lower = f"max(IF(n_below <= ({place}) DIV {scale}, {value}, NULL))"
+    upper = f"max(IF(n_below <= ({place}) DIV {scale} + 1, {value}, NULL))"
+    return F.expr(f"{lower} + ({upper} - {lower}) * max(({place}) % {scale}) / {scale}")
+
+
+def median(value: str) -> Column:
+    """An aggregate over a group of ``distribution``: its middle value, or the mean of the middle two."""
+    return quantile(value, Fraction(1, 2))
+
+
+def with_sum_below(
+    rows: DataFrame, group: Sequence[str], value: str, name: str, slice_width: int | None, weight: str | None = None
+) -> DataFrame:
+    """Add the number, or the summed ``weight``, of the group's rows with a smaller ``value``, a non-null integer.
+
+    Without a ``slice_width`` this is a plain window, for groups that are known to fit a task.
+    """
+    if slice_width is None:
+        below = Window.partitionBy(*group).orderBy(value).rangeBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.zeroifnull(F.sum(weight or F.lit(1)).over(below)))
+    sums = distribution(rows, group, value, slice_width, weight).selectExpr(*group, value, f"n_below AS {name}")
+    return lookup(rows, sums, [*group, value], "inner")
+
+
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str, slice_width: int | None) -> DataFrame:
+    """Add the ascending rank of a non-null integer ``value`` in its group. Ties share a rank and leave a gap."""
+    return with_sum_below(rows, group, value, name, slice_width).withColumn(name, F.expr(f"int({name} + 1)"))

@@ -1,0 +1,16 @@
+"""Measures whether a table has groups too large for one task, for steps that are much cheaper if it has none."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_GROUP_ROWS_SETTING = "spark.lapledger.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 20_000
+
+
+def has_hot_group(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether any key has more rows than ``MAX_GROUP_ROWS_SETTING`` allows one task. Runs a job over the key columns."""
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    (largest,) = rows.groupBy(*key).count().select(F.max("count")).first()
+    return (largest or 0) > limit
