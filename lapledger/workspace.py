@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lapledger.sources import filesystem
 
@@ -46,10 +46,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize ``rows``, and evaluate one aggregate over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    """Materialize ``rows``, and evaluate one aggregate over the stored table."""
+    stored = materialize(rows)
+    [(value,)] = stored.select(measure).collect()
+    return stored, value
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

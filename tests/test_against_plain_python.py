@@ -1,0 +1,14 @@
+"""Compares the queries that SQL cannot state with brute-force versions in plain Python."""
+
+import pytest
+
+from lapledger.catalog import all_queries
+from tests.support.checks import assert_rows
+from tests.support.expected import PLAIN_VERSIONS
+
+
+@pytest.mark.parametrize("name", PLAIN_VERSIONS)
+def test_query_matches_its_plain_version(spark, data_dir, name):
+    expected = list(PLAIN_VERSIONS[name](data_dir))
+    assert expected
+    assert_rows(all_queries()[name](spark, data_dir), expected)

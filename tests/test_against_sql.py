@@ -1,0 +1,15 @@
+"""Compares each query that has a DuckDB statement with it."""
+
+import pytest
+
+from lapledger.catalog import all_queries
+from lapledger.sql_checks import has_check_sql
+from tests.support.checks import assert_rows
+from tests.support.tables import sql_rows
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if has_check_sql(name)])
+def test_query_matches_its_statement(spark, data_dir, name):
+    expected = sql_rows(data_dir, name)
+    assert expected
+    assert_rows(all_queries()[name](spark, data_dir), expected)
