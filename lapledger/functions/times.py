@@ -31,7 +31,10 @@ def _clock_ms(clock: Column) -> Column:
 
 def stop_duration_ms(text: Column) -> Column:
     """A time in the pit lane, written ``22.345``, ``1:02.345`` or as plain seconds. There is no hours field."""
-    return _clock_ms(F.coalesce(captured(text, STOP_CLOCK), plain_decimal(text, "string")))
+    # Nearly all durations are plain thousandths, whose digits need no arithmetic.
+    return F.when(text.rlike(r"^\d\d\.\d{3}\z"), F.replace(text, F.lit(".")).cast("bigint")).otherwise(
+        _clock_ms(F.coalesce(captured(text, STOP_CLOCK), plain_decimal(text, "string")))
+    )
 
 
 def finish_kind(text: Column) -> Column:

@@ -3,13 +3,11 @@
 Every pass is written to shared storage, so plans stay short and a lost executor costs one pass at most.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup, union_all
-from lapledger.workspace import materialize, materialize_measured
+from lapledger.workspace import materialize
 
 _LEVELS_BETWEEN_PRUNES = 6
 
@@ -20,19 +18,16 @@ def hop_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     The search is breadth first, and reads ``edges`` at every level, so materialize them. Now and then the edges into
     known nodes are dropped, so that a long thin tail does not keep scanning the bulk of the graph.
     """
-    frontier, size = materialize_measured(seeds.select("node", F.lit(0).alias("depth")), F.count("*"))
+    frontier = materialize(seeds.selectExpr("node", "0 AS depth"))
     settled, recent = [], [frontier]
-    for depth in count(1):
-        if not size:
-            break
+    while not frontier.isEmpty():
         known = union_all(*recent).select(F.col("node").alias("target"))
         onward = edges.join(known, "target", "anti")
         if len(recent) >= _LEVELS_BETWEEN_PRUNES:
             onward = edges = materialize(onward)
             settled, recent = [*settled, *recent], []
-        reached = onward.join(frontier.select(F.col("node").alias("source")), "source", "semi")
-        level = reached.select(F.col("target").alias("node")).distinct().withColumn("depth", F.lit(depth))
-        frontier, size = materialize_measured(level, F.count("*"))
+        reached = onward.join(frontier.selectExpr("node AS source", "depth"), "source")
+        frontier = materialize(reached.groupBy(F.expr("target AS node")).agg(F.expr("min(depth) + 1 AS depth")))
         recent.append(frontier)
     return union_all(*settled, *recent)
 
@@ -55,15 +50,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every node into the one with
     the least hash among itself and its neighbours. The graph shrinks by a constant share per pass, even along chains.
     """
-    edges, size = materialize_measured(_simple(edges), F.count("*"))
+    edges = materialize(_simple(edges))
     merges = []
-    while size:
+    while not edges.isEmpty():
+        own, other = (f"struct(xxhash64('{len(merges)}', {end}) AS lot, {end} AS id)" for end in ("node", "other"))
         neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-        own, other = (F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in ("node", "other"))
-        roots = materialize(neighbours.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("root")))
+        roots = neighbours.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS root"))
         merges.append(roots)
-        contracted = _renamed(_renamed(edges, "source", roots), "target", roots)
-        edges, size = materialize_measured(_simple(contracted), F.count("*"))
+        edges = materialize(_simple(_renamed(_renamed(edges, "source", roots), "target", roots)))
 
     labels = edges.selectExpr("source AS node", "source AS root").limit(0)
     for roots in reversed(merges):

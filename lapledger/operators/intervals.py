@@ -1,56 +1,59 @@
 """Overlaps and sessions on a time line."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.groups import Groups
 from lapledger.operators.joins import lookup
-from lapledger.operators.ordered import Ordering, max_before, steps_of, sum_before, with_running
-from lapledger.workspace import materialize
+from lapledger.operators.ordered import Ordering, by_number, max_before, steps_of, with_running, with_sums_below
 
-_CELLS_PER_SLICE = 100_000
+_CELLS_PER_SLICE = 20_000
 
 
-def with_overlap_counts(intervals: DataFrame, group: Sequence[str], start: str, end: str, slice_width: int) -> DataFrame:
-    """For non-empty intervals ``[start, end)``, count the others of the group that overlap and that cover ``start``.
+def count_overlaps(intervals: DataFrame, groups: Groups, identifier: str, slice_width: int) -> DataFrame:
+    """For non-empty integer intervals ``[start, end)``, count the others that overlap and that cover ``start``.
 
-    The counts are ``n_overlaps`` and ``n_at_start``. Both follow from how many intervals have begun and ended by each
-    boundary, so no two intervals are ever compared.
+    The result has the group's key, the ``identifier``, ``n_overlaps`` and ``n_at_start``. Both counts follow from how
+    many intervals of the group have begun and ended by each boundary, so no two intervals are ever compared.
     """
-    boundaries = (
-        intervals.selectExpr(*group, f"stack(2, {start}, 1, 0, {end}, 0, 1) AS (_at, begins, ends)")
-        .groupBy(*group, "_at")
-        .agg(F.sum("begins").alias("begins"), F.sum("ends").alias("ends"))
-    )
-    ordering = Ordering(group, ["_at"], [steps_of("_at", slice_width)])
-    tallies = materialize(with_running(boundaries, ordering, begun=sum_before("begins"), ended=sum_before("ends")))
-
-    at_start = tallies.where("begins > 0").selectExpr(
-        *group, f"_at AS {start}", "begun + begins AS _begun_by_start", "ended + ends AS _ended_by_start"
-    )
-    at_end = tallies.where("ends > 0").selectExpr(*group, f"_at AS {end}", "begun AS _begun_before_end")
-    return lookup(lookup(intervals, at_start, [*group, start], "inner"), at_end, [*group, end], "inner").selectExpr(
-        *intervals.columns,
-        "_begun_before_end - _ended_by_start - 1 AS n_overlaps",
-        "_begun_by_start - _ended_by_start - 1 AS n_at_start",
+    interval = [*groups.key, identifier]
+    # At one instant, ends come before starts, so intervals that only touch do not overlap.
+    boundaries = intervals.selectExpr(*interval, "stack(2, start * 2 + 1, 1, 0, end * 2, 0, 1) AS (tick, begins, ends)")
+    return (
+        with_sums_below(boundaries, by_number(groups, "tick", 2 * slice_width), with_ties=True, begun="begins", ended="ends")
+        .groupBy(interval)
+        .agg(
+            F.expr("sum(ends * begun - begins * ended) - 1 AS n_overlaps"),
+            F.expr("sum(begins * (begun - ended)) - 1 AS n_at_start"),
+        )
     )
 
 
-def with_session_start(events: DataFrame, group: Sequence[str], instant: str, gap_seconds: int, name: str) -> DataFrame:
+def with_session_start(events: DataFrame, groups: Groups, instant: str, gap_seconds: int, name: str) -> DataFrame:
     """Add the time at which each event's session began. A pause of more than ``gap_seconds`` ends a session.
 
-    Time is cut into cells one gap long. The events of a cell always share a session, so only cells are put in order.
+    The time of a hot group is first cut into cells one gap long. The events of a cell always share a session, so only
+    cells are put in order.
     """
-    located = events.withColumn("_cell", steps_of(F.unix_seconds(instant), gap_seconds))
-    cells = located.groupBy(*group, "_cell").agg(F.min(instant).alias("first_at"), F.max(instant).alias("last_at"))
-    ordering = Ordering(group, ["_cell"], [steps_of("_cell", _CELLS_PER_SLICE)])
 
-    continues = f"unix_micros(first_at) - unix_micros(previous_at) <= {gap_seconds * 1_000_000}"
-    openings = with_running(cells, ordering, previous_at=max_before("last_at")).selectExpr(
-        *group, "_cell", f"IF({continues}, NULL, first_at) AS opens_at"
-    )
-    sessions = with_running(openings, ordering, opened_at=max_before("opens_at")).selectExpr(
-        *group, "_cell", f"coalesce(opens_at, opened_at) AS {name}"
-    )
-    return lookup(located, sessions, [*group, "_cell"], "inner").drop("_cell")
+    def chained(spans: DataFrame, first: str, last: str) -> DataFrame:
+        ordering = Ordering(groups, [first], [steps_of(F.unix_seconds(first), gap_seconds * _CELLS_PER_SLICE)])
+        continues = f"unix_micros({first}) - unix_micros(_previous) <= {gap_seconds * 1_000_000}"
+        openings = with_running(spans, ordering, _previous=max_before(last)).withColumn(
+            "_opens", F.expr(f"IF({continues}, NULL, {first})")
+        )
+        # Of events at one instant, the one that opens the session has to come first again.
+        opener_first = Ordering(groups, [first, "_previous"], ordering.slices)
+        return (
+            with_running(openings, opener_first, _opened=max_before("_opens"))
+            .withColumn(name, F.coalesce("_opens", "_opened"))
+            .drop("_previous", "_opens", "_opened")
+        )
+
+    if not groups.hot:
+        return chained(events, instant, instant)
+
+    cell = [*groups.key, "_cell"]
+    located = events.withColumn("_cell", steps_of(F.unix_seconds(instant), gap_seconds))
+    cells = located.groupBy(cell).agg(F.min(instant).alias("_first"), F.max(instant).alias("_last"))
+    return lookup(located, chained(groups.reusable(cells), "_first", "_last").select(*cell, name), cell).drop("_cell")

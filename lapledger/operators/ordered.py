@@ -1,72 +1,64 @@
-"""Running aggregates over ordered groups of any size.
+"""Running aggregates and ranks over ordered groups of any size.
 
-A plain window gives a whole group to one task. Here a group is cut along its order into slices. Each slice is scanned
-on its own and is handed the aggregate of the slices before it, which is computed from one row per slice.
+A plain window gives a whole group to one task. A hot group is instead cut along its order into slices. Each slice is
+scanned on its own and is handed the aggregate of the slices before it, which is computed from one row per slice.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.operators.groups import Groups
+from lapledger.operators.joins import lookup
+
 
 @dataclass(frozen=True)
 class Ordering:
-    """The rows of each ``group``, in ascending order of the columns ``by``.
+    """The rows of each of ``groups``, in ascending order of the columns ``by``.
 
-    ``slices`` are expressions that never fall along that order, such as the hour of a timestamp, from coarse to fine.
-    Without any, a group is scanned by one task, which suits groups known to be small. With slices, the group columns
-    must not be null.
+    ``slices`` say where a hot group may be cut. They are expressions that never fall along that order, such as the hour
+    of a timestamp, from coarse to fine.
     """
 
-    group: Sequence[str]
+    groups: Groups
     by: Sequence[str]
-    slices: Sequence[Column] = ()
+    slices: Sequence[Column]
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows before a row, after it, or in its whole group."""
+    """An aggregate of ``value`` over the rows before a row or, ``backwards``, over those after it."""
 
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     value: Column | str
-    span: Literal["before", "after", "whole"]
+    backwards: bool = False
     if_none: int | None = None
 
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate as a plain window expression."""
-        # Spark computes a frame that reaches to the end anew for every row, so "after" scans backwards instead.
-        ordered = Window.partitionBy(*partition).orderBy(*(map(F.desc, order) if self.span == "after" else order))
-        last = Window.unboundedFollowing if self.span == "whole" else -1
-        result = self.aggregate(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, last))
+        # Spark computes a frame that reaches to the end anew for every row, so the order is reversed instead.
+        ordered = Window.partitionBy(*partition).orderBy(*(map(F.desc, order) if self.backwards else order))
+        result = self.aggregate(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
         return result if self.if_none is None else F.coalesce(result, F.lit(self.if_none))
 
 
-def _add(left: Column, right: Column) -> Column:
-    return left + right
-
-
 def sum_before(value: Column | str) -> Running:
     """The sum over the earlier rows, or 0."""
-    return Running(F.sum, _add, value, "before", if_none=0)
-
-
-def sum_of_group(value: Column | str) -> Running:
-    """The sum over the whole group, or 0."""
-    return Running(F.sum, _add, value, "whole", if_none=0)
+    return Running(F.sum, operator.add, value, if_none=0)
 
 
 def max_before(value: Column | str) -> Running:
     """The greatest value in the earlier rows. Over a struct that starts with the order, this is the previous row."""
-    return Running(F.max, F.greatest, value, "before")
+    return Running(F.max, F.greatest, value)
 
 
 def min_after(value: Column | str) -> Running:
     """The least value in the later rows. Over a struct that starts with the order, this is the next row."""
-    return Running(F.min, F.least, value, "after")
+    return Running(F.min, F.least, value, backwards=True)
 
 
 def steps_of(number: Column | str, width: int) -> Column:
@@ -79,31 +71,54 @@ def hours_of(instant: str) -> Column:
     return steps_of(F.unix_seconds(instant), 3600)
 
 
+def by_number(groups: Groups, number: str, slice_width: int) -> Ordering:
+    """The order of a non-null integer column."""
+    return Ordering(groups, [number], [steps_of(number, slice_width)])
+
+
 def _scan(
     rows: DataFrame, group: Sequence[str], slices: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
 ) -> DataFrame:
     partition = [*group, *slices]
+    inside = {name: measure.over(partition, order) for name, measure in measures.items()}
     if not slices:
-        return rows.withColumns({name: measure.over(partition, order) for name, measure in measures.items()})
+        return rows.withColumns(inside)
 
-    of_slices = {f"_{name}": replace(measure, value=f"_{name}") for name, measure in measures.items()}
     totals = rows.groupBy(*partition).agg(
         *(measure.aggregate(measure.value).alias(f"_{name}") for name, measure in measures.items())
     )
+    of_slices = {f"_{name}": replace(measure, value=f"_{name}") for name, measure in measures.items()}
     carried = _scan(totals, group, slices[:-1], slices[-1:], of_slices)
-
-    def finish(measure: Running, carry: Column) -> Column:
-        return carry if measure.span == "whole" else measure.combine(carry, measure.over(partition, order))
-
-    results = {name: finish(measure, F.col(f"_{name}")) for name, measure in measures.items()}
+    results = {name: measure.combine(F.col(f"_{name}"), inside[name]) for name, measure in measures.items()}
     return rows.join(carried, partition).withColumns(results).drop(*of_slices)
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
-    """Add running aggregates. With slices, ``rows`` is read twice, so materialize it if it is costly to compute."""
-    # Within a struct, a null slice joins and sorts like any other.
-    slices = {f"_slice_{level}": F.struct(cut.alias("cut")) for level, cut in enumerate(ordering.slices)}
-    return _scan(rows.withColumns(slices), ordering.group, list(slices), ordering.by, measures).drop(*slices)
+    """Add running aggregates along an order without ties."""
+    cuts = ordering.slices if ordering.groups.hot else []
+    slices = {f"_slice_{level}": cut for level, cut in enumerate(cuts)}
+    return _scan(rows.withColumns(slices), ordering.groups.key, list(slices), ordering.by, measures).drop(*slices)
+
+
+def with_sums_below(rows: DataFrame, ordering: Ordering, *, with_ties: bool = False, **values: Column | str) -> DataFrame:
+    """Add the sums of ``values`` over the rows that come strictly earlier ``by_number``, or ``with_ties`` no later.
+
+    In a hot group, tied rows are summed first, so any number of them may tie.
+    """
+    if not ordering.groups.hot:
+        frame = ordering.groups.window.orderBy(*ordering.by).rangeBetween(Window.unboundedPreceding, with_ties - 1)
+        return rows.withColumns({name: F.coalesce(F.sum(value).over(frame), F.lit(0)) for name, value in values.items()})
+
+    step = [*ordering.groups.key, *ordering.by]
+    ties = rows.groupBy(step).agg(*(F.sum(value).alias(f"tied_{name}") for name, value in values.items()))
+    below = with_running(ties, ordering, **{name: sum_before(f"tied_{name}") for name in values})
+    sums = (f"{name} + coalesce(tied_{name}, 0) AS {name}" if with_ties else name for name in values)
+    return lookup(rows, below.selectExpr(*step, *sums), step, "inner")
+
+
+def with_rank(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
+    """Add each row's rank ``by_number``. Ties share a rank and leave a gap."""
+    return with_sums_below(rows, ordering, **{name: F.lit(1)}).withColumn(name, F.expr(f"int({name} + 1)"))
 
 
 def with_trailing(
@@ -111,14 +126,21 @@ def with_trailing(
 ) -> DataFrame:
     """Add ``aggregates`` over the up to ``length`` rows just before each row.
 
-    Rows are numbered and scanned in blocks. The last rows of a block are copied into the next as its history.
+    A hot group is numbered and scanned in blocks. The last rows of a block are copied into the next as its history.
     """
+
+    def over_history(groups: Groups) -> dict[str, Column]:
+        history = groups.window.orderBy(*ordering.by).rowsBetween(-length, -1)
+        return {name: aggregate.over(history) for name, aggregate in aggregates.items()}
+
+    if not ordering.groups.hot:
+        return rows.withColumns(over_history(ordering.groups))
+
     own_block = f"_ordinal DIV {block_rows}"
-    history = Window.partitionBy(*ordering.group, "_block").orderBy("_ordinal").rowsBetween(-length, -1)
     return (
         with_running(rows, ordering, _ordinal=sum_before(F.lit(1)))
         .withColumn("_block", F.expr(f"explode(sequence({own_block}, (_ordinal + {length}) DIV {block_rows}))"))
-        .withColumns({name: aggregate.over(history) for name, aggregate in aggregates.items()})
+        .withColumns(over_history(ordering.groups.divided_by("_block")))
         .where(f"_block = {own_block}")
         .drop("_ordinal", "_block")
     )

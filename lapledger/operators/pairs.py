@@ -5,73 +5,78 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.groups import Groups, with_totals
 from lapledger.operators.joins import lookup
-from lapledger.operators.ordered import Ordering, steps_of, sum_before, with_running
+from lapledger.operators.ordered import by_number, with_sums_below
 from lapledger.workspace import materialize
 
 
-def count_concordant(rows: DataFrame, group: Sequence[str], rank: str, value: str, slice_width: int | None) -> DataFrame:
-    """Per group with two rows or more: ``n_pairs``, ``n_concordant`` and ``n_discordant``. Tied pairs are neither.
+def count_concordant(rows: DataFrame, groups: Groups, rank: str, value: str, slice_width: int) -> DataFrame:
+    """Per group with two rows or more: ``n_pairs``, and those that ``rank`` and ``value`` put in the same order and in
+    opposite orders, as ``n_concordant`` and ``n_discordant``. Both are non-null integers, and ranks are not negative.
 
-    ``rank`` is a non-negative integer and ``value`` a number, and neither is null. Two ranks differ first at exactly
-    one binary digit. So each row is listed once per digit among the rows that share its higher digits, as *low* or
-    *high*, and running counts in order of ``value`` settle all low-high pairs there at once. The work is the number of
-    rows times the digits of the greatest rank.
+    Two ranks differ first at exactly one binary digit. So each row is listed once per digit among the rows that share
+    its higher digits, as *low* or *high*, and running counts in order of ``value`` settle all low-high pairs there at
+    once. The work is the number of rows times the digits of the greatest rank.
     """
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("n_rows"), F.length(F.bin(F.max(rank))).alias("n_digits"))
-    branch = [*group, "n_rows", "digit", "higher_digits"]
-    tallies = (
-        lookup(rows.select(*group, rank, value), sizes.where("n_rows > 1"), group, "inner")
-        .withColumn("digit", F.expr("explode(sequence(0, n_digits - 1))"))
-        .withColumn("higher_digits", F.expr(f"shiftright({rank}, digit + 1)"))
-        .groupBy(*branch, value)
-        .agg(F.expr(f"count_if(getbit({rank}, digit) = 0) AS low"), F.expr(f"sum(getbit({rank}, digit)) AS high"))
+    sized = with_totals(rows.select(*groups.key, rank, value), groups, n_rows=F.count("*"), top_rank=F.max(rank))
+    listed = (
+        sized.where("n_rows > 1")
+        .withColumn("digit", F.expr("explode(sequence(0, length(bin(top_rank)) - 1))"))
+        .selectExpr(
+            *groups.key,
+            "n_rows",
+            value,
+            "digit",
+            f"shiftright({rank}, digit + 1) AS higher_digits",
+            f"getbit({rank}, digit) AS high",
+            f"1 - getbit({rank}, digit) AS low",
+        )
     )
-    ordering = Ordering(branch, [value], [steps_of(value, slice_width)] if slice_width else [])
+    ordering = by_number(groups.divided_by("digit", "higher_digits"), value, slice_width)
     return (
-        with_running(tallies, ordering, low_before=sum_before("low"), high_before=sum_before("high"))
-        .groupBy(*group)
+        with_sums_below(listed, ordering, low_below="low", high_below="high")
+        .groupBy(*groups.key)
         .agg(
             F.expr("max(n_rows * (n_rows - 1) DIV 2) AS n_pairs"),
-            F.expr("sum(high * low_before) AS n_concordant"),
-            F.expr("sum(low * high_before) AS n_discordant"),
+            F.expr("sum(high * low_below) AS n_concordant"),
+            F.expr("sum(low * high_below) AS n_discordant"),
         )
     )
 
 
-def pairs_within(rows: DataFrame, group: Sequence[str], member: str, tile_rows: int = 500) -> DataFrame:
-    """Each pair of rows of a group, as the structs ``a`` and ``b`` with the lesser ``member`` in ``a``.
+def pairs_within(rows: DataFrame, key: Sequence[str], member: str, hand_rows: int = 500) -> DataFrame:
+    """Each pair of rows with one ``key``, as the structs ``a`` and ``b`` with the lesser ``member`` in ``a``.
 
-    This is for results that list the pairs themselves. A large group is dealt into
-    hands of about ``tile_rows`` rows, and each two hands meet under a join key of their own.
+    This is for results that list the pairs themselves. A large group is dealt into hands of about ``hand_rows`` rows,
+    and each two hands meet under a join key of their own, so its pairs are shared between tasks.
     """
-    record = F.struct(*(name for name in rows.columns if name not in group))
-    sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).alias("_hands")).where("_hands > 1")
+    record = F.struct(*(name for name in rows.columns if name not in key))
+    sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / hand_rows).alias("_hands")).where("_hands > 1")
     hands = F.coalesce("_hands", F.lit(1))
     own_hand, every_hand = F.pmod(F.xxhash64(member), hands), F.explode(F.sequence(F.lit(0), hands - 1))
 
-    dealt = lookup(rows, sizes, group)
-    left = dealt.select(*group, record.alias("a"), own_hand.alias("_hand_a"), every_hand.alias("_hand_b"))
-    right = dealt.select(*group, record.alias("b"), own_hand.alias("_hand_b"), every_hand.alias("_hand_a"))
-    return left.join(right, [*group, "_hand_a", "_hand_b"]).where(f"a.{member} < b.{member}").select(*group, "a", "b")
+    dealt = lookup(rows, sizes, key)
+    left = dealt.select(*key, record.alias("a"), own_hand.alias("_hand_a"), every_hand.alias("_hand_b"))
+    right = dealt.select(*key, record.alias("b"), own_hand.alias("_hand_b"), every_hand.alias("_hand_a"))
+    return left.join(right, [*key, "_hand_a", "_hand_b"]).where(f"a.{member} < b.{member}").select(*key, "a", "b")
 
 
-def count_companions(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """For each ``member``, as ``n_companions``, the number of distinct others who share a group with it.
+def count_companions(rows: DataFrame, key: Sequence[str], member: str) -> DataFrame:
+    """For each ``member``, as ``n_companions``, the number of distinct others who share a ``key`` with it.
 
     Members are numbered so that those of a group lie close together, and a group's roster becomes a few 64-bit masks.
-    A member's companions are the bits set in the union of their groups' masks. Equal rosters, such as a team's in race
-    after race, collapse before the shuffle.
+    A member's companions are the bits set in the union of its groups' masks.
     """
-    members = rows.groupBy(member).agg(F.min(F.xxhash64(*group)).alias("_home"))
-    numbers = materialize(members.orderBy("_home", member).select(member, F.monotonically_increasing_id().alias("_number")))
+    members = rows.groupBy(member).agg(F.min(F.xxhash64(*key)).alias("_home")).orderBy("_home", member)
+    numbers = materialize(members.select(member, F.monotonically_increasing_id().alias("_number")))
     rosters = (
         lookup(rows, numbers, [member], "inner")
-        .groupBy(*group, F.expr("_number DIV 64 AS _word"))
+        .groupBy(*key, F.expr("_number DIV 64 AS _word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(_number % 64))) AS _mask"))
     )
     return (
-        rows.join(rosters, list(group))
+        rows.join(rosters, list(key))
         .groupBy(member, "_word")
         .agg(F.bit_count(F.bit_or("_mask")).alias("_n"))
         .groupBy(member)

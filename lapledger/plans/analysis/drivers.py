@@ -1,10 +1,13 @@
 """Drivers over time and against their teammates. The functions take the ``starts`` of the merged feeds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER, SEASON, SERIES_DRIVER
 from lapledger.operators.graphs import connected_components
+from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import Ordering, steps_of, sum_before, with_running, with_trailing
 from lapledger.operators.pairs import count_companions, pairs_within
@@ -16,9 +19,15 @@ _RACE_TEAM = [*RACE, "constructor"]
 _ROUNDS_PER_SLICE = 20_000
 
 
-def career_order() -> Ordering:
-    """Each driver's starts in a series, by season and round."""
-    return Ordering(SERIES_DRIVER, ["season", "round"], [F.struct("season", steps_of("round", _ROUNDS_PER_SLICE))])
+def _career_order(careers: Groups) -> Ordering:
+    return Ordering(careers, ["season", "round"], [F.struct("season", steps_of("round", _ROUNDS_PER_SLICE))])
+
+
+def with_recent(stored_starts: DataFrame, length: int, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add ``aggregates`` over the ``length`` starts that the driver made in the series before each start."""
+    return per_group(
+        stored_starts, SERIES_DRIVER, lambda rows, careers: with_trailing(rows, _career_order(careers), length, aggregates)
+    )
 
 
 def recent_form(starts: DataFrame, length: int = FORM_STARTS) -> DataFrame:
@@ -36,18 +45,22 @@ def recent_form(starts: DataFrame, length: int = FORM_STARTS) -> DataFrame:
         "n_retired": F.count_if("retired"),
     }
     return (
-        with_trailing(results, career_order(), length, form)
+        with_recent(results, length, form)
         .select(*RACE_DRIVER, *form)
         .withColumns({count: F.col(count).cast("int") for count in ("n_previous", "n_retired")})
     )
 
 
+def _with_streak(results: DataFrame, careers: Groups) -> DataFrame:
+    """The starts of one ``streak`` have the same number of scoreless starts before them."""
+    return with_running(results, _career_order(careers), streak=sum_before(F.expr("IF(points > 0, 0, 1)")))
+
+
 def longest_streaks(starts: DataFrame) -> DataFrame:
     """Each driver's number of runs of consecutive starts in the points, and the longest, the earliest on ties."""
     results = materialize(starts.selectExpr(*RACE_DRIVER, "coalesce(points, 0) AS points"))
-    # The starts of one streak have the same number of scoreless starts before them.
     streaks = (
-        with_running(results, career_order(), streak=sum_before(F.expr("IF(points > 0, 0, 1)")))
+        per_group(results, SERIES_DRIVER, _with_streak)
         .where("points > 0")
         .groupBy(*SERIES_DRIVER, "streak")
         .agg(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.plans.analysis import drivers, ratings, sketches, standings, stop_times, strategy
 from lapledger.plans.cleaning.results import with_typed_cells
-from lapledger.plans.cleaning.stops import distinct_stops
 from lapledger.plans.feeds.merge import Feeds, starts, starts_without_stop_times
 from lapledger.sources.tables import read_table, save_table
 from lapledger.workspace import new_folder
@@ -14,8 +13,8 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_typed_cells(read_table(spark, data_dir, "result_rows"))
 
 
-def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_stops(read_table(spark, data_dir, "pit_stops"))
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "pit_stops")
 
 
 def _venues(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -89,37 +88,37 @@ def driver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_pit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each driver's own stop speed from the pit lanes that they happened to race in."""
-    return ratings.pit_factors(_stops(spark, data_dir))
+    return ratings.pit_factors(_messages(spark, data_dir))
 
 
 def fastest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three fastest pit stops at every circuit in every season."""
-    return stop_times.fastest_at_circuits(_stops(spark, data_dir), *_venues(spark, data_dir))
+    return stop_times.fastest_at_circuits(_messages(spark, data_dir), *_venues(spark, data_dir))
 
 
 def circuit_pit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the typical stop time and the number of stops at each circuit from season to season."""
-    return stop_times.circuit_trend(_stops(spark, data_dir), *_venues(spark, data_dir))
+    return stop_times.circuit_trend(_messages(spark, data_dir), *_venues(spark, data_dir))
 
 
 def stop_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag stops far from their race's usual time, such as repairs, race halts and timing errors."""
-    return stop_times.outliers(_stops(spark, data_dir))
+    return stop_times.outliers(_messages(spark, data_dir))
 
 
 def pit_lane_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stop, count the other stops that were in the pit lane at the same time."""
-    return stop_times.lane_traffic(_stops(spark, data_dir))
+    return stop_times.lane_traffic(_messages(spark, data_dir))
 
 
 def stop_duration_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise stop durations exactly by category, series and season, with subtotals and a grand total."""
-    return stop_times.duration_rollup(_stops(spark, data_dir), read_table(spark, data_dir, "championships"))
+    return stop_times.duration_rollup(_messages(spark, data_dir), read_table(spark, data_dir, "championships"))
 
 
 def approx_stop_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of each season's stop durations."""
-    return sketches.duration_quantiles(_stops(spark, data_dir))
+    return sketches.duration_quantiles(_messages(spark, data_dir))
 
 
 def approx_distinct_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

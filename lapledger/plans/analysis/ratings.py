@@ -1,17 +1,49 @@
-"""Iterative ratings of drivers across all series."""
+"""Iterative ratings of drivers across all series.
+
+Both ratings alternate between races and drivers. The table of entries stays in memory, sorted by race, while a table
+with one row per driver is revised again and again and written to shared storage on the way.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER
-from lapledger.operators.distributions import with_sum_below
-from lapledger.operators.joins import lookup
-from lapledger.operators.skew import has_hot_group
-from lapledger.plans.cleaning.stops import IS_NORMAL_STOP
+from lapledger.operators.groups import Groups, split_by_size, with_totals
+from lapledger.operators.joins import union_all
+from lapledger.operators.ordered import by_number, with_sums_below
+from lapledger.plans.cleaning.stops import IS_NORMAL_STOP, distinct_stops
 from lapledger.workspace import materialize, materialize_measured
 
 _PLACES_PER_SLICE = 20_000
-_ITERATIONS_BETWEEN_SAVES = 2
+
+_RaceStep = Callable[[DataFrame, Groups], DataFrame]
+
+
+@contextmanager
+def _cached_by_race(entries: DataFrame) -> Iterator[Callable[[_RaceStep], DataFrame]]:
+    """Gives a function that runs a step over all races of ``entries``, which are measured and sorted only once."""
+    parts = [(rows.sortWithinPartitions(RACE).persist(), races) for rows, races in split_by_size(materialize(entries), RACE)]
+    try:
+        yield lambda step: union_all(*(step(rows, races) for rows, races in parts))
+    finally:
+        for rows, _ in parts:
+            rows.unpersist()
+
+
+def _with_wins_and_defeats(entries: DataFrame, races: Groups) -> DataFrame:
+    counted = with_sums_below(entries, by_number(races, "merit", _PLACES_PER_SLICE), won=F.lit(1))
+    return with_sums_below(counted, by_number(races, "place", _PLACES_PER_SLICE), lost=F.lit(1))
+
+
+def _collect_stakes(scores: DataFrame) -> _RaceStep:
+    """The step that gives each start, as ``gain``, the stakes of all who finished behind it."""
+    stakes = scores.withColumn("stake", F.expr("try_divide(score, n_defeats)"))
+    return lambda entries, races: with_sums_below(
+        entries.join(stakes, "driver_id", "left"), by_number(races, "merit", _PLACES_PER_SLICE), gain="stake"
+    )
 
 
 def rank_by_wins(starts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,47 +51,41 @@ def rank_by_wins(starts: DataFrame, iterations: int = 20, damping: float = 0.85)
 
     The pairs of drivers are never formed. What a start receives in a race is a running sum over the worse places.
     """
-    placed = materialize(starts.where("place IS NOT NULL").selectExpr(*RACE_DRIVER, "place", "-place AS merit"))
-    slice_width = _PLACES_PER_SLICE if has_hot_group(placed, RACE) else None
-
-    counted = with_sum_below(with_sum_below(placed, RACE, "place", "lost", slice_width), RACE, "merit", "won", slice_width)
-    records = counted.groupBy("driver_id").agg(F.sum("won").alias("n_beaten"), F.sum("lost").alias("n_defeats"))
-    records, n_drivers = materialize_measured(records, F.count("*"))
-    even_share = 1 / max(n_drivers, 1)
-
-    scores = records.withColumn("score", F.lit(even_share))
-    for _ in range(iterations if n_drivers else 0):
-        stakes = scores.withColumn("stake", F.expr("coalesce(try_divide(score, n_defeats), 0)"))
-        received, passed_on = materialize_measured(
-            with_sum_below(placed.join(stakes, "driver_id"), RACE, "merit", "gain", slice_width, weight="stake")
-            .groupBy("driver_id", "n_beaten", "n_defeats")
-            .agg(F.sum("gain").alias("received")),
-            F.sum("received"),
+    placed = starts.where("place IS NOT NULL").selectExpr(*RACE_DRIVER, "place", "-place AS merit")
+    with _cached_by_race(placed) as over_races:
+        records = over_races(_with_wins_and_defeats).groupBy("driver_id")
+        records, n_drivers = materialize_measured(
+            records.agg(F.expr("sum(won) AS n_beaten"), F.expr("sum(lost) AS n_defeats")), F.count("*")
         )
-        # Scores sum to 1, so whatever was not passed on, by damping or by the unbeaten, is spread evenly.
-        scores = received.withColumn("score", damping * F.col("received") + (1 - damping * passed_on) * even_share)
+        even_share = 1 / max(n_drivers, 1)
+        scores = records.withColumn("score", F.lit(even_share))
+        for _ in range(iterations if n_drivers else 0):
+            gains = over_races(_collect_stakes(scores)).groupBy("driver_id", "n_beaten", "n_defeats")
+            received, passed_on = materialize_measured(gains.agg(F.expr("sum(gain) AS received")), F.sum("received"))
+            # Scores sum to 1, so whatever was not passed on, by damping or by the unbeaten, is spread evenly.
+            scores = received.withColumn("score", damping * F.col("received") + (1 - damping * passed_on) * even_share)
     return scores.select("driver_id", "n_beaten", "score")
 
 
-def pit_factors(stops: DataFrame, iterations: int = 10) -> DataFrame:
+def _level_races(factors: DataFrame) -> _RaceStep:
+    """The step that gives each entry its race's ``level``: the mean stop, with each driver's factor taken out."""
+    return lambda entries, races: with_totals(
+        entries.join(factors, "driver_id", "left"), races, evened_ms=F.sum(F.expr("total_ms / factor")), n_in_race=F.sum("n")
+    ).withColumn("level", F.expr("evened_ms / n_in_race"))
+
+
+def pit_factors(messages: DataFrame, iterations: int = 10) -> DataFrame:
     """Each driver's stop time relative to the field, fitted in turn with each race's level. Below 1 is quicker."""
-    cells = materialize(
-        stops.where(f"driver_id IS NOT NULL AND {IS_NORMAL_STOP}")
+    entries = (
+        distinct_stops(messages)
+        .where(f"driver_id IS NOT NULL AND {IS_NORMAL_STOP}")
         .groupBy(RACE_DRIVER)
-        .agg(F.count("*").alias("n"), F.sum("duration_ms").alias("total_ms"))
+        .agg(F.expr("count(*) AS n"), F.expr("sum(duration_ms) AS total_ms"))
     )
-    factors = cells.groupBy("driver_id").agg(F.expr("sum(n) AS n_stops"), F.lit(1.0).alias("factor"))
-    for done in range(iterations):
-        if done and done % _ITERATIONS_BETWEEN_SAVES == 0:
-            factors = materialize(factors)
-        levels = (
-            lookup(cells, factors, ["driver_id"], "inner")
-            .groupBy(RACE)
-            .agg(F.expr("sum(total_ms / factor) / sum(n) AS level"))
-        )
-        factors = (
-            lookup(cells, levels, RACE, "inner")
-            .groupBy("driver_id")
-            .agg(F.expr("sum(n) AS n_stops"), F.expr("sum(total_ms / level) / sum(n) AS factor"))
-        )
+    n_stops = F.expr("sum(n) AS n_stops")
+    with _cached_by_race(entries) as over_races:
+        factors = materialize(over_races(lambda rows, _: rows).groupBy("driver_id").agg(n_stops, F.expr("1D AS factor")))
+        for _ in range(iterations):
+            levelled = over_races(_level_races(factors)).groupBy("driver_id")
+            factors = materialize(levelled.agg(n_stops, F.expr("sum(total_ms / level) / sum(n) AS factor")))
     return factors

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.times import to_seconds
+from lapledger.plans.cleaning.stops import distinct_stops
 
 # A quantile's rank is off by a ten-thousandth of the values at most.
 _QUANTILE_ACCURACY = 10_000
@@ -15,11 +16,12 @@ _LOG2_REGISTERS = 15
 _STATUS_COUNTERS = 4_000
 
 
-def duration_quantiles(stops: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def duration_quantiles(stop_messages: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per season and percentage: an observed stop duration whose rank is close to it."""
     estimates = F.percentile_approx("duration_ms", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        stops.where("duration_ms IS NOT NULL")
+        distinct_stops(stop_messages)
+        .where("duration_ms IS NOT NULL")
         .groupBy("season")
         .agg(F.count("*").alias("n_stops"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))
         .select("season", "n_stops", F.explode("estimates").alias("pct", "duration_ms"))

@@ -11,6 +11,7 @@ from lapledger.functions.text import ascii_lower, non_empty
 from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import steps_of
 from lapledger.plans.cleaning.results import first_row_per_car
+from lapledger.workspace import materialize
 
 _ROUNDS_PER_BLOCK = 100
 _SEASON_CAR = [*SEASON, "driver_number"]
@@ -44,7 +45,7 @@ def standings_by_round(typed: DataFrame, rounds_per_block: int = _ROUNDS_PER_BLO
     independent, so even a season of very many rounds is shared between tasks.
     """
     block = [*SEASON, "block"]
-    car_blocks = (
+    car_blocks = materialize(
         _scores(typed)
         .groupBy(*_SEASON_CAR, steps_of("round", rounds_per_block).alias("block"))
         .agg(F.map_from_entries(F.collect_list(F.struct("round", "points"))).alias("scored"))

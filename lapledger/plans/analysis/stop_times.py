@@ -1,4 +1,4 @@
-"""Statistics of single pit stops. The functions take distinct stops with ``duration_ms``."""
+"""Statistics of single pit stops, from the feed of stop messages."""
 
 from fractions import Fraction
 
@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER, SEASON
 from lapledger.functions.times import to_seconds
-from lapledger.operators.distributions import distribution, median, quantile
-from lapledger.operators.intervals import with_overlap_counts
+from lapledger.operators.groups import Groups, per_group
+from lapledger.operators.intervals import count_overlaps
 from lapledger.operators.joins import lookup
 from lapledger.operators.picks import latest, top_rows
+from lapledger.operators.quantiles import MEDIAN, exact_quantiles, with_median
+from lapledger.plans.cleaning.stops import DURATION_SLICE_MS, distinct_stops
 from lapledger.workspace import materialize
 
 _CIRCUIT_SEASON = ["circuit_id", "season"]
-_SLICE_MS = 1_000
 _LANE_SLICE_MICROS = 600_000_000
+# Each level of the rollup, and the columns that it groups by.
+_ROLLUP_LEVELS = {"season": ["category", *SEASON], "series": ["category", "series"], "category": ["category"], "all": []}
 
 
 def _race_circuits(calendar: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -27,9 +30,9 @@ def _with_circuit_name(rows: DataFrame, circuits: DataFrame) -> DataFrame:
     return rows.join(circuits.select("circuit_id", "circuit_name"), "circuit_id")
 
 
-def fastest_at_circuits(stops: DataFrame, calendar: DataFrame, circuits: DataFrame, count: int = 3) -> DataFrame:
+def fastest_at_circuits(messages: DataFrame, calendar: DataFrame, circuits: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` quickest stops at each circuit in each season."""
-    placed = lookup(stops.where("duration_ms > 0"), _race_circuits(calendar, circuits), RACE, "inner")
+    placed = lookup(distinct_stops(messages).where("duration_ms > 0"), _race_circuits(calendar, circuits), RACE, "inner")
     fastest = top_rows(placed, _CIRCUIT_SEASON, ["duration_ms", "stop_id"], count, "stop_rank")
     return _with_circuit_name(fastest, circuits).select(
         *_CIRCUIT_SEASON,
@@ -43,17 +46,16 @@ def fastest_at_circuits(stops: DataFrame, calendar: DataFrame, circuits: DataFra
     )
 
 
-def circuit_trend(stops: DataFrame, calendar: DataFrame, circuits: DataFrame) -> DataFrame:
+def circuit_trend(messages: DataFrame, calendar: DataFrame, circuits: DataFrame) -> DataFrame:
     """Per circuit and season: races, stops, the median stop, and its change since the circuit was last used."""
-    venues = _race_circuits(calendar, circuits)
-    medians = (
-        distribution(lookup(stops, venues, RACE, "inner"), _CIRCUIT_SEASON, "duration_ms", _SLICE_MS)
-        .groupBy(_CIRCUIT_SEASON)
-        .agg(F.sum("n").alias("n_stops"), median("duration_ms").alias("median_ms"))
+    placed = lookup(distinct_stops(messages), _race_circuits(calendar, circuits), RACE, "inner")
+    placed = materialize(placed.select("circuit_id", *RACE, "duration_ms"))
+    counts = placed.groupBy(_CIRCUIT_SEASON).agg(
+        F.expr("count(DISTINCT series, round) AS n_races"), F.expr("count(*) AS n_stops")
     )
-    races = venues.join(stops.select(RACE).distinct(), RACE).groupBy(_CIRCUIT_SEASON).agg(F.count("*").alias("n_races"))
+    medians = exact_quantiles(placed, _CIRCUIT_SEASON, "duration_ms", DURATION_SLICE_MS, median_ms=MEDIAN)
     seasons = Window.partitionBy("circuit_id").orderBy("season")
-    return _with_circuit_name(medians.join(races, _CIRCUIT_SEASON), circuits).select(
+    return _with_circuit_name(counts.join(medians, _CIRCUIT_SEASON, "left"), circuits).select(
         *_CIRCUIT_SEASON,
         "circuit_name",
         "n_races",
@@ -64,19 +66,18 @@ def circuit_trend(stops: DataFrame, calendar: DataFrame, circuits: DataFrame) ->
     )
 
 
-def outliers(stops: DataFrame, threshold: int = 5) -> DataFrame:
+def _with_deviations(messages: DataFrame, races: Groups) -> DataFrame:
+    timed = distinct_stops(messages).where("duration_ms IS NOT NULL").select("stop_id", *RACE_DRIVER, "duration_ms")
+    centred = with_median(timed, races, "duration_ms", DURATION_SLICE_MS, "median_ms")
+    deviations = centred.withColumn("deviation", F.expr("abs(duration_ms - median_ms)"))
+    return with_median(deviations, races, "deviation", DURATION_SLICE_MS, "mad_ms")
+
+
+def outliers(messages: DataFrame, threshold: int = 5) -> DataFrame:
     """The stops that lie more than ``threshold`` median absolute deviations from their race's median."""
-    timed = materialize(stops.where("duration_ms IS NOT NULL").select("stop_id", *RACE_DRIVER, "duration_ms"))
-    deviation = F.expr("abs(duration_ms - median_ms)")
-    centres = distribution(timed, RACE, "duration_ms").groupBy(RACE).agg(median("duration_ms").alias("median_ms"))
-    spreads = (
-        distribution(lookup(timed, centres, RACE).withColumn("deviation", deviation), [*RACE, "median_ms"], "deviation")
-        .groupBy(*RACE, "median_ms")
-        .agg(median("deviation").alias("mad_ms"))
-    )
     return (
-        lookup(timed, spreads.where("mad_ms > 0"), RACE, "inner")
-        .where(deviation > threshold * F.col("mad_ms"))
+        per_group(messages, RACE, _with_deviations)
+        .where(f"mad_ms > 0 AND deviation > {threshold} * mad_ms")
         .select(
             "stop_id",
             *RACE_DRIVER,
@@ -88,38 +89,49 @@ def outliers(stops: DataFrame, threshold: int = 5) -> DataFrame:
     )
 
 
-def lane_traffic(stops: DataFrame) -> DataFrame:
+def _traffic_of_races(messages: DataFrame, races: Groups) -> DataFrame:
+    visits = (
+        distinct_stops(messages)
+        .where("duration_ms > 0")
+        .selectExpr("stop_id", *RACE, "unix_micros(stopped_at) AS start", "unix_micros(stopped_at) + duration_ms * 1000 AS end")
+    )
+    return count_overlaps(races.reusable(visits), races, "stop_id", _LANE_SLICE_MICROS)
+
+
+def lane_traffic(messages: DataFrame) -> DataFrame:
     """For each timed stop: the others of its race that shared the lane with it, and that were there as it entered."""
-    visits = materialize(
-        stops.where("stopped_at IS NOT NULL AND duration_ms > 0").selectExpr(
-            "stop_id", *RACE, "unix_micros(stopped_at) AS entry", "unix_micros(stopped_at) + duration_ms * 1000 AS exit"
-        )
+    counts = per_group(messages.where("stopped_at IS NOT NULL"), RACE, _traffic_of_races)
+    return counts.selectExpr("stop_id", *RACE, "n_overlaps", "n_at_start AS n_at_entry")
+
+
+def _at_each_level(rows: DataFrame) -> DataFrame:
+    """Repeat each row under the ``heading`` of every level of the rollup. Columns that a level ignores are null."""
+    columns = _ROLLUP_LEVELS["season"]
+    headings = (
+        F.struct(F.lit(level).alias("level"), *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in columns))
+        for level, kept in _ROLLUP_LEVELS.items()
     )
-    counted = with_overlap_counts(visits, RACE, "entry", "exit", _LANE_SLICE_MICROS)
-    return counted.selectExpr("stop_id", *RACE, "n_overlaps", "n_at_start AS n_at_entry")
+    return rows.withColumn("heading", F.explode(F.array(*headings))).drop(*columns)
 
 
-def duration_rollup(stops: DataFrame, championships: DataFrame) -> DataFrame:
+def duration_rollup(messages: DataFrame, championships: DataFrame) -> DataFrame:
     """Exact counts, means, medians and 90th percentiles by season, by series, by category and in all."""
-    durations = stops.groupBy(*SEASON, "duration_ms").agg(F.count("*").alias("n_stops"))
-    categorized = lookup(durations, championships.select("series", "category"), ["series"]).fillna({"category": "unknown"})
-    at_each_level = categorized.selectExpr(
-        "duration_ms",
-        "n_stops",
-        """stack(4, 'season',   category, series, season,
-                    'series',   category, series, NULL,
-                    'category', category, NULL,   NULL,
-                    'all',      NULL,     NULL,   NULL) AS (level, category, series, season)""",
-    ).selectExpr("struct(level, category, series, season) AS heading", "duration_ms", "n_stops")
-    return (
-        distribution(at_each_level, ["heading"], "duration_ms", _SLICE_MS, weight="n_stops")
+    categorized = lookup(distinct_stops(messages), championships.select("series", "category"), ["series"])
+    stops = materialize(categorized.selectExpr("coalesce(category, 'unknown') AS category", *SEASON, "duration_ms"))
+    seasons = stops.groupBy(_ROLLUP_LEVELS["season"]).agg(
+        F.expr("count(*) AS n"), F.expr("count(duration_ms) AS n_readable"), F.expr("sum(double(duration_ms)) AS total_ms")
+    )
+    totals = (
+        _at_each_level(seasons)
         .groupBy("heading")
         .agg(
             F.expr("sum(n) AS n_stops"),
-            F.expr("sum(n) - max(n_values) AS n_unreadable"),
-            to_seconds(F.expr("try_divide(sum(double(duration_ms) * n), max(n_values))")).alias("mean_seconds"),
-            to_seconds(median("duration_ms")).alias("median_seconds"),
-            to_seconds(quantile("duration_ms", Fraction(9, 10))).alias("p90_seconds"),
+            F.expr("sum(n - n_readable) AS n_unreadable"),
+            F.expr("try_divide(sum(total_ms), sum(n_readable)) AS mean"),
         )
-        .select("heading.*", "n_stops", "n_unreadable", "mean_seconds", "median_seconds", "p90_seconds")
     )
+    quantiles = exact_quantiles(
+        _at_each_level(stops), ["heading"], "duration_ms", DURATION_SLICE_MS, median=MEDIAN, p90=Fraction(9, 10)
+    )
+    in_seconds = (to_seconds(F.col(name)).alias(f"{name}_seconds") for name in ("mean", "median", "p90"))
+    return totals.join(quantiles, "heading", "left").select("heading.*", "n_stops", "n_unreadable", *in_seconds)

@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER, SEASON
 from lapledger.functions.times import to_seconds
-from lapledger.operators.distributions import distribution, median, with_rank
-from lapledger.operators.joins import lookup
+from lapledger.operators.groups import Groups, per_group
+from lapledger.operators.ordered import by_number, with_rank
 from lapledger.operators.pairs import count_concordant
-from lapledger.operators.skew import has_hot_group
+from lapledger.operators.quantiles import with_median
 from lapledger.plans.cleaning.car_numbers import with_car_numbers
+from lapledger.plans.cleaning.stops import DURATION_SLICE_MS
 from lapledger.plans.feeds.merge import Feeds, with_first_result
 from lapledger.workspace import materialize
 
-_SLICE_MS = 1_000
-
-
-def _race_slice_ms(rows: DataFrame) -> int | None:
-    """How finely to slice a race's times: not at all, unless some race is too large for one task."""
-    return _SLICE_MS if has_hot_group(rows, RACE) else None
+_RACE_TIME_SLICE_MS = 10_000
 
 
 def outcomes_by_stop_count(starts: DataFrame) -> DataFrame:
@@ -35,15 +31,20 @@ def outcomes_by_stop_count(starts: DataFrame) -> DataFrame:
 
 def stop_time_correlation(starts: DataFrame) -> DataFrame:
     """Per series and season: Kendall's tau between median stop time and place, over the pairs within each race."""
-    placed = materialize(starts.select(*RACE, "place", "median_pit_ms").dropna())
+    placed = materialize(starts.selectExpr(*RACE, "place", "bigint(median_pit_ms * 2) AS half_ms").dropna())
     return (
-        count_concordant(placed, RACE, "place", "median_pit_ms", _race_slice_ms(placed))
+        per_group(placed, RACE, lambda rows, races: count_concordant(rows, races, "place", "half_ms", DURATION_SLICE_MS))
         .groupBy(SEASON)
         .agg(*(F.sum(count).alias(count) for count in ("n_pairs", "n_concordant", "n_discordant")))
         .withColumn("tau", F.expr("(n_concordant - n_discordant) / n_pairs"))
     )
 
 
+def _with_both_ranks(timed: DataFrame, races: Groups) -> DataFrame:
+    ranked = with_rank(timed, by_number(races, "finish_ms", _RACE_TIME_SLICE_MS), "finish_rank")
+    return with_rank(ranked, by_number(races, "net_ms", _RACE_TIME_SLICE_MS), "net_rank")
+
+
 def ranks_net_of_stops(starts: DataFrame) -> DataFrame:
     """Each race's timed finishers, ranked with and without their pit time. ``gained`` is what the stops won them."""
     timed = materialize(
@@ -51,9 +52,7 @@ def ranks_net_of_stops(starts: DataFrame) -> DataFrame:
         .selectExpr(*RACE_DRIVER, "total_pit_ms", "finish_ms", "finish_ms - total_pit_ms AS net_ms")
         .where("net_ms IS NOT NULL")
     )
-    slice_ms = _race_slice_ms(timed)
-    ranked = with_rank(with_rank(timed, RACE, "finish_ms", "finish_rank", slice_ms), RACE, "net_ms", "net_rank", slice_ms)
-    return ranked.select(
+    return per_group(timed, RACE, _with_both_ranks).select(
         *RACE_DRIVER,
         to_seconds(F.col("total_pit_ms")).alias("pit_seconds"),
         to_seconds(F.col("net_ms")).alias("net_seconds"),
@@ -63,23 +62,31 @@ def ranks_net_of_stops(starts: DataFrame) -> DataFrame:
     )
 
 
+def _rank_crews_of_seasons(timed: DataFrame, seasons: Groups) -> DataFrame:
+    width = 8 * DURATION_SLICE_MS
+    teams = seasons.divided_by("constructor")
+    compared = (
+        with_median(timed, seasons.divided_by("round"), "eighths", width, "field")
+        .where("constructor IS NOT NULL")
+        .selectExpr(*teams.key, "n_pitstops", "eighths - field AS excess")
+    )
+    crews = (
+        with_median(compared, teams, "excess", width, "usual")
+        .groupBy(*teams.key)
+        .agg(F.expr("count(*) AS n_starts"), F.expr("sum(n_pitstops) AS n_pitstops"), F.expr("bigint(max(usual)) AS usual"))
+    )
+    return with_rank(seasons.reusable(crews), by_number(seasons, "usual", width), "pit_rank").selectExpr(
+        *teams.key, "n_starts", "n_pitstops", "usual / 8000 AS median_excess", "pit_rank"
+    )
+
+
 def rank_pit_crews(starts: DataFrame) -> DataFrame:
     """Each season's teams, ranked by the median of how much slower than its race's median each of their cars stopped."""
-    team = [*SEASON, "constructor"]
     # A median of medians of medians falls on eighths of a millisecond, so counting in those keeps ties exact.
-    timed = materialize(
-        starts.where("median_pit_ms IS NOT NULL").selectExpr(
-            *RACE, "constructor", "n_pitstops", "bigint(median_pit_ms * 8) AS eighths"
-        )
-    )
-    fields = distribution(timed, RACE, "eighths").groupBy(RACE).agg(median("eighths").cast("bigint").alias("field"))
-    entered = timed.where("constructor IS NOT NULL")
-    excesses = lookup(entered, fields, RACE).withColumn("excess", F.expr("eighths - field"))
-    medians = distribution(excesses, team, "excess").groupBy(team).agg(median("excess").cast("bigint").alias("excess"))
-    totals = entered.groupBy(team).agg(F.count("*").alias("n_starts"), F.sum("n_pitstops").alias("n_pitstops"))
-    return totals.join(with_rank(medians, SEASON, "excess", "pit_rank", _SLICE_MS), team).selectExpr(
-        *team, "n_starts", "n_pitstops", "excess / 8000 AS median_excess", "pit_rank"
+    timed = starts.where("median_pit_ms IS NOT NULL").selectExpr(
+        *RACE, "constructor", "n_pitstops", "bigint(median_pit_ms * 8) AS eighths"
     )
+    return per_group(materialize(timed), SEASON, _rank_crews_of_seasons)
 
 
 def starts_with_cuts(feeds: Feeds) -> DataFrame:

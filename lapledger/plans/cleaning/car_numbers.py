@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import SERIES_DRIVER
 from lapledger.functions.numbers import whole_number
+from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.joins import as_of_lookup, lookup
 from lapledger.operators.ordered import Ordering, hours_of, max_before, min_after, sum_before, with_running
 from lapledger.operators.picks import latest
-from lapledger.workspace import materialize
 
 LISTING_ORDER = ["listed_at", "entry_id"]
 LISTING_SCHEMA = (
@@ -51,12 +51,11 @@ def with_car_numbers(rows: DataFrame, register: DataFrame, overrides: DataFrame)
     return apply_overrides(lookup(rows, numbers, SERIES_DRIVER), overrides)
 
 
-def number_periods(entries: DataFrame) -> DataFrame:
-    """The numbered periods during which each driver's listed number held. ``valid_to`` is exclusive."""
-    ordering = Ordering(SERIES_DRIVER, ["listed_at"], [hours_of("listed_at")])
+def _periods_of(rows: DataFrame, drivers: Groups) -> DataFrame:
+    ordering = Ordering(drivers, ["listed_at"], [hours_of("listed_at")])
     columns = [*SERIES_DRIVER, "listed_at", "driver_number"]
-    instants = latest(listings(entries), [*SERIES_DRIVER, "listed_at"], ["entry_id"]).select(columns)
-    changes = materialize(
+    instants = latest(rows, [*SERIES_DRIVER, "listed_at"], ["entry_id"]).select(columns)
+    changes = drivers.reusable(
         with_running(instants, ordering, previous=max_before(F.struct("listed_at", "driver_number")))
         .where("previous IS NULL OR NOT (previous.driver_number <=> driver_number)")
         .select(columns)
@@ -64,3 +63,8 @@ def number_periods(entries: DataFrame) -> DataFrame:
     return with_running(changes, ordering, n_before=sum_before(F.lit(1)), valid_to=min_after("listed_at")).selectExpr(
         *SERIES_DRIVER, "int(n_before + 1) AS version", "driver_number", "listed_at AS valid_from", "valid_to"
     )
+
+
+def number_periods(entries: DataFrame) -> DataFrame:
+    """The numbered periods during which each driver's listed number held. ``valid_to`` is exclusive."""
+    return per_group(listings(entries), SERIES_DRIVER, _periods_of)

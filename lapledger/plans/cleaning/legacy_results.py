@@ -7,11 +7,11 @@ from lapledger.domain import RACE, SEASON
 from lapledger.functions.cells import clean_position
 from lapledger.functions.legacy import legacy_finish, legacy_points
 from lapledger.functions.times import to_seconds
-from lapledger.plans.cleaning.results import clean_results, with_finish_times
+from lapledger.operators.groups import Groups, per_group
+from lapledger.plans.cleaning.results import clean_races, with_finish_times
 
 
-def clean_results_by_legacy_rules(rows: DataFrame) -> DataFrame:
-    """Raw rows with ``points``, ``finish_ms``, ``finish_seconds`` and ``finish_status`` as they were once published."""
+def _clean_races_by_legacy_rules(rows: DataFrame, races: Groups) -> DataFrame:
     finish = legacy_finish(F.col("time_retired"))
     typed = rows.withColumns(
         {
@@ -22,29 +22,39 @@ def clean_results_by_legacy_rules(rows: DataFrame) -> DataFrame:
             "finish_status": finish.status,
         }
     )
-    return with_finish_times(typed).drop("base_ms", "slowest_ms")
+    return with_finish_times(typed, races).drop("base_ms")
 
 
-def rule_differences(rows: DataFrame) -> DataFrame:
-    """Per series and season, how many rows and races the two sets of rules disagree on, and the greatest time shift.
-
-    Both are applied to the same rows in turn, which spares a row-by-row join of two cleaned tables.
-    """
-    legacy = clean_results_by_legacy_rules(rows.withColumn("raw_points", F.col("points")))
-    both = clean_results(
-        legacy.withColumns(
-            {"legacy": F.struct("points", "finish_ms", "finish_status"), "points": F.col("raw_points")}
+def clean_results_by_legacy_rules(rows: DataFrame) -> DataFrame:
+    """Raw rows with ``points``, ``finish_ms``, ``finish_seconds`` and ``finish_status`` as they were once published."""
+    return per_group(rows, RACE, _clean_races_by_legacy_rules)
+
+
+def _race_differences(rows: DataFrame, races: Groups) -> DataFrame:
+    """Both sets of rules are applied to the same rows in turn, which spares a row-by-row join of two tables."""
+    legacy = _clean_races_by_legacy_rules(rows.withColumn("raw_points", F.col("points")), races)
+    restored = legacy.withColumns({"legacy": F.struct("points", "finish_ms", "finish_status"), "points": F.col("raw_points")})
+    return (
+        clean_races(restored, races)
+        .groupBy(RACE)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(NOT (points <=> legacy.points)) AS n_points"),
+            F.expr("count_if(NOT (finish_ms <=> legacy.finish_ms)) AS n_times"),
+            F.expr("count_if(NOT (finish_status <=> legacy.finish_status)) AS n_statuses"),
+            F.expr("max(abs(finish_ms - legacy.finish_ms)) AS shift_ms"),
         )
     )
-    races = both.groupBy(RACE).agg(
-        F.count("*").alias("n_rows"),
-        F.expr("count_if(NOT (points <=> legacy.points)) AS n_points"),
-        F.expr("count_if(NOT (finish_ms <=> legacy.finish_ms)) AS n_times"),
-        F.expr("count_if(NOT (finish_status <=> legacy.finish_status)) AS n_statuses"),
-        F.expr("max(abs(finish_ms - legacy.finish_ms)) AS shift_ms"),
-    )
-    return races.groupBy(SEASON).agg(
-        *(F.sum(count).alias(count) for count in ("n_rows", "n_points", "n_times", "n_statuses")),
-        F.expr("count_if(n_points + n_times + n_statuses > 0) AS n_races"),
-        to_seconds(F.max("shift_ms")).alias("max_shift_seconds"),
+
+
+def rule_differences(rows: DataFrame) -> DataFrame:
+    """Per series and season, how many rows and races the two sets of rules disagree on, and the greatest time shift."""
+    return (
+        per_group(rows, RACE, _race_differences)
+        .groupBy(SEASON)
+        .agg(
+            *(F.sum(count).alias(count) for count in ("n_rows", "n_points", "n_times", "n_statuses")),
+            F.expr("count_if(n_points + n_times + n_statuses > 0) AS n_races"),
+            to_seconds(F.max("shift_ms")).alias("max_shift_seconds"),
+        )
     )

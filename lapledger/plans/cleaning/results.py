@@ -1,6 +1,6 @@
 """Cleans the rows of race classifications."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_CAR
@@ -8,7 +8,7 @@ from lapledger.functions.cells import clean_points, clean_position
 from lapledger.functions.numbers import whole_number
 from lapledger.functions.text import non_empty
 from lapledger.functions.times import finish_kind, laps_behind, stated_time_ms, to_seconds
-from lapledger.operators.joins import lookup
+from lapledger.operators.groups import Groups, per_group, with_totals
 from lapledger.operators.picks import earliest
 
 
@@ -44,40 +44,45 @@ def first_row_per_car(typed: DataFrame) -> DataFrame:
     return earliest(typed.where("driver_number IS NOT NULL"), RACE_CAR, ["row_idx"])
 
 
-def race_times(typed: DataFrame) -> DataFrame:
-    """Per race: ``base_ms``, the race time of the first row in position 1, and ``slowest_ms`` among the timed cars."""
-    return (
-        typed.groupBy(RACE)
-        .agg(
-            F.expr("min_by(IF(finish_kind = 'absolute', stated_ms, NULL), IF(position = '1', row_idx, NULL)) AS base_ms"),
-            F.expr("max(IF(finish_kind = 'absolute', stated_ms, NULL)) AS longest_time_ms"),
-            F.expr("max(IF(finish_kind = 'gap', stated_ms, NULL)) AS longest_gap_ms"),
-        )
-        .selectExpr(*RACE, "base_ms", "greatest(longest_time_ms, base_ms + longest_gap_ms) AS slowest_ms")
-    )
+def _base_ms() -> Column:
+    """An aggregate over a race: the race time of its first row in position 1, if that row states one."""
+    return F.min_by(F.expr("IF(finish_kind = 'absolute', stated_ms, NULL)"), F.expr("IF(position = '1', row_idx, NULL)"))
 
 
-def with_finish_times(typed: DataFrame, times: DataFrame | None = None) -> DataFrame:
-    """Add ``finish_ms`` and ``finish_seconds``: gaps count from the winner, and lapped cars get the slowest time.
+def with_finish_times(typed: DataFrame, races: Groups) -> DataFrame:
+    """Add the race's ``base_ms``, ``finish_ms`` and ``finish_seconds``.
 
-    If ``typed`` holds only some rows of its races, pass the ``race_times`` of the whole classifications as ``times``.
-    They are joined rather than taken from a window, so that no race has to fit into one task.
+    Gaps count from the base time. Lapped cars get the time of the slowest timed car, however many laps they are behind.
     """
     finish_ms = """CASE finish_kind WHEN 'absolute' THEN stated_ms
                                     WHEN 'gap' THEN base_ms + stated_ms
-                                    WHEN 'lapped' THEN slowest_ms END"""
+                                    WHEN 'lapped' THEN greatest(longest_time_ms, base_ms + longest_gap_ms) END"""
     return (
-        lookup(typed, race_times(typed) if times is None else times, RACE)
+        with_totals(
+            typed,
+            races,
+            base_ms=_base_ms(),
+            longest_time_ms=F.max(F.expr("IF(finish_kind = 'absolute', stated_ms, NULL)")),
+            longest_gap_ms=F.max(F.expr("IF(finish_kind = 'gap', stated_ms, NULL)")),
+        )
         .withColumn("finish_ms", F.expr(finish_ms))
         .withColumn("finish_seconds", to_seconds(F.col("finish_ms")))
+        .drop("longest_time_ms", "longest_gap_ms")
     )
 
 
+def clean_races(rows: DataFrame, races: Groups) -> DataFrame:
+    """The raw rows of whole ``races``, with typed cells and finish times. No row is dropped."""
+    return with_finish_times(with_typed_cells(rows), races)
+
+
 def clean_results(rows: DataFrame) -> DataFrame:
-    """Raw classification rows with typed cells and finish times. No row is dropped."""
-    return with_finish_times(with_typed_cells(rows))
+    """``clean_races`` for races of any size."""
+    return per_group(rows, RACE, clean_races)
 
 
 def races_without_base_time(rows: DataFrame) -> DataFrame:
     """The races of raw rows whose gaps cannot be resolved, because they have no winner with a race time."""
-    return race_times(with_typed_cells(rows)).where("base_ms IS NULL").select(RACE)
+    # Only a winner's finish cell matters here, so the others are not read.
+    winners = rows.withColumn("time_retired", F.when(clean_position(F.col("pos")) == "1", F.col("time_retired")))
+    return with_typed_cells(winners).groupBy(RACE).agg(_base_ms().alias("base_ms")).where("base_ms IS NULL").select(RACE)

@@ -1,42 +1,78 @@
-"""Cleans stop messages, and summarises each driver's stops in a race."""
+"""Cleans stop messages, and summarises each driver's stops in a race.
+
+A feed may deliver a message any number of times. Rows with the same ``stop_id`` are copies, and count once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE_DRIVER
+from lapledger.domain import RACE, RACE_DRIVER
 from lapledger.functions.times import stop_duration_ms, to_seconds
-from lapledger.operators.distributions import distribution, median
+from lapledger.operators.groups import Groups, per_group
+from lapledger.operators.picks import earliest
+from lapledger.operators.quantiles import MEDIAN, exact_quantiles
 
 # Leaves out repairs, race halts and timing errors.
 IS_NORMAL_STOP = "duration_ms > 0 AND duration_ms < 60000"
+# Most durations lie within a few seconds of each other, so a hot group's are split in narrow slices.
+DURATION_SLICE_MS = 100
 
 
-def with_duration_ms(stops: DataFrame) -> DataFrame:
+def with_duration_ms(messages: DataFrame) -> DataFrame:
     """Add ``duration_ms``, which is null where ``duration`` cannot be read."""
-    return stops.withColumn("duration_ms", stop_duration_ms(F.col("duration")))
+    return messages.withColumn("duration_ms", stop_duration_ms(F.col("duration")))
+
+
+def without_copies(messages: DataFrame) -> DataFrame:
+    """One row per stop. The race is part of the key, so rows that are partitioned by race need no shuffle."""
+    return earliest(messages, ["stop_id", *RACE], ["stop_id"])
 
 
 def distinct_stops(messages: DataFrame) -> DataFrame:
-    """One row per ``stop_id`` of a feed that may deliver a message many times, with ``duration_ms``."""
-    # Copies are equal, so any aggregate gives their value. As aggregates these columns are pruned when unused, and a
-    # later filter on the duration cannot be pushed down to parse it again.
-    values = (F.expr(f"max({name}) AS {name}") for name in ("stop_no", "lap", "stopped_at", "duration_ms"))
-    return with_duration_ms(messages).groupBy("stop_id", *RACE_DRIVER).agg(*values)
+    """One row per stop, with ``duration_ms``."""
+    return without_copies(with_duration_ms(messages))
+
+
+def _summarize_as_sets(messages: DataFrame) -> DataFrame:
+    """For drivers known to have few messages, one set each drops the copies and gathers the durations in one step."""
+    middle_two = "get(readable, int((size(readable) - 1) DIV 2)) + get(readable, int(size(readable) DIV 2))"
+    all_positive = "size(readable) = n_pitstops AND get(readable, 0) > 0"
+    return (
+        with_duration_ms(messages)
+        .groupBy(RACE_DRIVER)
+        .agg(F.expr("collect_set(struct(stop_id, duration_ms)).duration_ms AS durations"))
+        .selectExpr(*RACE_DRIVER, "bigint(size(durations)) AS n_pitstops", "sort_array(array_compact(durations)) AS readable")
+        .selectExpr(
+            *RACE_DRIVER,
+            "n_pitstops",
+            f"({middle_two}) / 2 AS median_pit_ms",
+            f"IF({all_positive}, aggregate(readable, 0L, (total, ms) -> total + ms), NULL) AS total_pit_ms",
+        )
+    )
 
 
-def summarize_stops(stops: DataFrame) -> DataFrame:
+def _summarize_drivers(messages: DataFrame, drivers: Groups) -> DataFrame:
+    if not drivers.hot:
+        return _summarize_as_sets(messages)
+    stops = drivers.reusable(distinct_stops(messages).select(*RACE_DRIVER, "duration_ms"))
+    totals = stops.groupBy(RACE_DRIVER).agg(
+        F.expr("count(*) AS n_pitstops"),
+        F.expr("IF(min(coalesce(duration_ms, 0)) > 0, sum(duration_ms), NULL) AS total_pit_ms"),
+    )
+    medians = exact_quantiles(stops, RACE_DRIVER, "duration_ms", DURATION_SLICE_MS, median_pit_ms=MEDIAN)
+    return totals.join(medians, RACE_DRIVER, "left")
+
+
+def _summarize_races(messages: DataFrame, races: Groups) -> DataFrame:
+    """Races are far cheaper to count than their drivers, so only the drivers of hot races are counted."""
+    return per_group(messages, RACE_DRIVER, _summarize_drivers) if races.hot else _summarize_as_sets(messages)
+
+
+def summarize_stops(messages: DataFrame) -> DataFrame:
     """Per race and driver: ``n_pitstops``, readable or not, and the exact median of the readable durations.
 
     The median comes as ``median_pit_ms`` and ``median_pit_seconds``. ``total_pit_ms`` is the time spent in the lane,
     if every stop has a positive duration. Stops without a driver are left out.
     """
-    return (
-        distribution(stops.where("driver_id IS NOT NULL"), RACE_DRIVER, "duration_ms")
-        .groupBy(RACE_DRIVER)
-        .agg(
-            F.expr("sum(n) AS n_pitstops"),
-            median("duration_ms").alias("median_pit_ms"),
-            F.expr("IF(min(coalesce(duration_ms, 0)) > 0, sum(duration_ms * n), NULL) AS total_pit_ms"),
-        )
-        .withColumn("median_pit_seconds", to_seconds(F.col("median_pit_ms")))
-    )
+    summaries = per_group(messages.where("driver_id IS NOT NULL"), RACE, _summarize_races)
+    return summaries.withColumn("median_pit_seconds", to_seconds(F.col("median_pit_ms")))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.headers import KNOWN_HEADERS
+from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.joins import lookup
-from lapledger.operators.ordered import Ordering, hours_of, max_before, min_after, steps_of, with_running
+from lapledger.operators.ordered import max_before, min_after, with_running
 from lapledger.plans.crawl.tables import result_records, with_classification
-from lapledger.plans.fetches.log import SUCCEEDED
-
-_IDS_PER_SLICE = 100_000
+from lapledger.plans.fetches.log import SUCCEEDED, fetch_order
 
 
 def header_usage(classifications: DataFrame) -> DataFrame:
@@ -32,19 +31,11 @@ def header_usage(classifications: DataFrame) -> DataFrame:
     )
 
 
-def _neighbouring_versions(versions: DataFrame) -> DataFrame:
+def _neighbouring_versions(versions: DataFrame, urls: Groups) -> DataFrame:
     """``previous_id`` and ``next_id`` of each version of a page that has several."""
-    order = ["fetched_at", "fetch_id"]
-    # The second slice also splits a flood of fetches that all bear one timestamp.
-    slices = [hours_of("fetched_at"), F.struct("fetched_at", steps_of("fetch_id", _IDS_PER_SLICE))]
-    version = F.struct(*order)
+    version = F.struct("fetched_at", "fetch_id")
     return (
-        with_running(
-            versions.select("url", *order),
-            Ordering(["url"], order, slices),
-            previous=max_before(version),
-            following=min_after(version),
-        )
+        with_running(versions, fetch_order(urls, "fetch_id"), previous=max_before(version), following=min_after(version))
         .selectExpr("fetch_id", "previous.fetch_id AS previous_id", "following.fetch_id AS next_id")
         .where("previous_id IS NOT NULL OR next_id IS NOT NULL")
     )
@@ -57,7 +48,8 @@ def revision_changes(fetches: DataFrame) -> DataFrame:
     new side of its own, and as the old side of the next version's.
     """
     versions = fetches.where(SUCCEEDED)
-    revised = versions.select("fetch_id", "url", "html").join(_neighbouring_versions(versions).hint("merge"), "fetch_id")
+    neighbours = per_group(versions, ["url"], _neighbouring_versions)
+    revised = versions.select("fetch_id", "url", "html").join(neighbours.hint("merge"), "fetch_id")
     sides = (
         result_records(with_classification(revised))
         .where("car_no != ''")

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.domain import RACE_CAR, RACE_DRIVER
+from lapledger.domain import RACE, RACE_CAR, RACE_DRIVER
+from lapledger.operators.groups import Groups
 from lapledger.plans.cleaning import results
 from lapledger.plans.cleaning.car_numbers import current_register, with_car_numbers
-from lapledger.plans.cleaning.stops import distinct_stops, summarize_stops
+from lapledger.plans.cleaning.stops import summarize_stops
 from lapledger.sources.tables import column_names, read_table
 
 MERGED_SCHEMA = (
@@ -45,7 +46,7 @@ def stopped_drivers(feeds: Feeds) -> DataFrame:
 
 def numbered_summaries(feeds: Feeds) -> DataFrame:
     """``stopped_drivers`` with their stop counts and times."""
-    return with_car_numbers(summarize_stops(distinct_stops(feeds.stop_messages)), feeds.register, feeds.overrides)
+    return with_car_numbers(summarize_stops(feeds.stop_messages), feeds.register, feeds.overrides)
 
 
 def merged(feeds: Feeds) -> DataFrame:
@@ -59,8 +60,9 @@ def with_first_result(drivers: DataFrame, result_rows: DataFrame) -> DataFrame:
 
     Repeated lines are dropped before the join, so a number that many rows share does not multiply them.
     """
-    typed = results.with_typed_cells(result_rows)
-    return results.with_finish_times(drivers.join(results.first_row_per_car(typed), RACE_CAR), results.race_times(typed))
+    # In this form the finish times come from a join, which the optimizer drops for the many analyses that ignore them.
+    cleaned = results.clean_races(result_rows, Groups(RACE))
+    return drivers.join(results.first_row_per_car(cleaned), RACE_CAR)
 
 
 def starts(feeds: Feeds) -> DataFrame:

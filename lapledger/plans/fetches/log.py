@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.times import utc_month
-from lapledger.operators.distributions import distribution, median
-from lapledger.operators.joins import lookup, union_all
-from lapledger.operators.ordered import Ordering, hours_of, min_after, with_running
+from lapledger.operators.groups import Groups, per_group
+from lapledger.operators.joins import union_all
+from lapledger.operators.ordered import Ordering, hours_of, min_after, steps_of, with_running
 from lapledger.operators.picks import latest
+from lapledger.operators.quantiles import MEDIAN, exact_quantiles
+from lapledger.workspace import materialize
 
 SUCCEEDED = "status <=> 200"
-_MICROS_PER_SECOND = 1_000_000
+
+_IDS_PER_SLICE = 20_000
+_WAIT_SLICE_MICROS = 1_000_000
 
 
 def current(fetches: DataFrame, id_column: str) -> DataFrame:
@@ -26,6 +30,12 @@ def current_or_last_failure(fetches: DataFrame, id_column: str) -> DataFrame:
     return latest(fetches.withColumn("is_current", F.expr(SUCCEEDED)), ["url"], ["is_current", "fetched_at", id_column])
 
 
+def fetch_order(urls: Groups, id_column: str) -> Ordering:
+    """Each URL's fetches by time and then id. The finer slice splits a flood of them that all bear one timestamp."""
+    slices = [hours_of("fetched_at"), F.struct("fetched_at", steps_of(id_column, _IDS_PER_SLICE))]
+    return Ordering(urls, ["fetched_at", id_column], slices)
+
+
 def combined_log(page_fetches: DataFrame, api_responses: DataFrame) -> DataFrame:
     """Both logs as one, told apart by ``source``."""
     shared = ("url", "fetched_at", "status")
@@ -68,32 +78,30 @@ def summarize_urls(log: DataFrame) -> DataFrame:
     )
 
 
-def _recovery_waits(log: DataFrame) -> DataFrame:
+def _recovery_waits(log: DataFrame, urls: Groups) -> DataFrame:
     """Each failed request that a later one made good, with the microseconds until then."""
-    instant = ["source", "url", "fetched_at"]
-    instants = log.groupBy(instant).agg(F.expr(f"max(IF({SUCCEEDED}, id, NULL)) AS last_success_id"))
-    outlook = with_running(
-        instants,
-        Ordering(["source", "url"], ["fetched_at"], [hours_of("fetched_at")]),
-        next_success_at=min_after(F.expr("IF(last_success_id IS NULL, NULL, fetched_at)")),
+    success_at = F.expr(f"IF({SUCCEEDED}, fetched_at, NULL)")
+    return (
+        with_running(log, fetch_order(urls, "id"), recovered_at=min_after(success_at))
+        .where(f"NOT ({SUCCEEDED}) AND recovered_at IS NOT NULL")
+        .selectExpr("source", "month", "unix_micros(recovered_at) - unix_micros(fetched_at) AS wait")
     )
-    wait = "IF(last_success_id > id, 0, unix_micros(next_success_at) - unix_micros(fetched_at))"
-    failures = lookup(log.where(f"NOT ({SUCCEEDED})"), outlook, instant, "inner")
-    return failures.withColumn("wait", F.expr(wait)).where("wait IS NOT NULL")
 
 
 def monthly_health(log: DataFrame) -> DataFrame:
     """Per source and UTC month: requests, failures, rate limits, recoveries and the median wait for a recovery."""
-    group = ["source", "month"]
+    month = ["source", "month"]
     dated = log.withColumn("month", utc_month(F.col("fetched_at")))
-    requests = dated.groupBy(group).agg(
-        F.count("*").alias("n_requests"),
-        F.expr(f"count_if(NOT ({SUCCEEDED})) AS n_failed"),
-        F.expr("count_if(status = 429) AS n_limited"),
-    )
-    recoveries = (
-        distribution(_recovery_waits(dated), group, "wait", slice_width=_MICROS_PER_SECOND)
-        .groupBy(group)
-        .agg(F.sum("n").alias("n_recovered"), (median("wait") / _MICROS_PER_SECOND).alias("median_wait_seconds"))
+    waits = materialize(per_group(dated, ["source", "url"], _recovery_waits))
+    counts = (
+        union_all(dated, waits)
+        .groupBy(month)
+        .agg(
+            F.expr("count(id) AS n_requests"),
+            F.expr(f"count(id) - count_if({SUCCEEDED}) AS n_failed"),
+            F.expr("count_if(status = 429) AS n_limited"),
+            F.expr("count(wait) AS n_recovered"),
+        )
     )
-    return requests.join(recoveries, group, "left").fillna({"n_recovered": 0})
+    medians = exact_quantiles(waits, month, "wait", _WAIT_SLICE_MICROS, median_wait=MEDIAN)
+    return counts.join(medians.selectExpr(*month, "median_wait / 1e6 AS median_wait_seconds"), month, "left")

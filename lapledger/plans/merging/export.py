@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE_DRIVER
+from lapledger.operators.groups import Groups
 from lapledger.operators.ordered import Ordering, sum_before, with_running
 from lapledger.sources.csv_tables import CsvTable
 
@@ -92,6 +93,6 @@ def read_numbered(table: CsvTable) -> DataFrame:
         "_metadata.file_name AS file",
         "monotonically_increasing_id() AS place",
     )
-    ordering = Ordering(["folder"], ["file", "place"], [F.col("file")])
+    ordering = Ordering(Groups(["folder"]), ["file", "place"], [F.col("file")])
     numbered = with_running(records, ordering, n_before=sum_before(F.lit(1)))
     return numbered.selectExpr("n_before + 1 AS line_no", *RESULT_HEADERS, *RACE_HEADERS)

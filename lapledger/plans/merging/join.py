@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_CAR, RACE_DRIVER
 from lapledger.functions.headers import unknown_cells
+from lapledger.operators.groups import Groups
 from lapledger.plans.cleaning.car_numbers import apply_overrides
-from lapledger.plans.cleaning.results import clean_results
+from lapledger.plans.cleaning.results import clean_races
 
 MERGED_COLUMNS = [
     *RACE_DRIVER,
@@ -33,7 +34,8 @@ def merge_races(summaries: DataFrame, records: DataFrame, overrides: DataFrame)
     numbers multiply, and rows without a partner drop out. Cells under unknown headers follow ``MERGED_COLUMNS`` as
     ``unknown_cells``.
     """
-    joined = apply_overrides(summaries, overrides).join(clean_results(records), RACE_CAR)
+    # A race's records all come from one page or file, so they fit into one task.
+    joined = apply_overrides(summaries, overrides).join(clean_races(records, Groups(RACE, hot=False)), RACE_CAR)
     return joined.select(*MERGED_COLUMNS, unknown_cells(F.col("other_cells")).alias("unknown_cells"))
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE_DRIVER
 from lapledger.operators.joins import lookup
-from lapledger.operators.ordered import with_trailing
-from lapledger.plans.analysis.drivers import career_order
+from lapledger.plans.analysis.drivers import with_recent
 from lapledger.plans.models.fitted import LAST_TRAINING_SEASON, Fitted
 from lapledger.workspace import materialize, materialize_measured
 
@@ -25,7 +24,7 @@ def _with_features(outcomes: DataFrame, overall_share: float) -> DataFrame:
         .agg(F.count("*").alias("n_at_slot"), F.sum("label").alias("scored_at_slot"))
     )
     recent = {"n_recent": F.count("*"), "scored_recently": F.sum("label"), "recent_gain": F.avg("gain")}
-    known = lookup(with_trailing(outcomes, career_order(), _RECENT_STARTS, recent), slots, ["grid_place"])
+    known = lookup(with_recent(outcomes, _RECENT_STARTS, recent), slots, ["grid_place"])
 
     def log_odds(scored: str, starts: str) -> str:
         hits, misses = f"coalesce({scored}, 0)", f"coalesce({starts} - {scored}, 0)"

@@ -5,32 +5,22 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER
 from lapledger.functions.urls import PAGE_SIZE
-from lapledger.operators.joins import lookup
-from lapledger.operators.ordered import Ordering, max_before, steps_of, with_running
+from lapledger.operators.groups import Groups, per_group, with_totals
+from lapledger.operators.ordered import by_number, max_before, with_running
 from lapledger.operators.picks import top_rows
-from lapledger.plans.cleaning.results import clean_results
-from lapledger.workspace import materialize
+from lapledger.plans.cleaning.results import clean_races
+from lapledger.plans.cleaning.stops import without_copies
 
 _ROWS_PER_SLICE = 20_000
 
 
-def check_classifications(result_rows: DataFrame) -> DataFrame:
-    """Per race: has it one winner, a base time, unique numbers, readable points, and times that rise down the table?"""
-    rows = materialize(
-        clean_results(result_rows).selectExpr(
-            *RACE,
-            "row_idx",
-            "position",
-            "driver_number",
-            "points",
-            "base_ms",
-            "IF(finish_kind IN ('absolute', 'gap'), finish_ms, NULL) AS timed_ms",
-        )
+def _check_races(result_rows: DataFrame, races: Groups) -> DataFrame:
+    timed = "IF(finish_kind IN ('absolute', 'gap'), finish_ms, NULL) AS timed_ms"
+    rows = races.reusable(
+        clean_races(result_rows, races).selectExpr(*RACE, "row_idx", "position", "driver_number", "points", "base_ms", timed)
     )
-    ordering = Ordering(RACE, ["row_idx"], [steps_of("row_idx", _ROWS_PER_SLICE)])
-    passed = "n_winners = 1 AND has_base_time AND n_unnumbered + n_repeated + n_bad_points + n_inversions = 0"
     return (
-        with_running(rows, ordering, slowest_above_ms=max_before("timed_ms"))
+        with_running(rows, by_number(races, "row_idx", _ROWS_PER_SLICE), slowest_above_ms=max_before("timed_ms"))
         .groupBy(RACE)
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -41,28 +31,41 @@ def check_classifications(result_rows: DataFrame) -> DataFrame:
             F.expr("count_if(points IS NULL) AS n_bad_points"),
             F.expr("count_if(timed_ms < slowest_above_ms) AS n_inversions"),
         )
-        .withColumn("passed", F.expr(passed))
     )
 
 
-def check_stop_sequences(stops: DataFrame) -> DataFrame:
-    """The drivers whose distinct stops in a race are not numbered 1, 2, 3 and so on."""
+def check_classifications(result_rows: DataFrame) -> DataFrame:
+    """Per race: has it one winner, a base time, unique numbers, readable points, and times that rise down the table?"""
+    passed = "n_winners = 1 AND has_base_time AND n_unnumbered + n_repeated + n_bad_points + n_inversions = 0"
+    return per_group(result_rows, RACE, _check_races).withColumn("passed", F.expr(passed))
+
+
+def _count_stop_numbers(messages: DataFrame, races: Groups) -> DataFrame:
     return (
-        stops.where("driver_id IS NOT NULL")
+        without_copies(messages)
         .withColumn("number", F.expr("IF(stop_no >= 1, stop_no, NULL)"))
-        .groupBy(RACE_DRIVER)
+        .groupBy(*races.key, "driver_id")
         .agg(
             F.expr("count(*) AS n_stops"),
             F.expr("count_if(number IS NULL) AS n_unnumbered"),
             F.expr("coalesce(max(number), 0) - count(DISTINCT number) AS n_missing"),
             F.expr("count(number) - count(DISTINCT number) AS n_doubled"),
         )
-        .where("n_unnumbered + n_missing + n_doubled > 0")
     )
 
 
-def first_stops(stops: DataFrame, count: int = PAGE_SIZE) -> DataFrame:
-    """Each race's first ``count`` distinct stops by time, and as ``n_cut`` how many more it has."""
-    totals = stops.groupBy(RACE).agg(F.greatest(F.count("*") - count, F.lit(0)).alias("n_cut"))
-    kept = top_rows(stops, RACE, [F.asc_nulls_last("stopped_at"), "stop_id"], count, "stop_rank")
-    return kept.join(totals, RACE).select("stop_id", *RACE_DRIVER, "stop_rank", "n_cut")
+def check_stop_sequences(messages: DataFrame) -> DataFrame:
+    """The drivers whose stops in a race are not numbered 1, 2, 3 and so on."""
+    counts = per_group(messages.where("driver_id IS NOT NULL"), RACE, _count_stop_numbers)
+    return counts.where("n_unnumbered + n_missing + n_doubled > 0")
+
+
+def first_stops(messages: DataFrame, count: int = PAGE_SIZE) -> DataFrame:
+    """Each race's first ``count`` stops by time, and as ``n_cut`` how many more it has."""
+
+    def first_of_races(rows: DataFrame, races: Groups) -> DataFrame:
+        stops = with_totals(without_copies(rows), races, n_stops=F.count("*"))
+        return top_rows(stops, RACE, [F.asc_nulls_last("stopped_at"), "stop_id"], count, "stop_rank")
+
+    kept = per_group(messages, RACE, first_of_races)
+    return kept.selectExpr("stop_id", *RACE_DRIVER, "stop_rank", f"greatest(n_stops - {count}, 0) AS n_cut")

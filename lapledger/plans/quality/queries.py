@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.plans.cleaning.car_numbers import current_register
-from lapledger.plans.cleaning.stops import distinct_stops
 from lapledger.plans.feeds.merge import Feeds
 from lapledger.plans.quality import consistency, names, reconciliation
 from lapledger.sources.tables import read_table
@@ -47,9 +46,9 @@ def classification_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_sequence_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find drivers whose stop messages in a race were lost or doubled, which makes their stop count wrong."""
-    return consistency.check_stop_sequences(distinct_stops(read_table(spark, data_dir, "pit_stops")))
+    return consistency.check_stop_sequences(read_table(spark, data_dir, "pit_stops"))
 
 
 def first_stops_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first 100 stops of each race, as one unpaged request would, and show how many each race loses."""
-    return consistency.first_stops(distinct_stops(read_table(spark, data_dir, "pit_stops")))
+    return consistency.first_stops(read_table(spark, data_dir, "pit_stops"))

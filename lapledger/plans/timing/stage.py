@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import RACE_DRIVER, SEASON, SERIES_DRIVER, STOP_SEASONS
 from lapledger.functions.urls import DEFAULT_SITES, Sites
 from lapledger.operators.joins import lookup
-from lapledger.plans.cleaning.stops import summarize_stops, with_duration_ms
+from lapledger.plans.cleaning.stops import summarize_stops
 from lapledger.plans.timing import payloads
 from lapledger.sources.csv_tables import CsvTable, SeasonFolders
 from lapledger.sources.tables import save_table
@@ -32,11 +32,13 @@ def summary_folders(spark: SparkSession, output_dir: str) -> SeasonFolders:
 
 def summarize_pages(pages: DataFrame) -> DataFrame:
     """Each driver's stop count and median stop time over all pages of a race, as ``SUMMARY_SCHEMA``."""
-    summaries = summarize_stops(with_duration_ms(payloads.flatten_stops(pages)))
+    # Repeated elements all count, so a stop is identified by where it stands.
+    stop_id = F.expr("shiftleft(bigint(page_offset), 32) + stop_idx")
+    summaries = summarize_stops(payloads.flatten_stops(pages).withColumn("stop_id", stop_id))
     return summaries.select(*RACE_DRIVER, "n_pitstops", "median_pit_seconds")
 
 
-def _parsed_once(responses: DataFrame, kinds: Sequence[str], sites: Sites) -> DataFrame:
+def parse_once(responses: DataFrame, kinds: Sequence[str], sites: Sites) -> DataFrame:
     """Current payloads, stored for several uses. Only the bodies bound for quarantine are kept."""
     parsed = payloads.current_payloads(responses, kinds, sites)
     return materialize(parsed.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
@@ -45,7 +47,7 @@ def _parsed_once(responses: DataFrame, kinds: Sequence[str], sites: Sites) -> Da
 def run_driver_stage(responses: DataFrame, output_dir: str, sites: Sites = DEFAULT_SITES) -> None:
     """Save the driver table, and the pages of drivers that had to be skipped."""
     spark = responses.sparkSession
-    parsed = _parsed_once(responses, ["drivers"], sites)
+    parsed = parse_once(responses, ["drivers"], sites)
     run_together(
         spark,
         lambda: driver_table(spark, output_dir).replace(payloads.driver_numbers(parsed)),
@@ -70,7 +72,7 @@ def run_stop_stage(
     spark = responses.sparkSession
     drivers = driver_table(spark, output_dir).read()
     in_seasons = sites.api_keys(F.col("url"))["season"].isin(list(seasons))
-    parsed = _parsed_once(responses.where(in_seasons), ["last", "stops"], sites)
+    parsed = parse_once(responses.where(in_seasons), ["last", "stops"], sites)
 
     pages = lookup(payloads.stop_pages(parsed).drop("n_rounds"), payloads.round_counts(parsed), SEASON, "inner")
     summaries = summarize_pages(pages.where("round BETWEEN 1 AND n_rounds"))

@@ -10,7 +10,7 @@ from lapledger.functions.urls import DEFAULT_SITES, Sites
 from lapledger.plans.cleaning.car_numbers import LISTING_ORDER, LISTING_SCHEMA, listings
 from lapledger.plans.fetches.log import SUCCEEDED
 from lapledger.plans.timing import payloads
-from lapledger.plans.timing.stage import SUMMARY_SCHEMA, summarize_pages
+from lapledger.plans.timing.stage import SUMMARY_SCHEMA, parse_once, summarize_pages
 from lapledger.sources.incremental import KeyedTable, Scope
 from lapledger.sources.tables import SCHEMAS
 from lapledger.workspace import materialize_measured, run_together
@@ -50,7 +50,7 @@ class StoredSummaries:
         self.table.merge(self._summaries(relevant), touched, self.table.next_batch_id())
 
     def _summaries(self, responses: DataFrame) -> DataFrame:
-        return summarize_pages(payloads.current_payloads(responses, ["stops"], self.sites))
+        return summarize_pages(parse_once(responses, ["stops"], self.sites))
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapledger.domain import RACE, RACE_DRIVER
 from lapledger.functions.times import to_seconds
+from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.intervals import with_session_start
-from lapledger.plans.cleaning.stops import with_duration_ms
+from lapledger.plans.cleaning.stops import with_duration_ms, without_copies
 from lapledger.plans.workflow.updates import races_of
 from lapledger.sources.incremental import BatchLog, KeyedTable
 from lapledger.sources.tables import column_names
@@ -82,18 +83,21 @@ class StopWindows(StreamJob):
         return self._table.read()
 
 
-def find_waves(stops: DataFrame, gap_seconds: int, min_stops: int) -> DataFrame:
-    """The runs of at least ``min_stops`` distinct, timed stops of a race with no pause over ``gap_seconds``."""
-    return (
-        with_session_start(stops, RACE, "stopped_at", gap_seconds, "first_at")
-        .groupBy(*RACE, "first_at")
-        .agg(
-            F.max("stopped_at").alias("last_at"),
-            F.count("*").alias("n_stops"),
-            F.count_distinct("driver_id").alias("n_drivers"),
+def find_waves(messages: DataFrame, gap_seconds: int, min_stops: int) -> DataFrame:
+    """The runs of at least ``min_stops`` timed stops of a race with no pause over ``gap_seconds``."""
+
+    def sessions(rows: DataFrame, races: Groups) -> DataFrame:
+        return (
+            with_session_start(without_copies(rows), races, "stopped_at", gap_seconds, "first_at")
+            .groupBy(*RACE, "first_at")
+            .agg(
+                F.max("stopped_at").alias("last_at"),
+                F.count("*").alias("n_stops"),
+                F.count_distinct("driver_id").alias("n_drivers"),
+            )
         )
-        .where(f"n_stops >= {min_stops}")
-    )
+
+    return per_group(messages, RACE, sessions).where(f"n_stops >= {min_stops}")
 
 
 @dataclass(frozen=True)
@@ -120,7 +124,7 @@ class PitWaves(StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._stops.append(batch, batch_id)
         touched = races_of(self._stops.read([batch_id]))
-        waves = find_waves(touched(self._stops.read()).distinct(), self.gap_seconds, self.min_stops)
+        waves = find_waves(touched(self._stops.read()), self.gap_seconds, self.min_stops)
         self._waves.merge(waves, touched, batch_id)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
