@@ -1,15 +1,19 @@
 """Finds the tables and links in HTML.
 
-Nested tables and omitted end tags need a stack, which built-in expressions lack, so this one step runs in Python on
-Arrow batches. It only reports what a page holds. Choosing tables, making records and resolving links is left to Spark.
+Nested tables and omitted end tags are beyond built-in expressions, so this one step runs in Python, with array
+operations over all tags of a batch of pages. It only reports what a page holds. Choosing tables, making records and
+resolving links is left to Spark.
 """
 
 import re
 import sys
-from dataclasses import dataclass, field
-from html import unescape
+from collections.abc import Callable
+from html import escape, unescape
+from html.entities import html5
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,20 +22,36 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BYTES_AT_ONCE = 2_000_000
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        (script|style)(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z)  # an element of raw text
-      | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>                                         # a start or end tag
-      | !(?=--).*?(?:-->|\Z)                                                       # a comment
-      | [!?/][^>]*+>?                                                              # a declaration
-      | [a-z].*                                                                    # a tag that is cut off
-    )((?:[^<]++|<(?![a-z!?/]))*+)                                                  # and the text after it
-    """,
+_IRREGULAR_MARKUP = re.compile(
+    rf"""<(?!(?!script|style)/?[a-z][^<>=]*+(?:="[^"<>]*+"[^<>=]*+)*+>)(?:                  # all but a plain tag:
+        (script|style)(?=[\s/>]){_ATTRIBUTES}>(?P<raw>.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z)  # an element of raw text
+      | (?P<tag>/?[a-z]{_ATTRIBUTES})>                                                   # a tag that may hold < or >
+      | !(?=--).*?(?:-->|\Z)                                                             # a comment
+      | [!?/][^>]*+>?                                                                    # a declaration
+      | [a-z].*                                                                          # a tag that is cut off
+    )?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_NAME = re.compile(r"/?[^\s/]*", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENDS_ROW = frozenset(["/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption", "colgroup"])
+# In an attribute, a name without its semicolon is no entity if "=" follows, which keeps "?a=1&copy=2" intact.
+_ENTITY = re.compile(r"&(?:#\w+;?|(\w++(?:;|(?!=))))", re.ASCII)
+
+_PAGE, _TABLE, _END_TABLE, _END_ROW, _ROW, _HEADER_CELL, _DATA_CELL, _END_CELL, _LINK, _OTHER = range(10)
+_KINDS = {
+    "#page": _PAGE,
+    "table": _TABLE,
+    "/table": _END_TABLE,
+    "tr": _ROW,
+    **dict.fromkeys(["/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption", "colgroup"], _END_ROW),
+    "th": _HEADER_CELL,
+    "td": _DATA_CELL,
+    **dict.fromkeys(["/th", "/td"], _END_CELL),
+    "a": _LINK,
+}
 
 _CELL = pa.struct([("is_header", pa.bool_()), ("text", pa.string()), ("href", pa.string())])
 _TABLES = pa.list_(
@@ -39,74 +59,129 @@ _TABLES = pa.list_(
 )
 
 
-def _attribute(attributes: str, wanted: str) -> str | None:
-    for name, *value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == wanted:
-            return unescape("".join(value))
-    return None
-
-
-@dataclass(slots=True)
-class _Table:
-    """A table being read. Its open cell is a tag and the places in the page's texts and links where it began."""
-
-    classes: str
-    tokens: list[str] = field(default_factory=list)
-    rows: list[list[tuple]] = field(default_factory=list)
-    in_row: bool = False
-    open_cell: tuple[str, int, int] | None = None
-
-    def end_cell(self, texts: list[str], links: list[str]) -> None:
-        if self.open_cell:
-            tag, first_text, first_link = self.open_cell
-            nodes = texts[first_text:]
-            href = links[first_link] if first_link < len(links) else None
-            self.rows[-1].append((tag == "th", " ".join(nodes).strip(), href))
-            if tag == "th":
-                self.tokens.extend(map(str.strip, nodes))
-            self.open_cell = None
-
-
-def scan_tables(html: str) -> list[tuple]:
-    """The tables of one page, in the order of their start tags. See ``html_tables`` for their form."""
-    tables, stack, texts, links = [], [], [], []
-    for _, raw_text, tag, attributes, text in _MARKUP.findall(html):
-        tag = tag.lower()
-        if tag == "table":
-            stack.append(_Table(_attribute(attributes, "class") or ""))
-            tables.append(stack[-1])
-        if not stack:
-            continue
-        table = stack[-1]
-        if tag in ("td", "th", "tr"):
-            table.end_cell(texts, links)
-            if tag == "tr" or not table.in_row:
-                table.rows.append([])
-                table.in_row = True
-            if tag != "tr":
-                table.open_cell = (tag, len(texts), len(links))
-        elif tag in ("/td", "/th"):
-            table.end_cell(texts, links)
-        elif tag in _ENDS_ROW:
-            table.end_cell(texts, links)
-            table.in_row = False
-        elif tag == "/table":
-            stack.pop().end_cell(texts, links)
-        elif tag == "a" and (href := _attribute(attributes, "href")) is not None:
-            links.append(href)
-        elif raw_text:
-            texts.append(raw_text)
-        if text:
-            texts.append(unescape(text))
-    for table in stack:
-        table.end_cell(texts, links)
-    return [(table.classes, table.tokens, table.rows) for table in tables]
-
-
-def scan_links(html: str) -> list[str]:
-    """The distinct, non-empty link targets of one page."""
-    anchors = {attributes for _, _, tag, attributes, _ in _MARKUP.findall(html) if tag in ("a", "A")}
-    return sorted({href for attributes in anchors if (href := _attribute(attributes, "href"))})
+def _made_regular(markup: re.Match) -> str:
+    """The same content, written so that every ``<`` begins a tag which ends at the next ``>``."""
+    if markup["tag"]:
+        return f"<{markup['tag'].replace('<', '&lt;').replace('>', '&gt;')}>"
+    return "&lt;" if markup[0] == "<" else f"<>{escape(markup['raw'] or '')}<>"
+
+
+def _map_distinct(texts: pa.Array, function: Callable[[str], object], result: pa.DataType) -> pa.Array:
+    encoded = texts.dictionary_encode()
+    return pa.array([function(text) for text in encoded.dictionary.to_pylist()], result).take(encoded.indices)
+
+
+def _attributes(tags: pa.Array, wanted: str) -> pa.Array:
+    def decoded(entity: re.Match) -> str:
+        return html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
+
+    def value_in(tag: str) -> str | None:
+        value = next(("".join(forms) for name, *forms in _ATTRIBUTE.findall(tag) if name.lower() == wanted), None)
+        return value and _ENTITY.sub(decoded, value)
+
+    return _map_distinct(tags, value_in, pa.string())
+
+
+def _nested(items: pa.Array, places: np.ndarray, group_starts: np.ndarray) -> pa.Array:
+    """One list for each of ``group_starts``, of the ``items`` whose ascending ``places`` lie from it to the next."""
+    offsets = np.append(np.searchsorted(places, group_starts), len(items))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
+
+
+def _split_at_tags(pages: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """The kind of every tag, the tag and the text after it. Each page begins with a tag of the kind ``_PAGE``."""
+    regular = ["#page>" + _IRREGULAR_MARKUP.sub(_made_regular, page or "") for page in pages.to_pylist()]
+    pieces = pc.split_pattern(pa.array(regular, pa.string()), "<").flatten().dictionary_encode()
+    halves = pc.split_pattern(pieces.dictionary, ">", max_splits=1).flatten()
+    tags, texts = halves[::2], halves[1::2]
+    kinds = _map_distinct(tags, lambda tag: _KINDS.get(_NAME.match(tag)[0].lower(), _OTHER), pa.int8())
+    return kinds.take(pieces.indices).to_numpy(), tags.take(pieces.indices), texts.take(pieces.indices)
+
+
+def _table_parts(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Table after table: the places of its start tag and its own row and cell tags, and where each part ends."""
+    borders = np.flatnonzero(kinds <= _END_TABLE)
+    table_ends, open_tables, nearest = [], [], []
+    for border, kind in zip(borders, kinds[borders].tolist()):
+        if kind == _TABLE:
+            open_tables.append(len(table_ends))
+            table_ends.append(len(kinds))
+        elif open_tables:
+            for _ in range(len(open_tables) if kind == _PAGE else 1):
+                table_ends[open_tables.pop()] = border
+        nearest.append(open_tables[-1] if open_tables else -1)
+
+    places = np.flatnonzero(np.isin(kinds, (_TABLE, _ROW, _END_ROW, _HEADER_CELL, _DATA_CELL, _END_CELL)))
+    owners = np.array(nearest)[np.searchsorted(borders, places, side="right") - 1]
+    by_table = np.argsort(owners, kind="stable")[np.count_nonzero(owners < 0) :]
+    places, following = places[by_table], np.roll(places[by_table], -1)
+    ends = np.where(kinds[following] == _TABLE, np.array(table_ends, int)[owners[by_table]], following)
+    kept = kinds[places] != _END_CELL
+    return places[kept], ends[kept]
+
+
+def _text_nodes(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The decoded text nodes in each of the spans, which may lie within each other, and the span of each node."""
+    has_text = pc.binary_length(texts).to_numpy() > 0
+    nodes, n_before = texts.filter(has_text), np.append(0, np.cumsum(has_text))
+    coded = pc.match_substring(nodes, "&")
+    nodes = pc.replace_with_mask(nodes, coded, _map_distinct(nodes.filter(coded), unescape, pa.string()))
+    counts = n_before[ends] - n_before[starts]
+    spans = np.repeat(np.arange(len(starts)), counts)
+    return nodes.take(np.arange(len(spans)) + (n_before[ends] - np.cumsum(counts))[spans]), spans
+
+
+def _links(kinds: np.ndarray, tags: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    places = np.flatnonzero(kinds == _LINK)
+    hrefs = _attributes(tags.take(places), "href")
+    return hrefs.drop_null(), places[hrefs.is_valid().to_numpy(zero_copy_only=False)]
+
+
+def scan_tables(pages: pa.Array) -> pa.Array:
+    """The tables of each of one or more pages, in the order of their start tags. See ``html_tables`` for their form."""
+    kinds, tags, texts = _split_at_tags(pages)
+    starts, ends = _table_parts(kinds)
+    parts = kinds[starts]
+    is_cell = np.isin(parts, (_HEADER_CELL, _DATA_CELL))
+    # A cell outside a row begins one.
+    is_row = (parts == _ROW) | (is_cell & np.isin(np.roll(parts, 1), (_TABLE, _END_ROW)))
+    tables, rows, cells = np.flatnonzero(parts == _TABLE), np.flatnonzero(is_row), np.flatnonzero(is_cell)
+
+    is_header = parts[cells] == _HEADER_CELL
+    nodes, node_cells = _text_nodes(texts, starts[cells], ends[cells])
+    cell_texts = pc.utf8_trim_whitespace(pc.binary_join(_nested(nodes, cells[node_cells], cells), " "))
+    tokens = pc.utf8_trim_whitespace(nodes.filter(is_header[node_cells]))
+
+    hrefs, link_places = _links(kinds, tags)
+    first, beyond = np.searchsorted(link_places, [starts[cells], ends[cells]])
+    cell_links = hrefs.take(pa.array(first, mask=first == beyond))
+
+    cell_values = pa.StructArray.from_arrays([is_header, cell_texts, cell_links], fields=_CELL)
+    table_values = [
+        _attributes(tags.take(starts[tables]), "class").fill_null(""),
+        _nested(tokens, cells[node_cells][is_header[node_cells]], tables),
+        _nested(_nested(cell_values, cells, rows), rows, tables),
+    ]
+    all_tables = pa.StructArray.from_arrays(table_values, fields=_TABLES.value_type)
+    return _nested(all_tables, starts[tables], np.flatnonzero(kinds == _PAGE))
+
+
+def scan_links(pages: pa.Array) -> pa.Array:
+    """The link targets of each of one or more pages."""
+    kinds, tags, _ = _split_at_tags(pages)
+    return _nested(*_links(kinds, tags), np.flatnonzero(kinds == _PAGE))
+
+
+def _in_portions(scan: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Callable[[Column], Column]:
+    """``scan`` as a Spark function. It takes a few megabytes at a time, which bounds the memory that it works in."""
+
+    def scan_batch(pages: pa.Array) -> pa.Array:
+        portions = np.cumsum(pc.binary_length(pages).fill_null(0).to_numpy()) // _BYTES_AT_ONCE
+        _, starts, sizes = np.unique(portions, return_index=True, return_counts=True)
+        scanned = [scan(pages.slice(start, size)) for start, size in zip(starts, sizes)]
+        return pa.chunked_array(scanned, result).combine_chunks()
+
+    return F.arrow_udf(scan_batch, from_arrow_type(result))
 
 
 def html_tables(html: Column) -> Column:
@@ -116,17 +191,9 @@ def html_tables(html: Column) -> Column:
     an array of cells. A cell has ``is_header``, its ``text`` (all text nodes below it, joined by a space and stripped)
     and the ``href`` of its first link. Rows and cells belong to their nearest table.
     """
-
-    def tables_of_pages(pages: pa.Array) -> pa.Array:
-        return pa.array((scan_tables(page.as_py() or "") for page in pages), _TABLES, size=len(pages))
-
-    return F.arrow_udf(tables_of_pages, from_arrow_type(_TABLES))(html)
+    return _in_portions(scan_tables, _TABLES)(html)
 
 
 def html_links(html: Column) -> Column:
     """The distinct, non-empty ``href`` values of a page's ``a`` elements, with entities decoded."""
-
-    def links_of_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([scan_links(page.as_py() or "") for page in pages], pa.list_(pa.string()))
-
-    return F.arrow_udf(links_of_pages, "array<string>")(html)
+    return F.array_except(_in_portions(scan_links, pa.list_(pa.string()))(html), F.array(F.lit("")))
