@@ -5,6 +5,7 @@ RACE = [*SEASON, "round"]
 RACE_DRIVER = [*RACE, "driver_id"]
 RACE_CAR = [*RACE, "driver_number"]
 SERIES_DRIVER = ["series", "driver_id"]
+RACE_SCHEMA = "series string, season int, round int"
 
 # The seasons that a run covers unless it is given others. Stop timing starts later than race reports do.
 RESULT_SEASONS = tuple(range(2012, 2024))

@@ -41,10 +41,16 @@ def result_indexes(headers: Column, fields: Sequence[str] = RESULT_FIELDS) -> Co
     return F.array(*(column_index(headers, *RESULT_HEADERS[field]) for field in fields))
 
 
-def cells_except(headers: Column, values: Column, indexes: Column) -> Column:
-    """A record's cells outside the columns at ``indexes``, as ``LABELLED_CELLS``."""
-    labelled = F.arrays_zip(headers, values).cast(LABELLED_CELLS)
-    return F.filter(labelled, lambda _, index: ~F.array_contains(indexes, index))
+def other_indexes(headers: Column, indexes: Column) -> Column:
+    """The indexes of the columns that are not at ``indexes``."""
+    return F.array_except(F.sequence(F.lit(0), F.size(headers) - 1), indexes)
+
+
+def labelled_cells(headers: Column, values: Column, indexes: Column) -> Column:
+    """A record's cells at ``indexes``, as ``LABELLED_CELLS``."""
+    return F.transform(
+        indexes, lambda index: F.struct(F.get(headers, index).alias("header"), F.get(values, index).alias("value"))
+    )
 
 
 def unknown_cells(cells: Column) -> Column:

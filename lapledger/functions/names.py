@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 @cache
 def _base_letters() -> dict[str, str]:
     """Every character whose canonical decomposition holds a letter from A to Z, with that letter in lower case."""
-    composed = [character for character in map(chr, range(sys.maxunicode + 1)) if unicodedata.decomposition(character)]
-    bases = {character: unicodedata.normalize("NFD", character)[0] for character in [*string.ascii_uppercase, *composed]}
+    characters = [*string.ascii_uppercase, *filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))]
+    bases = {character: unicodedata.normalize("NFD", character)[0] for character in characters}
     return {character: base.lower() for character, base in bases.items() if base in string.ascii_letters}
 
 

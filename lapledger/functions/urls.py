@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from lapledger.functions.text import captured, evaluate_once
 
 PAGE_SIZE = 100
+# The pages of a series' drivers that a run asks for.
+DRIVER_OFFSETS = range(0, 12 * PAGE_SIZE, PAGE_SIZE)
 
 _NUMBER = r"(0|[1-9]\d{0,8})"
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
@@ -17,20 +19,28 @@ _URL_PARTS = rf"(?s)^((?:{_SCHEME})?(?://[^/?#]*)?)([^?#]*)([^#]*)"
 
 @dataclass(frozen=True)
 class Sites:
-    """Where the stored pages and responses were fetched from. The path segment after each root names the series."""
+    """Where the stored pages and responses were fetched from.
+
+    The path segment after each root names the series. A wiki that covers just one has no such segment, and
+    ``wiki_series`` then gives the name that the timing service uses for it.
+    """
 
     wiki_root: str = "https://wiki.example"
     index_title: str = "Championship"
     api_root: str = "https://api.example"
+    wiki_series: str | None = None
 
     def index_url(self, series: Column, season: Column) -> Column:
         """The address of the page that lists a season's races."""
-        return F.format_string("%s/%s/%d_%s", F.lit(self.wiki_root), series, season, F.lit(self.index_title))
+        folders = [] if self.wiki_series else [series]
+        return F.concat_ws("/", F.lit(self.wiki_root), *folders, F.concat_ws("_", season, F.lit(self.index_title)))
 
     def index_keys(self, url: Column) -> dict[str, Column]:
         """``series`` and ``season`` of a season's index page; nulls for any other URL."""
-        pattern = rf"^{re.escape(self.wiki_root)}/([^/]+)/(\d{{4}})_{re.escape(self.index_title)}\z"
-        return {"series": captured(url, pattern, 1), "season": captured(url, pattern, 2).cast("int")}
+        folder = "()" if self.wiki_series else "([^/]+)/"
+        pattern = rf"^{re.escape(self.wiki_root)}/{folder}(\d{{4}})_{re.escape(self.index_title)}\z"
+        series = F.when(url.rlike(pattern), self.wiki_series) if self.wiki_series else captured(url, pattern, 1)
+        return {"series": series, "season": captured(url, pattern, 2).cast("int")}
 
     def api_url(self, series: Column, resource: Column, page_offset: Column) -> Column:
         """The address of one page of a resource such as ``drivers`` or ``2021/4/pitstops``."""

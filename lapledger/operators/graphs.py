@@ -1,35 +1,81 @@
-"""Graph algorithms over a table of edges with the columns ``source`` and ``target``.
+"""Graph algorithms that run in passes over tables.
 
 Every pass is written to shared storage, so plans stay short and a lost executor costs one pass at most.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup, union_all
 from lapledger.workspace import materialize
 
-_LEVELS_BETWEEN_PRUNES = 6
+_LEVELS_PER_PASS = 4
+
 
+def _expand_level(nodes: DataFrame, level: int) -> DataFrame:
+    """Give the targets of the nodes at depth ``level`` the next depth. Those nodes then need their targets no more."""
+    offered = F.when(F.col("depth") == level, F.col("targets"))
+    return (
+        nodes.select("*", F.posexplode_outer(F.array_prepend(offered, F.col("node"))).alias("place", "target"))
+        .selectExpr(
+            "coalesce(target, node) AS node",
+            "CASE WHEN place IS NULL THEN targets WHEN place = 0 THEN array() END AS targets",
+            "IF(place > 0, depth + 1, depth) AS depth",
+        )
+        .groupBy("node")
+        .agg(F.expr("max(targets) AS targets"), F.expr("min(depth) AS depth"))
+        .where("targets IS NOT NULL")
+    )
 
-def hop_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``node`` and ``depth`` of all that can be reached from the distinct nodes in ``seeds``, however far.
 
-    The search is breadth first, and reads ``edges`` at every level, so materialize them. Now and then the edges into
-    known nodes are dropped, so that a long thin tail does not keep scanning the bulk of the graph.
+def hop_distances(nodes: DataFrame) -> DataFrame:
+    """The ``depth`` of every ``node``: the fewest links from one that ``is_seed``, however many, or null.
+
+    ``nodes`` has a row per node with the array of ``targets`` that it links to. Targets that are no nodes are ignored.
+    The search is breadth first, with one aggregation per level. Nodes leave it after the pass that reached them.
     """
-    frontier = materialize(seeds.selectExpr("node", "0 AS depth"))
-    settled, recent = [], [frontier]
-    while not frontier.isEmpty():
-        known = union_all(*recent).select(F.col("node").alias("target"))
-        onward = edges.join(known, "target", "anti")
-        if len(recent) >= _LEVELS_BETWEEN_PRUNES:
-            onward = edges = materialize(onward)
-            settled, recent = [*settled, *recent], []
-        reached = onward.join(frontier.selectExpr("node AS source", "depth"), "source")
-        frontier = materialize(reached.groupBy(F.expr("target AS node")).agg(F.expr("min(depth) + 1 AS depth")))
-        recent.append(frontier)
-    return union_all(*settled, *recent)
+    pending, settled = nodes.selectExpr("node", "targets", "IF(is_seed, 0, NULL) AS depth"), []
+    for beyond in count(_LEVELS_PER_PASS, _LEVELS_PER_PASS):
+        for level in range(beyond - _LEVELS_PER_PASS, beyond):
+            pending = _expand_level(pending, level)
+        searched = materialize(pending)
+        if searched.where(f"depth = {beyond}").isEmpty():
+            return union_all(*settled, searched).drop("targets")
+        settled.append(searched.where(f"depth < {beyond}"))
+        pending = searched.where(f"depth IS NULL OR depth = {beyond}")
+
+
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Draw a lot for each ``node``. Its ``root`` has the least lot of all that one batch of edges connects it to."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["source"], batch["target"]]).dictionary_encode()
+            sources, targets = ends.indices.to_numpy().reshape(2, -1)
+            lots = np.empty(len(ends.dictionary), np.int64)
+            lots[sources], lots[targets] = batch["source_lot"].to_numpy(), batch["target_lot"].to_numpy()
+            by_lot = np.argsort(lots)
+            roots = np.argsort(by_lot)
+            while (roots[sources] != roots[targets]).any():
+                least = np.minimum(roots[sources], roots[targets])
+                for side in (by_lot[roots[sources]], by_lot[roots[targets]], sources, targets):
+                    np.minimum.at(roots, side, least)
+                roots = roots[by_lot[roots]]
+            found = by_lot[roots]
+            yield pa.record_batch({"node": ends.dictionary, "lot": lots[found], "root": ends.dictionary.take(found)})
+
+    node_type = edges.schema["source"].dataType.simpleString()
+    return (
+        edges.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+        .mapInArrow(connect, f"node {node_type}, lot bigint, root {node_type}")
+        .groupBy("node")
+        .agg(F.expr("min(struct(lot, root)).root AS root"))
+    )
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -45,17 +91,16 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an undirected edge to another: its ``component`` (the least node) and ``n_members``.
+    """For each ``node`` that an edge from ``source`` to ``target`` joins to another: ``component`` and ``n_members``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every node into the one with
-    the least hash among itself and its neighbours. The graph shrinks by a constant share per pass, even along chains.
+    A component is named after its least node. The method is randomised contraction (Bögeholz, Brand and Todor, 2020):
+    each pass merges every node into one with a lower lot, which shrinks the graph by a constant share even along
+    chains. Looking beyond a node's neighbours, as far as a batch of edges shows, saves the last several passes.
     """
     edges = materialize(_simple(edges))
     merges = []
     while not edges.isEmpty():
-        own, other = (f"struct(xxhash64('{len(merges)}', {end}) AS lot, {end} AS id)" for end in ("node", "other"))
-        neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-        roots = neighbours.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS root"))
+        roots = materialize(_local_roots(edges, seed=len(merges)))
         merges.append(roots)
         edges = materialize(_simple(_renamed(_renamed(edges, "source", roots), "target", roots)))
 
@@ -64,4 +109,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = _renamed(roots, "root", labels)
     labels = materialize(labels)
     components = labels.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("n_members"))
-    return lookup(labels, components, ["root"], "inner").drop("root")
+    return lookup(labels, components, ["root"]).drop("root")

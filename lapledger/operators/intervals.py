@@ -19,8 +19,9 @@ def count_overlaps(intervals: DataFrame, groups: Groups, identifier: str, slice_
     interval = [*groups.key, identifier]
     # At one instant, ends come before starts, so intervals that only touch do not overlap.
     boundaries = intervals.selectExpr(*interval, "stack(2, start * 2 + 1, 1, 0, end * 2, 0, 1) AS (tick, begins, ends)")
+    in_time = by_number(groups, "tick", 2 * slice_width)
     return (
-        with_sums_below(boundaries, by_number(groups, "tick", 2 * slice_width), with_ties=True, begun="begins", ended="ends")
+        with_sums_below(boundaries, in_time, with_ties=True, begun="begins", ended="ends")
         .groupBy(interval)
         .agg(
             F.expr("sum(ends * begun - begins * ended) - 1 AS n_overlaps"),

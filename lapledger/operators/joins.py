@@ -7,45 +7,39 @@ shuffles it otherwise.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.operators.picks import latest
-
 
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of ``tables``, with columns aligned by name and absent ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per ``key``, such that a hot key can be split.
+def join_large(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, by sorting. Neither is broadcast, however small its files look."""
+    return left.join(right.hint("merge"), list(key), how)
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
+    """Join ``rows`` to the one row of ``table`` with their ``key`` that fits ``where``, so that a hot key can be split.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. A table that was just
     aggregated by the key needs none, which would leave all rows of a hot key to one task. Joining on the key's hash
     as well gives that side its shuffle.
     """
-    key_hash = F.xxhash64(*key)
-    joined = rows.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), ["_key_hash", *key], how)
-    return joined.drop("_key_hash")
+    listed = {name: f"_listed_{name}" for name in key}
+    same_hash = f"xxhash64({', '.join(listed)}) = xxhash64({', '.join(listed.values())})"
+    condition = " AND ".join([same_hash, *(f"{name} = {other}" for name, other in listed.items()), f"({where})"])
+    return rows.join(table.withColumnsRenamed(listed), F.expr(condition), how).drop(*listed.values())
 
 
-def as_of_lookup(rows: DataFrame, rules: DataFrame, key: Sequence[str], at: str, since: str, tie_break: str) -> DataFrame:
-    """Add to each row the columns of the rule in force for its ``key``, or nulls.
+def as_of_lookup(rows: DataFrame, rules: DataFrame, key: Sequence[str], at: str, since: str) -> DataFrame:
+    """Add to each row the columns of its key's rule with the greatest ``since`` not after the row's ``at``, or nulls.
 
-    That is the rule with the greatest ``since`` not after the row's ``at``, then the greatest ``tie_break``. A key's
-    rules are first reduced to one per period and packed into one row, so the join never multiplies rows. This suits
-    coarse periods such as seasons, of which there are few.
+    ``rules`` has at most one row per key and ``since``. A row is tried against each rule of its key, which suits coarse
+    periods such as seasons.
     """
-    carried = [name for name in rules.columns if name not in (*key, since)]
-    timelines = (
-        latest(rules, [*key, since], [tie_break])
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct(since, *carried)), asc=False).alias("_timeline"))
-    )
-    in_force = F.get(F.filter("_timeline", lambda rule: rule[since] <= F.col(at)), 0)
-    return (
-        lookup(rows, timelines, key)
-        .withColumn("_rule", in_force)
-        .select(*rows.columns, *(f"_rule.{name}" for name in carried))
-    )
+    periods = rules.withColumn("_until", F.lead(since).over(Window.partitionBy(*key).orderBy(since)))
+    in_force = f"{since} <= {at} AND (_until IS NULL OR {at} < _until)"
+    return lookup(rows, periods, key, where=in_force).drop(since, "_until")

@@ -90,7 +90,7 @@ def _scan(
     of_slices = {f"_{name}": replace(measure, value=f"_{name}") for name, measure in measures.items()}
     carried = _scan(totals, group, slices[:-1], slices[-1:], of_slices)
     results = {name: measure.combine(F.col(f"_{name}"), inside[name]) for name, measure in measures.items()}
-    return rows.join(carried, partition).withColumns(results).drop(*of_slices)
+    return rows.join(carried, partition, "left").withColumns(results).drop(*of_slices)
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
@@ -100,24 +100,28 @@ def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> Da
     return _scan(rows.withColumns(slices), ordering.groups.key, list(slices), ordering.by, measures).drop(*slices)
 
 
-def with_sums_below(rows: DataFrame, ordering: Ordering, *, with_ties: bool = False, **values: Column | str) -> DataFrame:
+def with_sums_below(
+    rows: DataFrame, ordering: Ordering, *, with_ties: bool = False, **values: Column | str
+) -> DataFrame:
     """Add the sums of ``values`` over the rows that come strictly earlier ``by_number``, or ``with_ties`` no later.
 
     In a hot group, tied rows are summed first, so any number of them may tie.
     """
     if not ordering.groups.hot:
         frame = ordering.groups.window.orderBy(*ordering.by).rangeBetween(Window.unboundedPreceding, with_ties - 1)
-        return rows.withColumns({name: F.coalesce(F.sum(value).over(frame), F.lit(0)) for name, value in values.items()})
+        return rows.withColumns({name: F.zeroifnull(F.sum(value).over(frame)) for name, value in values.items()})
 
     step = [*ordering.groups.key, *ordering.by]
     ties = rows.groupBy(step).agg(*(F.sum(value).alias(f"tied_{name}") for name, value in values.items()))
     below = with_running(ties, ordering, **{name: sum_before(f"tied_{name}") for name in values})
     sums = (f"{name} + coalesce(tied_{name}, 0) AS {name}" if with_ties else name for name in values)
-    return lookup(rows, below.selectExpr(*step, *sums), step, "inner")
+    return lookup(rows, below.selectExpr(*step, *sums), step)
 
 
 def with_rank(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Add each row's rank ``by_number``. Ties share a rank and leave a gap."""
+    """Add each row's rank in an order of non-null columns. Ties share a rank and leave a gap."""
+    if not ordering.groups.hot:
+        return rows.withColumn(name, F.rank().over(ordering.groups.window.orderBy(*ordering.by)))
     return with_sums_below(rows, ordering, **{name: F.lit(1)}).withColumn(name, F.expr(f"int({name} + 1)"))
 
 

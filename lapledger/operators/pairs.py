@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.groups import Groups, with_totals
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import join_large, lookup
 from lapledger.operators.ordered import by_number, with_sums_below
 from lapledger.workspace import materialize
 
@@ -59,7 +59,8 @@ def pairs_within(rows: DataFrame, key: Sequence[str], member: str, hand_rows: in
     dealt = lookup(rows, sizes, key)
     left = dealt.select(*key, record.alias("a"), own_hand.alias("_hand_a"), every_hand.alias("_hand_b"))
     right = dealt.select(*key, record.alias("b"), own_hand.alias("_hand_b"), every_hand.alias("_hand_a"))
-    return left.join(right, [*key, "_hand_a", "_hand_b"]).where(f"a.{member} < b.{member}").select(*key, "a", "b")
+    met = join_large(left, right, [*key, "_hand_a", "_hand_b"])
+    return met.where(f"a.{member} < b.{member}").select(*key, "a", "b")
 
 
 def count_companions(rows: DataFrame, key: Sequence[str], member: str) -> DataFrame:
@@ -71,12 +72,12 @@ def count_companions(rows: DataFrame, key: Sequence[str], member: str) -> DataFr
     members = rows.groupBy(member).agg(F.min(F.xxhash64(*key)).alias("_home")).orderBy("_home", member)
     numbers = materialize(members.select(member, F.monotonically_increasing_id().alias("_number")))
     rosters = (
-        lookup(rows, numbers, [member], "inner")
+        lookup(rows, numbers, [member])
         .groupBy(*key, F.expr("_number DIV 64 AS _word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(_number % 64))) AS _mask"))
     )
     return (
-        rows.join(rosters, list(key))
+        join_large(rows, rosters, key)
         .groupBy(member, "_word")
         .agg(F.bit_count(F.bit_or("_mask")).alias("_n"))
         .groupBy(member)

@@ -33,14 +33,14 @@ def exact_quantiles(rows: DataFrame, key: Sequence[str], value: str, slice_width
     """
     piece = [*key, "_slice"]
     values = rows.where(f"{value} IS NOT NULL").select(*key, value, steps_of(value, slice_width).alias("_slice"))
-    slices = values.groupBy(piece).count()
-    wanted = slices.withColumns(
-        {"n_before": sum_before("count").over(key, ["_slice"]), "n_values": F.sum("count").over(Window.partitionBy(*key))}
-    ).where(" OR ".join(f"{_place(share)} BETWEEN n_before - 1 AND n_before + count - 1" for share in shares.values()))
+    slices = values.groupBy(piece).agg(F.count("*").alias("n_in_slice"))
+    n_before = sum_before("n_in_slice").over(key, ["_slice"])
+    n_values = F.sum("n_in_slice").over(Window.partitionBy(*key))
+    holds_a_place = (f"{_place(share)} BETWEEN n_before - 1 AND n_before + n_in_slice - 1" for share in shares.values())
+    wanted = slices.withColumns({"n_before": n_before, "n_values": n_values}).where(" OR ".join(holds_a_place))
+    counts = lookup(values, wanted, piece, "semi").groupBy(*piece, value).count()
     return (
-        lookup(values, wanted.drop("count"), piece, "inner")
-        .groupBy(*piece, "n_before", "n_values", value)
-        .count()
+        lookup(counts, wanted, piece)
         .repartition(*key)
         .withColumn("n_below", F.col("n_before") + sum_before("count").over(piece, [value]))
         .groupBy(*key)

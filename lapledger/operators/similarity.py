@@ -11,6 +11,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import join_large
 from lapledger.operators.picks import earliest
 
 MAX_EDITS = 2
@@ -61,8 +62,7 @@ def nearest_within_two_edits(
     probes = _signatures(typed.join(listed, key, "anti"), group, text, _AS_TYPED)
     index = _signatures(listed, group, text, _AS_LISTED).withColumnRenamed(text, "_candidate")
     close = (
-        # The size of a table before it was exploded says nothing of it afterwards, so neither side is broadcast.
-        probes.join(index.hint("merge"), ["_signature", *group])
+        join_large(probes, index, ["_signature", *group])
         .select(*key, label, F.levenshtein(text, "_candidate", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
     )

@@ -25,18 +25,17 @@ def _career_order(careers: Groups) -> Ordering:
 
 def with_recent(stored_starts: DataFrame, length: int, aggregates: Mapping[str, Column]) -> DataFrame:
     """Add ``aggregates`` over the ``length`` starts that the driver made in the series before each start."""
-    return per_group(
-        stored_starts, SERIES_DRIVER, lambda rows, careers: with_trailing(rows, _career_order(careers), length, aggregates)
-    )
+
+    def look_back(rows: DataFrame, careers: Groups) -> DataFrame:
+        return with_trailing(rows, _career_order(careers), length, aggregates)
+
+    return per_group(stored_starts, SERIES_DRIVER, look_back)
 
 
 def recent_form(starts: DataFrame, length: int = FORM_STARTS) -> DataFrame:
     """For every start, the driver's results and stop times over the ``length`` starts before it."""
-    results = materialize(
-        starts.selectExpr(
-            *RACE_DRIVER, "double(points) AS points", "place", "median_pit_seconds", "startswith(position, 'Ret') AS retired"
-        )
-    )
+    outcome = ["double(points) AS points", "place", "median_pit_seconds", "startswith(position, 'Ret') AS retired"]
+    results = materialize(starts.selectExpr(*RACE_DRIVER, *outcome))
     form = {
         "n_previous": F.count("*"),
         "mean_points": F.avg("points"),
@@ -72,7 +71,10 @@ def longest_streaks(starts: DataFrame) -> DataFrame:
     )
     return (
         streaks.groupBy(SERIES_DRIVER)
-        .agg(F.expr("count(*) AS n_streaks"), F.expr("max(struct(n_starts, -streak, opening, closing, points)) AS best"))
+        .agg(
+            F.expr("count(*) AS n_streaks"),
+            F.expr("max(struct(n_starts, -streak, opening, closing, points)) AS best"),
+        )
         .selectExpr(
             *SERIES_DRIVER,
             "n_streaks",

@@ -129,5 +129,5 @@ def approx_distinct_drivers(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def frequent_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every finish status with a share of 1 percent, and none under half of that, among a long tail of rare ones."""
+    """Find every finish status with a share of 1 percent, and none under half of that, among many rare ones."""
     return sketches.common_statuses(_results(spark, data_dir))

@@ -25,7 +25,8 @@ _RaceStep = Callable[[DataFrame, Groups], DataFrame]
 @contextmanager
 def _cached_by_race(entries: DataFrame) -> Iterator[Callable[[_RaceStep], DataFrame]]:
     """Gives a function that runs a step over all races of ``entries``, which are measured and sorted only once."""
-    parts = [(rows.sortWithinPartitions(RACE).persist(), races) for rows, races in split_by_size(materialize(entries), RACE)]
+    sized = split_by_size(materialize(entries), RACE)
+    parts = [(rows.sortWithinPartitions(RACE).persist(), races) for rows, races in sized]
     try:
         yield lambda step: union_all(*(step(rows, races) for rows, races in parts))
     finally:
@@ -69,9 +70,13 @@ def rank_by_wins(starts: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 def _level_races(factors: DataFrame) -> _RaceStep:
     """The step that gives each entry its race's ``level``: the mean stop, with each driver's factor taken out."""
-    return lambda entries, races: with_totals(
-        entries.join(factors, "driver_id", "left"), races, evened_ms=F.sum(F.expr("total_ms / factor")), n_in_race=F.sum("n")
-    ).withColumn("level", F.expr("evened_ms / n_in_race"))
+
+    def step(entries: DataFrame, races: Groups) -> DataFrame:
+        rated = entries.join(factors, "driver_id", "left")
+        totals = with_totals(rated, races, evened_ms=F.expr("sum(total_ms / factor)"), n_in_race=F.sum("n"))
+        return totals.withColumn("level", F.expr("evened_ms / n_in_race"))
+
+    return step
 
 
 def pit_factors(messages: DataFrame, iterations: int = 10) -> DataFrame:
@@ -84,7 +89,7 @@ def pit_factors(messages: DataFrame, iterations: int = 10) -> DataFrame:
     )
     n_stops = F.expr("sum(n) AS n_stops")
     with _cached_by_race(entries) as over_races:
-        factors = materialize(over_races(lambda rows, _: rows).groupBy("driver_id").agg(n_stops, F.expr("1D AS factor")))
+        factors = over_races(lambda rows, _: rows).groupBy("driver_id").agg(n_stops, F.expr("1D AS factor"))
         for _ in range(iterations):
             levelled = over_races(_level_races(factors)).groupBy("driver_id")
             factors = materialize(levelled.agg(n_stops, F.expr("sum(total_ms / level) / sum(n) AS factor")))

@@ -1,18 +1,17 @@
-"""Championship tables and retirements, from typed classification rows.
-
-The windows here run over rows that are already one per car or per block of rounds, never over the results themselves.
-"""
+"""Championship tables and retirements, from typed classification rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_CAR, SEASON
 from lapledger.functions.text import ascii_lower, non_empty
+from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.joins import lookup
-from lapledger.operators.ordered import steps_of
+from lapledger.operators.ordered import Ordering, steps_of, with_rank
 from lapledger.plans.cleaning.results import first_row_per_car
 from lapledger.workspace import materialize
 
+_POINTS_PER_SLICE = 100
 _ROUNDS_PER_BLOCK = 100
 _SEASON_CAR = [*SEASON, "driver_number"]
 
@@ -21,10 +20,8 @@ def _scores(typed: DataFrame) -> DataFrame:
     return first_row_per_car(typed).selectExpr(*RACE_CAR, "place", "coalesce(points, 0) AS points")
 
 
-def final_standings(typed: DataFrame) -> DataFrame:
-    """Each season's table by car number, ranked by points, then wins, then podiums."""
-    table = Window.partitionBy(SEASON).orderBy(F.desc("points"), F.desc("wins"), F.desc("podiums"))
-    return (
+def _rank_cars_of_seasons(typed: DataFrame, seasons: Groups) -> DataFrame:
+    cars = seasons.reusable(
         _scores(typed)
         .groupBy(_SEASON_CAR)
         .agg(
@@ -34,8 +31,15 @@ def final_standings(typed: DataFrame) -> DataFrame:
             F.expr("count_if(place BETWEEN 1 AND 3) AS podiums"),
             F.expr("min(place) AS best_place"),
         )
-        .withColumn("standing", F.rank().over(table))
     )
+    deficits = {f"minus_{name}": -F.col(name) for name in ("points", "wins", "podiums")}
+    best_first = Ordering(seasons, list(deficits), [steps_of("minus_points", _POINTS_PER_SLICE)])
+    return with_rank(cars.withColumns(deficits), best_first, "standing").drop(*deficits)
+
+
+def final_standings(typed: DataFrame) -> DataFrame:
+    """Each season's table by car number, ranked by points, then wins, then podiums."""
+    return per_group(typed, SEASON, _rank_cars_of_seasons)
 
 
 def standings_by_round(typed: DataFrame, rounds_per_block: int = _ROUNDS_PER_BLOCK) -> DataFrame:

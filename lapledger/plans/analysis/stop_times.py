@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER, SEASON
@@ -18,7 +18,12 @@ from lapledger.workspace import materialize
 _CIRCUIT_SEASON = ["circuit_id", "season"]
 _LANE_SLICE_MICROS = 600_000_000
 # Each level of the rollup, and the columns that it groups by.
-_ROLLUP_LEVELS = {"season": ["category", *SEASON], "series": ["category", "series"], "category": ["category"], "all": []}
+_ROLLUP_LEVELS = {
+    "season": ["category", *SEASON],
+    "series": ["category", "series"],
+    "category": ["category"],
+    "all": [],
+}
 
 
 def _race_circuits(calendar: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -32,7 +37,8 @@ def _with_circuit_name(rows: DataFrame, circuits: DataFrame) -> DataFrame:
 
 def fastest_at_circuits(messages: DataFrame, calendar: DataFrame, circuits: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` quickest stops at each circuit in each season."""
-    placed = lookup(distinct_stops(messages).where("duration_ms > 0"), _race_circuits(calendar, circuits), RACE, "inner")
+    timed = distinct_stops(messages).where("duration_ms > 0")
+    placed = lookup(timed, _race_circuits(calendar, circuits), RACE, "inner")
     fastest = top_rows(placed, _CIRCUIT_SEASON, ["duration_ms", "stop_id"], count, "stop_rank")
     return _with_circuit_name(fastest, circuits).select(
         *_CIRCUIT_SEASON,
@@ -93,7 +99,8 @@ def _traffic_of_races(messages: DataFrame, races: Groups) -> DataFrame:
     visits = (
         distinct_stops(messages)
         .where("duration_ms > 0")
-        .selectExpr("stop_id", *RACE, "unix_micros(stopped_at) AS start", "unix_micros(stopped_at) + duration_ms * 1000 AS end")
+        .withColumn("start", F.unix_micros("stopped_at"))
+        .selectExpr("stop_id", *RACE, "start", "start + duration_ms * 1000 AS end")
     )
     return count_overlaps(races.reusable(visits), races, "stop_id", _LANE_SLICE_MICROS)
 
@@ -107,11 +114,12 @@ def lane_traffic(messages: DataFrame) -> DataFrame:
 def _at_each_level(rows: DataFrame) -> DataFrame:
     """Repeat each row under the ``heading`` of every level of the rollup. Columns that a level ignores are null."""
     columns = _ROLLUP_LEVELS["season"]
-    headings = (
-        F.struct(F.lit(level).alias("level"), *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in columns))
-        for level, kept in _ROLLUP_LEVELS.items()
-    )
-    return rows.withColumn("heading", F.explode(F.array(*headings))).drop(*columns)
+
+    def heading(level: str) -> Column:
+        kept = (F.when(F.lit(name in _ROLLUP_LEVELS[level]), F.col(name)).alias(name) for name in columns)
+        return F.struct(F.lit(level).alias("level"), *kept)
+
+    return rows.withColumn("heading", F.explode(F.array(*map(heading, _ROLLUP_LEVELS)))).drop(*columns)
 
 
 def duration_rollup(messages: DataFrame, championships: DataFrame) -> DataFrame:
@@ -119,7 +127,9 @@ def duration_rollup(messages: DataFrame, championships: DataFrame) -> DataFrame:
     categorized = lookup(distinct_stops(messages), championships.select("series", "category"), ["series"])
     stops = materialize(categorized.selectExpr("coalesce(category, 'unknown') AS category", *SEASON, "duration_ms"))
     seasons = stops.groupBy(_ROLLUP_LEVELS["season"]).agg(
-        F.expr("count(*) AS n"), F.expr("count(duration_ms) AS n_readable"), F.expr("sum(double(duration_ms)) AS total_ms")
+        F.expr("count(*) AS n"),
+        F.expr("count(duration_ms) AS n_readable"),
+        F.expr("sum(double(duration_ms)) AS total_ms"),
     )
     totals = (
         _at_each_level(seasons)

@@ -29,11 +29,15 @@ def outcomes_by_stop_count(starts: DataFrame) -> DataFrame:
     )
 
 
+def _count_pairs(placed: DataFrame, races: Groups) -> DataFrame:
+    return count_concordant(placed, races, "place", "half_ms", DURATION_SLICE_MS)
+
+
 def stop_time_correlation(starts: DataFrame) -> DataFrame:
     """Per series and season: Kendall's tau between median stop time and place, over the pairs within each race."""
     placed = materialize(starts.selectExpr(*RACE, "place", "bigint(median_pit_ms * 2) AS half_ms").dropna())
     return (
-        per_group(placed, RACE, lambda rows, races: count_concordant(rows, races, "place", "half_ms", DURATION_SLICE_MS))
+        per_group(placed, RACE, _count_pairs)
         .groupBy(SEASON)
         .agg(*(F.sum(count).alias(count) for count in ("n_pairs", "n_concordant", "n_discordant")))
         .withColumn("tau", F.expr("(n_concordant - n_discordant) / n_pairs"))
@@ -73,7 +77,11 @@ def _rank_crews_of_seasons(timed: DataFrame, seasons: Groups) -> DataFrame:
     crews = (
         with_median(compared, teams, "excess", width, "usual")
         .groupBy(*teams.key)
-        .agg(F.expr("count(*) AS n_starts"), F.expr("sum(n_pitstops) AS n_pitstops"), F.expr("bigint(max(usual)) AS usual"))
+        .agg(
+            F.expr("count(*) AS n_starts"),
+            F.expr("sum(n_pitstops) AS n_pitstops"),
+            F.expr("bigint(max(usual)) AS usual"),
+        )
     )
     return with_rank(seasons.reusable(crews), by_number(seasons, "usual", width), "pit_rank").selectExpr(
         *teams.key, "n_starts", "n_pitstops", "usual / 8000 AS median_excess", "pit_rank"
@@ -81,7 +89,7 @@ def _rank_crews_of_seasons(timed: DataFrame, seasons: Groups) -> DataFrame:
 
 
 def rank_pit_crews(starts: DataFrame) -> DataFrame:
-    """Each season's teams, ranked by the median of how much slower than its race's median each of their cars stopped."""
+    """Each season's teams, ranked by how much slower than the median of its race their median car stopped."""
     # A median of medians of medians falls on eighths of a millisecond, so counting in those keeps ties exact.
     timed = starts.where("median_pit_ms IS NOT NULL").selectExpr(
         *RACE, "constructor", "n_pitstops", "bigint(median_pit_ms * 8) AS eighths"
@@ -92,9 +100,8 @@ def rank_pit_crews(starts: DataFrame) -> DataFrame:
 def starts_with_cuts(feeds: Feeds) -> DataFrame:
     """The starts that completed a lap, with ``cuts``: the ascending laps, before their last, on which they stopped."""
     # The set holds distinct laps, so it is no longer than the race however many messages a driver has.
-    drivers = (
-        feeds.stop_messages.where("driver_id IS NOT NULL").groupBy(RACE_DRIVER).agg(F.collect_set("lap").alias("stop_laps"))
-    )
+    stop_laps = F.collect_set("lap").alias("stop_laps")
+    drivers = feeds.stop_messages.where("driver_id IS NOT NULL").groupBy(RACE_DRIVER).agg(stop_laps)
     return (
         with_first_result(with_car_numbers(drivers, feeds.register, feeds.overrides), feeds.result_rows)
         .where("laps >= 1")

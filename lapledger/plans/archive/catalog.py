@@ -20,7 +20,7 @@ _SOURCE_RACE = ["source", *RACE]
 
 
 def race_files(files: DataFrame) -> DataFrame:
-    """The files of either source, with ``source``, ``file_name`` and the race. An unreadable season or round is null."""
+    """The files of either source, with ``source``, ``file_name`` and the race. Unreadable keys are null."""
     path = F.col("path")
     series, folder, file_name, source = (F.regexp_extract(path, _RACE_FILE, group) for group in range(1, 5))
     return files.where(path.rlike(_RACE_FILE)).withColumns(

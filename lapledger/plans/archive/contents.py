@@ -25,14 +25,15 @@ def parse_files(files: DataFrame) -> DataFrame:
     Empty values in records are null. A short record is kept short, and its missing values read as null.
     """
     later_lines = "slice(lines, 2, size(lines))"
-    records = f"filter({later_lines}, line -> size(line) <= size(lines[0]))"
+    fitting = f"filter({later_lines}, line -> size(line) <= size(lines[0]))"
+    records = f"transform({fitting}, line -> transform(line, text -> IF(text = '', NULL, text)))"
     return (
         # Filters are not pushed through a generator, so they cannot cause a file to be parsed a second time.
         files.withColumn("lines", F.explode(F.array(csv_lines(F.col("content")))))
         .selectExpr(
             "*",
             "get(lines, 0) AS headers",
-            f"explode(array(transform({records}, line -> transform(line, text -> IF(text = '', NULL, text))))) AS records",
+            f"explode(array({records})) AS records",
             f"filter({later_lines}, line -> size(line) > size(lines[0])) AS long_lines",
         )
         .drop("content", "lines")

@@ -18,10 +18,18 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE
 from lapledger.functions.cells import clean_position
-from lapledger.functions.headers import RESULT_HEADERS, cell, cells_except, result_indexes, unknown_cells
+from lapledger.functions.headers import (
+    RESULT_HEADERS,
+    cell,
+    labelled_cells,
+    other_indexes,
+    result_indexes,
+    unknown_cells,
+)
 from lapledger.functions.legacy import legacy_finish, legacy_points
 from lapledger.functions.numbers import SIGNED_INTEGER, whole_number
-from lapledger.operators.joins import lookup
+from lapledger.operators.groups import Groups, with_totals
+from lapledger.operators.joins import join_large, lookup
 from lapledger.plans.archive.contents import SUMMARY_HEADERS, inferred_type
 from lapledger.plans.cleaning.car_numbers import apply_overrides
 from lapledger.plans.merging import export
@@ -34,6 +42,8 @@ MISSING_MARKERS = [
 ]
 LINE_ORDER = [*RACE, "first_of_number", "summary_idx", "row_idx"]
 
+# On either side, the rows of a race are those of one file.
+_FILES = Groups(RACE, hot=False)
 _NO_NUMBER = -1
 _INFERRED_NUMBER_COLUMNS = ["n_pitstops", "median_pit_seconds", "driver_number", "grid"]
 
@@ -80,12 +90,16 @@ def _rows(files: DataFrame, index: str, fields: Mapping[str, Sequence[str]]) ->
 
 def _summaries(files: DataFrame, overrides: DataFrame) -> DataFrame:
     rows = _rows(files, "summary_idx", {name: [header] for name, header in SUMMARY_HEADERS.items()})
-    numbered = rows.where("driver_number_type IS NOT NULL").withColumn("driver_number", whole_number(F.col("driver_number")))
-    return (
-        apply_overrides(numbered.drop("source", "headers", "types", "records", "record"), overrides)
-        .withColumn("car", F.coalesce("driver_number", F.lit(_NO_NUMBER)))
-        .withColumn("driver_number", F.col("driver_number").cast("string"))
+    numbered = (
+        rows.where("driver_number_type IS NOT NULL")
+        .withColumn("driver_number", whole_number(F.col("driver_number")))
+        .drop("source", "headers", "types", "records", "record")
+    )
+    cars = apply_overrides(numbered, overrides).withColumns(
+        {"car": F.coalesce("driver_number", F.lit(_NO_NUMBER)), "driver_number": F.col("driver_number").cast("string")}
     )
+    # Lines follow the summary file, except that those of one car number stand together.
+    return with_totals(cars, _FILES.divided_by("car"), first_of_number=F.min("summary_idx"))
 
 
 def _with_time_text(rows: DataFrame) -> DataFrame:
@@ -94,22 +108,17 @@ def _with_time_text(rows: DataFrame) -> DataFrame:
     read = rows.withColumns(
         {"kind": finish.kind, "whole": finish.whole_seconds, "rest": finish.rest_ms / 1000, "status": finish.status}
     )
-    races = read.groupBy(RACE).agg(
-        F.expr("min_by(IF(kind = 'absolute', whole + rest, NULL), IF(position = '1', row_idx, NULL)) AS base"),
-        F.expr("max(IF(kind = 'absolute', whole + rest, NULL)) AS longest_time"),
-        F.expr("max_by(whole, IF(kind = 'gap', whole + rest, NULL)) AS longest_gap_whole"),
-        F.expr("max_by(rest, IF(kind = 'gap', whole + rest, NULL)) AS longest_gap_rest"),
-    )
-    seconds = """CASE kind WHEN 'absolute' THEN whole + rest
-                           WHEN 'gap' THEN base + whole + rest
-                           WHEN 'lapped' THEN greatest(longest_time, base + longest_gap_whole + longest_gap_rest) END"""
-    return lookup(read, races, RACE).withColumn("time_retired", F.coalesce(_float_text(F.expr(seconds)), "status"))
+    base = F.expr("min_by(IF(kind = 'absolute', whole + rest, NULL), IF(position = '1', row_idx, NULL))")
+    own_time = F.expr("CASE kind WHEN 'absolute' THEN whole + rest WHEN 'gap' THEN base + whole + rest END")
+    timed = with_totals(with_totals(read, _FILES, base=base), _FILES, slowest=F.max(own_time))
+    seconds = F.when(F.col("kind") == "lapped", F.col("slowest")).otherwise(own_time)
+    return timed.withColumn("time_retired", F.coalesce(_float_text(seconds), "status"))
 
 
 def _classifications(files: DataFrame) -> DataFrame:
     headers = F.col("headers")
     rows = (
-        _rows(files, "row_idx", RESULT_HEADERS)
+        _rows(files.withColumn("others", other_indexes(headers, result_indexes(headers))), "row_idx", RESULT_HEADERS)
         .where("car_no_type IS NOT NULL")
         .withColumns(
             {
@@ -117,7 +126,7 @@ def _classifications(files: DataFrame) -> DataFrame:
                 "position": F.coalesce(clean_position(F.col("pos")), F.lit("nan")),
                 "laps": (F.pmod(whole_number(F.col("laps")) + 128, F.lit(256)) - 128).cast("string"),
                 "points": legacy_points(F.col("points")).cast("string"),
-                "unknown_cells": unknown_cells(cells_except(headers, F.col("record"), result_indexes(headers))),
+                "unknown_cells": unknown_cells(labelled_cells(headers, F.col("record"), F.col("others"))),
             }
         )
     )
@@ -142,12 +151,10 @@ def _with_floats_spread(lines: DataFrame) -> DataFrame:
 
 
 def legacy_lines(parsed: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The merged rows of the parsed chosen files, with every published field as text, to be sorted by ``LINE_ORDER``."""
-    files = materialize(_retyped(parsed))
-    car = [*RACE, "car"]
-    joined = _summaries(files.where("source = 'API'"), overrides).join(_classifications(files.where("source = 'WIKI'")), car)
-    types = [f"{name}_type" for name in _INFERRED_NUMBER_COLUMNS]
-    lines = materialize(joined.select(*car, "summary_idx", "row_idx", *export.RESULT_HEADERS, "unknown_cells", *types))
-    # Lines follow the summary file, except that those of one car number stand together.
-    first_lines = lines.groupBy(car).agg(F.min("summary_idx").alias("first_of_number"))
-    return lookup(_with_floats_spread(lines), first_lines, car).select(*LINE_ORDER, *export.RESULT_HEADERS, "unknown_cells")
+    """The merged rows of the parsed chosen files, with every published field as text. Sort them by ``LINE_ORDER``."""
+    files = _retyped(parsed)
+    summaries = _summaries(files.where("source = 'API'"), overrides)
+    joined = join_large(summaries, _classifications(files.where("source = 'WIKI'")), [*RACE, "car"])
+    columns = [*LINE_ORDER, *export.RESULT_HEADERS, "unknown_cells"]
+    lines = materialize(joined.select(*columns, *(f"{name}_type" for name in _INFERRED_NUMBER_COLUMNS)))
+    return _with_floats_spread(lines).select(columns)

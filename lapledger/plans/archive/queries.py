@@ -32,8 +32,7 @@ def unmatched_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all race files, each by its own header, into one long table of cells. Overlong lines are set aside."""
-    parsed = contents.parse_files(catalog.race_files(_files(spark, data_dir)).select("path", "content"))
-    parsed = materialize(parsed)
+    parsed = materialize(contents.parse_files(catalog.race_files(_files(spark, data_dir)).select("path", "content")))
     long_lines = parsed.select("path", F.explode("long_lines").alias("fields"))
     save_table(long_lines, output_dir or new_folder(spark, "csv_cells"), "long_lines")
     return contents.each_cell(parsed)
@@ -50,7 +49,8 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite all classification files by column name, absorbing renamed, reordered, added and missing columns."""
     records = contents.classification_records(contents.parse_files(catalog.chosen_files(_files(spark, data_dir))))
-    extra = F.transform(unknown_cells(F.col("other_cells")), lambda cell: F.concat_ws("=", cell["header"], cell["value"]))
+    unknown = unknown_cells(F.col("other_cells"))
+    extra = F.transform(unknown, lambda cell: F.concat_ws("=", cell["header"], cell["value"]))
     return records.select(*RACE, "row_idx", *RESULT_FIELDS, extra.alias("extra"))
 
 
@@ -70,7 +70,8 @@ def merge_sources(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def merged_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the merged table as ordered CSV in the layout that analysts expect, and read it back."""
-    merged = stage.merge_files(stage.parse_chosen_files(_files(spark, data_dir)), _overrides(spark, data_dir))
+    parsed = contents.parse_files(catalog.chosen_files(_files(spark, data_dir)))
+    merged = stage.merge_files(parsed, _overrides(spark, data_dir))
     published = export.publish_merged(materialize(merged), output_dir or new_folder(spark, "merged_csv_export"))
     return export.read_numbered(published)
 

@@ -14,6 +14,8 @@ from lapledger.plans.merging.join import merge_races
 from lapledger.sources.tables import save_table
 from lapledger.workspace import materialize, run_together
 
+_REQUIRED_FIELDS = ["pos", "car_no", "laps", "time_retired", "points"]
+
 
 @dataclass(frozen=True)
 class MergedFolder:
@@ -33,7 +35,7 @@ def parse_chosen_files(files: DataFrame) -> DataFrame:
 def _lacks_a_column() -> Column:
     headers = F.col("headers")
     lacks_summary_column = F.size(F.array_except(F.lit(list(contents.SUMMARY_HEADERS.values())), headers)) > 0
-    lacks_result_column = F.array_contains(result_indexes(headers, ["pos", "car_no", "laps", "time_retired", "points"]), -1)
+    lacks_result_column = F.array_contains(result_indexes(headers, _REQUIRED_FIELDS), -1)
     return F.when(F.col("source") == "API", lacks_summary_column).otherwise(lacks_result_column)
 
 

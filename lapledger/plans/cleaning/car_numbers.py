@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import SERIES_DRIVER
+from lapledger.domain import SEASON, SERIES_DRIVER
 from lapledger.functions.numbers import whole_number
 from lapledger.operators.groups import Groups, per_group
-from lapledger.operators.joins import as_of_lookup, lookup
+from lapledger.operators.joins import as_of_lookup, lookup, union_all
 from lapledger.operators.ordered import Ordering, hours_of, max_before, min_after, sum_before, with_running
 from lapledger.operators.picks import latest
 
@@ -16,6 +16,8 @@ LISTING_SCHEMA = (
     "listed_at timestamp"
 )
 
+_BEFORE_ALL_SEASONS = -(2**32)
+
 
 def listings(entries: DataFrame) -> DataFrame:
     """The register entries that name a driver, as ``LISTING_SCHEMA``."""
@@ -34,21 +36,37 @@ def current_register(entries: DataFrame) -> DataFrame:
     return latest(listings(entries), SERIES_DRIVER, LISTING_ORDER)
 
 
+def _rules(overrides: DataFrame) -> DataFrame:
+    """Of a driver's rules for one season, the one written last counts."""
+    start = [*SERIES_DRIVER, "from_season"]
+    return latest(overrides, start, ["rule_id"]).select(*start, "rule_id", "driver_number")
+
+
 def apply_overrides(rows: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Correct ``driver_number`` by the rule in force in each row's season, and add that rule's ``rule_id``.
+    """Correct ``driver_number`` by the rule in force in each row's season.
 
-    A rule holds from its season until a later one for the driver replaces it. Of rules for one season, the one written
-    last counts.
+    A rule holds from its season until a later one for the driver replaces it.
     """
-    rules = overrides.selectExpr(*SERIES_DRIVER, "from_season", "rule_id", "driver_number AS rule_number")
-    ruled = as_of_lookup(rows, rules, SERIES_DRIVER, at="season", since="from_season", tie_break="rule_id")
+    rules = _rules(overrides).drop("rule_id").withColumnRenamed("driver_number", "rule_number")
+    ruled = as_of_lookup(rows, rules, SERIES_DRIVER, at="season", since="from_season")
     return ruled.withColumn("driver_number", F.coalesce("rule_number", "driver_number")).drop("rule_number")
 
 
 def with_car_numbers(rows: DataFrame, register: DataFrame, overrides: DataFrame) -> DataFrame:
-    """To rows with a series, a season and a driver, add ``listed_number``, ``rule_id`` and the ``driver_number``."""
-    numbers = register.selectExpr(*SERIES_DRIVER, "driver_number", "driver_number AS listed_number")
-    return apply_overrides(lookup(rows, numbers, SERIES_DRIVER), overrides)
+    """To rows with a series, a season and a driver, add the ``driver_number``, and the ``rule_id`` if a rule gave it.
+
+    The listed number is taken as a rule from before all seasons, so that ``rows`` are joined only once.
+    """
+    listed = register.select(*SERIES_DRIVER, "driver_number", F.lit(_BEFORE_ALL_SEASONS).alias("from_season"))
+    return as_of_lookup(rows, union_all(listed, _rules(overrides)), SERIES_DRIVER, at="season", since="from_season")
+
+
+def numbers_by_season(stop_messages: DataFrame, register: DataFrame, overrides: DataFrame) -> DataFrame:
+    """For each season and driver with a stop: the ``listed_number``, the rule that corrects it, and the result."""
+    drivers = stop_messages.where("driver_id IS NOT NULL").select(*SEASON, "driver_id").distinct()
+    listed = lookup(drivers, register.selectExpr(*SERIES_DRIVER, "driver_number AS listed_number"), SERIES_DRIVER)
+    ruled = as_of_lookup(listed, _rules(overrides), SERIES_DRIVER, at="season", since="from_season")
+    return ruled.withColumn("driver_number", F.coalesce("driver_number", "listed_number"))
 
 
 def _periods_of(rows: DataFrame, drivers: Groups) -> DataFrame:

@@ -33,7 +33,8 @@ def clean_results_by_legacy_rules(rows: DataFrame) -> DataFrame:
 def _race_differences(rows: DataFrame, races: Groups) -> DataFrame:
     """Both sets of rules are applied to the same rows in turn, which spares a row-by-row join of two tables."""
     legacy = _clean_races_by_legacy_rules(rows.withColumn("raw_points", F.col("points")), races)
-    restored = legacy.withColumns({"legacy": F.struct("points", "finish_ms", "finish_status"), "points": F.col("raw_points")})
+    outcome = F.struct("points", "finish_ms", "finish_status")
+    restored = legacy.withColumns({"legacy": outcome, "points": F.col("raw_points")})
     return (
         clean_races(restored, races)
         .groupBy(RACE)

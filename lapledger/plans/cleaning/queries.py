@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE, SEASON
-from lapledger.functions.times import to_seconds
-from lapledger.plans.cleaning import car_numbers, legacy_results, results, stops
+from lapledger.domain import RACE
+from lapledger.functions.times import stop_duration_ms, to_seconds
+from lapledger.plans.cleaning import car_numbers, legacy_results, results
 from lapledger.sources.tables import read_table, save_table
 from lapledger.workspace import new_folder
 
@@ -13,7 +13,7 @@ from lapledger.workspace import new_folder
 def clean_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the text of every pit stop's duration into seconds, leaving unreadable ones null."""
     texts = read_table(spark, data_dir, "pit_stops").select("stop_id", "duration").distinct()
-    return stops.with_duration_ms(texts).select("stop_id", "duration", to_seconds(F.col("duration_ms")).alias("seconds"))
+    return texts.withColumn("seconds", to_seconds(stop_duration_ms(F.col("duration"))))
 
 
 def clean_result_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,8 @@ def clean_classifications(spark: SparkSession, data_dir: str, output_dir: str |
     rows = read_table(spark, data_dir, "result_rows")
     output_dir = output_dir or new_folder(spark, "clean_classifications")
     save_table(results.races_without_base_time(rows), output_dir, "races_without_base_time")
-    return results.clean_results(rows).select(
-        *RACE, "row_idx", "position", "driver_number", "laps", "points", "finish_kind", "finish_seconds", "finish_status"
-    )
+    finish = ["finish_kind", "finish_seconds", "finish_status"]
+    return results.clean_results(rows).select(*RACE, "row_idx", "position", "driver_number", "laps", "points", *finish)
 
 
 def clean_classifications_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +51,11 @@ def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the car number that each driver with a stop used in each season."""
-    drivers = read_table(spark, data_dir, "pit_stops").where("driver_id IS NOT NULL").select(*SEASON, "driver_id")
-    return car_numbers.with_car_numbers(
-        drivers.distinct(),
+    return car_numbers.numbers_by_season(
+        read_table(spark, data_dir, "pit_stops"),
         car_numbers.current_register(read_table(spark, data_dir, "driver_entries")),
         read_table(spark, data_dir, "number_overrides"),
-    ).select(*SEASON, "driver_id", "listed_number", "rule_id", "driver_number")
+    )
 
 
 def driver_number_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cleans the rows of race classifications."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,31 @@ from lapledger.functions.times import finish_kind, laps_behind, stated_time_ms,
 from lapledger.operators.groups import Groups, per_group, with_totals
 from lapledger.operators.picks import earliest
 
+# An aggregate over a race: the race time of its first row in position 1, if that row states one.
+_BASE_MS = "min_by(IF(finish_kind = 'absolute', stated_ms, NULL), IF(position = '1', row_idx, NULL))"
+
+
+@cache
+def _cell_readers() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The expressions over raw cells, and those over their results. Building them takes longer than a small batch."""
+    finish = F.col("time_retired")
+    direct = {
+        "position": clean_position(F.col("pos")),
+        "points": clean_points(F.col("points")),
+        "driver_number": whole_number(F.col("car_no")),
+        "laps": whole_number(F.col("laps")),
+        "grid_place": whole_number(F.col("grid")),
+        "finish_kind": finish_kind(finish),
+        "laps_behind": laps_behind(finish),
+        **{name: non_empty(F.col(name)) for name in ("driver", "constructor", "grid")},
+    }
+    derived = {
+        "place": whole_number(F.col("position")),
+        "stated_ms": stated_time_ms(finish, F.col("finish_kind")),
+        "finish_status": F.expr("IF(finish_kind = 'status', time_retired, NULL)"),
+    }
+    return direct, derived
+
 
 def with_typed_cells(rows: DataFrame) -> DataFrame:
     """Read all that a raw row says by itself.
@@ -18,25 +45,8 @@ def with_typed_cells(rows: DataFrame) -> DataFrame:
     Adds ``position``, ``place``, ``driver_number``, ``grid_place``, ``finish_kind``, ``finish_status``, ``laps_behind``
     and the time or gap in the finish cell as ``stated_ms``. Types ``laps`` and ``points``, and makes blank text null.
     """
-    finish = F.col("time_retired")
-    return rows.withColumns(
-        {
-            "position": clean_position(F.col("pos")),
-            "points": clean_points(F.col("points")),
-            "driver_number": whole_number(F.col("car_no")),
-            "laps": whole_number(F.col("laps")),
-            "grid_place": whole_number(F.col("grid")),
-            "finish_kind": finish_kind(finish),
-            "laps_behind": laps_behind(finish),
-            **{name: non_empty(F.col(name)) for name in ("driver", "constructor", "grid")},
-        }
-    ).withColumns(
-        {
-            "place": whole_number(F.col("position")),
-            "stated_ms": stated_time_ms(finish, F.col("finish_kind")),
-            "finish_status": F.expr("IF(finish_kind = 'status', time_retired, NULL)"),
-        }
-    )
+    direct, derived = _cell_readers()
+    return rows.withColumns(direct).withColumns(derived)
 
 
 def first_row_per_car(typed: DataFrame) -> DataFrame:
@@ -44,11 +54,6 @@ def first_row_per_car(typed: DataFrame) -> DataFrame:
     return earliest(typed.where("driver_number IS NOT NULL"), RACE_CAR, ["row_idx"])
 
 
-def _base_ms() -> Column:
-    """An aggregate over a race: the race time of its first row in position 1, if that row states one."""
-    return F.min_by(F.expr("IF(finish_kind = 'absolute', stated_ms, NULL)"), F.expr("IF(position = '1', row_idx, NULL)"))
-
-
 def with_finish_times(typed: DataFrame, races: Groups) -> DataFrame:
     """Add the race's ``base_ms``, ``finish_ms`` and ``finish_seconds``.
 
@@ -61,7 +66,7 @@ def with_finish_times(typed: DataFrame, races: Groups) -> DataFrame:
         with_totals(
             typed,
             races,
-            base_ms=_base_ms(),
+            base_ms=F.expr(_BASE_MS),
             longest_time_ms=F.max(F.expr("IF(finish_kind = 'absolute', stated_ms, NULL)")),
             longest_gap_ms=F.max(F.expr("IF(finish_kind = 'gap', stated_ms, NULL)")),
         )
@@ -85,4 +90,5 @@ def races_without_base_time(rows: DataFrame) -> DataFrame:
     """The races of raw rows whose gaps cannot be resolved, because they have no winner with a race time."""
     # Only a winner's finish cell matters here, so the others are not read.
     winners = rows.withColumn("time_retired", F.when(clean_position(F.col("pos")) == "1", F.col("time_retired")))
-    return with_typed_cells(winners).groupBy(RACE).agg(_base_ms().alias("base_ms")).where("base_ms IS NULL").select(RACE)
+    races = with_typed_cells(winners).groupBy(RACE).agg(F.expr(f"{_BASE_MS} AS base_ms"))
+    return races.where("base_ms IS NULL").select(RACE)

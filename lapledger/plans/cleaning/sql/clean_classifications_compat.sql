@@ -1,7 +1,8 @@
 -- uses: timed_results
 WITH pieces AS (
     SELECT result_id, series, season, round, time_retired AS cell,
-        replace(trim(regexp_replace(coalesce(nullif(points, ''), '0'), ' \d| \[ p \]$', '', 'g'), ' '), '.', '') AS digits,
+        regexp_replace(coalesce(nullif(points, ''), '0'), ' \d| \[ p \]$', '', 'g') AS without_notes,
+        replace(trim(without_notes, ' '), '.', '') AS digits,
         regexp_extract(cell, '^(\d{1,2})?:?(\d{1,2}):(\d{2})\.(\d{3})', ['h', 'm', 's', 'f']) AS clock,
         replace(trim(cell, '+'), ' ', '') AS reduced,
         string_split(reduced, ':') AS fields
@@ -13,8 +14,8 @@ WITH pieces AS (
         clock_ms IS NULL AND (contains(cell, 'lap') OR contains(cell, '+') AND len(fields) > 2) AS lapped,
         clock_ms IS NULL AND NOT lapped AND contains(cell, '+') AS has_plus,
         CASE WHEN has_plus AND regexp_full_match(fields[-1][:3], '[+-]?\d{1,9}(\.\d*)?') THEN
-            IF(len(fields) = 1, 0, TRY_CAST(regexp_extract(fields[1], '^ *(\d{1,9})(\.0*)? *$', 1) AS INTEGER)) * 60000::BIGINT
-                + (fields[-1][:3]::DECIMAL(20, 3) * 1000)::BIGINT
+            IF(len(fields) = 1, 0, TRY_CAST(regexp_extract(fields[1], '^ *(\d{1,9})(\.0*)? *$', 1) AS INTEGER))
+                * 60000::BIGINT + (fields[-1][:3]::DECIMAL(20, 3) * 1000)::BIGINT
         END AS gap_ms
     FROM pieces
 ), timed AS (

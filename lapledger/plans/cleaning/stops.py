@@ -6,12 +6,13 @@ A feed may deliver a message any number of times. Rows with the same ``stop_id``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE, RACE_DRIVER
+from lapledger.domain import RACE, RACE_DRIVER, RACE_SCHEMA
 from lapledger.functions.times import stop_duration_ms, to_seconds
 from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.picks import earliest
 from lapledger.operators.quantiles import MEDIAN, exact_quantiles
 
+SUMMARY_SCHEMA = f"{RACE_SCHEMA}, driver_id string, n_pitstops bigint, median_pit_seconds double"
 # Leaves out repairs, race halts and timing errors.
 IS_NORMAL_STOP = "duration_ms > 0 AND duration_ms < 60000"
 # Most durations lie within a few seconds of each other, so a hot group's are split in narrow slices.
@@ -39,9 +40,10 @@ def _summarize_as_sets(messages: DataFrame) -> DataFrame:
     all_positive = "size(readable) = n_pitstops AND get(readable, 0) > 0"
     return (
         with_duration_ms(messages)
-        .groupBy(RACE_DRIVER)
-        .agg(F.expr("collect_set(struct(stop_id, duration_ms)).duration_ms AS durations"))
-        .selectExpr(*RACE_DRIVER, "bigint(size(durations)) AS n_pitstops", "sort_array(array_compact(durations)) AS readable")
+        # Spark sorts the rows for this aggregate, which is much quicker when the key begins with a number.
+        .groupBy(F.xxhash64(*RACE_DRIVER), *RACE_DRIVER)
+        .agg(F.expr("collect_set(struct(stop_id, duration_ms)).duration_ms AS each_ms"))
+        .selectExpr("*", "bigint(size(each_ms)) AS n_pitstops", "sort_array(array_compact(each_ms)) AS readable")
         .selectExpr(
             *RACE_DRIVER,
             "n_pitstops",

@@ -11,7 +11,7 @@ from lapledger.functions.markup import html_links
 from lapledger.functions.text import non_empty
 from lapledger.functions.urls import DEFAULT_SITES, Sites, resolve_url
 from lapledger.operators.graphs import hop_distances
-from lapledger.operators.joins import union_all
+from lapledger.operators.joins import join_large, union_all
 from lapledger.operators.picks import earliest
 from lapledger.plans.crawl import tables
 from lapledger.plans.fetches.log import SUCCEEDED, current, current_or_last_failure
@@ -78,14 +78,10 @@ def crawl(fetches: DataFrame, seasons: Sequence[int] = RESULT_SEASONS, sites: Si
     """Visit each linked URL once, for the first race that links to it. Pages that nothing links to are not parsed."""
     indexes = materialize(index_pages(fetches, seasons, sites))
     visits = earliest(report_links(indexes).select("url", *RACE), ["url"], RACE)
-    pages = visits.join(_stored_pages(fetches).select("url", "is_current", "html").hint("merge"), "url", "left")
+    pages = join_large(visits, _stored_pages(fetches).select("url", "is_current", "html"), ["url"], "left")
+    reason = "CASE WHEN is_current IS NULL THEN 'not_stored' WHEN NOT is_current THEN 'bad_status' ELSE reason END"
     reports = tables.with_classification(pages).selectExpr(
-        *RACE,
-        "substring_index(url, '/', -1) AS race",
-        "url",
-        "headers",
-        "records",
-        "CASE WHEN is_current IS NULL THEN 'not_stored' WHEN NOT is_current THEN 'bad_status' ELSE reason END AS reason",
+        *RACE, "substring_index(url, '/', -1) AS race", "url", "headers", "records", f"{reason} AS reason"
     )
     return Crawl(indexes, materialize(reports))
 
@@ -108,19 +104,13 @@ def rejects(found: Crawl) -> DataFrame:
 
 def link_depths(fetches: DataFrame, seasons: Sequence[int] = RESULT_SEASONS, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Per current page: the fewest links from an index page of ``seasons`` to it, and how many pages link to it."""
-    pages = materialize(current(fetches, "fetch_id").select("url", html_links(F.col("html")).alias("hrefs")))
     url = F.col("url")
-    targets = F.array_except(F.transform("hrefs", lambda href: resolve_url(url, href)), F.array(url))
-    edges = materialize(
-        pages.select(url.alias("source"), F.explode(targets).alias("target")).join(
-            pages.select(url.alias("target")), "target", "semi"
-        )
+    targets = F.array_except(F.transform(html_links(F.col("html")), lambda href: resolve_url(url, href)), F.array(url))
+    is_seed = _is_index_url(seasons, sites)
+    pages = materialize(
+        current(fetches, "fetch_id").select(url.alias("node"), targets.alias("targets"), is_seed.alias("is_seed"))
     )
-    depths = hop_distances(edges, pages.where(_is_index_url(seasons, sites)).select(url.alias("node")))
-    inlinks = edges.groupBy(F.col("target").alias("url")).agg(F.count("*").alias("n_inlinks"))
-    return (
-        pages.select("url")
-        .join(depths.withColumnRenamed("node", "url"), "url", "left")
-        .join(inlinks, "url", "left")
-        .fillna({"n_inlinks": 0})
+    inlinks = pages.select(F.explode("targets").alias("node")).groupBy("node").count()
+    return join_large(hop_distances(pages), inlinks, ["node"], "left").selectExpr(
+        "node AS url", "depth", "coalesce(count, 0) AS n_inlinks"
     )

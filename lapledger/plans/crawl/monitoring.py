@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.headers import KNOWN_HEADERS
 from lapledger.operators.groups import Groups, per_group
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import join_large, lookup
 from lapledger.operators.ordered import max_before, min_after, with_running
 from lapledger.plans.crawl.tables import result_records, with_classification
 from lapledger.plans.fetches.log import SUCCEEDED, fetch_order
@@ -33,9 +33,9 @@ def header_usage(classifications: DataFrame) -> DataFrame:
 
 def _neighbouring_versions(versions: DataFrame, urls: Groups) -> DataFrame:
     """``previous_id`` and ``next_id`` of each version of a page that has several."""
-    version = F.struct("fetched_at", "fetch_id")
+    version, in_order = F.struct("fetched_at", "fetch_id"), fetch_order(urls, "fetch_id")
     return (
-        with_running(versions, fetch_order(urls, "fetch_id"), previous=max_before(version), following=min_after(version))
+        with_running(versions, in_order, previous=max_before(version), following=min_after(version))
         .selectExpr("fetch_id", "previous.fetch_id AS previous_id", "following.fetch_id AS next_id")
         .where("previous_id IS NOT NULL OR next_id IS NOT NULL")
     )
@@ -49,7 +49,7 @@ def revision_changes(fetches: DataFrame) -> DataFrame:
     """
     versions = fetches.where(SUCCEEDED)
     neighbours = per_group(versions, ["url"], _neighbouring_versions)
-    revised = versions.select("fetch_id", "url", "html").join(neighbours.hint("merge"), "fetch_id")
+    revised = join_large(versions.select("fetch_id", "url", "html"), neighbours, ["fetch_id"])
     sides = (
         result_records(with_classification(revised))
         .where("car_no != ''")

@@ -6,7 +6,7 @@ A page's tables stay one nested value until the last step, so choosing and numbe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.headers import RESULT_FIELDS, cells_except, result_indexes
+from lapledger.functions.headers import RESULT_FIELDS, labelled_cells, other_indexes, result_indexes
 from lapledger.functions.markup import html_tables
 
 # The classes that mark data tables, and the header words that tell a season's index from a race's result.
@@ -105,11 +105,12 @@ def result_records(tables: DataFrame) -> DataFrame:
 
     A row has ``row_idx``, the uncleaned text of each classification field, and the remaining cells as ``other_cells``.
     """
-    headers, record, indexes = F.col("headers"), F.col("record"), F.col("indexes")
+    headers = F.col("headers")
     return (
         tables.withColumn("indexes", result_indexes(headers))
+        .withColumn("others", other_indexes(headers, F.col("indexes")))
         .selectExpr("*", "posexplode(records) AS (row_idx, record)")
         .selectExpr("*", *(f"get(record, indexes[{place}]) AS {field}" for place, field in enumerate(RESULT_FIELDS)))
-        .withColumn("other_cells", cells_except(headers, record, indexes))
-        .drop("headers", "records", "record", "indexes")
+        .withColumn("other_cells", labelled_cells(headers, F.col("record"), F.col("others")))
+        .drop("headers", "records", "record", "indexes", "others")
     )

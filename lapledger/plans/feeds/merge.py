@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.domain import RACE, RACE_CAR, RACE_DRIVER
 from lapledger.operators.groups import Groups
+from lapledger.operators.joins import join_large
 from lapledger.plans.cleaning import results
 from lapledger.plans.cleaning.car_numbers import current_register, with_car_numbers
 from lapledger.plans.cleaning.stops import summarize_stops
@@ -51,7 +52,7 @@ def numbered_summaries(feeds: Feeds) -> DataFrame:
 
 def merged(feeds: Feeds) -> DataFrame:
     """Every pair of a stop summary and a cleaned result with the same race and car number, as ``MERGED_SCHEMA``."""
-    joined = numbered_summaries(feeds).join(results.clean_results(feeds.result_rows), RACE_CAR)
+    joined = join_large(numbered_summaries(feeds), results.clean_results(feeds.result_rows), RACE_CAR)
     return joined.select(column_names(MERGED_SCHEMA))
 
 
@@ -62,11 +63,11 @@ def with_first_result(drivers: DataFrame, result_rows: DataFrame) -> DataFrame:
     """
     # In this form the finish times come from a join, which the optimizer drops for the many analyses that ignore them.
     cleaned = results.clean_races(result_rows, Groups(RACE))
-    return drivers.join(results.first_row_per_car(cleaned), RACE_CAR)
+    return join_large(drivers, results.first_row_per_car(cleaned), RACE_CAR)
 
 
 def starts(feeds: Feeds) -> DataFrame:
-    """One row per race and driver: the merged row that stands highest in the classification. Analyses build on these."""
+    """What analyses build on: per race and driver, the merged row that stands highest in the classification."""
     return with_first_result(numbered_summaries(feeds), feeds.result_rows)
 
 

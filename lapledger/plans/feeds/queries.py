@@ -9,4 +9,5 @@ from lapledger.workspace import new_folder
 
 def merge_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each driver in each race their stop count, median stop, position, finish time and points, and save them."""
-    return save_table(merged(Feeds.read(spark, data_dir)), output_dir or new_folder(spark, "merge_feeds"), "merged_feeds")
+    output_dir = output_dir or new_folder(spark, "merge_feeds")
+    return save_table(merged(Feeds.read(spark, data_dir)), output_dir, "merged_feeds")

@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RESULT_SEASONS, STOP_SEASONS
-from lapledger.functions.urls import DEFAULT_SITES, PAGE_SIZE, Sites
+from lapledger.functions.urls import DEFAULT_SITES, DRIVER_OFFSETS, Sites
 from lapledger.operators.joins import union_all
 from lapledger.operators.ranges import count_up
 from lapledger.plans.fetches.log import SUCCEEDED
 
-DRIVER_PAGES = 12
-
 
 def _each_of(numbers: Sequence[int]) -> Column:
     return F.explode(F.lit(list(numbers)).cast("array<int>"))
@@ -30,9 +28,7 @@ def needed_urls(
     seasons = round_counts.where(F.col("season").isin(list(stop_seasons))).join(crawled, "series", "semi")
     requests = union_all(
         crawled.withColumn("season", _each_of(result_seasons)).selectExpr("*", "'index' AS kind"),
-        crawled.withColumn("page_offset", _each_of(range(0, DRIVER_PAGES * PAGE_SIZE, PAGE_SIZE))).selectExpr(
-            "*", "'drivers' AS kind"
-        ),
+        crawled.withColumn("page_offset", _each_of(DRIVER_OFFSETS)).selectExpr("*", "'drivers' AS kind"),
         crawled.withColumn("season", _each_of(stop_seasons)).selectExpr("*", "'last' AS kind", "0 AS page_offset"),
         count_up(seasons, "n_rounds", "round").selectExpr("*", "'stops' AS kind", "0 AS page_offset"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import RACE, RACE_CAR, RACE_DRIVER
 from lapledger.functions.headers import unknown_cells
 from lapledger.operators.groups import Groups
+from lapledger.operators.joins import join_large
 from lapledger.plans.cleaning.car_numbers import apply_overrides
 from lapledger.plans.cleaning.results import clean_races
 
@@ -35,12 +36,14 @@ def merge_races(summaries: DataFrame, records: DataFrame, overrides: DataFrame)
     ``unknown_cells``.
     """
     # A race's records all come from one page or file, so they fit into one task.
-    joined = apply_overrides(summaries, overrides).join(clean_races(records, Groups(RACE, hot=False)), RACE_CAR)
+    results = clean_races(records, Groups(RACE, hot=False))
+    joined = join_large(apply_overrides(summaries, overrides), results, RACE_CAR)
     return joined.select(*MERGED_COLUMNS, unknown_cells(F.col("other_cells")).alias("unknown_cells"))
 
 
 def unpaired(inputs: DataFrame) -> DataFrame:
-    """Of rows with a race and a ``source``, one for each race that has a single source, with the greatest other values."""
+    """Of rows with a race and a ``source``, one per race that has a single source, with the greatest other values."""
     others = [name for name in inputs.columns if name not in RACE]
-    races = inputs.groupBy(RACE).agg(F.min("source").alias("first_source"), *(F.max(name).alias(name) for name in others))
+    greatest = (F.max(name).alias(name) for name in others)
+    races = inputs.groupBy(RACE).agg(F.min("source").alias("first_source"), *greatest)
     return races.where("source = first_source").select(*RACE, *others)

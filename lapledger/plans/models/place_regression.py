@@ -4,9 +4,7 @@ All seasons are fitted in one aggregation. It yields their covariance matrices,
 closed form.
 """
 
-from functools import reduce
 from itertools import combinations_with_replacement
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +35,8 @@ def _determinant(columns: list[int]) -> Column:
 def fit_places(starts: DataFrame) -> DataFrame:
     """Per season: the coefficients and ``r2``, or nulls if there are too few starts or the fit is not unique."""
     moments = (
-        starts.where("place IS NOT NULL AND grid_place IS NOT NULL AND median_pit_seconds > 0 AND median_pit_seconds < 60")
+        starts.where("place IS NOT NULL AND grid_place IS NOT NULL")
+        .where("median_pit_seconds > 0 AND median_pit_seconds < 60")
         .groupBy("season")
         .agg(
             F.expr("count(*) AS n_starts"),
@@ -58,8 +57,8 @@ def fit_places(starts: DataFrame) -> DataFrame:
         )
         for index, name in enumerate(_FEATURES)
     }
-    at_means = reduce(add, (F.expr(f"{slope} * mean_{feature}") for slope, feature in _FEATURES.items()))
-    explained = reduce(add, (F.expr(f"{slope} * {_covariance(index, _PLACE)}") for index, slope in enumerate(_FEATURES)))
+    at_means = F.expr(" + ".join(f"{slope} * mean_{feature}" for slope, feature in _FEATURES.items()))
+    explained = F.expr(" + ".join(f"{slope} * {_covariance(index, _PLACE)}" for index, slope in enumerate(_FEATURES)))
     return moments.withColumns(slopes).select(
         "season",
         "n_starts",

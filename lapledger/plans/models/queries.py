@@ -30,8 +30,9 @@ def predict_points_finish(spark: SparkSession, data_dir: str, output_dir: str |
 
 def impute_stop_durations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the normal length of a stop from past seasons, and fill in later durations that could not be read."""
-    messages, calendar, circuits = (read_table(spark, data_dir, name) for name in ("pit_stops", "race_calendar", "circuits"))
-    return _reported(stop_length.impute_durations(distinct_stops(messages), calendar, circuits), output_dir)
+    stops = distinct_stops(read_table(spark, data_dir, "pit_stops"))
+    calendar, circuits = read_table(spark, data_dir, "race_calendar"), read_table(spark, data_dir, "circuits")
+    return _reported(stop_length.impute_durations(stops, calendar, circuits), output_dir)
 
 
 def strategy_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def _with_effect(rows: DataFrame, effects: DataFrame, key: str) -> DataFrame:
 
 
 def _estimate_log_seconds(later: DataFrame, training: DataFrame, line: Column) -> DataFrame:
-    """Add ``estimate`` to the ``later`` stops: the ``line``, and then each effect fitted to what is left unexplained."""
+    """Add ``estimate`` to the ``later`` stops: the ``line``, then each effect fitted to what is left unexplained."""
     cells = training.groupBy("series", "circuit_id", "pit_lane_m").agg(
         F.count("*").alias("n"), F.sum("log_seconds").alias("total")
     )
@@ -43,7 +43,7 @@ def impute_durations(
 
     The report has the absolute error on normal stops, of the model and of always predicting the training median.
     """
-    lanes = lookup(latest(calendar, RACE, ["race_id"]), circuits, ["circuit_id"]).select(*RACE, "circuit_id", "pit_lane_m")
+    lanes = lookup(latest(calendar, RACE, ["race_id"]), circuits, ["circuit_id"])
     placed = materialize(
         lookup(stops, lanes, RACE).select(
             "stop_id",
@@ -75,4 +75,5 @@ def impute_durations(
         F.expr("avg(abs(predicted - seconds)) AS model_mae"),
         F.avg(F.abs(median - F.col("seconds"))).alias("baseline_mae"),
     )
-    return Fitted(predicted.selectExpr("stop_id", "seconds", "predicted", "coalesce(seconds, predicted) AS filled"), report)
+    filled = predicted.selectExpr("stop_id", "seconds", "predicted", "coalesce(seconds, predicted) AS filled")
+    return Fitted(filled, report)

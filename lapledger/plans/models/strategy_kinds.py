@@ -45,5 +45,5 @@ def cluster_strategies(cut_starts: DataFrame, n_kinds: int = 4) -> Fitted:
         clustered = finishers.withColumn("prediction", F.lit(0))
 
     rows = clustered.selectExpr(*finishers.columns, "prediction AS cluster")
-    report = rows.groupBy("cluster").agg(F.count("*").alias("n_starts"), *(F.avg(name).alias(name) for name in _FEATURES))
-    return Fitted(rows, report)
+    centre = (F.avg(name).alias(name) for name in _FEATURES)
+    return Fitted(rows, rows.groupBy("cluster").agg(F.count("*").alias("n_starts"), *centre))

@@ -16,9 +16,8 @@ _ROWS_PER_SLICE = 20_000
 
 def _check_races(result_rows: DataFrame, races: Groups) -> DataFrame:
     timed = "IF(finish_kind IN ('absolute', 'gap'), finish_ms, NULL) AS timed_ms"
-    rows = races.reusable(
-        clean_races(result_rows, races).selectExpr(*RACE, "row_idx", "position", "driver_number", "points", "base_ms", timed)
-    )
+    cleaned = clean_races(result_rows, races)
+    rows = races.reusable(cleaned.selectExpr(*RACE, "row_idx", "position", "driver_number", "points", "base_ms", timed))
     return (
         with_running(rows, by_number(races, "row_idx", _ROWS_PER_SLICE), slowest_above_ms=max_before("timed_ms"))
         .groupBy(RACE)

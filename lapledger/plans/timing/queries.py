@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, STOP_SEASONS
-from lapledger.plans.timing import completeness, payloads, stage
+from lapledger.plans.timing import completeness, legacy_summaries, payloads, stage
 from lapledger.sources.tables import read_table, save_table
 from lapledger.workspace import new_folder
 
@@ -33,6 +33,11 @@ def stop_summary(
     return stage.summary_folders(spark, output_dir).read().drop("load_no")
 
 
+def stop_summary_compat(spark: SparkSession, data_dir: str, seasons: Sequence[int] = STOP_SEASONS) -> DataFrame:
+    """Summarise stops as the legacy tooling did: first pages only, and no race with an unnumbered driver."""
+    return legacy_summaries.summarize_first_pages(_responses(spark, data_dir), seasons)
+
+
 def flatten_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the paged stop payloads of all races into one row per pit stop."""
     pages = payloads.current_payloads(_responses(spark, data_dir), ["stops"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import RACE_DRIVER, SEASON, SERIES_DRIVER, STOP_SEASONS
 from lapledger.functions.urls import DEFAULT_SITES, Sites
 from lapledger.operators.joins import lookup
-from lapledger.plans.cleaning.stops import summarize_stops
+from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, summarize_stops
 from lapledger.plans.timing import payloads
 from lapledger.sources.csv_tables import CsvTable, SeasonFolders
 from lapledger.sources.tables import save_table
@@ -16,7 +16,6 @@ from lapledger.workspace import materialize, run_together
 
 DRIVER_REJECTS_TABLE = "driver_page_rejects"
 STOP_REJECTS_TABLE = "stop_page_rejects"
-SUMMARY_SCHEMA = "series string, season int, round int, driver_id string, n_pitstops bigint, median_pit_seconds double"
 
 
 def driver_table(spark: SparkSession, output_dir: str) -> CsvTable:
@@ -38,6 +37,13 @@ def summarize_pages(pages: DataFrame) -> DataFrame:
     return summaries.select(*RACE_DRIVER, "n_pitstops", "median_pit_seconds")
 
 
+def summarize_declared_rounds(parsed: DataFrame) -> DataFrame:
+    """``summarize_pages`` for each season's rounds from 1 to the last, as the response for its last race gives it."""
+    pages = payloads.stop_pages(parsed).drop("n_rounds")
+    declared = lookup(pages, payloads.round_counts(parsed), SEASON, "semi", where="round BETWEEN 1 AND n_rounds")
+    return summarize_pages(declared)
+
+
 def parse_once(responses: DataFrame, kinds: Sequence[str], sites: Sites) -> DataFrame:
     """Current payloads, stored for several uses. Only the bodies bound for quarantine are kept."""
     parsed = payloads.current_payloads(responses, kinds, sites)
@@ -73,10 +79,7 @@ def run_stop_stage(
     drivers = driver_table(spark, output_dir).read()
     in_seasons = sites.api_keys(F.col("url"))["season"].isin(list(seasons))
     parsed = parse_once(responses.where(in_seasons), ["last", "stops"], sites)
-
-    pages = lookup(payloads.stop_pages(parsed).drop("n_rounds"), payloads.round_counts(parsed), SEASON, "inner")
-    summaries = summarize_pages(pages.where("round BETWEEN 1 AND n_rounds"))
-    numbered = lookup(summaries, drivers, SERIES_DRIVER).withColumn("load_no", F.lit(load_no))
+    numbered = lookup(summarize_declared_rounds(parsed), drivers, SERIES_DRIVER).withColumn("load_no", F.lit(load_no))
 
     folders = summary_folders(spark, output_dir)
     replace = folders.replace_seasons if whole_seasons else folders.replace_races

@@ -20,7 +20,7 @@ from lapledger.plans.merging.join import merge_races, unpaired
 from lapledger.plans.timing import stage as timing_stage
 from lapledger.sources import filesystem
 from lapledger.sources.tables import read_table, save_table
-from lapledger.workspace import materialize, run_together
+from lapledger.workspace import run_together
 
 _log = logging.getLogger(__name__)
 
@@ -119,9 +119,12 @@ class FullRun:
 
     def _run_merge(self) -> None:
         summaries = timing_stage.summary_folders(self.spark, self.output_dir).read()
-        records = materialize(_one_page_per_race(crawl_stage.read_classifications(self.spark, self.output_dir)))
+        all_records = crawl_stage.read_classifications(self.spark, self.output_dir)
+        records = _one_page_per_race(all_records)
         merged = merge_races(summaries, records, self._input("number_overrides"))
-        sources = union_all(summaries.selectExpr(*RACE, "'API' AS source"), records.selectExpr(*RACE, "'WIKI' AS source"))
+        sources = union_all(
+            summaries.selectExpr(*RACE, "'API' AS source"), all_records.selectExpr(*RACE, "'WIKI' AS source")
+        )
         run_together(
             self.spark,
             lambda: publish_merged(save_table(merged, self.output_dir, "merged"), self.output_dir),

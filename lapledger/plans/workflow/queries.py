@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE_DRIVER, RESULT_SEASONS, STOP_SEASONS
 from lapledger.operators.changes import compare_states
+from lapledger.plans.archive.catalog import chosen_files
+from lapledger.plans.archive.contents import parse_files
+from lapledger.plans.archive.stage import merge_files
+from lapledger.plans.feeds.merge import Feeds, merged
 from lapledger.plans.merging.join import MERGED_COLUMNS
 from lapledger.plans.timing import stage as timing_stage
 from lapledger.plans.workflow.full_run import FullRun
+from lapledger.plans.workflow.intakes import unite_intakes
 from lapledger.plans.workflow.updates import StoredRegister, StoredSummaries
-from lapledger.sources.tables import read_table
-from lapledger.workspace import new_folder
+from lapledger.sources.tables import read_table, save_table
+from lapledger.workspace import new_folder, run_together
 
 
 def end_to_end(
@@ -36,12 +41,39 @@ def resume_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None
     """Rehearse a recovery: stop a run partway through its stop stage, start it again, and return the merged table."""
     output_dir = output_dir or new_folder(spark, "resume_end_to_end")
     interrupted = FullRun(spark, data_dir, output_dir)
-    interrupted.finish("pages", "drivers")
-    if not interrupted.is_finished("stops"):
-        timing_stage.run_stop_stage(read_table(spark, data_dir, "api_responses"), output_dir, STOP_SEASONS[:-1])
+
+    def begin_stops() -> None:
+        interrupted.finish("drivers")
+        if not interrupted.is_finished("stops"):
+            timing_stage.run_stop_stage(read_table(spark, data_dir, "api_responses"), output_dir, STOP_SEASONS[:2])
+
+    run_together(spark, lambda: interrupted.finish("pages"), begin_stops)
     return FullRun(spark, data_dir, output_dir).resume().merged.select(MERGED_COLUMNS)
 
 
+def unmatched_races(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the races of a full run that only one ``source`` has. A finished run in ``output_dir`` is not repeated."""
+    return FullRun(spark, data_dir, output_dir or new_folder(spark, "unmatched_races")).resume().unpaired_races
+
+
+def run_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List all that the stages of a full run set aside, and why. A finished run in ``output_dir`` is not repeated."""
+    return FullRun(spark, data_dir, output_dir or new_folder(spark, "run_rejects")).resume().rejects
+
+
+def merge_all_intakes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the crawled, the archived and the fed series, and save them as one table of results and pit stops."""
+    output_dir = output_dir or new_folder(spark, "merge_all_intakes")
+    files = parse_files(chosen_files(read_table(spark, data_dir, "data_files")))
+    by_intake = {
+        "crawl": end_to_end(spark, data_dir, output_dir),
+        "archive": merge_files(files, read_table(spark, data_dir, "number_overrides")),
+        "feed": merged(Feeds.read(spark, data_dir)),
+    }
+    united = unite_intakes(by_intake, read_table(spark, data_dir, "championships"))
+    return save_table(united, output_dir, "merged_intakes")
+
+
 def backfill_seasons(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +90,10 @@ def backfill_seasons(
 
 
 def refresh_changed_races(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = datetime(2024, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
     """Merge the responses fetched from ``since`` on into the stored stop summaries, and list what that changed.
 
@@ -74,7 +109,9 @@ def refresh_changed_races(
     return compare_states(before, store.table.read(), RACE_DRIVER)
 
 
-def upsert_driver_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def upsert_driver_numbers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Apply the register's listings to a stored driver table in batches, in order of arrival, and return the table."""
     store = StoredRegister(spark, output_dir or new_folder(spark, "upsert_driver_numbers"))
     entries = read_table(spark, data_dir, "driver_entries")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lapledger.domain import RACE, RACE_DRIVER, SERIES_DRIVER
 from lapledger.functions.urls import DEFAULT_SITES, Sites
 from lapledger.plans.cleaning.car_numbers import LISTING_ORDER, LISTING_SCHEMA, listings
+from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA
 from lapledger.plans.fetches.log import SUCCEEDED
 from lapledger.plans.timing import payloads
-from lapledger.plans.timing.stage import SUMMARY_SCHEMA, parse_once, summarize_pages
+from lapledger.plans.timing.stage import parse_once, summarize_pages
 from lapledger.sources.incremental import KeyedTable, Scope
 from lapledger.sources.tables import SCHEMAS
 from lapledger.workspace import materialize_measured, run_together

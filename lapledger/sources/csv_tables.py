@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import RACE
 from lapledger.operators.joins import lookup
 from lapledger.sources import filesystem
-from lapledger.sources.tables import column_names
+from lapledger.sources.tables import column_names, no_rows
 from lapledger.workspace import materialize_measured
 
 _DIALECT = {
@@ -66,7 +66,7 @@ class SeasonFolders:
     def read(self) -> DataFrame:
         """The saved rows. A filter on ``season`` skips the other folders."""
         if not filesystem.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).options(**_READ_OPTIONS).csv(self.path).select(self._columns)
 
     def replace_seasons(self, rows: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Small metadata operations on whatever file system Spark reads: local, HDFS or an object store."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reports it: absolute, and with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -45,7 +59,16 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this run has just created removed when the application ends."""
-    system, location = _locate(spark, own_folder)
-    system.deleteOnExit(location)
+class ScratchFolder:
+    """A new folder with a random name, inside ``parent``. It is removed when the application ends, or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/step-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,20 +1,34 @@
-"""Reads a real folder of race files into the shape of the ``data_files`` table."""
+"""Reads plain files into the shapes of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.sources import filesystem
+from lapledger.sources.tables import SCHEMAS, no_rows
+
 
 def read_data_folder(spark: SparkSession, root: str, series: str | None = None) -> DataFrame:
-    """One row per file under ``root/{series}/{season}/``: ``path``, ``modified_at`` and the whole ``content``.
+    """One row per file in ``root/{series}/{season}/``, as in the ``data_files`` table.
 
     For a folder that holds a single series as ``root/{season}/``, name it with ``series``. Jobs that need paths alone
-    never open the files.
+    never open the files. Spark does not list files of no bytes.
     """
-    levels = 2 if series else 3
-    files = spark.read.format("binaryFile").load(root.rstrip("/") + "/*" * (levels - 1))
-    prefix = f"data/{series}/" if series else "data/"
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"There is no data folder at {root}.")
+    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    below_root = F.substr("path", F.lit(len(filesystem.full_name(spark, root).rstrip("/")) + 1))
     return files.select(
-        F.concat(F.lit(prefix), F.substring_index("path", "/", -levels)).alias("path"),
+        F.concat(F.lit(f"data/{series}" if series else "data"), below_root).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
+
+
+def read_overrides(spark: SparkSession, path: str | None) -> DataFrame:
+    """The ``number_overrides`` table from a CSV file with its columns as the header; no rules without a ``path``."""
+    schema = SCHEMAS["number_overrides"]
+    if path is None:
+        return no_rows(spark, schema)
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"There is no file of overrides at {path}.")
+    return spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', mode="FAILFAST")

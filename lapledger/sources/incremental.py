@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.changes import compare_states
 from lapledger.operators.picks import latest
 from lapledger.sources import filesystem
+from lapledger.sources.tables import no_rows
 
 # Narrows a table to some of its keys.
 Scope = Callable[[DataFrame], DataFrame]
@@ -45,8 +46,7 @@ class BatchLog:
         """The rows of the given batches, or of all finished ones."""
         folders = [self.folder(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
         if not folders:
-            # The limit lets the optimizer see that there are no rows, and drop the steps that would read them.
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 

@@ -1,5 +1,6 @@
 """The input tables, stored as ``{data_dir}/{name}.parquet``, and their declared schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,14 +38,25 @@ def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is empty, and drop the steps that would read it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file, or folder of files, that holds an input table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema. Raises ``FileNotFoundError`` if ``data_dir`` lacks it."""
+    path = table_path(data_dir, name)
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"There is no input table at {path}.") from None
+        raise
 
 
 def save_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapledger.domain import RACE
+from lapledger.domain import RACE, RACE_SCHEMA
 from lapledger.functions.headers import RESULT_FIELDS
 from lapledger.functions.urls import DEFAULT_SITES, Sites
 from lapledger.plans.archive.catalog import HAS_RACE, race_files
@@ -28,7 +28,9 @@ class PageClassifications(StreamJob):
 
     @property
     def _pages(self) -> KeyedTable:
-        schema = "url string, fetched_at timestamp, fetch_id bigint, headers array<string>, records array<array<string>>"
+        schema = (
+            "url string, fetched_at timestamp, fetch_id bigint, headers array<string>, records array<array<string>>"
+        )
         return KeyedTable(self.spark, f"{self.output_dir}/pages", schema, ["url"], version=["fetched_at", "fetch_id"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,8 +53,8 @@ class ResponseStops(StreamJob):
     @property
     def _pages(self) -> KeyedTable:
         schema = (
-            "url string, fetched_at timestamp, response_id bigint, series string, season int, round int, "
-            f"page_offset int, stops array<{payloads.STOP_FIELDS}>"
+            f"url string, fetched_at timestamp, response_id bigint, {RACE_SCHEMA}, page_offset int, "
+            f"stops array<{payloads.STOP_FIELDS}>"
         )
         return KeyedTable(self.spark, f"{self.output_dir}/stop_pages", schema, ["url"], ["fetched_at", "response_id"])
 
@@ -85,7 +87,7 @@ class FilePairs(StreamJob):
 
     @property
     def _table(self) -> KeyedTable:
-        schema = "series string, season int, round int, api_file string, wiki_file string, state string, ready_at timestamp"
+        schema = f"{RACE_SCHEMA}, api_file string, wiki_file string, state string, ready_at timestamp"
         return KeyedTable(self.spark, f"{self.output_dir}/file_pairs", schema, RACE)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:

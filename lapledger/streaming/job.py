@@ -1,5 +1,6 @@
 """What the streaming jobs share: triggers, checkpoints and sinks that survive a restart."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapledger.sources.incremental import KeyedTable
+from lapledger.workspace import short_lived_tables
 
 # No input is dropped for being late, so state is never evicted. RocksDB keeps it on disk instead of on the heap.
 _STATE_SETTINGS = {
@@ -17,19 +19,21 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_changing_settings = threading.Lock()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open. A query copies its settings as it starts."""
-    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in open_settings:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,11 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/_progress/{name}")
 
     def _for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        return self._begin(stream.writeStream.outputMode("update").foreachBatch(apply), "main")
+        def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_tables():
+                apply(batch, batch_id)
+
+        return self._begin(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy_up), "main")
 
     def _upsert_into(self, stream: DataFrame, table: KeyedTable) -> StreamingQuery:
         def apply(batch: DataFrame, batch_id: int) -> None:

@@ -15,7 +15,9 @@ from lapledger.streaming.stops import PitWaves, StopSummaries, StopWindows
 from lapledger.workspace import materialize, new_folder, run_together
 
 
-def _catch_up(job: type[StreamJob], table: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _catch_up(
+    job: type[StreamJob], table: str, spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
     output_dir = output_dir or new_folder(spark, job.__name__)
     return job(spark, output_dir).run(stream_table(spark, data_dir, table, output_dir))
 

@@ -6,25 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapledger.domain import RACE, RACE_DRIVER
+from lapledger.domain import RACE, RACE_DRIVER, RACE_SCHEMA
 from lapledger.functions.times import to_seconds
 from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.intervals import with_session_start
-from lapledger.plans.cleaning.stops import with_duration_ms, without_copies
+from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, with_duration_ms, without_copies
 from lapledger.plans.workflow.updates import races_of
 from lapledger.sources.incremental import BatchLog, KeyedTable
 from lapledger.sources.tables import column_names
 from lapledger.streaming.job import StreamJob
 
-_RACE_SCHEMA = "series string, season int, round int"
-
 
 class StopSummaries(StreamJob):
     """Each driver's stop count and median stop time per race. Messages without a driver go to a side table."""
 
     @property
     def _table(self) -> KeyedTable:
-        schema = f"{_RACE_SCHEMA}, driver_id string, n_pitstops bigint, median_pit_seconds double, last_stopped_at timestamp"
+        schema = f"{SUMMARY_SCHEMA}, last_stopped_at timestamp"
         return KeyedTable(self.spark, f"{self.output_dir}/stop_summaries", schema, RACE_DRIVER)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
@@ -113,12 +111,12 @@ class PitWaves(StreamJob):
 
     @property
     def _stops(self) -> BatchLog:
-        schema = f"stop_id bigint, {_RACE_SCHEMA}, driver_id string, stopped_at timestamp"
+        schema = f"stop_id bigint, {RACE_SCHEMA}, driver_id string, stopped_at timestamp"
         return BatchLog(self.spark, f"{self.output_dir}/timed_stops", schema)
 
     @property
     def _waves(self) -> KeyedTable:
-        schema = f"{_RACE_SCHEMA}, first_at timestamp, last_at timestamp, n_stops bigint, n_drivers bigint"
+        schema = f"{RACE_SCHEMA}, first_at timestamp, last_at timestamp, n_stops bigint, n_drivers bigint"
         return KeyedTable(self.spark, f"{self.output_dir}/pit_waves", schema, [*RACE, "first_at"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -4,45 +4,53 @@ Intermediate tables live in the shared folder named by ``spark.checkpoint.dir``,
 """
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from lapledger.sources import filesystem
+from lapledger.sources.filesystem import ScratchFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapledger-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder:
+            return folder.rstrip("/")
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapledger-"))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for outputs that were given no other place. They are kept."""
     return f"{shared_folder(spark)}/lapledger/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once into a Parquet table that lasts until the application or ``short_lived_tables`` ends.
 
     This cuts the lineage like a checkpoint does. Later steps also get column pruning, and choose their joins from the
     table's true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    filesystem.discard_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/lapledger")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -52,8 +60,16 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, value
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Discard the tables that a block materializes as it ends, so that a long-running job does not pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -13,7 +13,9 @@ from tests.support import awkward
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # The data is too small to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and not a whole hour, so that any dependence on the session's time zone shows.
@@ -36,6 +38,6 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"], scope="session")
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir}

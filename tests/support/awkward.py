@@ -17,13 +17,17 @@ SEASONS = [2018, 2019, 2021, 2022, 2023, 2024]
 ROUNDS = [1, 2, 3, 4, 10]
 DRIVERS = ["ann", "bo", "Bo", " bo", "cy", "dee", "éli", "", 'f,"g"', "hal", "\U0001d4b3", "\uff58"]
 NAMES = [("Ann", "Årberg"), ("Bo", "Li"), ("Bo", "Lu"), (None, "Cy"), ("Dee", "O'Neil-Smith"), ("李", None), ("E", "")]
-TYPED_NAMES = ["Ann Arberg", "ANN A\u030aRBERG", "An Arbreg", "Bo\xa0Li", "Bo La", "C", "Dee ONeil Smyth", "李", "", None]
+TYPED_NAMES = [
+    "Ann Arberg", "ANN A\u030aRBERG", "An Arbreg", "Bo\xa0Li", "Bo La", "C", "Dee ONeil Smyth", "李", "", None,
+]
 NUMBERS = ["1", "2", "3", "4", "5", "6", "07", "8.0", " 9 ", "10.", "TBA", "", None, "1234567890", "3 1", "7\n"]
 DURATIONS = [
     "22.345", "22.345", "22.346", "23.000", "21.500", "30.000", "9.8765", "1:02.345", "31:05.010", "22.3456s", "22",
     " 22.5", "-1", "0", "+7.", "-0.0005", "", None, "n/a", "nan", "1e3", "22,345", "1:02.3", "1:05:03.123", "٢٢",
 ]
-POSITIONS = ["1", "1", "2", "2", "3 1", "4", "5", "12", "0", "4 [ a ]", "17†", "DSQ 2", "Ret", "Ret 1", "x 7 8", "", None]
+POSITIONS = [
+    "1", "1", "2", "2", "3 1", "4", "5", "12", "0", "4 [ a ]", "17†", "DSQ 2", "Ret", "Ret 1", "x 7 8", "", None,
+]
 FINISHES = [
     "1:25:27.325", "1:25:27.325 1", "25:27.325", "3:27.071", "1:25:27.3", "+5.678", "+5.678s", "+ 7.25", "+20.8865",
     "+1:05.123 1", "+1:02:03.456", "+5[a]", "+5sec", "+5sé", "+1 lap", "+2 LAPS", "1 lapé", "+1 Lap", "+1 lapx", "+",
@@ -36,6 +40,7 @@ TEAMS = ["Red", "Red", "red", "Blue & Co", "", None]
 HEADERS = ["Pos.", "No.", "Driver", "Constructor", "Laps", "Time/Retired", "Grid", "Points"]
 EXTRA_HEADERS = ["Start", "Tyres", "tyres", "Points", "Pts.", "Laps 1", "Season", "", "a.b `c`"]
 CELLS = dict(zip(HEADERS, [POSITIONS, NUMBERS, TYPED_NAMES, TEAMS, LAPS, FINISHES, NUMBERS, POINTS]))
+STOP_FIELDS = {"driverId": [*DRIVERS, None], "lap": LAPS, "stop": NUMBERS, "time": ["14:05:11"], "duration": DURATIONS}
 
 
 def _races(random, share=0.85):
@@ -44,11 +49,14 @@ def _races(random, share=0.85):
 
 def _classification(random):
     """Drifting headers, and rows of cell texts."""
-    headers = [{"Laps": "Laps 1", "Points": "Pts."}.get(name, name) if random.random() < 0.2 else name for name in HEADERS]
-    headers = [name for name in headers if random.random() > 0.03] + random.sample(EXTRA_HEADERS, random.choice([0, 0, 2]))
+    aliases = {"Laps": "Laps 1", "Points": "Pts."}
+    headers = [aliases.get(name, name) if random.random() < 0.2 else name for name in HEADERS]
+    headers = [name for name in headers if random.random() > 0.03]
+    headers += random.sample(EXTRA_HEADERS, random.choice([0, 0, 2]))
     if random.random() < 0.3:
         random.shuffle(headers)
-    rows = [[random.choice(CELLS.get(name, POINTS)) or "" for name in headers] for _ in range(random.choice([0, 4] + [9] * 6))]
+    n_rows = random.choice([0, 4] + [9] * 6)
+    rows = [[random.choice(CELLS.get(name, POINTS)) or "" for name in headers] for _ in range(n_rows)]
     if rows and random.random() < 0.7:
         rows[0] = [{"Pos.": "1", "Time/Retired": "1:30:00.001"}.get(name, text) for name, text in zip(headers, rows[0])]
     return headers, [random.choice([row] * 8 + [row[:3], [*row, "surplus"]]) for row in rows]
@@ -96,7 +104,11 @@ def _registers(random):
     return {
         "driver_entries": entries,
         "number_overrides": rules,
-        "championships": [("alpha", "Alpha", "touring", "crawl"), ("béta x", "Beta", None, "crawl"), ("z", "Z", "x", "feed")],
+        "championships": [
+            ("alpha", "Alpha", "touring", "crawl"),
+            ("béta x", "Beta", None, "crawl"),
+            ("z", "Z", "x", "feed"),
+        ],
         "race_calendar": [
             (next(ids), *race, random.choice(["Prix", None]), random.choice([1, 1, 2, 3, 99, None]), None)
             for race in _races(random)
@@ -150,7 +162,8 @@ def _report(random):
         return _html_table(random, classes, header_cells, [list(map(marked_up, row)) for row in rows])
 
     script = "<script>'<table class=\"wikitable\"><a href=\"Essay_9\">'</script>"
-    page = f"1 < 2 {script}<A HREF=Essay_{random.randrange(3)}>more</A>{''.join(table() for _ in range(random.choice([1, 1, 2])))}"
+    page = f"1 < 2 {script}<A HREF=Essay_{random.randrange(3)}>more</A>"
+    page += "".join(table() for _ in range(random.choice([1, 1, 2])))
     return page[: page.rindex("<", 0, random.randrange(200, len(page) + 1))] if random.random() < 0.1 else page
 
 
@@ -213,10 +226,12 @@ def _responses(random):
         listed = [some_of({"driverId": driver, "permanentNumber": random.choice(NUMBERS[:13])}) for driver in ids]
         return _body(random, {"DriverTable": {"Drivers": listed}})
 
+    def stop():
+        return some_of({name: random.choice(texts) for name, texts in STOP_FIELDS.items()})
+
     def stops():
-        choices = {"driverId": [*DRIVERS, None], "lap": LAPS, "stop": NUMBERS, "time": ["14:05:11"], "duration": DURATIONS}
         races = [
-            some_of({"PitStops": [some_of({name: random.choice(texts) for name, texts in choices.items()}) for _ in range(n)]})
+            some_of({"PitStops": [stop() for _ in range(n)]})
             for n in random.choices([0, 5] + [12] * 8, k=random.choice([0, 2] + [1] * 8))
         ]
         table = some_of({"round": random.choice(["3", "4", "10.0"] * 4 + ["2", "0", "last"]), "Races": races})
@@ -236,7 +251,8 @@ def _responses(random):
 def _csv_text(random, lines):
     text = io.StringIO()
     line_end = random.choice(["\n", "\r\n"])
-    csv.writer(text, lineterminator=line_end, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(lines)
+    quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(lines)
     ending = random.choice(["", "", "", line_end * 2, '""\n', ' \n', 'a"b,"c"d"e', '2,"never closed,\n3,4'])
     return random.choice(["", "\ufeff", f"\ufeff{line_end}"]) + text.getvalue() + ending
 
@@ -245,20 +261,23 @@ def _files(random):
     def summary_lines():
         choices = {"DriverId": DRIVERS, "NPitstops": LAPS, "MedianPitStopDuration": DURATIONS, "DriverNumber": NUMBERS}
         headers = random.sample(list(choices), random.choice([4] * 9 + [3]))
-        return [headers, *([random.choice(choices[name]) for name in headers] for _ in range(random.choice([0, 9, 9, 9])))]
+        n_rows = random.choice([0, 9, 9, 9])
+        return [headers, *([random.choice(choices[name]) for name in headers] for _ in range(n_rows))]
 
     def result_lines():
         headers, rows = _classification(random)
         return random.choice([[headers, *rows]] * 15 + [[]])
 
-    names = ["x/2021/API_1", "x/2021/API_2.csv", "x/unknown/WIKI_1_a", "x/2021/api_1_a", "x/21/WIKI_1_", "x//API_1_", "API_1_a"]
+    def content(name):
+        return _csv_text(random, summary_lines() if "API" in name else result_lines())
+
+    names = ["x/2021/API_1", "x/2021/API_2.csv", "x/unknown/WIKI_1_a", "x/2021/api_1_a"]
+    names += ["x/21/WIKI_1_", "x//API_1_", "API_1_a"]
     for series, season, number in _races(random):
-        candidates = [f"API_{number}_{season}.csv", f"WIKI_{number}_Race.csv"] * 4 + [f"APIX_0{number}_b", f"WIKI_{number}_É"]
+        candidates = [f"API_{number}_{season}.csv", f"WIKI_{number}_Race.csv"] * 4
+        candidates += [f"APIX_0{number}_b", f"WIKI_{number}_É"]
         names += (f"{series}/{season}/{name}" for name in sorted(set(random.sample(candidates, 4))))
-    return [
-        (f"data/{name}", at(random.randrange(9)), _csv_text(random, summary_lines() if "API" in name else result_lines()))
-        for name in names
-    ]
+    return [(f"data/{name}", at(random.randrange(9)), content(name)) for name in names]
 
 
 def write_tables(folder, seed=0):

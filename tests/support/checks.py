@@ -1,18 +1,26 @@
 """Comparisons and other small helpers."""
 
 import math
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 
-def records(frame):
-    """A DataFrame as a list of dicts, with timestamps as instants."""
-    return frame.toArrow().to_pylist()
 
+def _arrow(rows):
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
-def tuples(frame):
-    """A DataFrame as a list of tuples, in a fixed order."""
-    return sorted((tuple(row.values()) for row in records(frame)), key=_sort_key)
+
+def records(rows):
+    """A DataFrame or an Arrow table as a list of dicts, with timestamps as instants."""
+    return _arrow(rows).to_pylist()
+
+
+def tuples(rows):
+    """A DataFrame or an Arrow table as a list of tuples, in a fixed order."""
+    return sorted((tuple(row.values()) for row in records(rows)), key=_sort_key)
 
 
 def _sortable(value):
@@ -35,16 +43,23 @@ def _same(left, right):
     return left == right
 
 
-def assert_rows(frame, expected):
-    """Assert that a DataFrame holds just the ``expected`` rows, tuples or dicts, in any order."""
-    wanted = [tuple(row[name] for name in frame.columns) if isinstance(row, dict) else tuple(row) for row in expected]
-    wanted, found = sorted(wanted, key=_sort_key), tuples(frame)
+def assert_rows(rows, expected):
+    """Assert that a DataFrame or an Arrow table holds just the ``expected`` tuples or dicts, in any order."""
+    table = _arrow(rows)
+    wanted = [[row[name] for name in table.column_names] if isinstance(row, dict) else row for row in expected]
+    wanted, found = sorted(map(tuple, wanted), key=_sort_key), tuples(table)
     for found_row, wanted_row in zip(found, wanted):
         matches = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
         assert matches, f"found {found_row}, expected {wanted_row}; {len(found)} and {len(wanted)} rows"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def evaluate(spark, function, texts):
+    """The value of a column ``function`` for each of ``texts``, in order."""
+    rows = spark.createDataFrame([(list(texts),)], "texts array<string>").selectExpr("explode(texts) AS text")
+    return [row["value"] for row in records(rows.select(function(rows.text).alias("value")))]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
@@ -61,6 +76,19 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def run_ahead(request, job) -> Iterator:
+    """For a module's fixture: run ``job`` with the parameters of each selected test, a few at a time.
+
+    Small queries spend most of their time being planned, so running several at once saves most of the wait. Yields a
+    function from a test's parameters to its result.
+    """
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    futures = {frozenset(case.items()): pool.submit(job, **case) for case in cases}
+    yield lambda **case: futures[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(frame):
     """The text of a DataFrame's physical plan; after an action on it, the plan that ran."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

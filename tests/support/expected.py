@@ -4,20 +4,53 @@ from operator import itemgetter
 
 from lapledger.sql_checks import has_check_sql
 from tests.support import plain_files, plain_pages, plain_ratings, plain_responses
-from tests.support.plain_cleaning import grouped, merge, race_of
+from tests.support.plain_cleaning import base_time, grouped, merge, race_of
 from tests.support.tables import load, sql_rows
 
 
-def _end_to_end(data_dir):
+def _kept_records(data_dir):
     page_of = itemgetter("race", "url")
     races = grouped(plain_pages.extract_classifications(data_dir), race_of).values()
-    kept = [row for rows in races for row in rows if page_of(row) == max(map(page_of, rows))]
-    return merge(plain_responses.stop_summary(data_dir), kept, load(data_dir, "number_overrides"))
+    return [row for rows in races for row in rows if page_of(row) == max(map(page_of, rows))]
+
+
+def _end_to_end(data_dir):
+    return merge(plain_responses.stop_summary(data_dir), _kept_records(data_dir), load(data_dir, "number_overrides"))
+
+
+def _unmatched_races(data_dir):
+    api, wiki = set(map(race_of, plain_responses.stop_summary(data_dir))), set(map(race_of, _kept_records(data_dir)))
+    return [(*race, "API" if race in api else "WIKI") for race in api ^ wiki]
+
+
+def _run_rejects(data_dir):
+    yield from ({**reject, "stage": "pages"} for reject in plain_pages.page_rejects(data_dir))
+    for reject in plain_responses.response_rejects(data_dir):
+        if reject["kind"] == "drivers" or 2019 <= reject["season"] <= 2023:
+            yield {**reject, "stage": "drivers" if reject["kind"] == "drivers" else "stops"}
+    for race, rows in grouped(_kept_records(data_dir), race_of).items():
+        if base_time(rows) is None:
+            yield "merge", None, *race, "no_base_time"
+
+
+def _merge_all_intakes(data_dir):
+    listed = {row["series"]: row for row in load(data_dir, "championships")}
+    intakes = {
+        "crawl": _end_to_end(data_dir),
+        "archive": plain_files.merge_sources(data_dir),
+        "feed": sql_rows(data_dir, "merge_feeds"),
+    }
+    for intake, rows in intakes.items():
+        for row in rows:
+            yield {"title": None, "category": None, **listed.get(row["series"], {}), **row, "intake": intake}
 
 
 PLAIN_VERSIONS = {
     "end_to_end": _end_to_end,
     "resume_end_to_end": _end_to_end,
+    "unmatched_races": _unmatched_races,
+    "run_rejects": _run_rejects,
+    "merge_all_intakes": _merge_all_intakes,
     "stream_response_ingest": plain_responses.flatten_pit_stops,
     **{
         version.__name__: version
@@ -35,6 +68,7 @@ PLAIN_VERSIONS = {
             plain_responses.flatten_pit_stops,
             plain_responses.driver_dimension,
             plain_responses.stop_summary,
+            plain_responses.stop_summary_compat,
             plain_responses.backfill_seasons,
             plain_responses.refresh_changed_races,
             plain_responses.response_rejects,

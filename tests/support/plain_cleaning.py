@@ -36,7 +36,8 @@ def decimal(text):
 
 
 def _seconds(hours, minutes, seconds):
-    return (int(hours or 0) * 3600 + int(minutes or 0) * 60 + Decimal(seconds)).quantize(Decimal("0.001"), ROUND_HALF_UP)
+    total = int(hours or 0) * 3600 + int(minutes or 0) * 60 + Decimal(seconds)
+    return total.quantize(Decimal("0.001"), ROUND_HALF_UP)
 
 
 def stop_seconds(text):

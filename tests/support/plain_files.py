@@ -63,7 +63,8 @@ def infer_column_types(data_dir):
 def union_result_files(data_dir):
     for file in chosen_files(data_dir, "WIKI"):
         for row_idx, record in enumerate(file["records"]):
-            extra = [f"{name}={value}" for name, value in zip(file["headers"], record) if value and name not in KNOWN_HEADERS]
+            cells = zip(file["headers"], record)
+            extra = [f"{name}={value}" for name, value in cells if value and name not in KNOWN_HEADERS]
             yield {**file, "row_idx": row_idx, **fields(file["headers"], record), "extra": extra}
 
 

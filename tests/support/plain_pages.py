@@ -38,6 +38,9 @@ class Element:
     def texts(self):
         return [node for node in self.descendants() if isinstance(node, str)]
 
+    def text(self):
+        return " ".join(self.texts()).strip()
+
     def hrefs(self):
         return [link.attributes["href"] for link in self.below("a") if "href" in link.attributes]
 
@@ -80,12 +83,12 @@ def _tree(html):
 def _describe(table):
     rows = [row.own("th", "td") for row in table.own("tr")]
     tokens = {text.strip() for row in rows for cell in row if cell.tag == "th" for text in cell.texts()}
-    headers = [" ".join(cell.texts()).strip() for row in rows[:1] for cell in row if cell.tag == "th"]
+    headers = [cell.text() for row in rows[:1] for cell in row if cell.tag == "th"]
     sortable = "sortable" in table.attributes["class"].split()
     return {
         "rows": rows,
         "headers": headers,
-        "records": [[" ".join(cell.texts()).strip() for cell in row] for row in rows[1:-1] if len(row) == len(headers) > 0],
+        "records": [[cell.text() for cell in row] for row in rows[1:-1] if len(row) == len(headers) > 0],
         "sortable": sortable,
         "n_rows": len(rows),
         "n_cells": sum(map(len, rows)),
@@ -180,7 +183,8 @@ def page_rejects(data_dir):
 
     for url in filter(_index_keys, stored):
         if url not in pages or not any(table["is_index"] for table in _tables(pages[url]["html"])):
-            yield {"url": url, **_index_keys(url), "round": None, "reason": "no_index_table" if url in pages else "bad_status"}
+            reason = "no_index_table" if url in pages else "bad_status"
+            yield {"url": url, **_index_keys(url), "round": None, "reason": reason}
     visited = set()
     for row in sorted(_index_rows(data_dir), key=race_of):
         if not row["url"]:
@@ -202,7 +206,8 @@ def header_drift(data_dir):
 def page_revision_changes(data_dir):
     def cars(fetch):
         rows = reversed(_result_rows(_classification(fetch["html"])))
-        return {row["car_no"]: itemgetter("pos", "points", "laps", "time_retired")(row) for row in rows if row["car_no"]}
+        result = itemgetter("pos", "points", "laps", "time_retired")
+        return {row["car_no"]: result(row) for row in rows if row["car_no"]}
 
     good = [fetch for fetch in load(data_dir, "page_fetches") if fetch["status"] == 200]
     for url, versions in grouped(sorted(good, key=itemgetter("fetched_at", "fetch_id")), itemgetter("url")).items():
@@ -232,4 +237,5 @@ def crawl_depth(data_dir):
 
 
 def stream_page_classifications(data_dir):
-    return [{**page, **row} for page in _pages(data_dir).values() for row in _result_rows(_classification(page["html"]))]
+    pages = _pages(data_dir).values()
+    return [{**page, **row} for page in pages for row in _result_rows(_classification(page["html"]))]

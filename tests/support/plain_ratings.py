@@ -48,6 +48,6 @@ def driver_pit_factors(data_dir):
     by_race, by_driver = grouped(normal, race_of), grouped(normal, itemgetter("driver_id"))
     factors = dict.fromkeys(by_driver, 1.0)
     for _ in range(10):
-        levels = {race: fmean(stop["ms"] / factors[stop["driver_id"]] for stop in stops) for race, stops in by_race.items()}
-        factors = {name: fmean(stop["ms"] / levels[race_of(stop)] for stop in stops) for name, stops in by_driver.items()}
+        levels = {race: fmean(row["ms"] / factors[row["driver_id"]] for row in rows) for race, rows in by_race.items()}
+        factors = {name: fmean(row["ms"] / levels[race_of(row)] for row in rows) for name, rows in by_driver.items()}
     return [(driver, len(by_driver[driver]), factor) for driver, factor in factors.items()]

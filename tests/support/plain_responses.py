@@ -85,14 +85,17 @@ def flatten_pit_stops(data_dir):
     return _stops(_responses(data_dir))
 
 
-def driver_dimension(data_dir):
-    numbers = {
+def _numbers(responses):
+    return {
         (page["series"], driver["driverId"]): whole(driver.get("permanentNumber"))
-        for page in sorted(_requests(_responses(data_dir), "drivers"), key=itemgetter("page_offset"))
+        for page in sorted(_requests(responses, "drivers"), key=itemgetter("page_offset"))
         for driver in page["drivers"] or []
         if driver.get("driverId") is not None
     }
-    return [(*key, number) for key, number in numbers.items()]
+
+
+def driver_dimension(data_dir):
+    return [(*key, number) for key, number in _numbers(_responses(data_dir)).items()]
 
 
 def _round_counts(data_dir):
@@ -114,6 +117,16 @@ def stop_summary(data_dir, seasons=range(2019, 2024)):
             }
 
 
+def stop_summary_compat(data_dir):
+    endings = ("offset=0", *(f"drivers?limit=100&offset={offset}" for offset in range(100, 1200, 100)))
+    requested = [response for response in _responses(data_dir) if response["url"].endswith(endings)]
+    rounds, numbers, summaries = _round_counts(data_dir), _numbers(requested), _summaries(requested)
+    for (series, season, race), keys in grouped(summaries, itemgetter(0, 1, 2)).items():
+        all_numbered = all(numbers.get((series, key[3]), "unlisted") is not None for key in keys)
+        if 2019 <= season <= 2023 and 1 <= race <= (rounds.get((series, season)) or 0) and all_numbered:
+            yield from ((*key, *summaries[key], numbers.get((series, key[3]))) for key in keys)
+
+
 def backfill_seasons(data_dir):
     return [{**row, "load_no": 1 if row["season"] < 2023 else 2} for row in stop_summary(data_dir, range(2019, 2025))]
 
