@@ -7,6 +7,7 @@ import pytest
 
 from lapledger.session import build_session
 from tests.support import awkward
+from tests.support.tables import write_union
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,10 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # On a local disk, the default manager starts several processes for every file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         # Far from UTC and not a whole hour, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -39,5 +44,6 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dirs(sample_dir, awkward_dir):
-    return {"sample": sample_dir, "awkward": awkward_dir}
+def mixed_dir(tmp_path_factory, sample_dir, awkward_dir):
+    """The realistic rows and the awkward ones together."""
+    return write_union(tmp_path_factory.mktemp("mixed"), sample_dir, awkward_dir)

@@ -110,10 +110,10 @@ def _registers(random):
             ("z", "Z", "x", "feed"),
         ],
         "race_calendar": [
-            (next(ids), *race, random.choice(["Prix", None]), random.choice([1, 1, 2, 3, 99, None]), None)
+            (next(ids), *race, random.choice(["Prix", None]), random.choice([-1, -1, -2, -3, -99, None]), None)
             for race in _races(random)
         ],
-        "circuits": [(1, "Ring", None, 5.0, 300), (2, "Park", "Nowhere", None, None), (3, "Street", None, 3.0, 500)],
+        "circuits": [(-1, "Ring", None, 5.0, 300), (-2, "Park", "Nowhere", None, None), (-3, "Street", None, 3.0, 500)],
     }
 
 

@@ -6,7 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def _arrow(rows):
@@ -54,12 +57,24 @@ def assert_rows(rows, expected):
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def table(spark, rows, schema):
+    """Tuples as a DataFrame. They are passed as Arrow data, so reading them needs no Python worker."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    values = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(values, arrow_schema))
+
+
 def evaluate(spark, function, texts):
     """The value of a column ``function`` for each of ``texts``, in order."""
-    rows = spark.createDataFrame([(list(texts),)], "texts array<string>").selectExpr("explode(texts) AS text")
+    rows = table(spark, [(list(texts),)], "texts array<string>").selectExpr("explode(texts) AS text")
     return [row["value"] for row in records(rows.select(function(rows.text).alias("value")))]
 
 
+def lines_in(folder):
+    """The lines of the text files that Spark wrote to a folder, in the order of their names."""
+    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text(encoding="utf-8").splitlines()]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
@@ -82,9 +97,10 @@ def run_ahead(request, job) -> Iterator:
     Small queries spend most of their time being planned, so running several at once saves most of the wait. Yields a
     function from a test's parameters to its result.
     """
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = dict.fromkeys(frozenset(test.callspec.params.items()) for test in selected)
     pool = ThreadPoolExecutor(4)
-    futures = {frozenset(case.items()): pool.submit(job, **case) for case in cases}
+    futures = {case: pool.submit(job, **dict(case)) for case in cases}
     yield lambda **case: futures[frozenset(case.items())].result()
     pool.shutdown(cancel_futures=True)
 

@@ -39,6 +39,14 @@ def write_data_dir(folder, **tables):
     return str(folder)
 
 
+def write_union(folder, *data_dirs):
+    """Write the rows of several folders of input tables, whose ids differ, to one."""
+    for table in SCHEMAS:
+        rows = [tuple(row.values()) for data_dir in data_dirs for row in load(data_dir, table)]
+        write_file(table_path(folder, table), table, rows)
+    return str(folder)
+
+
 @cache
 def load(data_dir, table):
     """An input table as a list of dicts."""

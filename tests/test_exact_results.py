@@ -1,23 +1,34 @@
 """Compares each query that has an exact result with its DuckDB statement, or else with a plain-Python version."""
 
+import re
+from types import SimpleNamespace
+
 import pytest
 
 from lapledger.catalog import all_queries
 from lapledger.sql_checks import has_check_sql
-from tests.support.checks import assert_rows, run_ahead
+from tests.support.checks import assert_rows, physical_plan, run_ahead
 from tests.support.expected import PLAIN_VERSIONS, expected_rows
 
 EXACT_QUERIES = [name for name in all_queries() if has_check_sql(name) or name in PLAIN_VERSIONS]
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark, data_dirs):
-    yield from run_ahead(request, lambda name, data: all_queries()[name](spark, data_dirs[data]).toArrow())
+def result_of(request, spark, mixed_dir):
+    def run(name):
+        rows = all_queries()[name](spark, mixed_dir)
+        return SimpleNamespace(rows=rows.toArrow(), plan=physical_plan(rows))
+
+    yield from run_ahead(request, run)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_returns_the_expected_rows(result_of, data_dirs, name, data):
-    expected = expected_rows(name, data_dirs[data])
+def test_query_returns_the_expected_rows(result_of, mixed_dir, name):
+    expected = expected_rows(name, mixed_dir)
     assert expected
-    assert_rows(result_of(name=name, data=data), expected)
+    assert_rows(result_of(name=name).rows, expected)
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_ends_without_a_step_that_cannot_scale(result_of, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", result_of(name=name).plan)
