@@ -1,18 +1,20 @@
 """The form in which typed names are compared."""
 
 import string
-import sys
 import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No character beyond this plane decomposes canonically to a Latin letter.
+_BASIC_PLANE = range(0x10000)
+
 
 @cache
 def _base_letters() -> dict[str, str]:
     """Every character whose canonical decomposition holds a letter from A to Z, with that letter in lower case."""
-    characters = [*string.ascii_uppercase, *filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))]
+    characters = [*string.ascii_uppercase, *filter(unicodedata.decomposition, map(chr, _BASIC_PLANE))]
     bases = {character: unicodedata.normalize("NFD", character)[0] for character in characters}
     return {character: base.lower() for character, base in bases.items() if base in string.ascii_letters}
 

@@ -19,9 +19,10 @@ _LEVELS_PER_PASS = 4
 
 def _expand_level(nodes: DataFrame, level: int) -> DataFrame:
     """Give the targets of the nodes at depth ``level`` the next depth. Those nodes then need their targets no more."""
-    offered = F.when(F.col("depth") == level, F.col("targets"))
+    # A node at this level gives a row for itself, at place 0, and one for each target. Any other gives a row of nulls.
+    itself_and_targets = f"IF(depth = {level}, concat(array(node), targets), NULL)"
     return (
-        nodes.select("*", F.posexplode_outer(F.array_prepend(offered, F.col("node"))).alias("place", "target"))
+        nodes.selectExpr("*", f"posexplode_outer({itself_and_targets}) AS (place, target)")
         .selectExpr(
             "coalesce(target, node) AS node",
             "CASE WHEN place IS NULL THEN targets WHEN place = 0 THEN array() END AS targets",

@@ -23,10 +23,14 @@ MAX_LISTED_GROUPS = 10_000
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by non-null ``key`` columns. Unless they are known to be small, groups are taken to be ``hot``."""
+    """Rows grouped by non-null ``key`` columns. Unless they are known to be small, groups are taken to be ``hot``.
+
+    They are ``few`` if they were counted and found to be no more than ``MAX_LISTED_GROUPS``.
+    """
 
     key: Sequence[str]
     hot: bool = True
+    few: bool = False
 
     @property
     def window(self) -> WindowSpec:
@@ -41,6 +45,10 @@ class Groups:
         """Splitting reads its input more than once, so for hot groups this stores rows that were costly to compute."""
         return materialize(rows) if self.hot else rows
 
+    def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Add to ``rows`` the columns of a table with one row per group. For ``few`` groups, no row has to move."""
+        return lookup(rows, F.broadcast(summaries) if self.few else summaries, self.key)
+
 
 def split_by_size(rows: DataFrame, key: Sequence[str]) -> list[tuple[DataFrame, Groups]]:
     """The rows of the small groups, partitioned by ``key``, and those of the hot groups if there are any.
@@ -57,7 +65,10 @@ def split_by_size(rows: DataFrame, key: Sequence[str]) -> list[tuple[DataFrame,
     if len(hot_hashes) > MAX_LISTED_GROUPS:
         return [(rows, Groups(key))]
     is_hot = F.expr(f"{key_hash} IN ({', '.join(hot_hashes)})")
-    return [(rows.where(~is_hot).repartition(*key), Groups(key, hot=False)), (rows.where(is_hot), Groups(key))]
+    return [
+        (rows.where(~is_hot).repartition(*key), Groups(key, hot=False)),
+        (rows.where(is_hot), Groups(key, few=True)),
+    ]
 
 
 def per_group(rows: DataFrame, key: Sequence[str], job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
@@ -70,4 +81,4 @@ def with_totals(rows: DataFrame, groups: Groups, **aggregates: Column) -> DataFr
     if not groups.hot:
         return rows.withColumns({name: aggregate.over(groups.window) for name, aggregate in aggregates.items()})
     totals = rows.groupBy(*groups.key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return lookup(rows, totals, groups.key)
+    return groups.attach(rows, totals)

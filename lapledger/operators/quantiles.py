@@ -38,11 +38,13 @@ def exact_quantiles(rows: DataFrame, key: Sequence[str], value: str, slice_width
     n_values = F.sum("n_in_slice").over(Window.partitionBy(*key))
     holds_a_place = (f"{_place(share)} BETWEEN n_before - 1 AND n_before + n_in_slice - 1" for share in shares.values())
     wanted = slices.withColumns({"n_before": n_before, "n_values": n_values}).where(" OR ".join(holds_a_place))
-    counts = lookup(values, wanted, piece, "semi").groupBy(*piece, value).count()
     return (
-        lookup(counts, wanted, piece)
+        lookup(values, wanted, piece)
+        # The values of all other slices collapse into one row of nulls per key, which the last step ignores.
+        .groupBy(*key, "n_before", "n_values", F.expr(f"IF(n_values IS NULL, NULL, {value}) AS {value}"))
+        .count()
         .repartition(*key)
-        .withColumn("n_below", F.col("n_before") + sum_before("count").over(piece, [value]))
+        .withColumn("n_below", F.col("n_before") + sum_before("count").over([*key, "n_before"], [value]))
         .groupBy(*key)
         .agg(*(_interpolated(value, share).alias(name) for name, share in shares.items()))
     )
@@ -53,4 +55,4 @@ def with_median(rows: DataFrame, groups: Groups, value: str, slice_width: int, n
     if not groups.hot:
         return rows.withColumn(name, F.median(value).over(groups.window))
     rows = groups.reusable(rows)
-    return lookup(rows, exact_quantiles(rows, groups.key, value, slice_width, **{name: MEDIAN}), groups.key)
+    return groups.attach(rows, exact_quantiles(rows, groups.key, value, slice_width, **{name: MEDIAN}))

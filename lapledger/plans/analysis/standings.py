@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_CAR, SEASON
 from lapledger.functions.text import ascii_lower, non_empty
-from lapledger.operators.groups import Groups, per_group
-from lapledger.operators.joins import lookup
-from lapledger.operators.ordered import Ordering, steps_of, with_rank
+from lapledger.operators.groups import Groups, per_group, with_totals
+from lapledger.operators.joins import join_large, lookup
+from lapledger.operators.ordered import Ordering, steps_of, sum_before, with_rank
 from lapledger.plans.cleaning.results import first_row_per_car
 from lapledger.workspace import materialize
 
 _POINTS_PER_SLICE = 100
 _ROUNDS_PER_BLOCK = 100
 _SEASON_CAR = [*SEASON, "driver_number"]
+_BLOCK = [*SEASON, "block"]
+_BLOCK_CAR = [*_BLOCK, "driver_number"]
 
 
 def _scores(typed: DataFrame) -> DataFrame:
@@ -42,52 +44,54 @@ def final_standings(typed: DataFrame) -> DataFrame:
     return per_group(typed, SEASON, _rank_cars_of_seasons)
 
 
-def standings_by_round(typed: DataFrame, rounds_per_block: int = _ROUNDS_PER_BLOCK) -> DataFrame:
-    """The table after every round, with every car that has raced so far in the season.
-
-    A season is worked in blocks of rounds. Each car gets its opening total for each block, after which the blocks are
-    independent, so even a season of very many rounds is shared between tasks.
-    """
-    block = [*SEASON, "block"]
-    car_blocks = materialize(
-        _scores(typed)
-        .groupBy(*_SEASON_CAR, steps_of("round", rounds_per_block).alias("block"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("round", "points"))).alias("scored"))
-    )
+def _opening_totals(car_blocks: DataFrame) -> DataFrame:
+    """For each car and each block from its ``debut`` on: the block's ``rounds``, and its points before them."""
     blocks = (
-        car_blocks.select(*block, F.explode(F.map_keys("scored")).alias("round"))
-        .groupBy(block)
+        car_blocks.select(*_BLOCK, F.explode(F.map_keys("scored")).alias("round"))
+        .groupBy(_BLOCK)
         .agg(F.collect_set("round").alias("rounds"))
     )
     cars = car_blocks.groupBy(_SEASON_CAR).agg(F.expr("min(array_min(map_keys(scored))) AS debut"))
-
-    earlier_blocks = Window.partitionBy(_SEASON_CAR).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    block_total = F.expr(
-        "aggregate(map_values(scored), CAST(0 AS decimal(18,2)), (total, won) -> CAST(total + won AS decimal(18,2)))"
-    )
-    openings = (
-        cars.join(blocks, SEASON)
+    return (
+        join_large(cars.join(blocks, SEASON), car_blocks, _BLOCK_CAR, "left")
         .where("array_max(rounds) >= debut")
-        .join(car_blocks, [*block, "driver_number"], "left")
-        .withColumn("opening", F.zeroifnull(F.sum(block_total).over(earlier_blocks)))
+        .withColumn("opening", sum_before("block_points").over(_SEASON_CAR, ["block"]))
     )
 
-    so_far = Window.partitionBy(*block, "driver_number").orderBy("round")
-    table = Window.partitionBy(*block, "round").orderBy(F.desc("points"))
+
+def _tables_of_seasons(car_blocks: DataFrame, seasons: Groups) -> DataFrame:
+    so_far = Window.partitionBy(_BLOCK_CAR).orderBy("round")
     points = F.col("opening") + F.sum(F.expr("coalesce(scored[round], 0)")).over(so_far)
-    return (
-        openings.repartition(*block)
+    totals = seasons.reusable(
+        _opening_totals(car_blocks)
+        .repartition(*(_BLOCK_CAR if seasons.hot else _BLOCK))
         .withColumn("round", F.explode("rounds"))
         .where("round >= debut")
-        .withColumns({"raced": F.expr("scored[round] IS NOT NULL"), "points": points.cast("decimal(18,2)")})
-        .select(
-            *RACE_CAR,
-            "raced",
-            "points",
-            F.rank().over(table).alias("standing"),
-            (F.max("points").over(table) - F.col("points")).cast("decimal(18,2)").alias("behind"),
+        .withColumn("points", points.cast("decimal(18,2)"))
+        .selectExpr(*_BLOCK_CAR, "round", "scored[round] IS NOT NULL AS raced", "points", "-points AS minus_points")
+    )
+    rounds = seasons.divided_by("block", "round")
+    best_first = Ordering(rounds, ["minus_points"], [steps_of("minus_points", _POINTS_PER_SLICE)])
+    return with_totals(with_rank(totals, best_first, "standing"), rounds, most=F.max("points")).selectExpr(
+        *RACE_CAR, "raced", "points", "standing", "CAST(most - points AS decimal(18,2)) AS behind"
+    )
+
+
+def standings_by_round(typed: DataFrame, rounds_per_block: int = _ROUNDS_PER_BLOCK) -> DataFrame:
+    """The table after every round, with every car that has raced so far in the season.
+
+    A season is worked in blocks of rounds. Each car gets its opening total for each block, after which the blocks are
+    independent, so even a season of very many rounds is shared between tasks.
+    """
+    car_blocks = materialize(
+        _scores(typed)
+        .groupBy(*_SEASON_CAR, steps_of("round", rounds_per_block).alias("block"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(round, points))) AS scored"),
+            F.expr("sum(points) AS block_points"),
         )
     )
+    return per_group(car_blocks, SEASON, _tables_of_seasons)
 
 
 def retirements(typed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER, SEASON
@@ -115,11 +115,12 @@ def _at_each_level(rows: DataFrame) -> DataFrame:
     """Repeat each row under the ``heading`` of every level of the rollup. Columns that a level ignores are null."""
     columns = _ROLLUP_LEVELS["season"]
 
-    def heading(level: str) -> Column:
-        kept = (F.when(F.lit(name in _ROLLUP_LEVELS[level]), F.col(name)).alias(name) for name in columns)
-        return F.struct(F.lit(level).alias("level"), *kept)
+    def heading(level: str) -> str:
+        values = (f"{name if name in _ROLLUP_LEVELS[level] else 'NULL'} AS {name}" for name in columns)
+        return f"struct('{level}' AS level, {', '.join(values)})"
 
-    return rows.withColumn("heading", F.explode(F.array(*map(heading, _ROLLUP_LEVELS)))).drop(*columns)
+    headings = ", ".join(map(heading, _ROLLUP_LEVELS))
+    return rows.withColumn("heading", F.expr(f"explode(array({headings}))")).drop(*columns)
 
 
 def duration_rollup(messages: DataFrame, championships: DataFrame) -> DataFrame:

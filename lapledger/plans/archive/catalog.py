@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE
 from lapledger.functions.text import captured
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import join_large, lookup
 from lapledger.operators.picks import latest
 from lapledger.plans.merging.join import unpaired
 
@@ -51,3 +51,8 @@ def chosen_files(files: DataFrame) -> DataFrame:
 def unpaired_files(files: DataFrame) -> DataFrame:
     """The chosen files whose race has no file of the other source."""
     return unpaired(race_files(files).where(HAS_RACE).select(*RACE, "source", "file_name"))
+
+
+def paired_files(files: DataFrame) -> DataFrame:
+    """The chosen files whose race has both sources. Paths decide that, so the others need never be parsed."""
+    return join_large(chosen_files(files), unpaired_files(files), _SOURCE_RACE, "anti")

@@ -70,15 +70,14 @@ def merge_sources(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def merged_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the merged table as ordered CSV in the layout that analysts expect, and read it back."""
-    parsed = contents.parse_files(catalog.chosen_files(_files(spark, data_dir)))
-    merged = stage.merge_files(parsed, _overrides(spark, data_dir))
+    merged = stage.merge_files(_files(spark, data_dir), _overrides(spark, data_dir))
     published = export.publish_merged(materialize(merged), output_dir or new_folder(spark, "merged_csv_export"))
     return export.read_numbered(published)
 
 
 def merge_sources_legacy_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the merged CSV field for field as the legacy tooling wrote it, and read it back as text."""
-    parsed = contents.parse_files(catalog.chosen_files(_files(spark, data_dir)))
+    parsed = contents.parse_files(catalog.paired_files(_files(spark, data_dir)))
     lines = legacy_export.legacy_lines(parsed, _overrides(spark, data_dir))
     output_dir = output_dir or new_folder(spark, "merge_sources_legacy_export")
     return export.read_numbered(export.publish(lines, legacy_export.LINE_ORDER, f"{output_dir}/legacy_merged_csv"))

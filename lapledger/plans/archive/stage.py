@@ -55,18 +55,26 @@ def file_faults(files: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def merge_files(parsed: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The merged table of all races that have both files."""
+def _merge_parsed(parsed: DataFrame, overrides: DataFrame) -> DataFrame:
     return merge_races(contents.summary_records(parsed), contents.classification_records(parsed), overrides)
 
 
+def merge_files(files: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The merged table of all races that have both files."""
+    return _merge_parsed(contents.parse_files(catalog.paired_files(files)), overrides)
+
+
 def merge_folder(files: DataFrame, overrides: DataFrame, output_dir: str) -> MergedFolder:
     """Save the merged table, the files that have no partner and the faults. A bad file never stops the others."""
-    parsed = parse_chosen_files(files)
-    merged, unpaired, faults = run_together(
-        files.sparkSession,
-        lambda: save_table(merge_files(parsed, overrides), output_dir, "merged"),
+    spark = files.sparkSession
+    parsed, unpaired = run_together(
+        spark,
+        lambda: parse_chosen_files(files),
         lambda: save_table(catalog.unpaired_files(files), output_dir, "unpaired_files"),
+    )
+    merged, faults = run_together(
+        spark,
+        lambda: save_table(_merge_parsed(parsed.join(unpaired, RACE, "anti"), overrides), output_dir, "merged"),
         lambda: save_table(file_faults(files, parsed), output_dir, "file_quarantine"),
     )
     return MergedFolder(merged, unpaired.where("source = 'API'"), unpaired.where("source = 'WIKI'"), faults)

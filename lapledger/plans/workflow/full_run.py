@@ -118,10 +118,12 @@ class FullRun:
         timing_stage.run_stop_stage(self._input("api_responses"), self.output_dir, self.stop_seasons, self.sites)
 
     def _run_merge(self) -> None:
-        summaries = timing_stage.summary_folders(self.spark, self.output_dir).read()
+        summary_folders = timing_stage.summary_folders(self.spark, self.output_dir)
+        summaries = summary_folders.read()
         all_records = crawl_stage.read_classifications(self.spark, self.output_dir)
         records = _one_page_per_race(all_records)
-        merged = merge_races(summaries, records, self._input("number_overrides"))
+        in_timed_seasons = records.where(F.col("season").isin(summary_folders.seasons()))
+        merged = merge_races(summaries, in_timed_seasons, self._input("number_overrides"))
         sources = union_all(
             summaries.selectExpr(*RACE, "'API' AS source"), all_records.selectExpr(*RACE, "'WIKI' AS source")
         )

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE_DRIVER, RESULT_SEASONS, STOP_SEASONS
 from lapledger.operators.changes import compare_states
-from lapledger.plans.archive.catalog import chosen_files
-from lapledger.plans.archive.contents import parse_files
 from lapledger.plans.archive.stage import merge_files
 from lapledger.plans.feeds.merge import Feeds, merged
 from lapledger.plans.merging.join import MERGED_COLUMNS
@@ -64,10 +62,10 @@ def run_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def merge_all_intakes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the crawled, the archived and the fed series, and save them as one table of results and pit stops."""
     output_dir = output_dir or new_folder(spark, "merge_all_intakes")
-    files = parse_files(chosen_files(read_table(spark, data_dir, "data_files")))
+    files, overrides = read_table(spark, data_dir, "data_files"), read_table(spark, data_dir, "number_overrides")
     by_intake = {
         "crawl": end_to_end(spark, data_dir, output_dir),
-        "archive": merge_files(files, read_table(spark, data_dir, "number_overrides")),
+        "archive": merge_files(files, overrides),
         "feed": merged(Feeds.read(spark, data_dir)),
     }
     united = unite_intakes(by_intake, read_table(spark, data_dir, "championships"))

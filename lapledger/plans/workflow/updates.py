@@ -12,17 +12,11 @@ from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA
 from lapledger.plans.fetches.log import SUCCEEDED
 from lapledger.plans.timing import payloads
 from lapledger.plans.timing.stage import parse_once, summarize_pages
-from lapledger.sources.incremental import KeyedTable, Scope
+from lapledger.sources.incremental import KeyedTable, race_scope
 from lapledger.sources.tables import SCHEMAS
 from lapledger.workspace import materialize_measured, run_together
 
 
-def races_of(rows: DataFrame) -> Scope:
-    """The scope of the races that occur in ``rows``. Its filter on their seasons lets scans skip older files."""
-    races, seasons = materialize_measured(rows.select(RACE).distinct(), F.collect_set("season"))
-    return lambda table: table.where(F.col("season").isin(list(seasons))).join(races, RACE, "semi")
-
-
 @dataclass(frozen=True)
 class StoredSummaries:
     """The stop summaries of all races, kept in step with a growing log of responses."""
@@ -46,7 +40,9 @@ class StoredSummaries:
         The other pages of those races come from ``log``, which holds all responses so far, the new ones included. No
         body of any other race is parsed.
         """
-        touched = races_of(payloads.requests(new_responses.where(SUCCEEDED), ["stops"], self.sites))
+        new_pages = payloads.requests(new_responses.where(SUCCEEDED), ["stops"], self.sites)
+        races, seasons = materialize_measured(new_pages.select(RACE).distinct(), F.collect_set("season"))
+        touched = race_scope(races, seasons)
         relevant = touched(payloads.requests(log, ["stops"], self.sites)).select(log.columns)
         self.table.merge(self._summaries(relevant), touched, self.table.next_batch_id())
 

@@ -63,6 +63,11 @@ class SeasonFolders:
     def _columns(self) -> list[str]:
         return column_names(self.schema)
 
+    def seasons(self) -> list[int]:
+        """The seasons that have a folder."""
+        names = filesystem.list_names(self.spark, self.path)
+        return [int(name.removeprefix("season=")) for name in names if name.startswith("season=")]
+
     def read(self) -> DataFrame:
         """The saved rows. A filter on ``season`` skips the other folders."""
         if not filesystem.exists(self.spark, self.path):

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.domain import RACE
 from lapledger.operators.changes import compare_states
 from lapledger.operators.picks import latest
 from lapledger.sources import filesystem
@@ -19,6 +20,11 @@ from lapledger.sources.tables import no_rows
 Scope = Callable[[DataFrame], DataFrame]
 
 
+def race_scope(races: DataFrame, seasons: Sequence[int]) -> Scope:
+    """The scope of some ``races``. Filtering on their ``seasons`` as well lets scans skip the files of other years."""
+    return lambda table: table.where(F.col("season").isin(list(seasons))).join(races, RACE, "semi")
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table."""
@@ -35,11 +41,11 @@ class BatchLog:
         """Where the rows of a batch lie."""
         return f"{self.path}/batch-{batch_id:08d}"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, **write_options: str | int) -> None:
         """Add a batch, unless one with this id is already finished."""
         marker = f"{self.path}/_finished/{batch_id}"
         if not filesystem.exists(self.spark, marker):
-            rows.write.mode("overwrite").parquet(self.folder(batch_id))
+            rows.write.mode("overwrite").options(**write_options).parquet(self.folder(batch_id))
             filesystem.write_note(self.spark, marker)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lapledger.domain import RACE_DRIVER
 from lapledger.operators.joins import union_all
 from lapledger.plans.feeds.merge import MERGED_SCHEMA, Feeds, merged
-from lapledger.plans.workflow.updates import races_of
-from lapledger.sources.incremental import BatchLog, KeyedTable
+from lapledger.sources.incremental import KeyedTable
 from lapledger.sources.tables import SCHEMAS, column_names
+from lapledger.streaming.history import RaceHistory
 from lapledger.streaming.job import StreamJob
 
 
@@ -31,18 +31,16 @@ class MergedFeeds(StreamJob):
     overrides: DataFrame
 
     @property
-    def _raw_rows(self) -> BatchLog:
+    def _raw_rows(self) -> RaceHistory:
         columns = dict.fromkeys(f"{SCHEMAS['pit_stops']}, {SCHEMAS['result_rows']}".split(", "))
-        return BatchLog(self.spark, f"{self.output_dir}/feed_rows", ", ".join(columns))
+        return RaceHistory(self.spark, f"{self.output_dir}/feed_rows", ", ".join(columns))
 
     @property
     def _merged(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output_dir}/merged_feeds", MERGED_SCHEMA, [*RACE_DRIVER, "row_idx"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._raw_rows.append(batch, batch_id)
-        touched = races_of(self._raw_rows.read([batch_id]))
-        rows = touched(self._raw_rows.read())
+        touched, rows = self._raw_rows.add(batch, batch_id)
         stop_messages = rows.where("stop_id IS NOT NULL").select(column_names(SCHEMAS["pit_stops"]))
         result_rows = rows.where("result_id IS NOT NULL").select(column_names(SCHEMAS["result_rows"]))
         feeds = Feeds(stop_messages, result_rows, self.driver_register, self.overrides)

@@ -1,0 +1,33 @@
+"""Keeps the raw rows of a stream, for jobs in which a new row can change any result of its race."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapledger.domain import RACE, RACE_SCHEMA
+from lapledger.sources.incremental import BatchLog, Scope, race_scope
+
+
+@dataclass(frozen=True)
+class RaceHistory:
+    """The rows of all batches so far, with an index of the races in each batch."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[Scope, DataFrame]:
+        """Store a batch. Returns the scope of the races that it touches, and all their rows so far.
+
+        Only the batches that hold one of those races are read, so old history costs nothing until a late row needs it.
+        """
+        rows = BatchLog(self.spark, f"{self.path}/rows", self.schema)
+        index = BatchLog(self.spark, f"{self.path}/races", f"{RACE_SCHEMA}, batch_id bigint")
+        rows.append(batch, batch_id)
+        index.append(rows.read([batch_id]).selectExpr(*RACE, f"{batch_id}L AS batch_id").distinct(), batch_id)
+
+        races = index.read([batch_id])
+        sightings = index.read().join(races, RACE, "semi")
+        seasons, batch_ids = sightings.selectExpr("collect_set(season)", "collect_set(batch_id)").first()
+        touched = race_scope(races, seasons)
+        return touched, touched(rows.read(batch_ids))

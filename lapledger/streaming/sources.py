@@ -4,12 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.sources import filesystem
 from lapledger.sources.incremental import BatchLog
 from lapledger.sources.tables import SCHEMAS, read_table, table_path
 
-_LANDING_FILE_BYTES = 64 * 2**20
-
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The rows of an input ``table`` as a stream, from the Parquet files that land in ``folder``."""
@@ -19,13 +16,12 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def stream_table(spark: SparkSession, data_dir: str, table: str, output_dir: str, n_batches: int = 3) -> DataFrame:
     """A stored input table as a stream of about ``n_batches`` batches, to bring a job up to date with history.
 
-    A stream takes whole files. A table with too few is therefore first split, by its id, into a landing folder under
-    ``output_dir``. That happens once, so a restarted job finds the same files.
+    A stream takes whole files. A table with too few is therefore first copied, in smaller files, to a landing folder
+    under ``output_dir``. That happens once, so a restarted job finds the same files.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < n_batches:
         landing = BatchLog(spark, f"{output_dir}/landing/{table}", SCHEMAS[table])
-        n_files = n_batches * (1 + filesystem.size_in_bytes(spark, folder) // (n_batches * _LANDING_FILE_BYTES))
-        landing.append(rows.repartitionByRange(n_files, rows.columns[0]), batch_id=0)
+        landing.append(rows, batch_id=0, maxRecordsPerFile=max(1, rows.count() // (2 * n_batches)))
         rows, folder = landing.read(), landing.folder(0)
     return watch_folder(spark, folder, table, max(1, math.ceil(len(rows.inputFiles()) / n_batches)))

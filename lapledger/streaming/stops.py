@@ -1,7 +1,10 @@
 """Jobs over the stream of stop messages. Copies of a message count once, however far apart they arrive."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +14,27 @@ from lapledger.functions.times import to_seconds
 from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.intervals import with_session_start
 from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, with_duration_ms, without_copies
-from lapledger.plans.workflow.updates import races_of
-from lapledger.sources.incremental import BatchLog, KeyedTable
+from lapledger.sources.incremental import KeyedTable
 from lapledger.sources.tables import column_names
+from lapledger.streaming.history import RaceHistory
 from lapledger.streaming.job import StreamJob
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """The first message of each stop.
+
+    Spark sends all copies of a message to one task, with no partial step before that shuffle. So the copies within each
+    Arrow batch are dropped first, which thins a flood of them ten thousandfold.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["stop_id"].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["stop_id"])
+
+
 class StopSummaries(StreamJob):
     """Each driver's stop count and median stop time per race. Messages without a driver go to a side table."""
 
@@ -26,7 +44,8 @@ class StopSummaries(StreamJob):
         return KeyedTable(self.spark, f"{self.output_dir}/stop_summaries", schema, RACE_DRIVER)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        stops = with_duration_ms(stream.where("driver_id IS NOT NULL").dropDuplicates(["stop_id"]))
+        messages = with_duration_ms(stream.where("driver_id IS NOT NULL"))
+        stops = first_deliveries(messages.select("stop_id", *RACE_DRIVER, "duration_ms", "stopped_at"))
         # The median's state is a count per distinct duration, not a list of stops.
         summaries = stops.groupBy(RACE_DRIVER).agg(
             F.count("*").alias("n_pitstops"),
@@ -65,8 +84,9 @@ class StopWindows(StreamJob):
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         delay = "(unix_micros(received_at) - unix_micros(stopped_at)) * INTERVAL '0.000001' SECOND"
         on_time = F.expr(f"coalesce({delay} <= INTERVAL {self.max_delay}, false)")
+        messages = with_duration_ms(stream.where(on_time))
         windows = (
-            with_duration_ms(stream.where(on_time).dropDuplicates(["stop_id"]))
+            first_deliveries(messages.select("stop_id", "series", "duration_ms", "stopped_at"))
             .groupBy("series", F.window("stopped_at", self.length, self.slide)["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("n_stops"),
@@ -110,9 +130,9 @@ class PitWaves(StreamJob):
     min_stops: int = 5
 
     @property
-    def _stops(self) -> BatchLog:
+    def _stops(self) -> RaceHistory:
         schema = f"stop_id bigint, {RACE_SCHEMA}, driver_id string, stopped_at timestamp"
-        return BatchLog(self.spark, f"{self.output_dir}/timed_stops", schema)
+        return RaceHistory(self.spark, f"{self.output_dir}/timed_stops", schema)
 
     @property
     def _waves(self) -> KeyedTable:
@@ -120,10 +140,8 @@ class PitWaves(StreamJob):
         return KeyedTable(self.spark, f"{self.output_dir}/pit_waves", schema, [*RACE, "first_at"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._stops.append(batch, batch_id)
-        touched = races_of(self._stops.read([batch_id]))
-        waves = find_waves(touched(self._stops.read()), self.gap_seconds, self.min_stops)
-        self._waves.merge(waves, touched, batch_id)
+        touched, stops = self._stops.add(batch, batch_id)
+        self._waves.merge(find_waves(stops, self.gap_seconds, self.min_stops), touched, batch_id)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         timed = stream.where("stopped_at IS NOT NULL").select(column_names(self._stops.schema))

@@ -18,6 +18,7 @@ GROUP_LIMITS = {
     "stop_sequence_checks": 30,
     "first_stops_per_race": 30,
     "season_standings": 30,
+    "standings_progression": 9,
     "pit_time_correlation": 3,
     "order_without_stops": 1,
     "team_pit_ranking": 8,
