@@ -1,7 +1,6 @@
 """General expressions over text."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +19,3 @@ def ascii_lower(text: Column) -> Column:
 def captured(text: Column, pattern: str, group: int = 1) -> Column:
     """What a group of the first match captured, or null if that is nothing."""
     return non_empty(F.regexp_extract(text, pattern, group))
-
-
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing a costly ``value`` once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions.text import captured, evaluate_once
+from lapledger.functions.sharing import evaluate_once
+from lapledger.functions.text import captured
 
 PAGE_SIZE = 100
 # The pages of a series' drivers that a run asks for.

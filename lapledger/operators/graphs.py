@@ -61,8 +61,10 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             lots = np.empty(len(ends.dictionary), np.int64)
             lots[sources], lots[targets] = batch["source_lot"].to_numpy(), batch["target_lot"].to_numpy()
             by_lot = np.argsort(lots)
+            # Each node points to a place in the order of lots, at first its own.
             roots = np.argsort(by_lot)
             while (roots[sources] != roots[targets]).any():
+                # Point both ends of every edge, and their roots, to the lesser root. Then skip a link of each chain.
                 least = np.minimum(roots[sources], roots[targets])
                 for side in (by_lot[roots[sources]], by_lot[roots[targets]], sources, targets):
                     np.minimum.at(roots, side, least)

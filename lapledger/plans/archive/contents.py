@@ -7,6 +7,7 @@ from lapledger.domain import RACE
 from lapledger.functions.csv_text import csv_lines
 from lapledger.functions.headers import cell
 from lapledger.functions.numbers import PLAIN_DECIMAL, SIGNED_INTEGER, plain_decimal, whole_number
+from lapledger.functions.sharing import with_computed
 from lapledger.operators.joins import lookup
 from lapledger.plans.crawl.tables import result_records
 
@@ -27,15 +28,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     later_lines = "slice(lines, 2, size(lines))"
     fitting = f"filter({later_lines}, line -> size(line) <= size(lines[0]))"
     records = f"transform({fitting}, line -> transform(line, text -> IF(text = '', NULL, text)))"
+    long_lines = f"filter({later_lines}, line -> size(line) > size(lines[0]))"
+    split = with_computed(files, "lines", csv_lines(F.col("content")))
     return (
-        # Filters are not pushed through a generator, so they cannot cause a file to be parsed a second time.
-        files.withColumn("lines", F.explode(F.array(csv_lines(F.col("content")))))
-        .selectExpr(
-            "*",
-            "get(lines, 0) AS headers",
-            f"explode(array({records})) AS records",
-            f"filter({later_lines}, line -> size(line) > size(lines[0])) AS long_lines",
-        )
+        with_computed(split, "records", F.expr(records))
+        .selectExpr("*", "get(lines, 0) AS headers", f"{long_lines} AS long_lines")
         .drop("content", "lines")
     )
 

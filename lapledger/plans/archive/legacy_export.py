@@ -28,6 +28,7 @@ from lapledger.functions.headers import (
 )
 from lapledger.functions.legacy import legacy_finish, legacy_points
 from lapledger.functions.numbers import SIGNED_INTEGER, whole_number
+from lapledger.functions.sharing import with_computed
 from lapledger.operators.groups import Groups, with_totals
 from lapledger.operators.joins import join_large, lookup
 from lapledger.plans.archive.contents import SUMMARY_HEADERS, inferred_type
@@ -70,12 +71,10 @@ def _retyped(parsed: DataFrame) -> DataFrame:
             .otherwise(text)
         )
 
-    return (
-        parsed.withColumn("records", F.transform("records", blanked))
-        .withColumn("types", F.transform("headers", column_type))
-        .withColumn("records", F.transform("records", lambda record: F.zip_with(record, "types", rewritten)))
-        .select("source", *RACE, "headers", "types", "records")
-    )
+    marked = parsed.withColumn("records", F.transform("records", blanked))
+    typed = with_computed(marked, "types", F.transform("headers", column_type))
+    records = F.transform("records", lambda record: F.zip_with(record, "types", rewritten))
+    return with_computed(typed, "records", records).select("source", *RACE, "headers", "types", "records")
 
 
 def _rows(files: DataFrame, index: str, fields: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -3,7 +3,9 @@
 A feed may deliver a message any number of times. Rows with the same ``stop_id`` are copies, and count once.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER, RACE_SCHEMA
@@ -19,9 +21,14 @@ IS_NORMAL_STOP = "duration_ms > 0 AND duration_ms < 60000"
 DURATION_SLICE_MS = 100
 
 
+@cache
+def _duration_ms() -> Column:
+    return stop_duration_ms(F.col("duration"))
+
+
 def with_duration_ms(messages: DataFrame) -> DataFrame:
     """Add ``duration_ms``, which is null where ``duration`` cannot be read."""
-    return messages.withColumn("duration_ms", stop_duration_ms(F.col("duration")))
+    return messages.withColumn("duration_ms", _duration_ms())
 
 
 def without_copies(messages: DataFrame) -> DataFrame:

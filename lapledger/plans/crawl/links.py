@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RESULT_SEASONS, SEASON
 from lapledger.functions.markup import html_links
+from lapledger.functions.sharing import with_computed
 from lapledger.functions.text import non_empty
 from lapledger.functions.urls import DEFAULT_SITES, Sites, resolve_url
 from lapledger.operators.graphs import hop_distances
@@ -52,9 +53,10 @@ def index_pages(fetches: DataFrame, seasons: Sequence[int] = RESULT_SEASONS, sit
     def table_links(table: Column) -> Column:
         return F.when(tables.is_index(table), F.transform(tables.body_rows(table), row_link))
 
+    parsed = tables.with_tables(_stored_pages(fetches.where(_is_index_url(seasons, sites))))
     return (
-        tables.with_tables(_stored_pages(fetches.where(_is_index_url(seasons, sites))))
-        .withColumns({**sites.index_keys(F.col("url")), "hrefs": F.transform("tables", table_links)})
+        with_computed(parsed, "hrefs", F.transform("tables", table_links))
+        .withColumns(sites.index_keys(F.col("url")))
         .selectExpr("url AS index_url", *SEASON, "is_current", "hrefs")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.headers import LABELLED_CELLS, RESULT_FIELDS
+from lapledger.functions.sharing import with_computed
 from lapledger.plans.crawl.links import Crawl, rejects
 from lapledger.plans.crawl.tables import result_records
 from lapledger.sources.csv_tables import SeasonFolders
@@ -39,14 +40,11 @@ def read_classifications(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def save_feed(found: Crawl, output_dir: str) -> None:
     """Save one line of JSON per race page, whose ``table`` lists its records as objects from header to text."""
-    names = F.array_distinct("headers")
-    table = F.transform(
-        "records",
-        lambda record: F.map_from_arrays(names, F.transform("leftmost", lambda place: F.element_at(record, place))),
+    leftmost = F.expr("transform(array_distinct(headers), name -> int(array_position(headers, name) - 1))")
+    as_object = "map_from_entries(transform(leftmost, index -> struct(headers[index], record[index])))"
+    items = with_computed(found.classifications, "leftmost", leftmost).selectExpr(
+        "series", "season AS year", "race", "url", f"transform(records, record -> {as_object}) AS `table`"
     )
-    items = found.classifications.withColumn(
-        "leftmost", F.transform(names, lambda name: F.array_position("headers", name).cast("int"))
-    ).select("series", F.col("season").alias("year"), "race", "url", table.alias("table"))
     items.write.mode("overwrite").json(f"{output_dir}/classification_feed")
 
 

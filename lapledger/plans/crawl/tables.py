@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.headers import RESULT_FIELDS, labelled_cells, other_indexes, result_indexes
 from lapledger.functions.markup import html_tables
+from lapledger.functions.sharing import with_computed
 
 # The classes that mark data tables, and the header words that tell a season's index from a race's result.
 DATA_TABLE_CLASS = "wikitable"
@@ -48,8 +49,7 @@ def with_tables(pages: DataFrame) -> DataFrame:
     html = F.col("html")
     tables = html_tables(F.when(html.rlike("(?i)<table"), html))
     data_tables = F.filter(tables, lambda table: _has_class(table, DATA_TABLE_CLASS))
-    # Filters are not pushed through a generator, so they cannot cause a page to be parsed a second time.
-    return pages.withColumn("tables", F.explode(F.array(data_tables))).drop("html")
+    return with_computed(pages, "tables", data_tables).drop("html")
 
 
 def each_table(parsed_pages: DataFrame) -> DataFrame:

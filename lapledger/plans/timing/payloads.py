@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.domain import RACE, SEASON, SERIES_DRIVER
 from lapledger.functions.json_text import parse_object
 from lapledger.functions.numbers import whole_number
+from lapledger.functions.sharing import with_computed
 from lapledger.functions.urls import DEFAULT_SITES, Sites
 from lapledger.operators.picks import latest
 from lapledger.plans.fetches.log import current_or_last_failure
@@ -51,8 +52,7 @@ def with_payload(answered: DataFrame) -> DataFrame:
     """
     payload = parse_object(F.expr("IF(is_current, body, NULL)"), BODY_SCHEMA)
     return (
-        # Filters are not pushed through a generator, so they cannot cause a body to be parsed a second time.
-        answered.withColumn("payload", F.explode(F.array(payload)))
+        with_computed(answered, "payload", payload)
         .withColumns(
             {
                 "drivers": F.col("payload.MRData.DriverTable.Drivers"),

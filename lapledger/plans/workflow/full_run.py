@@ -59,6 +59,9 @@ class FullRun:
 
     def resume(self) -> RunResult:
         """Run the stages that are not finished. The pages do not wait for the timing service's stages."""
+        if not all(map(self.is_finished, DEPENDENT_STAGES)):
+            # Done here, so that the two branches never write this note at the same time.
+            self._mark_unfinished(["merge"])
         run_together(self.spark, lambda: self.finish("pages"), lambda: self.finish("drivers", "stops"))
         self.finish("merge")
         return RunResult(*map(self._saved, ("merged", "unpaired_races", "rejects")))
@@ -93,7 +96,7 @@ class FullRun:
 
     def _mark_unfinished(self, stages: Sequence[str]) -> None:
         for path in map(self._note_path, stages):
-            if filesystem.exists(self.spark, path):
+            if filesystem.read_note(self.spark, path):
                 filesystem.write_note(self.spark, path)
 
     def _input(self, name: str) -> DataFrame:
