@@ -63,23 +63,31 @@ def pairs_within(rows: DataFrame, key: Sequence[str], member: str, hand_rows: in
     return met.where(f"a.{member} < b.{member}").select(*key, "a", "b")
 
 
+def _numbered_members(rows: DataFrame, key: Sequence[str], member: str) -> DataFrame:
+    """Each member's largest group as ``_home`` and ``_home_size``, and a ``_number`` close to those of that group."""
+    sized = with_totals(rows, Groups(key), _home_size=F.count("*")).withColumn("_home", F.struct(*key))
+    homes = sized.groupBy(member).agg(F.expr("max(struct(_home_size, _home)) AS _largest")).select(member, "_largest.*")
+    return materialize(homes.orderBy("_home", member).withColumn("_number", F.monotonically_increasing_id()))
+
+
 def count_companions(rows: DataFrame, key: Sequence[str], member: str) -> DataFrame:
-    """For each ``member``, as ``n_companions``, the number of distinct others who share a ``key`` with it.
+    """For each ``member`` of distinct ``rows``, as ``n_companions``, the number of others who share a ``key`` with it.
 
-    Members are numbered so that those of a group lie close together, and a group's roster becomes a few 64-bit masks.
-    A member's companions are the bits set in the union of its groups' masks.
+    That is the size of its largest group, plus those whom it meets only elsewhere. So one huge group is merely counted.
+    For the rest, each group's roster is packed into a few 64-bit masks, and a member's masks are united.
     """
-    members = rows.groupBy(member).agg(F.min(F.xxhash64(*key)).alias("_home")).orderBy("_home", member)
-    numbers = materialize(members.select(member, F.monotonically_increasing_id().alias("_number")))
-    rosters = (
-        lookup(rows, numbers, [member])
-        .groupBy(*key, F.expr("_number DIV 64 AS _word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(_number % 64))) AS _mask"))
+    members = _numbered_members(rows, key, member)
+    entries = lookup(rows, members, [member])
+    rosters = entries.groupBy(*key, F.expr("_number DIV 64 AS _word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(_number % 64))) AS _mask")
     )
-    return (
-        join_large(rows, rosters, key)
-        .groupBy(member, "_word")
-        .agg(F.bit_count(F.bit_or("_mask")).alias("_n"))
-        .groupBy(member)
-        .agg(F.expr("sum(_n) - 1 AS n_companions"))
+    met_elsewhere = (
+        join_large(entries.where(F.struct(*key) != F.col("_home")), rosters, key)
+        .groupBy(member, *(f"_home.{name}" for name in key), "_word")
+        .agg(F.expr("bit_or(_mask) AS _met"))
+    )
+    strangers_at_home = lookup(met_elsewhere, rosters, [*key, "_word"]).selectExpr(
+        member, "bit_count(_met & ~coalesce(_mask, 0)) AS _n"
     )
+    counts = members.selectExpr(member, "_home_size - 1 AS _n").unionByName(strangers_at_home)
+    return counts.groupBy(member).agg(F.expr("sum(_n) AS n_companions"))

@@ -48,11 +48,13 @@ def classification_feed(
     """Publish each race's whole classification as one nested JSON item, and read the feed back."""
     output_dir = output_dir or new_folder(spark, "classification_feed")
     stage.save_feed(links.crawl(_fetches(spark, data_dir), seasons), output_dir)
-    item = ["url", "series", "year", "race"]
-    return (
-        stage.read_feed(spark, output_dir)
-        .selectExpr(*item, "`table`", "sort_array(map_keys(`table`[0])) AS header")
-        .selectExpr(*item, "header", "transform(`table`, record -> transform(header, name -> record[name])) AS records")
+    return stage.read_feed(spark, output_dir).selectExpr(
+        "url",
+        "series",
+        "year",
+        "race",
+        "sort_array(map_keys(`table`[0])) AS header",
+        "transform(`table`, record -> sort_array(map_entries(record)).value) AS records",
     )
 
 

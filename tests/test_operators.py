@@ -113,6 +113,13 @@ def test_companions_count_once_however_many_groups_they_share(spark):
     assert_rows(count_companions(table(spark, entries, "team int, member int"), ["team"], "member"), expected)
 
 
+def test_companions_in_a_huge_group_are_counted_without_pairs(spark):
+    entries = spark.range(200_000).selectExpr("0 AS team", "int(id) AS member")
+    entries = entries.unionByName(table(spark, [(1, 0), (1, 1), (1, -1)], "team int, member int"))
+    counts = count_companions(entries, ["team"], "member").groupBy("n_companions").count()
+    assert_rows(counts, [(2, 1), (199_999, 199_998), (200_000, 2)])
+
+
 def test_a_rule_holds_from_its_start_until_the_next(spark):
     rules = table(spark, [("a", 2020, "first"), ("a", 2022, None), (None, 2000, "x")], "id string, since int, v string")
     expected = [("a", 2019, None), ("a", 2020, "first"), ("a", 2021, "first"), ("a", 2030, None), (None, 2021, None)]

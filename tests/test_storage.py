@@ -1,5 +1,6 @@
 """Saved tables, plain files and working storage. The odd cell texts are made up for the tests."""
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,8 @@ from lapledger.sources.tables import read_table
 from lapledger.workspace import materialize, run_together, shared_folder, short_lived_tables
 from tests.support.checks import assert_rows, settings, table
 
-TEXTS = [None, "", " padded ", 'a "b", c', '"', "two\nlines", "cr\r\nlf\r", "a\\b\\", "#hash", "NULL", "\ufeffé李"]
+# Every text of up to three of the characters that CSV readers and writers treat specially.
+TEXTS = [None, "NULL", *("".join(text) for size in range(4) for text in product('é",\n\r \\#\0\ufeff', repeat=size))]
 
 
 def test_csv_text_reads_back_unchanged(spark, tmp_path):
