@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.times import to_seconds
-from lapledger.plans.cleaning.stops import distinct_stops
+from lapledger.plans.cleaning.stops import with_duration_ms
 
 # A quantile's rank is off by a ten-thousandth of the values at most.
 _QUANTILE_ACCURACY = 10_000
@@ -20,7 +20,9 @@ def duration_quantiles(stop_messages: DataFrame, percents: Sequence[int] = (50,
     """Per season and percentage: an observed stop duration whose rank is close to it."""
     estimates = F.percentile_approx("duration_ms", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        distinct_stops(stop_messages)
+        with_duration_ms(stop_messages)
+        .select("stop_id", "season", "duration_ms")
+        .distinct()
         .where("duration_ms IS NOT NULL")
         .groupBy("season")
         .agg(F.count("*").alias("n_stops"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))

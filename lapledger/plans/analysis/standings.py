@@ -99,12 +99,11 @@ def retirements(typed: DataFrame) -> DataFrame:
     distances = typed.groupBy(RACE).agg(F.max("laps").alias("race_laps"))
     retired = typed.where("startswith(position, 'Ret') AND finish_kind = 'status'")
     before_notes = F.trim(F.regexp_extract("finish_status", r"^[^\d\[(:]*", 0))
-    causes = (
+    causes = materialize(
         lookup(retired, distances, RACE)
         .groupBy("season", F.coalesce(non_empty(ascii_lower(before_notes)), F.lit("unknown")).alias("cause"))
         .agg(F.count("*").alias("n_cars"), F.avg(F.try_divide("laps", "race_laps")).alias("mean_distance"))
     )
-    totals = retired.groupBy("season").agg(F.count("*").alias("n_retired"))
-    return lookup(causes, totals, ["season"]).selectExpr(
+    return with_totals(causes, Groups(["season"]), n_retired=F.sum("n_cars")).selectExpr(
         "season", "cause", "n_cars", "n_cars / n_retired AS share", "mean_distance"
     )

@@ -12,7 +12,7 @@ from lapledger.operators.intervals import count_overlaps
 from lapledger.operators.joins import lookup
 from lapledger.operators.picks import latest, top_rows
 from lapledger.operators.quantiles import MEDIAN, exact_quantiles, with_median
-from lapledger.plans.cleaning.stops import DURATION_SLICE_MS, distinct_stops
+from lapledger.plans.cleaning.stops import DURATION_SLICE_MS, distinct_stops, with_duration_ms, without_copies
 from lapledger.workspace import materialize
 
 _CIRCUIT_SEASON = ["circuit_id", "season"]
@@ -35,10 +35,24 @@ def _with_circuit_name(rows: DataFrame, circuits: DataFrame) -> DataFrame:
     return rows.join(circuits.select("circuit_id", "circuit_name"), "circuit_id")
 
 
+def _contenders(messages: DataFrame, count: int) -> DataFrame:
+    """The stops among the ``count`` quickest of their race in an input partition. No others are shuffled.
+
+    Copies tie and so all pass, but those of different partitions go to different tasks.
+    """
+    quickest_first = Window.partitionBy(*RACE, "origin").orderBy("duration_ms", "stop_id")
+    return without_copies(
+        with_duration_ms(messages)
+        .where("duration_ms > 0")
+        .selectExpr("stop_id", *RACE_DRIVER, "duration_ms", "spark_partition_id() AS origin")
+        .withColumn("local_rank", F.dense_rank().over(quickest_first))
+        .where(f"local_rank <= {count}")
+    )
+
+
 def fastest_at_circuits(messages: DataFrame, calendar: DataFrame, circuits: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` quickest stops at each circuit in each season."""
-    timed = distinct_stops(messages).where("duration_ms > 0")
-    placed = lookup(timed, _race_circuits(calendar, circuits), RACE, "inner")
+    placed = lookup(_contenders(messages, count), _race_circuits(calendar, circuits), RACE, "inner")
     fastest = top_rows(placed, _CIRCUIT_SEASON, ["duration_ms", "stop_id"], count, "stop_rank")
     return _with_circuit_name(fastest, circuits).select(
         *_CIRCUIT_SEASON,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_CAR
-from lapledger.operators.joins import lookup, union_all
+from lapledger.operators.groups import Groups, per_group, with_totals
+from lapledger.operators.joins import union_all
 from lapledger.plans.cleaning.results import with_typed_cells
 from lapledger.plans.feeds.merge import Feeds, stopped_drivers
 from lapledger.workspace import materialize
@@ -41,16 +42,16 @@ def _both_sides(feeds: Feeds) -> DataFrame:
     )
 
 
-def dropped_by_merge(feeds: Feeds) -> DataFrame:
-    """In races that both feeds have: the drivers and result rows that find no partner, with the ``reason``."""
-    sides = materialize(_both_sides(feeds))
+def _dropped_in_races(sides: DataFrame, races: Groups) -> DataFrame:
+    # Each side has a bit, so a group with rows of both has the value 3.
+    seen = F.expr("bit_or(IF(side = 'stops', 1, 2))")
+    marked = with_totals(with_totals(sides, races, in_race=seen), races.divided_by("driver_number"), with_number=seen)
+    return marked.where("in_race = 3 AND (driver_number IS NULL OR with_number != 3)")
 
-    def on_both_sides(key: list[str]) -> DataFrame:
-        presence = sides.groupBy(key).agg(F.expr("count(driver_id) > 0 AND count(row_idx) > 0 AS paired"))
-        return presence.where("paired").select(key)
 
-    alone = lookup(sides, on_both_sides(RACE_CAR), RACE_CAR, "anti")
-    return lookup(alone, on_both_sides(RACE), RACE, "semi").selectExpr(
+def dropped_by_merge(feeds: Feeds) -> DataFrame:
+    """In races that both feeds have: the drivers and result rows that find no partner, with the ``reason``."""
+    return per_group(materialize(_both_sides(feeds)), RACE, _dropped_in_races).selectExpr(
         *RACE,
         "side",
         "driver_id",

@@ -1,9 +1,11 @@
 """Results must not depend on which groups are split, nor on whether anything is broadcast."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from lapledger.catalog import all_queries
-from lapledger.operators.groups import MAX_GROUP_ROWS_SETTING
+from lapledger.operators.groups import MAX_GROUP_ROWS_SETTING, split_by_size
 from tests.support.checks import assert_rows, run_ahead
 from tests.support.expected import expected_rows
 
@@ -14,6 +16,7 @@ GROUP_LIMITS = {
     "driver_number_history": 3,
     "compat_differences": 8,
     "merge_feeds": 12,
+    "unmatched_cars": 18,
     "classification_checks": 8,
     "stop_sequence_checks": 30,
     "first_stops_per_race": 30,
@@ -22,8 +25,8 @@ GROUP_LIMITS = {
     "pit_time_correlation": 3,
     "order_without_stops": 1,
     "team_pit_ranking": 8,
-    "points_streaks": 8,
-    "driver_form": 8,
+    "points_streaks": 4,
+    "driver_form": 4,
     "driver_pagerank": 3,
     "driver_pit_factors": 8,
     "stop_outliers": 30,
@@ -34,15 +37,29 @@ GROUP_LIMITS = {
 
 @pytest.fixture(scope="module")
 def result_of(request, spark, awkward_dir):
+    mixed_sessions = set()
+
+    def watched_split(rows, key):
+        parts = split_by_size(rows, key)
+        if len(parts) == 2:
+            mixed_sessions.add(rows.sparkSession)
+        return parts
+
     def run(name):
         session = spark.newSession()
         session.conf.set(MAX_GROUP_ROWS_SETTING, GROUP_LIMITS[name])
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-        return all_queries()[name](session, awkward_dir).toArrow()
+        rows = all_queries()[name](session, awkward_dir).toArrow()
+        return SimpleNamespace(rows=rows, had_small_and_hot_groups=session in mixed_sessions)
 
-    yield from run_ahead(request, run)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("lapledger.operators.groups.split_by_size", watched_split)
+        patch.setattr("lapledger.plans.analysis.ratings.split_by_size", watched_split)
+        yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", GROUP_LIMITS)
 def test_splitting_groups_leaves_the_result_alone(result_of, awkward_dir, name):
-    assert_rows(result_of(name=name), expected_rows(name, awkward_dir))
+    result = result_of(name=name)
+    assert result.had_small_and_hot_groups
+    assert_rows(result.rows, expected_rows(name, awkward_dir))

@@ -41,7 +41,7 @@ def test_ordinary_groups_are_shuffled_once_at_most(plan_of, name, n_shuffles):
         ("file_catalog", {"path"}),
         ("unmatched_files", {"path"}),
         ("classify_finish", {"result_id", "time_retired"}),
-        ("approx_stop_quantiles", {"stop_id", "series", "season", "round", "duration"}),
+        ("approx_stop_quantiles", {"stop_id", "season", "duration"}),
     ],
 )
 def test_only_the_needed_columns_are_read(plan_of, name, columns):
