@@ -22,11 +22,15 @@ _PLACES_PER_SLICE = 20_000
 _RaceStep = Callable[[DataFrame, Groups], DataFrame]
 
 
+def _laid_out(entries: DataFrame, races: Groups) -> DataFrame:
+    """Ranges of races keep a series together, so that a driver's rows are mostly summed before they are shuffled."""
+    return entries if races.hot else entries.repartitionByRange(*RACE).sortWithinPartitions(RACE)
+
+
 @contextmanager
 def _cached_by_race(entries: DataFrame) -> Iterator[Callable[[_RaceStep], DataFrame]]:
     """Gives a function that runs a step over all races of ``entries``, which are measured and sorted only once."""
-    sized = split_by_size(materialize(entries), RACE)
-    parts = [(rows.sortWithinPartitions(RACE).persist(), races) for rows, races in sized]
+    parts = [(_laid_out(rows, races).persist(), races) for rows, races in split_by_size(materialize(entries), RACE)]
     try:
         yield lambda step: union_all(*(step(rows, races) for rows, races in parts))
     finally:

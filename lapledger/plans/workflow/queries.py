@@ -41,6 +41,7 @@ def resume_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None
     interrupted = FullRun(spark, data_dir, output_dir)
 
     def begin_stops() -> None:
+        """Leave the stop stage as a crash would: with some seasons saved, and not noted as finished."""
         interrupted.finish("drivers")
         if not interrupted.is_finished("stops"):
             timing_stage.run_stop_stage(read_table(spark, data_dir, "api_responses"), output_dir, STOP_SEASONS[:2])

@@ -62,8 +62,10 @@ class StreamJob(ABC):
         """Start the job, wait until it ends, and return the stored result."""
         queries = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            # Waiting in turns notices the failure of any one query.
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
