@@ -20,8 +20,8 @@ from lapledger.streaming.history import RaceHistory
 from lapledger.streaming.job import StreamJob
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """The first message of each stop.
+def first_deliveries(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """The first message of each stop. A ``horizon`` sets a watermark that far behind the latest ``stopped_at``.
 
     Spark sends all copies of a message to one task, with no partial step before that shuffle. So the copies within each
     Arrow batch are dropped first, which thins a flood of them ten thousandfold.
@@ -32,7 +32,10 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
             _, first_places = np.unique(batch["stop_id"].to_numpy(), return_index=True)
             yield batch.take(first_places)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["stop_id"])
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if horizon:
+        return thinned.withWatermark("stopped_at", horizon).dropDuplicates(["stop_id", "stopped_at"])
+    return thinned.dropDuplicates(["stop_id"])
 
 
 class StopSummaries(StreamJob):
@@ -67,11 +70,15 @@ class StopWindows(StreamJob):
 
     A stop is late if it was received more than ``max_delay`` after it happened. That is a fact of the message, whereas
     a watermark would drop different stops depending on where the batches are cut.
+
+    For a live feed that arrives roughly in order, a ``horizon`` such as ``"2 days"`` bounds the state. Windows that far
+    behind the latest stop are then closed, and any further messages for them are ignored.
     """
 
     length: str = "10 minutes"
     slide: str = "5 minutes"
     max_delay: str = "1 hour"
+    horizon: str | None = None
 
     @property
     def _table(self) -> KeyedTable:
@@ -86,14 +93,16 @@ class StopWindows(StreamJob):
         on_time = F.expr(f"coalesce({delay} <= INTERVAL {self.max_delay}, false)")
         messages = with_duration_ms(stream.where(on_time))
         windows = (
-            first_deliveries(messages.select("stop_id", "series", "duration_ms", "stopped_at"))
-            .groupBy("series", F.window("stopped_at", self.length, self.slide)["start"].alias("window_start"))
+            first_deliveries(messages.select("stop_id", "series", "duration_ms", "stopped_at"), self.horizon)
+            .groupBy("series", F.window("stopped_at", self.length, self.slide))
             .agg(
                 F.count("*").alias("n_stops"),
                 F.expr("count_if(duration_ms IS NULL) AS n_unreadable"),
                 to_seconds(F.min("duration_ms")).alias("min_seconds"),
                 to_seconds(F.max("duration_ms")).alias("max_seconds"),
             )
+            .withColumn("window_start", F.col("window.start"))
+            .drop("window")
         )
         return [self._upsert_into(windows, self._table), self._set_aside(stream.where(~on_time), "late_stops")]
 

@@ -1,9 +1,10 @@
-"""What the streaming jobs are built from: replay in batches, the history of races and the running trigger."""
+"""What the streaming jobs are built from: replay in batches, the history of races, horizons and triggers."""
 
 from lapledger.domain import RACE_SCHEMA
 from lapledger.streaming.documents import FilePairs
 from lapledger.streaming.history import RaceHistory
 from lapledger.streaming.sources import stream_table, watch_folder
+from lapledger.streaming.stops import StopWindows
 from tests.support.checks import assert_rows, records, table
 from tests.support.tables import at, load, write_file
 
@@ -27,6 +28,18 @@ def test_a_late_row_brings_back_only_the_batches_of_its_race(spark, tmp_path):
     assert not any("rows/batch-00000001" in file for file in rows.inputFiles())
 
 
+def test_a_horizon_closes_old_windows(spark, tmp_path):
+    def land_and_run(name, *seconds):
+        stops = [(second, "gt", 2023, 1, "ann", 1, 1, "22.000", at(second), at(second)) for second in seconds]
+        write_file(tmp_path / f"landing/{name}.parquet", "pit_stops", stops)
+        return job.run(watch_folder(spark, f"{tmp_path}/landing", "pit_stops"))
+
+    job = StopWindows(spark, f"{tmp_path}/output", slide="10 minutes", horizon="1 hour")
+    land_and_run("first", 0, 7200)
+    windows = land_and_run("second", 1, 7200, 7201)
+    assert_rows(windows.select("window_start", "n_stops"), [(at(0), 1), (at(7200), 2)])
+
+
 def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     job = FilePairs(spark, f"{tmp_path}/output", interval="200 milliseconds")
