@@ -12,8 +12,10 @@ from lapledger.workspace import materialize
 
 
 def count_concordant(rows: DataFrame, groups: Groups, rank: str, value: str, slice_width: int) -> DataFrame:
-    """Per group with two rows or more: ``n_pairs``, and those that ``rank`` and ``value`` put in the same order and in
-    opposite orders, as ``n_concordant`` and ``n_discordant``. Both are non-null integers, and ranks are not negative.
+    """Per group with two rows or more: ``n_pairs``, ``n_concordant`` and ``n_discordant``.
+
+    A pair is concordant if ``rank`` and ``value`` put it in the same order, and discordant if in opposite orders. Both
+    columns are non-null integers, and ranks are not negative.
 
     Two ranks differ first at exactly one binary digit. So each row is listed once per digit among the rows that share
     its higher digits, as *low* or *high*, and running counts in order of ``value`` settle all low-high pairs there at

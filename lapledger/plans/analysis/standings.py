@@ -81,7 +81,8 @@ def standings_by_round(typed: DataFrame, rounds_per_block: int = _ROUNDS_PER_BLO
     """The table after every round, with every car that has raced so far in the season.
 
     A season is worked in blocks of rounds. Each car gets its opening total for each block, after which the blocks are
-    independent, so even a season of very many rounds is shared between tasks.
+    independent, so even a season of very many rounds is shared between tasks. The lists that are collected on the
+    way have at most one entry per round of a block.
     """
     car_blocks = materialize(
         _scores(typed)

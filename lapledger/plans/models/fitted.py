@@ -8,7 +8,7 @@ LAST_TRAINING_SEASON = 2022
 
 
 class Fitted(NamedTuple):
-    """A model's ``rows`` of output, and a small ``report`` by which to judge it."""
+    """A model's ``rows`` of output, and a small ``report`` of how well it does."""
 
     rows: DataFrame
     report: DataFrame
