@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER
 from lapledger.operators.groups import Groups, split_by_size, with_totals
-from lapledger.operators.joins import union_all
+from lapledger.operators.joins import lookup, union_all
 from lapledger.operators.ordered import by_number, with_sums_below
 from lapledger.plans.cleaning.stops import IS_NORMAL_STOP, distinct_stops
 from lapledger.workspace import materialize, materialize_measured
@@ -47,7 +47,7 @@ def _collect_stakes(scores: DataFrame) -> _RaceStep:
     """The step that gives each start, as ``gain``, the stakes of all who finished behind it."""
     stakes = scores.withColumn("stake", F.expr("try_divide(score, n_defeats)"))
     return lambda entries, races: with_sums_below(
-        entries.join(stakes, "driver_id", "left"), by_number(races, "merit", _PLACES_PER_SLICE), gain="stake"
+        lookup(entries, stakes, ["driver_id"]), by_number(races, "merit", _PLACES_PER_SLICE), gain="stake"
     )
 
 
@@ -76,7 +76,7 @@ def _level_races(factors: DataFrame) -> _RaceStep:
     """The step that gives each entry its race's ``level``: the mean stop, with each driver's factor taken out."""
 
     def step(entries: DataFrame, races: Groups) -> DataFrame:
-        rated = entries.join(factors, "driver_id", "left")
+        rated = lookup(entries, factors, ["driver_id"])
         totals = with_totals(rated, races, evened_ms=F.expr("sum(total_ms / factor)"), n_in_race=F.sum("n"))
         return totals.withColumn("level", F.expr("evened_ms / n_in_race"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE
 from lapledger.operators.changes import compare_states
+from lapledger.operators.joins import lookup
 from lapledger.operators.picks import latest
 from lapledger.sources import filesystem
 from lapledger.sources.tables import no_rows
@@ -22,7 +23,7 @@ Scope = Callable[[DataFrame], DataFrame]
 
 def race_scope(races: DataFrame, seasons: Sequence[int]) -> Scope:
     """The scope of some ``races``. Filtering on their ``seasons`` as well lets scans skip the files of other years."""
-    return lambda table: table.where(F.col("season").isin(list(seasons))).join(races, RACE, "semi")
+    return lambda table: lookup(table.where(F.col("season").isin(list(seasons))), races, RACE, "semi")
 
 
 @dataclass(frozen=True)
