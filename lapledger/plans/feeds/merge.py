@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.domain import RACE, RACE_CAR, RACE_DRIVER
 from lapledger.operators.groups import Groups
-from lapledger.operators.joins import join_large
+from lapledger.operators.joins import join_large, lookup
 from lapledger.plans.cleaning import results
 from lapledger.plans.cleaning.car_numbers import current_register, with_car_numbers
 from lapledger.plans.cleaning.stops import summarize_stops
@@ -59,11 +59,12 @@ def merged(feeds: Feeds) -> DataFrame:
 def with_first_result(drivers: DataFrame, result_rows: DataFrame) -> DataFrame:
     """Join rows with a race and a car number to the first cleaned result of that car.
 
-    Repeated lines are dropped before the join, so a number that many rows share does not multiply them.
+    Repeated lines are dropped before the join, so a number that many rows share does not multiply them. Both
+    sides grow with the data, so they are joined by sorting.
     """
     # In this form the finish times come from a join, which the optimizer drops for the many analyses that ignore them.
     cleaned = results.clean_races(result_rows, Groups(RACE))
-    return join_large(drivers, results.first_row_per_car(cleaned), RACE_CAR)
+    return lookup(drivers, results.first_row_per_car(cleaned).hint("merge"), RACE_CAR, "inner")
 
 
 def starts(feeds: Feeds) -> DataFrame:
