@@ -6,7 +6,7 @@ Intermediate tables live in the shared folder named by ``spark.checkpoint.dir``,
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -68,6 +68,19 @@ def short_lived_tables() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the actions of a block, and restore the earlier ones as it ends."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if (earlier := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, earlier)
+            spark.conf.set(name, value)
+        yield
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(len(jobs)) as pool:
