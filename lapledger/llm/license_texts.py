@@ -21,6 +21,9 @@ NAMES = {
     "public-domain": ("CC0", "CC0 1.0 Universal", "Unlicense"),
 }
 
+# A name that is mostly used for something else confirms a licence only in one of these phrases.
+_AMBIGUOUS_NAMES = {"MIT": ("under MIT", "under the MIT", "License: MIT", "License-Identifier: MIT", "MIT licensed")}
+
 # Sentences that stand in each family's licence text or standard notice.
 SENTENCES = {
     "apache": ("You may not use this file except in compliance with the License.",),
@@ -76,8 +79,14 @@ _LOOKALIKES = (
 
 
 def templates() -> dict[str, tuple[str, ...]]:
-    """All names and sentences of each family."""
-    return {family: NAMES.get(family, ()) + SENTENCES.get(family, ()) for family in NAMES | SENTENCES}
+    """The phrases that confirm each family: its names and its sentences."""
+    return {
+        family: (
+            *(phrase for name in NAMES.get(family, ()) for phrase in _AMBIGUOUS_NAMES.get(name, [name])),
+            *SENTENCES.get(family, ()),
+        )
+        for family in NAMES | SENTENCES
+    }
 
 
 def labelled_paragraphs(ordinary: Sequence[str], per_family: int, seed: int = 0) -> list[tuple[str, str]]:
