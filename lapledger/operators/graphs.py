@@ -11,44 +11,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import lookup, union_all
-from lapledger.workspace import materialize
+from lapledger.operators.joins import join_large, lookup
+from lapledger.workspace import materialize, shuffle_partitions
 
-_LEVELS_PER_PASS = 4
-
-
-def _expand_level(nodes: DataFrame, level: int) -> DataFrame:
-    """Give the targets of the nodes at depth ``level`` the next depth. Those nodes then need their targets no more."""
-    # A node at this level gives a row for itself, at place 0, and one for each target. Any other gives a row of nulls.
-    itself_and_targets = f"IF(depth = {level}, concat(array(node), targets), NULL)"
-    return (
-        nodes.selectExpr("*", f"posexplode_outer({itself_and_targets}) AS (place, target)")
-        .selectExpr(
-            "coalesce(target, node) AS node",
-            "CASE WHEN place IS NULL THEN targets WHEN place = 0 THEN array() END AS targets",
-            "IF(place > 0, depth + 1, depth) AS depth",
-        )
-        .groupBy("node")
-        .agg(F.expr("max(targets) AS targets"), F.expr("min(depth) AS depth"))
-        .where("targets IS NOT NULL")
-    )
+_LEVELS_PER_MERGE = 16
 
 
 def hop_distances(nodes: DataFrame) -> DataFrame:
     """The ``depth`` of every ``node``: the fewest links from one that ``is_seed``, however many, or null.
 
-    ``nodes`` has a row per node with the array of ``targets`` that it links to. Targets that are no nodes are ignored.
-    The search is breadth first, with one aggregation per level. Nodes leave it after the pass that reached them.
+    ``nodes`` is a stored table with a row per node and the array of ``targets`` that it links to. Targets that are no
+    nodes are ignored. The search is breadth first. The edges are laid out by source once, and each level joins only its
+    frontier to them.
     """
-    pending, settled = nodes.selectExpr("node", "targets", "IF(is_seed, 0, NULL) AS depth"), []
-    for beyond in count(_LEVELS_PER_PASS, _LEVELS_PER_PASS):
-        for level in range(beyond - _LEVELS_PER_PASS, beyond):
-            pending = _expand_level(pending, level)
-        searched = materialize(pending)
-        if searched.where(f"depth = {beyond}").isEmpty():
-            return union_all(*settled, searched).drop("targets")
-        settled.append(searched.where(f"depth < {beyond}"))
-        pending = searched.where(f"depth IS NULL OR depth = {beyond}")
+    edges = nodes.select("node", F.explode("targets").alias("target"))
+    edges = edges.repartition(shuffle_partitions(nodes.sparkSession), "node").sortWithinPartitions("node").persist()
+    try:
+        edges.count()
+        reached = frontier = nodes.where("is_seed").selectExpr("node", "0 AS depth")
+        for depth in count(1):
+            linked = edges.join(frontier, "node", "semi").selectExpr("target AS node").distinct()
+            frontier = materialize(linked.join(reached, "node", "anti").withColumn("depth", F.lit(depth)))
+            if frontier.isEmpty():
+                return join_large(nodes.select("node"), reached, ["node"], "left")
+            reached = reached.union(frontier)
+            if depth % _LEVELS_PER_MERGE == 0:
+                reached = materialize(reached)
+    finally:
+        edges.unpersist()
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:

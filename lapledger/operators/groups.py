@@ -9,7 +9,7 @@ that take ``Groups`` give the same result either way.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup, union_all
@@ -50,30 +50,33 @@ class Groups:
         return lookup(rows, F.broadcast(summaries) if self.few else summaries, self.key)
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """How many rows a group may have before it counts as hot."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def split_by_size(rows: DataFrame, key: Sequence[str]) -> list[tuple[DataFrame, Groups]]:
-    """The rows of the small groups, partitioned by ``key``, and those of the hot groups if there are any.
+    """The rows of the small groups, and those of the hot groups if there are any.
 
     A group is hot if it has more rows than ``MAX_GROUP_ROWS_SETTING``. Finding out runs a job over the key columns.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(key)})"
     sizes = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count().where(f"count > {limit}")
     hot_hashes = [str(group.key_hash) for group in sizes.orderBy("key_hash").take(MAX_LISTED_GROUPS + 1)]
 
     if not hot_hashes:
-        return [(rows.repartition(*key), Groups(key, hot=False))]
+        return [(rows, Groups(key, hot=False))]
     if len(hot_hashes) > MAX_LISTED_GROUPS:
         return [(rows, Groups(key))]
     is_hot = F.expr(f"{key_hash} IN ({', '.join(hot_hashes)})")
-    return [
-        (rows.where(~is_hot).repartition(*key), Groups(key, hot=False)),
-        (rows.where(is_hot), Groups(key, few=True)),
-    ]
+    return [(rows.where(~is_hot), Groups(key, hot=False)), (rows.where(is_hot), Groups(key, few=True))]
 
 
 def per_group(rows: DataFrame, key: Sequence[str], job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """Run a ``job`` in which groups do not affect each other, on the small groups and the hot ones apart."""
-    return union_all(*(job(part, groups) for part, groups in split_by_size(rows, key)))
+    parts = split_by_size(rows, key)
+    return union_all(*(job(part if groups.hot else part.repartition(*key), groups) for part, groups in parts))
 
 
 def with_totals(rows: DataFrame, groups: Groups, **aggregates: Column) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.workspace import shuffle_partitions
+
 
 def count_up(rows: DataFrame, count: str, name: str, block: int = 10_000) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to its ``count``; a count that is null or below 1 gives nothing.
@@ -10,12 +12,10 @@ def count_up(rows: DataFrame, count: str, name: str, block: int = 10_000) -> Dat
     Blocks of numbers are shuffled before they are expanded, so that a huge count needs neither one array nor one task.
     """
     total, first = F.col(count).cast("bigint"), F.col("_first")
-    # A stated number of partitions is not merged again for being small before the expansion.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.where(total >= 1)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), total, F.lit(block))))
-        .repartition(partitions)
+        .repartition(shuffle_partitions(rows.sparkSession))
         .withColumn(name, F.explode(F.sequence(first, F.least(first + (block - 1), total)).cast("array<int>")))
         .drop("_first")
     )

@@ -1,38 +1,56 @@
 """Iterative ratings of drivers across all series.
 
-Both ratings alternate between races and drivers. The table of entries stays in memory, sorted by race, while a table
-with one row per driver is revised again and again and written to shared storage on the way.
+Both ratings alternate between races and drivers. A table with one row per driver is revised again and again, and
+written to shared storage on the way. The entries stay in memory, laid out by driver, so that they meet that table
+without moving, however large it is. A pass then shuffles them twice: to their races, and back to their drivers.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER
-from lapledger.operators.groups import Groups, split_by_size, with_totals
+from lapledger.operators.groups import Groups, max_group_rows, per_group, split_by_size, with_totals
 from lapledger.operators.joins import lookup, union_all
 from lapledger.operators.ordered import by_number, with_sums_below
 from lapledger.plans.cleaning.stops import IS_NORMAL_STOP, distinct_stops
-from lapledger.workspace import materialize, materialize_measured
+from lapledger.workspace import materialize, materialize_measured, shuffle_partitions
 
 _PLACES_PER_SLICE = 20_000
+_DRIVER_SHARE = ["driver_id", "share"]
 
 _RaceStep = Callable[[DataFrame, Groups], DataFrame]
 
 
-def _laid_out(entries: DataFrame, races: Groups) -> DataFrame:
-    """Ranges of races keep a series together, so that a driver's rows are mostly summed before they are shuffled."""
-    return entries if races.hot else entries.repartitionByRange(*RACE).sortWithinPartitions(RACE)
+def _n_shares(entries: DataFrame) -> Column:
+    """An aggregate over a driver's entries: between how many tasks they are shared."""
+    return F.ceil(F.count("*") / max_group_rows(entries.sparkSession)).cast("int").alias("n_shares")
 
 
 @contextmanager
-def _cached_by_race(entries: DataFrame) -> Iterator[Callable[[_RaceStep], DataFrame]]:
-    """Gives a function that runs a step over all races of ``entries``, which are measured and sorted only once."""
-    parts = [(_laid_out(rows, races).persist(), races) for rows, races in split_by_size(materialize(entries), RACE)]
+def _cached_by_driver(entries: DataFrame, drivers: DataFrame) -> Iterator[Callable[[DataFrame, _RaceStep], DataFrame]]:
+    """Gives a function that adds a revised table of ``drivers`` to the stored ``entries``, and runs a step on each race.
+
+    Every such table has the drivers' ``n_shares``.
+    """
+    partitions = shuffle_partitions(entries.sparkSession)
+
+    def laid_out(rows: DataFrame) -> DataFrame:
+        counted = lookup(rows, drivers.select("driver_id", "n_shares"), ["driver_id"])
+        shared = counted.withColumn("share", F.pmod(F.hash(*RACE), "n_shares")).drop("n_shares")
+        return shared.repartition(partitions, *_DRIVER_SHARE).sortWithinPartitions(_DRIVER_SHARE).persist()
+
+    def run(revised: DataFrame, step: _RaceStep) -> DataFrame:
+        copies = revised.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+        return union_all(*(step(rows.join(copies, _DRIVER_SHARE), races) for rows, races in parts))
+
+    parts = [(laid_out(rows), races) for rows, races in split_by_size(entries, RACE)]
     try:
-        yield lambda step: union_all(*(step(rows, races) for rows, races in parts))
+        for rows, _ in parts:
+            rows.count()
+        yield run
     finally:
         for rows, _ in parts:
             rows.unpersist()
@@ -43,12 +61,10 @@ def _with_wins_and_defeats(entries: DataFrame, races: Groups) -> DataFrame:
     return with_sums_below(counted, by_number(races, "place", _PLACES_PER_SLICE), lost=F.lit(1))
 
 
-def _collect_stakes(scores: DataFrame) -> _RaceStep:
-    """The step that gives each start, as ``gain``, the stakes of all who finished behind it."""
-    stakes = scores.withColumn("stake", F.expr("try_divide(score, n_defeats)"))
-    return lambda entries, races: with_sums_below(
-        lookup(entries, stakes, ["driver_id"]), by_number(races, "merit", _PLACES_PER_SLICE), gain="stake"
-    )
+def _with_gains(entries: DataFrame, races: Groups) -> DataFrame:
+    """Give each start, as ``gain``, the stakes of all who finished behind it."""
+    staked = entries.withColumn("stake", F.expr("try_divide(score, n_defeats)"))
+    return with_sums_below(staked, by_number(races, "merit", _PLACES_PER_SLICE), gain="stake")
 
 
 def rank_by_wins(starts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -56,45 +72,40 @@ def rank_by_wins(starts: DataFrame, iterations: int = 20, damping: float = 0.85)
 
     The pairs of drivers are never formed. What a start receives in a race is a running sum over the worse places.
     """
-    placed = starts.where("place IS NOT NULL").selectExpr(*RACE_DRIVER, "place", "-place AS merit")
-    with _cached_by_race(placed) as over_races:
-        records = over_races(_with_wins_and_defeats).groupBy("driver_id")
-        records, n_drivers = materialize_measured(
-            records.agg(F.expr("sum(won) AS n_beaten"), F.expr("sum(lost) AS n_defeats")), F.count("*")
-        )
-        even_share = 1 / max(n_drivers, 1)
-        scores = records.withColumn("score", F.lit(even_share))
+    placed = materialize(starts.where("place IS NOT NULL").selectExpr(*RACE_DRIVER, "place", "-place AS merit"))
+    drivers = per_group(placed, RACE, _with_wins_and_defeats).groupBy("driver_id")
+    records, n_drivers = materialize_measured(
+        drivers.agg(F.expr("sum(won) AS n_beaten"), F.expr("sum(lost) AS n_defeats"), _n_shares(placed)), F.count("*")
+    )
+    even_share = 1 / max(n_drivers, 1)
+    scores = records.withColumn("score", F.lit(even_share))
+    with _cached_by_driver(placed, records) as over_races:
         for _ in range(iterations if n_drivers else 0):
-            gains = over_races(_collect_stakes(scores)).groupBy("driver_id", "n_beaten", "n_defeats")
+            gains = over_races(scores, _with_gains).groupBy(records.columns)
             received, passed_on = materialize_measured(gains.agg(F.expr("sum(gain) AS received")), F.sum("received"))
             # Scores sum to 1, so whatever was not passed on, by damping or by the unbeaten, is spread evenly.
             scores = received.withColumn("score", damping * F.col("received") + (1 - damping * passed_on) * even_share)
     return scores.select("driver_id", "n_beaten", "score")
 
 
-def _level_races(factors: DataFrame) -> _RaceStep:
-    """The step that gives each entry its race's ``level``: the mean stop, with each driver's factor taken out."""
-
-    def step(entries: DataFrame, races: Groups) -> DataFrame:
-        rated = lookup(entries, factors, ["driver_id"])
-        totals = with_totals(rated, races, evened_ms=F.expr("sum(total_ms / factor)"), n_in_race=F.sum("n"))
-        return totals.withColumn("level", F.expr("evened_ms / n_in_race"))
-
-    return step
+def _with_levels(entries: DataFrame, races: Groups) -> DataFrame:
+    """Give each entry its race's ``level``: the mean stop, with each driver's factor taken out."""
+    totals = with_totals(entries, races, evened_ms=F.expr("sum(total_ms / factor)"), n_in_race=F.sum("n"))
+    return totals.withColumn("level", F.expr("evened_ms / n_in_race"))
 
 
 def pit_factors(messages: DataFrame, iterations: int = 10) -> DataFrame:
     """Each driver's stop time relative to the field, fitted in turn with each race's level. Below 1 is quicker."""
-    entries = (
+    entries = materialize(
         distinct_stops(messages)
         .where(f"driver_id IS NOT NULL AND {IS_NORMAL_STOP}")
         .groupBy(RACE_DRIVER)
         .agg(F.expr("count(*) AS n"), F.expr("sum(duration_ms) AS total_ms"))
     )
-    n_stops = F.expr("sum(n) AS n_stops")
-    with _cached_by_race(entries) as over_races:
-        factors = over_races(lambda rows, _: rows).groupBy("driver_id").agg(n_stops, F.expr("1D AS factor"))
+    drivers = materialize(entries.groupBy("driver_id").agg(F.expr("sum(n) AS n_stops"), _n_shares(entries)))
+    factors = drivers.withColumn("factor", F.lit(1.0))
+    with _cached_by_driver(entries, drivers) as over_races:
         for _ in range(iterations):
-            levelled = over_races(_level_races(factors)).groupBy("driver_id")
-            factors = materialize(levelled.agg(n_stops, F.expr("sum(total_ms / level) / sum(n) AS factor")))
-    return factors
+            levelled = over_races(factors, _with_levels).groupBy(drivers.columns)
+            factors = materialize(levelled.agg(F.expr("sum(total_ms / level) / sum(n) AS factor")))
+    return factors.drop("n_shares")

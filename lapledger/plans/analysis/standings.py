@@ -9,10 +9,11 @@ from lapledger.operators.groups import Groups, per_group, with_totals
 from lapledger.operators.joins import join_large, lookup
 from lapledger.operators.ordered import Ordering, steps_of, sum_before, with_rank
 from lapledger.plans.cleaning.results import first_row_per_car
-from lapledger.workspace import materialize
+from lapledger.workspace import materialize, shuffle_partitions
 
 _POINTS_PER_SLICE = 100
 _ROUNDS_PER_BLOCK = 100
+_SALTS = 32
 _SEASON_CAR = [*SEASON, "driver_number"]
 _BLOCK = [*SEASON, "block"]
 _BLOCK_CAR = [*_BLOCK, "driver_number"]
@@ -52,8 +53,13 @@ def _opening_totals(car_blocks: DataFrame) -> DataFrame:
         .agg(F.collect_set("round").alias("rounds"))
     )
     cars = car_blocks.groupBy(_SEASON_CAR).agg(F.expr("min(array_min(map_keys(scored))) AS debut"))
+    # A season's blocks are dealt out before they meet its cars. Adaptive execution would see only these small inputs
+    # and not their large product, so the number of partitions is stated.
+    key, partitions = [*SEASON, "salt"], shuffle_partitions(car_blocks.sparkSession)
+    dealt = blocks.withColumn("salt", F.pmod("block", _SALTS).cast("int")).repartition(partitions, *key)
+    copies = cars.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).repartition(partitions, *key)
     return (
-        join_large(cars.join(blocks, SEASON), car_blocks, _BLOCK_CAR, "left")
+        join_large(join_large(copies, dealt, key), car_blocks, _BLOCK_CAR, "left")
         .where("array_max(rounds) >= debut")
         .withColumn("opening", sum_before("block_points").over(_SEASON_CAR, ["block"]))
     )

@@ -34,6 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of partitions. A shuffle that states it is not merged into fewer for being small."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for outputs that were given no other place. They are kept."""
     return f"{shared_folder(spark)}/lapledger/{label}-{uuid.uuid4().hex}"
