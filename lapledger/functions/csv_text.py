@@ -1,4 +1,4 @@
-"""Splits the text of whole CSV files with built-in expressions.
+"""Splits and writes the text of whole CSV files with built-in expressions.
 
 Spark's CSV source binds columns by position across files, so it puts values under the wrong name when headers differ.
 Reading each file as one value keeps its header and its records together, without a shuffle.
@@ -28,3 +28,19 @@ def _fields(line: Column) -> Column:
 def csv_lines(content: Column) -> Column:
     """The non-empty lines of a file, each as an array of untrimmed fields. A byte-order mark is dropped."""
     return F.transform(F.array_remove(F.regexp_extract_all(content, F.lit(_LINE), 1), ""), _fields)
+
+
+def csv_line(fields: Column) -> Column:
+    """An array of texts as a line without its end. Nulls are empty, and a field is quoted only where it has to be."""
+
+    def quoted(field: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[,"\r\n]'), in_quotes).otherwise(field)
+
+    is_blank = (F.size(fields) == 1) & (F.coalesce(F.get(fields, 0), F.lit("")) == "")
+    return F.when(is_blank, '""').otherwise(F.array_join(F.transform(fields, quoted), ",", ""))
+
+
+def csv_content(lines: Column) -> Column:
+    """An array of arrays of texts as a whole file, each line ending in a line feed."""
+    return F.concat(F.array_join(F.transform(lines, csv_line), "\n"), F.lit("\n"))

@@ -1,9 +1,10 @@
 """The merged CSV as the legacy tooling wrote it, for consumers that depend on its faults.
 
-Besides the text rules in ``functions.legacy``, that tooling inferred each column's type anew for every file:
+That tooling handled one series, so each series gets an export of its own. Its columns stand in the order in which the
+races first have them. Besides the text rules in ``functions.legacy``, it inferred column types anew for every file:
 
 - One blank makes a column of integers floats, so ``4`` is written ``4.0``, and 25 points become ``25.0`` and then 250.
-- A column that is float in one race of a series, and text in none, is float in all of them.
+- A column that is float or absent in one race of a series, and text in none, is float in all of them.
 - Markers such as ``n/a`` count as blank, a blank position is written ``nan``, and blank car numbers match each other.
 - Laps are stored in eight bits, so 200 becomes -56.
 - Times are sums of binary floats, and are written with their rounding error.
@@ -13,27 +14,21 @@ Where that tooling would have aborted, say on a blank lap count, the row is kept
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE
 from lapledger.functions.cells import clean_position
-from lapledger.functions.headers import (
-    RESULT_HEADERS,
-    cell,
-    labelled_cells,
-    other_indexes,
-    result_indexes,
-    unknown_cells,
-)
+from lapledger.functions.csv_text import csv_line
+from lapledger.functions.headers import RESULT_HEADERS, cell
 from lapledger.functions.legacy import legacy_finish, legacy_points
 from lapledger.functions.numbers import SIGNED_INTEGER, whole_number
 from lapledger.functions.sharing import with_computed
 from lapledger.operators.groups import Groups, with_totals
-from lapledger.operators.joins import join_large, lookup
+from lapledger.operators.joins import join_large, lookup, union_all
 from lapledger.plans.archive.contents import SUMMARY_HEADERS, inferred_type
 from lapledger.plans.cleaning.car_numbers import apply_overrides
-from lapledger.plans.merging import export
+from lapledger.plans.merging.export import with_line_numbers
 from lapledger.workspace import materialize
 
 # The texts that pandas reads as missing values by default.
@@ -41,12 +36,15 @@ MISSING_MARKERS = [
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 ]
-LINE_ORDER = [*RACE, "first_of_number", "summary_idx", "row_idx"]
+# The page headers that were renamed or left out.
+_RENAMED = {"Pos.": "Position", "Laps 1": "Laps", "Pts.": "Points"}
+_DROPPED = ["No.", "Start"]
+
+_LINE_ORDER = [*RACE, "first_of_number", "summary_idx", "row_idx"]
 
 # On either side, the rows of a race are those of one file.
 _FILES = Groups(RACE, hot=False)
 _NO_NUMBER = -1
-_INFERRED_NUMBER_COLUMNS = ["n_pitstops", "median_pit_seconds", "driver_number", "grid"]
 
 
 def _float_text(number: Column) -> Column:
@@ -78,24 +76,43 @@ def _retyped(parsed: DataFrame) -> DataFrame:
 
 
 def _rows(files: DataFrame, index: str, fields: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per record, with its place as ``index``, each field's text, and its type as ``{field}_type``."""
-    headers = F.col("headers")
-    return (
-        files.withColumns({f"{name}_type": cell(headers, F.col("types"), *aliases) for name, aliases in fields.items()})
-        .selectExpr("*", f"posexplode(records) AS ({index}, record)")
-        .withColumns({name: cell(headers, F.col("record"), *aliases) for name, aliases in fields.items()})
-    )
+    """One row per record, with its place as ``index`` and the text of each of the ``fields``."""
+    texts = {name: cell(F.col("headers"), F.col("record"), *aliases) for name, aliases in fields.items()}
+    return files.selectExpr("*", f"posexplode(records) AS ({index}, record)").withColumns(texts)
+
+
+def _cell(header: Column, value: Column, data_type: Column) -> Column:
+    return F.struct(header.alias("header"), value.cast("string").alias("value"), data_type.alias("type"))
+
+
+def _cells(cleaned: Mapping[str, tuple[Column, str | None]]) -> Column:
+    """A record's cells in the order of its file. Those under ``cleaned`` headers get that value, and type if any."""
+
+    def published(header: Column, index: Column) -> Column:
+        n_earlier = F.size(F.filter(F.slice("headers", 1, index), lambda other: other == header))
+        unusual = F.when(header == "", F.concat_ws(" ", F.lit("Unnamed:"), index))
+        repeated = F.when(n_earlier > 0, F.concat_ws(".", header, n_earlier))
+        name = F.coalesce(unusual, repeated, *(F.when(header == old, new) for old, new in _RENAMED.items()), header)
+        return _cell(name, F.get("record", index), F.get("types", index))
+
+    def replaced(raw: Column) -> Column:
+        new_cells = (
+            F.when(raw["header"] == header, _cell(raw["header"], value, F.lit(new_type) if new_type else raw["type"]))
+            for header, (value, new_type) in cleaned.items()
+        )
+        return F.coalesce(*new_cells, raw)
+
+    return F.transform(F.filter(F.transform("headers", published), lambda raw: ~raw["header"].isin(_DROPPED)), replaced)
 
 
 def _summaries(files: DataFrame, overrides: DataFrame) -> DataFrame:
-    rows = _rows(files, "summary_idx", {name: [header] for name, header in SUMMARY_HEADERS.items()})
-    numbered = (
-        rows.where("driver_number_type IS NOT NULL")
-        .withColumn("driver_number", whole_number(F.col("driver_number")))
-        .drop("source", "headers", "types", "records", "record")
-    )
-    cars = apply_overrides(numbered, overrides).withColumns(
-        {"car": F.coalesce("driver_number", F.lit(_NO_NUMBER)), "driver_number": F.col("driver_number").cast("string")}
+    fields = {name: [header] for name, header in SUMMARY_HEADERS.items()}
+    rows = _rows(files.where(F.array_contains("headers", "DriverNumber")), "summary_idx", fields)
+    cars = apply_overrides(rows.withColumn("driver_number", whole_number(F.col("driver_number"))), overrides).select(
+        *RACE,
+        "summary_idx",
+        F.coalesce("driver_number", F.lit(_NO_NUMBER)).alias("car"),
+        _cells({"DriverNumber": (F.col("driver_number"), None)}).alias("summary_cells"),
     )
     # Lines follow the summary file, except that those of one car number stand together.
     return with_totals(cars, _FILES.divided_by("car"), first_of_number=F.min("summary_idx"))
@@ -115,45 +132,60 @@ def _with_time_text(rows: DataFrame) -> DataFrame:
 
 
 def _classifications(files: DataFrame) -> DataFrame:
-    headers = F.col("headers")
-    rows = (
-        _rows(files.withColumn("others", other_indexes(headers, result_indexes(headers))), "row_idx", RESULT_HEADERS)
-        .where("car_no_type IS NOT NULL")
-        .withColumns(
-            {
-                "car": F.coalesce(whole_number(F.col("car_no")), F.lit(_NO_NUMBER)),
-                "position": F.coalesce(clean_position(F.col("pos")), F.lit("nan")),
-                "laps": (F.pmod(whole_number(F.col("laps")) + 128, F.lit(256)) - 128).cast("string"),
-                "points": legacy_points(F.col("points")).cast("string"),
-                "unknown_cells": unknown_cells(labelled_cells(headers, F.col("record"), F.col("others"))),
-            }
+    rows = _rows(files.where(F.array_contains("headers", "No.")), "row_idx", RESULT_HEADERS)
+    timed = _with_time_text(rows.withColumn("position", F.coalesce(clean_position(F.col("pos")), F.lit("nan"))))
+    cleaned = {
+        "Position": (F.col("position"), "text"),
+        "Laps": (F.pmod(whole_number(F.col("laps")) + 128, F.lit(256)) - 128, "text"),
+        "Time/Retired": (F.col("time_retired"), "text"),
+        "Points": (legacy_points(F.col("points")), "text"),
+    }
+    car = F.coalesce(whole_number(F.col("car_no")), F.lit(_NO_NUMBER))
+    return timed.select(*RACE, "row_idx", car.alias("car"), _cells(cleaned).alias("result_cells"))
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each series' ``columns`` by first appearance, and whether uniting its races turned their integers to floats."""
+    races = lines.groupBy(RACE).agg(F.first("cells").alias("cells"))
+    n_races = races.groupBy("series").agg(F.count("*").alias("n_races"))
+    return (
+        races.selectExpr(*RACE, "posexplode(cells) AS (place, cell)")
+        .groupBy("series", "cell.header")
+        .agg(
+            F.expr("min(struct(season, round, place)) AS first_seen"),
+            F.expr("count_if(cell.type = 'integer') AS n_integer"),
+            F.expr("bool_or(cell.type = 'text') AS has_text"),
         )
+        .join(n_races, "series")
+        .groupBy("series")
+        .agg(F.expr("collect_list(struct(first_seen, header, n_integer < n_races AND NOT has_text AS floats)) AS columns"))
+        .withColumn("columns", F.array_sort("columns"))
     )
-    return _with_time_text(rows.drop("source", "headers", "types", "records", "record"))
-
 
-def _with_floats_spread(lines: DataFrame) -> DataFrame:
-    """Write a column's integers as floats in each series where uniting the races would have converted them."""
-    floats = lines.groupBy("series").agg(
-        *(
-            F.expr(f"bool_or(NOT ({name}_type <=> 'integer')) AND NOT bool_or({name}_type <=> 'text') AS {name}_floats")
-            for name in _INFERRED_NUMBER_COLUMNS
-        )
-    )
 
-    def spread(name: str) -> Column:
-        text = F.col(name)
-        converted = F.expr(f"{name}_floats OR {name}_type = 'float'") & text.rlike(SIGNED_INTEGER)
-        return F.when(converted, F.concat(text, F.lit(".0"))).otherwise(text)
+def _field(column: Column) -> Column:
+    found = F.get("cells", (F.array_position("cells.header", column["header"]) - 1).cast("int"))
+    converted = (column["floats"] | (found["type"] == "float")) & found["value"].rlike(SIGNED_INTEGER)
+    return F.when(converted, F.concat(found["value"], F.lit(".0"))).otherwise(found["value"])
 
-    return lookup(lines, floats, ["series"]).withColumns({name: spread(name) for name in _INFERRED_NUMBER_COLUMNS})
 
+def publish(parsed: DataFrame, overrides: DataFrame, path: str) -> None:
+    """Export the parsed paired files to a folder ``series=...`` per series.
 
-def legacy_lines(parsed: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The merged rows of the parsed chosen files, with every published field as text. Sort them by ``LINE_ORDER``."""
+    The files of a folder, joined in the order of their names, are that series' CSV. Only the first has the header.
+    """
     files = _retyped(parsed)
     summaries = _summaries(files.where("source = 'API'"), overrides)
     joined = join_large(summaries, _classifications(files.where("source = 'WIKI'")), [*RACE, "car"])
-    columns = [*LINE_ORDER, *export.RESULT_HEADERS, "unknown_cells"]
-    lines = materialize(joined.select(*columns, *(f"{name}_type" for name in _INFERRED_NUMBER_COLUMNS)))
-    return _with_floats_spread(lines).select(columns)
+    keys = (_cell(F.lit(header), F.col(name), F.lit("text")) for header, name in [("Season", "season"), ("RaceNumber", "round")])
+    lines = materialize(joined.select(*_LINE_ORDER, F.concat("summary_cells", "result_cells", F.array(*keys)).alias("cells")))
+    layouts = materialize(_layouts(lines))
+    records = lookup(lines, layouts, ["series"]).select(*_LINE_ORDER, F.transform("columns", _field).alias("fields"))
+    in_order = union_all(records, layouts.select("series", F.col("columns.header").alias("fields"))).orderBy(_LINE_ORDER)
+    in_order.select("series", csv_line(F.col("fields"))).write.partitionBy("series").mode("overwrite").text(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of the exports, with its ``series`` and its ``line_no``. The header is line 1."""
+    lines = spark.read.schema("line string, series string").text(path, lineSep="\n")
+    return with_line_numbers(lines).select("series", "line_no", "line")

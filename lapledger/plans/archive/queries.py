@@ -1,5 +1,7 @@
 """Entry points over a data folder of per-race CSV files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,16 +70,18 @@ def merge_sources(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return saved.merged.select(MERGED_COLUMNS)
 
 
-def merged_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merged_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, extra_headers: Sequence[str] = ()
+) -> DataFrame:
     """Publish the merged table as ordered CSV in the layout that analysts expect, and read it back."""
-    merged = stage.merge_files(_files(spark, data_dir), _overrides(spark, data_dir))
-    published = export.publish_merged(materialize(merged), output_dir or new_folder(spark, "merged_csv_export"))
-    return export.read_numbered(published)
+    merged = materialize(stage.merge_files(_files(spark, data_dir), _overrides(spark, data_dir)))
+    output_dir = output_dir or new_folder(spark, "merged_csv_export")
+    return export.read_numbered(export.publish_merged(merged, output_dir, extra_headers))
 
 
 def merge_sources_legacy_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the merged CSV field for field as the legacy tooling wrote it, and read it back as text."""
+    """Publish each series' merged CSV field for field as the legacy tooling wrote it, and read the lines back."""
+    path = f"{output_dir or new_folder(spark, 'merge_sources_legacy_export')}/legacy_merged_csv"
     parsed = contents.parse_files(catalog.paired_files(_files(spark, data_dir)))
-    lines = legacy_export.legacy_lines(parsed, _overrides(spark, data_dir))
-    output_dir = output_dir or new_folder(spark, "merge_sources_legacy_export")
-    return export.read_numbered(export.publish(lines, legacy_export.LINE_ORDER, f"{output_dir}/legacy_merged_csv"))
+    legacy_export.publish(parsed, _overrides(spark, data_dir), path)
+    return legacy_export.read_lines(spark, path)

@@ -1,9 +1,8 @@
 """Publishes a merged table as ordered CSV in the layout that analysts use."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE_DRIVER
@@ -11,7 +10,7 @@ from lapledger.operators.groups import Groups
 from lapledger.operators.ordered import Ordering, sum_before, with_running
 from lapledger.sources.csv_tables import CsvTable
 
-# The published header of each column. Columns for unknown page headers stand between the two groups.
+# The published header of each column. The cells under unknown page headers stand between the two groups.
 RESULT_HEADERS = {
     "driver_id": "DriverId",
     "n_pitstops": "NPitstops",
@@ -29,70 +28,46 @@ RACE_HEADERS = {"season": "Season", "round": "RaceNumber", "series": "Series"}
 REMAINDER_HEADER = "OtherCells"
 
 EXPORT_ORDER = [*RACE_DRIVER, "row_idx", "n_pitstops", "median_pit_seconds"]
-MAX_EXTRA_COLUMNS = 100
 
 
-class _ExtraColumn(NamedTuple):
-    header: str
-    value: Column
+def publish_merged(merged: DataFrame, output_dir: str, extra_headers: Sequence[str] = ()) -> CsvTable:
+    """Write a stored merged table, sorted across as many files as it takes. The header never depends on the data.
 
-
-def _extra_columns(rows: DataFrame, limit: int) -> list[_ExtraColumn]:
-    """A column for each of the ``limit`` commonest unknown headers.
-
-    The cells under any other header, or under one that is already taken, go to one further column as JSON.
-    """
-    counts = rows.select(F.explode("unknown_cells.header").alias("header")).groupBy("header").count()
-    common = [row.header for row in counts.orderBy(F.desc("count"), "header").take(limit + 1)]
-
-    taken = {header.lower() for header in ["", REMAINDER_HEADER, *RESULT_HEADERS.values(), *RACE_HEADERS.values()]}
-    own = []
-    for header in common[:limit]:
-        if header.lower() not in taken:
-            taken.add(header.lower())
-            own.append(header)
-
-    def under(header: str) -> Column:
-        return F.get("unknown_cells.value", (F.array_position("unknown_cells.header", header) - 1).cast("int"))
-
-    columns = [_ExtraColumn(header, under(header)) for header in own]
-    if len(own) < len(common):
-        remainder = F.filter("unknown_cells", lambda cell: ~cell["header"].isin(own))
-        columns.append(_ExtraColumn(REMAINDER_HEADER, F.when(F.size(remainder) > 0, F.to_json(remainder))))
-    return columns
-
-
-def publish(rows: DataFrame, order: Sequence[str], path: str, max_extra_columns: int = MAX_EXTRA_COLUMNS) -> CsvTable:
-    """Write ``rows``, which have the published columns and ``unknown_cells``, sorted across as many files as it takes.
-
-    ``rows`` is read more than once, so it should be a stored table.
+    ``Time/Retired`` holds the finish time to three decimals, or else the status. Each of the ``extra_headers`` gets a
+    column for the leftmost cell under it, and ``OtherCells`` holds all other cells under unknown headers as JSON.
     """
-    extras = _extra_columns(rows, max_extra_columns)
-    lines = rows.orderBy(*map(F.asc_nulls_last, order)).select(
-        *RESULT_HEADERS, *(extra.value.alias(f"extra_{place}") for place, extra in enumerate(extras)), *RACE_HEADERS
-    )
-    headers = [*RESULT_HEADERS.values(), *(extra.header for extra in extras), *RACE_HEADERS.values()]
+    headers = [*RESULT_HEADERS.values(), *extra_headers, REMAINDER_HEADER, *RACE_HEADERS.values()]
+    if len({header.lower() for header in headers} - {""}) < len(headers):
+        raise ValueError(f"Extra headers must not be blank, repeated or among the usual ones: {list(extra_headers)}")
+    cells = F.col("unknown_cells")
+    places = [(F.array_position(cells["header"], header) - 1).cast("int") for header in extra_headers]
+    remainder = F.filter(cells, lambda _, place: ~place.isin(places)) if places else cells
+    extras = {f"extra_{number}": F.get(cells["value"], place) for number, place in enumerate(places)}
+    texts = {
+        "time_retired": F.expr("coalesce(string(CAST(finish_seconds AS decimal(16,3))), finish_status)"),
+        "remainder": F.when(F.size(remainder) > 0, F.to_json(remainder)),
+    }
+    in_order = merged.orderBy(*map(F.asc_nulls_last, EXPORT_ORDER))
+    lines = in_order.withColumns(texts | extras).select(*RESULT_HEADERS, *extras, "remainder", *RACE_HEADERS)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in lines.dtypes)
-    table = CsvTable(rows.sparkSession, path, schema, headers)
+    table = CsvTable(merged.sparkSession, f"{output_dir}/merged_csv", schema, headers)
     table.replace(lines)
     return table
 
 
-def publish_merged(merged: DataFrame, output_dir: str) -> CsvTable:
-    """Publish a stored merged table. ``Time/Retired`` holds the finish time to three decimals, or else the status."""
-    time_retired = F.expr("coalesce(string(CAST(finish_seconds AS decimal(16,3))), finish_status)")
-    return publish(merged.withColumn("time_retired", time_retired), EXPORT_ORDER, f"{output_dir}/merged_csv")
-
-
-def read_numbered(table: CsvTable) -> DataFrame:
-    """The published columns of an export, with ``line_no`` counting its records from 1 as they lie in the files."""
-    # One task reads a file from top to bottom, so the generated ids rise along it.
-    records = table.read().selectExpr(
+def with_line_numbers(records: DataFrame) -> DataFrame:
+    """To records straight from text files, add ``line_no``, which counts those of each folder from 1 as they lie."""
+    # One task reads a part of a file from top to bottom, so the generated ids rise along it.
+    placed = records.selectExpr(
         "*",
         "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS folder",
-        "_metadata.file_name AS file",
+        "struct(_metadata.file_name, _metadata.file_block_start) AS part",
         "monotonically_increasing_id() AS place",
     )
-    ordering = Ordering(Groups(["folder"]), ["file", "place"], [F.col("file")])
-    numbered = with_running(records, ordering, n_before=sum_before(F.lit(1)))
-    return numbered.selectExpr("n_before + 1 AS line_no", *RESULT_HEADERS, *RACE_HEADERS)
+    ordering = Ordering(Groups(["folder"]), ["part", "place"], [F.col("part")])
+    return with_running(placed, ordering, n_before=sum_before(F.lit(1))).withColumn("line_no", F.col("n_before") + 1)
+
+
+def read_numbered(table: CsvTable) -> DataFrame:
+    """The published columns of an export, with ``line_no`` counting its records from 1 as they lie in the files."""
+    return with_line_numbers(table.read()).select("line_no", *RESULT_HEADERS, *RACE_HEADERS)

@@ -3,29 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE, RACE_CAR, RACE_DRIVER
+from lapledger.domain import RACE, RACE_CAR, RACE_SCHEMA
 from lapledger.functions.headers import unknown_cells
 from lapledger.operators.groups import Groups
 from lapledger.operators.joins import join_large
 from lapledger.plans.cleaning.car_numbers import apply_overrides
 from lapledger.plans.cleaning.results import clean_races
 
-MERGED_COLUMNS = [
-    *RACE_DRIVER,
-    "row_idx",
-    "driver_number",
-    "n_pitstops",
-    "median_pit_seconds",
-    "position",
-    "driver",
-    "constructor",
-    "laps",
-    "finish_kind",
-    "finish_seconds",
-    "finish_status",
-    "grid",
-    "points",
-]
+MERGED_SCHEMA = (
+    f"{RACE_SCHEMA}, driver_id string, row_idx int, driver_number int, n_pitstops bigint, median_pit_seconds double, "
+    "position string, driver string, constructor string, laps int, finish_kind string, finish_seconds double, "
+    "finish_status string, grid string, points decimal(6,2)"
+)
+MERGED_COLUMNS = [column.split()[0] for column in MERGED_SCHEMA.split(", ")]
 
 
 def merge_races(summaries: DataFrame, records: DataFrame, overrides: DataFrame) -> DataFrame:

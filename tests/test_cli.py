@@ -52,7 +52,7 @@ def test_a_folder_of_files_is_merged(spark, tmp_path):
 
     output = tmp_path / "output"
     main(["merge-folder", f"{tmp_path}/data", str(output), "--series", "gt", "--overrides", f"{tmp_path}/rules.csv"])
-    assert lines_in(output / "merged_csv")[1:] == ["ann,2,42.0,1,1,,,58,5127.325,,25.00,2022,1,gt"]
+    assert lines_in(output / "merged_csv")[1:] == ["ann,2,42.0,1,1,,,58,5127.325,,25.00,,2022,1,gt"]
     assert_rows(spark.read.parquet(f"{output}/unpaired_files"), [("gt", 2012, 1, "WIKI", "WIKI_1_2012_Alpha.csv")])
     assert_rows(spark.read.parquet(f"{output}/file_quarantine").select("reason"), [("no_records",)])
 

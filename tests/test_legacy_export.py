@@ -24,24 +24,30 @@ FILES = {
         ",,Dee,n/a,9,+1 Lap,4,4,",
     ],
     "gt/2022/API_10_2022.csv": [SUMMARY_HEADER, "bo,1,22.1,16"],
-    "gt/2022/WIKI_10_Omega.csv": [RESULT_HEADER, "1,16,Bo,Blue,30,25:27.325,07,26 1"],
+    "gt/2022/WIKI_10_Omega.csv": [f"Stops,{RESULT_HEADER}", "2,1,16,Bo,Blue,30,25:27.325,07,26 1"],
     "kart/2022/API_1_2022.csv": [SUMMARY_HEADER, "ann,1,9.5,7"],
-    "kart/2022/WIKI_1_Hall.csv": [RESULT_HEADER, "1,7,Ann,Red,,3:27.071,PL,12.5"],
+    "kart/2022/WIKI_1_Hall.csv": ["No.,Pos.,Driver,Laps,Grid,Time/Retired,Points,Driver,", "7,1,Ann,,PL,3:27.071,12.5,B,4"],
+}
+LINES = {
+    "gt": [
+        f"{SUMMARY_HEADER},Position,Driver,Constructor,Laps,Time/Retired,Grid,Points,Season,RaceNumber,Stops",
+        "ann,2,42.0,1.0,1,Ann,Red,-56,5127.325,2,250,2022,2,",
+        f'bo,2,23.5,16.0,2,Bo,"Blue, Inc",58,{5127.325 + 5.7},1,180,2022,2,',
+        f'eli,3,21.0,16.0,2,Bo,"Blue, Inc",58,{5127.325 + 5.7},1,180,2022,2,',
+        f"cy,1,,44.0,3,Cy,Red,57,{5127.325 + 5.7},3,0,2022,2,",
+        "dee,1,20.0,,nan,Dee,,9,1Lap,4,0,2022,2,",
+        "bo,1,22.1,16.0,1,Bo,Blue,30,7527.325,7,26,2022,10,2.0",
+    ],
+    "kart": [
+        f"{SUMMARY_HEADER},Position,Driver,Laps,Grid,Time/Retired,Points,Driver.1,Unnamed: 8,Season,RaceNumber",
+        "ann,1,9.5,7,1,Ann,,PL,207.071,125,B,4,2022,1",
+    ],
 }
-LINES = [
-    "ann,2,42.0,1.0,1,Ann,Red,-56,5127.325,2,250,2022,2,gt",
-    f'bo,2,23.5,16.0,2,Bo,"Blue, Inc",58,{5127.325 + 5.7},1,180,2022,2,gt',
-    f'eli,3,21.0,16.0,2,Bo,"Blue, Inc",58,{5127.325 + 5.7},1,180,2022,2,gt',
-    f"cy,1,,44.0,3,Cy,Red,57,{5127.325 + 5.7},3,0,2022,2,gt",
-    "dee,1,20.0,,nan,Dee,,9,1Lap,4,0,2022,2,gt",
-    "bo,1,22.1,16.0,1,Bo,Blue,30,7527.325,7,26,2022,10,gt",
-    "ann,1,9.5,7,1,Ann,Red,,207.071,PL,125,2022,1,kart",
-]
 
 
 def test_the_legacy_faults_are_reproduced(spark, tmp_path):
     files = [(f"data/{name}", at(), "\n".join(lines)) for name, lines in FILES.items()]
     data_dir = write_data_dir(tmp_path, data_files=files, number_overrides=OVERRIDES)
     read_back = merge_sources_legacy_export(spark, data_dir, f"{tmp_path}/output")
-    assert lines_in(tmp_path / "output/legacy_merged_csv")[1:] == LINES
-    assert_rows(read_back.select("line_no", "driver_id"), enumerate((line.split(",")[0] for line in LINES), start=1))
+    assert {series: lines_in(tmp_path / f"output/legacy_merged_csv/series={series}") for series in LINES} == LINES
+    assert_rows(read_back, [(series, *line) for series, lines in LINES.items() for line in enumerate(lines, start=1)])

@@ -4,11 +4,9 @@ import csv
 import json
 
 from lapledger.plans.analysis.standings import standings_by_round
-from lapledger.plans.archive.stage import merge_files
+from lapledger.plans.archive.queries import merged_csv_export
 from lapledger.plans.cleaning.results import with_typed_cells
-from lapledger.plans.merging import export
 from lapledger.sources.tables import read_table
-from lapledger.workspace import materialize
 from tests.support.checks import assert_rows, lines_in
 from tests.support.tables import at, sql_rows, write_data_dir
 
@@ -18,16 +16,14 @@ def test_standings_carry_over_from_block_to_block(spark, awkward_dir):
     assert_rows(standings_by_round(typed, rounds_per_block=2), sql_rows(awkward_dir, "standings_progression"))
 
 
-def test_unknown_cells_without_a_column_of_their_own_are_exported_as_json(spark, tmp_path):
-    files = [
-        ("data/gt/2022/API_1_a.csv", at(), "DriverId,DriverNumber\nann,1\nbo,2"),
-        ("data/gt/2022/WIKI_1_a.csv", at(), "No.,Tyres,Fuel,Season\n1,Soft,Low,Wet\n2,Hard,,"),
-    ]
-    data_dir = write_data_dir(tmp_path, data_files=files)
-    merged = merge_files(read_table(spark, data_dir, "data_files"), read_table(spark, data_dir, "number_overrides"))
-    lines = materialize(merged.withColumnRenamed("finish_status", "time_retired"))
-    export.publish(lines, export.EXPORT_ORDER, f"{tmp_path}/export", max_extra_columns=1)
+def test_the_export_has_the_named_columns_however_many_unknown_headers_there_are(spark, tmp_path):
+    notes = [f"Note {number}" for number in range(150)]
+    page = f"No.,Tyres,Season,Tyres,{','.join(notes)}\n1,Soft,Wet,Worn{',x' * 150}\n2,Hard"
+    files = [("data/gt/2022/API_1_a.csv", at(), "DriverId,DriverNumber\nann,1\nbo,2"), ("data/gt/2022/WIKI_1_a.csv", at(), page)]
+    merged_csv_export(spark, write_data_dir(tmp_path, data_files=files), str(tmp_path), ["Fuel", "Tyres"])
 
-    ann, bo = csv.DictReader(lines_in(tmp_path / "export"))
-    assert (ann["Tyres"], ann["Season"], bo["Tyres"], bo["OtherCells"]) == ("Soft", "2022", "Hard", "")
-    assert json.loads(ann["OtherCells"]) == [{"header": "Fuel", "value": "Low"}, {"header": "Season", "value": "Wet"}]
+    ann, bo = csv.DictReader(dict.fromkeys(lines_in(tmp_path / "merged_csv")))
+    assert list(ann)[10:] == ["Points", "Fuel", "Tyres", "OtherCells", "Season", "RaceNumber", "Series"]
+    assert (ann["Tyres"], ann["Fuel"], ann["Season"], bo["Tyres"], bo["OtherCells"]) == ("Soft", "", "2022", "Hard", "")
+    others = [("Season", "Wet"), ("Tyres", "Worn"), *((note, "x") for note in notes)]
+    assert [tuple(cell.values()) for cell in json.loads(ann["OtherCells"])] == others
