@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.catalog import all_queries
-from lapledger.domain import RESULT_SEASONS, STOP_SEASONS
+from lapledger.domain import RACE_SCHEMA, RESULT_SEASONS, STOP_SEASONS
 from lapledger.functions.urls import DEFAULT_SITES, Sites
 from lapledger.plans.archive.stage import merge_folder
 from lapledger.plans.merging.export import publish_merged
@@ -30,6 +30,12 @@ def season_list(text: str) -> list[int]:
     return sorted(seasons)
 
 
+def race_key(text: str) -> tuple[str, int, int]:
+    """``gt/2022/3`` as a series, a season and a round."""
+    series, season, race = text.split("/")
+    return series, int(season), int(race)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
@@ -42,15 +48,19 @@ def _print_sizes(**tables: DataFrame) -> None:
 def _run(options: argparse.Namespace) -> None:
     sites = Sites(options.wiki_root, options.index_title, options.api_root, options.wiki_series)
     seasons = options.result_seasons, options.stop_seasons
-    run = FullRun(_session(options), options.data_dir, options.output_dir, *seasons, sites)
-    _print_sizes(**vars(run.resume() if options.resume else run.start()))
+    run = FullRun(_session(options), options.data_dir, options.output_dir, *seasons, sites, options.extra_header)
+    if options.race:
+        result = run.rerun(run.spark.createDataFrame(options.race, RACE_SCHEMA), options.load_no)
+    else:
+        result = run.resume() if options.resume else run.start()
+    _print_sizes(**vars(result))
 
 
 def _merge_folder(options: argparse.Namespace) -> None:
     spark = _session(options)
     files = read_data_folder(spark, options.folder, options.series)
     saved = merge_folder(files, read_overrides(spark, options.overrides), options.output_dir)
-    publish_merged(saved.merged, options.output_dir)
+    publish_merged(saved.merged, options.output_dir, options.extra_header)
     _print_sizes(**vars(saved))
 
 
@@ -76,7 +86,10 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run all stages, from stored pages and responses to the merged table")
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("output_dir")
-    run.add_argument("--resume", action="store_true", help="skip the stages that are finished in output_dir")
+    extent = run.add_mutually_exclusive_group()
+    extent.add_argument("--resume", action="store_true", help="skip the stages that are finished in output_dir")
+    extent.add_argument("--race", type=race_key, action="append", help="recompute only this series/season/round")
+    run.add_argument("--load-no", type=int, default=2, help="marks the rows that --race writes")
     run.add_argument("--result-seasons", type=season_list, default=RESULT_SEASONS, help="such as 2012-2023")
     run.add_argument("--stop-seasons", type=season_list, default=STOP_SEASONS, help="such as 2019,2021-2023")
     run.add_argument("--wiki-root", default=DEFAULT_SITES.wiki_root, help="how the pages' addresses begin")
@@ -91,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("--series", help="the series, if the folder holds just its {season}/ folders")
     folder.add_argument("--overrides", help="a CSV file of car number corrections")
     folder.set_defaults(command=_merge_folder)
+    for exporting in (run, folder):
+        exporting.add_argument("--extra-header", action="append", default=[], help="export this page column by name")
 
     query = commands.add_parser("query", help="run one job by name")
     query.add_argument("name", choices=all_queries(), metavar="name")

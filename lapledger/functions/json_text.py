@@ -1,27 +1,37 @@
 """Strict parsing of JSON bodies."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapledger.functions.sharing import evaluate_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# A name that no body can contain, since it is drawn after the bodies were stored.
+_MARKER = f"end_{uuid.uuid4().hex}"
 
 
 def parse_object(text: Column, schema: str) -> Column:
-    """The JSON object in ``text`` as the struct type ``schema``, or null unless the whole text is one valid object.
+    """The JSON object in ``text`` as a struct with the fields of ``schema``, or null unless the text is one valid object.
 
-    A field that is missing or of another type is null. On its own, ``from_json`` returns the first part of a body that
-    was cut off and ignores text after the object. So the body is wrapped in an object whose last field the parser
-    reaches only if the body ended properly.
+    A field or an element that is missing or of another type is null. On its own, ``from_json`` returns the first part
+    of a body that was cut off, and ignores text after the object. So the body is put into an array, whose second
+    element is the end marker only if the body was one whole value.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"ended":true}'))
-    syntax_only = F.from_json(wrapped, "ended boolean", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    untyped = F.from_json(wrapped, f"{_MARKER} array<struct<{_MARKER}: boolean>>", _STRICT)
+    # One element of another type makes from_json drop its whole array, whereas a variant is cast element by element.
+    by_element = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{schema}>")
+
+    def is_whole(parsed: Column) -> Column:
+        return F.get(parsed[_MARKER], 1)[_MARKER] & F.get(parsed[_MARKER], 0).isNotNull()
 
     def checked(parsed: Column) -> Column:
-        # A fault is either bad syntax or a field of another type. Only then is a second pass needed to tell which.
-        ended = F.when(parsed["fault"].isNull(), parsed["ended"]).otherwise(syntax_only["ended"])
-        no_fields = F.from_json(F.lit("{}"), schema)
-        return F.when(ended & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.coalesce(parsed["body"], no_fields))
+        # A fault is either bad syntax or a value of another type. Only then are further passes needed.
+        body = F.get(parsed[_MARKER], 0).dropFields(_MARKER)
+        despite_fault = F.when(is_whole(untyped), F.coalesce(by_element, body, F.from_json(F.lit("{}"), schema)))
+        return F.when(parsed["fault"].isNull(), F.when(is_whole(parsed), body)).otherwise(despite_fault)
 
-    return evaluate_once(F.from_json(wrapped, f"body {schema}, ended boolean, fault string", _STRICT), checked)
+    typed = f"{_MARKER} array<struct<{schema}, {_MARKER}: boolean>>, fault string"
+    return evaluate_once(F.from_json(wrapped, typed, _STRICT), checked)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RESULT_SEASONS, SEASON
@@ -16,21 +16,38 @@ from lapledger.operators.joins import join_large, union_all
 from lapledger.operators.picks import earliest
 from lapledger.plans.crawl import tables
 from lapledger.plans.fetches.log import SUCCEEDED, current, current_or_last_failure
+from lapledger.sources.race_folders import in_scope
 from lapledger.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Crawl:
-    """What a crawl found: its ``index_pages`` and the ``reports`` they link to, one row per URL each."""
+    """What a crawl found: its ``index_pages`` and the ``reports`` they link to, one row per URL each.
+
+    If it was made for chosen ``races``, it has only their reports.
+    """
 
     index_pages: DataFrame
     reports: DataFrame
+    races: DataFrame | None = None
+
+    @property
+    def scope(self) -> DataFrame:
+        """What the crawl covered: its chosen races, or else every season whose index page it looked at."""
+        return self.index_pages.select(SEASON) if self.races is None else self.races
 
     @property
     def classifications(self) -> DataFrame:
         """The reports that hold a classification."""
         return self.reports.where("reason IS NULL").drop("reason")
 
+    @property
+    def race_pages(self) -> DataFrame:
+        """The ``classifications``. Of a race's pages, the one with the greatest name and then URL is ``chosen``."""
+        # A race has a page per index table at most.
+        rank = F.row_number().over(Window.partitionBy(RACE).orderBy(F.desc("race"), F.desc("url")))
+        return self.classifications.withColumn("chosen", rank == 1)
+
 
 def _stored_pages(fetches: DataFrame) -> DataFrame:
     """One row per URL. Error pages are blanked, so that they are neither shuffled nor parsed."""
@@ -76,16 +93,27 @@ def report_links(indexes: DataFrame) -> DataFrame:
     return _index_rows(indexes).where("href IS NOT NULL").select("index_url", "table_idx", *RACE, url.alias("url"))
 
 
-def crawl(fetches: DataFrame, seasons: Sequence[int] = RESULT_SEASONS, sites: Sites = DEFAULT_SITES) -> Crawl:
-    """Visit each linked URL once, for the first race that links to it. Pages that nothing links to are not parsed."""
+def crawl(
+    fetches: DataFrame,
+    seasons: Sequence[int] = RESULT_SEASONS,
+    sites: Sites = DEFAULT_SITES,
+    races: DataFrame | None = None,
+) -> Crawl:
+    """Visit each linked URL once, for the first race that links to it, if that is among the ``races``.
+
+    No other report is parsed.
+    """
     indexes = materialize(index_pages(fetches, seasons, sites))
     visits = earliest(report_links(indexes).select("url", *RACE), ["url"], RACE)
+    if races is not None:
+        visits = materialize(in_scope(visits, races))
+        fetches = fetches.join(visits, "url", "semi")
     pages = join_large(visits, _stored_pages(fetches).select("url", "is_current", "html"), ["url"], "left")
     reason = "CASE WHEN is_current IS NULL THEN 'not_stored' WHEN NOT is_current THEN 'bad_status' ELSE reason END"
     reports = tables.with_classification(pages).selectExpr(
         *RACE, "substring_index(url, '/', -1) AS race", "url", "headers", "records", f"{reason} AS reason"
     )
-    return Crawl(indexes, materialize(reports))
+    return Crawl(indexes, materialize(reports), races)
 
 
 def rejects(found: Crawl) -> DataFrame:
@@ -96,12 +124,13 @@ def rejects(found: Crawl) -> DataFrame:
     )
     unlinked_rounds = _index_rows(found.index_pages).where("href IS NULL")
     repeated_links = report_links(found.index_pages).select(link).exceptAll(found.reports.select(link))
-    return union_all(
+    every_reject = union_all(
         found.reports.where("reason IS NOT NULL").select(*link, "reason"),
         repeated_links.selectExpr("*", "'repeated_link' AS reason"),
         unlinked_rounds.selectExpr("index_url AS url", *RACE, "'no_link' AS reason"),
         unusable_indexes,
     )
+    return in_scope(every_reject, found.races)
 
 
 def link_depths(fetches: DataFrame, seasons: Sequence[int] = RESULT_SEASONS, sites: Sites = DEFAULT_SITES) -> DataFrame:

@@ -48,7 +48,8 @@ def classification_feed(
     """Publish each race's whole classification as one nested JSON item, and read the feed back."""
     output_dir = output_dir or new_folder(spark, "classification_feed")
     stage.save_feed(links.crawl(_fetches(spark, data_dir), seasons), output_dir)
-    return stage.read_feed(spark, output_dir).selectExpr(
+    items = stage.feed_folders(spark, output_dir).read()
+    return items.selectExpr(
         "url",
         "series",
         "year",
@@ -62,8 +63,9 @@ def page_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Sequence[int] = RESULT_SEASONS
 ) -> DataFrame:
     """Report every index page, index row and report link that gave no classification, with the reason."""
-    found = links.crawl(_fetches(spark, data_dir), seasons)
-    return stage.save_rejects(found, output_dir or new_folder(spark, "page_rejects"))
+    output_dir = output_dir or new_folder(spark, "page_rejects")
+    stage.save_rejects(links.crawl(_fetches(spark, data_dir), seasons), output_dir)
+    return stage.reject_folders(spark, output_dir).read()
 
 
 def header_drift(spark: SparkSession, data_dir: str, seasons: Sequence[int] = RESULT_SEASONS) -> DataFrame:

@@ -1,35 +1,51 @@
-"""The crawl stage and its saved outputs: classifications as CSV by season, their JSON feed, and the rejects."""
+"""The crawl stage and its saved outputs: classifications as CSV by season, their JSON feed, and the rejects.
+
+Each output is replaced within the scope of the crawl, and left alone outside it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.domain import RACE, RACE_SCHEMA
 from lapledger.functions.headers import LABELLED_CELLS, RESULT_FIELDS
 from lapledger.functions.sharing import with_computed
 from lapledger.plans.crawl.links import Crawl, rejects
 from lapledger.plans.crawl.tables import result_records
-from lapledger.sources.csv_tables import SeasonFolders
-from lapledger.sources.tables import save_table
+from lapledger.sources.race_folders import RaceFolders
+
+_PAGE_SCHEMA = f"{RACE_SCHEMA}, race string, url string"
+
+
+def _classification_folders(spark: SparkSession, output_dir: str) -> RaceFolders:
+    cells = ", ".join(f"{field} string" for field in [*RESULT_FIELDS, "other_cells"])
+    return RaceFolders(spark, f"{output_dir}/classifications", f"{_PAGE_SCHEMA}, row_idx int, {cells}", "csv")
 
-REJECTS_TABLE = "page_rejects"
 
-_CLASSIFICATION_SCHEMA = "series string, season int, round int, race string, url string, row_idx int, " + ", ".join(
-    f"{field} string" for field in [*RESULT_FIELDS, "other_cells"]
-)
-_FEED_SCHEMA = "series string, year int, race string, url string, table array<map<string, string>>"
+def feed_folders(spark: SparkSession, output_dir: str) -> RaceFolders:
+    """The items of the JSON feed."""
+    schema = f"{_PAGE_SCHEMA}, year int, table array<map<string, string>>"
+    return RaceFolders(spark, f"{output_dir}/classification_feed", schema, "json")
 
 
-def _classification_folders(spark: SparkSession, output_dir: str) -> SeasonFolders:
-    return SeasonFolders(spark, f"{output_dir}/classifications", _CLASSIFICATION_SCHEMA)
+def page_folders(spark: SparkSession, output_dir: str) -> RaceFolders:
+    """``Crawl.race_pages`` as the merge stage reads them: one nested row per page."""
+    schema = f"{_PAGE_SCHEMA}, chosen boolean, headers array<string>, records array<array<string>>"
+    return RaceFolders(spark, f"{output_dir}/race_pages", schema)
+
+
+def reject_folders(spark: SparkSession, output_dir: str) -> RaceFolders:
+    """The pages and links that gave no data."""
+    return RaceFolders(spark, f"{output_dir}/page_rejects", f"url string, {RACE_SCHEMA}, reason string")
 
 
 def save_classifications(found: Crawl, output_dir: str) -> None:
-    """Save the records, replacing earlier ones of the same races.
+    """Save the records as CSV.
 
     Pages differ in their columns while the files have one header, so cells outside the eight usual fields are kept as
     JSON in the last column.
     """
     records = result_records(found.classifications).withColumn("other_cells", F.to_json("other_cells"))
-    _classification_folders(records.sparkSession, output_dir).replace_races(records)
+    _classification_folders(records.sparkSession, output_dir).replace(records, found.scope)
 
 
 def read_classifications(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -43,16 +59,19 @@ def save_feed(found: Crawl, output_dir: str) -> None:
     leftmost = F.expr("transform(array_distinct(headers), name -> int(array_position(headers, name) - 1))")
     as_object = "map_from_entries(transform(leftmost, index -> struct(headers[index], record[index])))"
     items = with_computed(found.classifications, "leftmost", leftmost).selectExpr(
-        "series", "season AS year", "race", "url", f"transform(records, record -> {as_object}) AS `table`"
+        *RACE, "season AS year", "race", "url", f"transform(records, record -> {as_object}) AS `table`"
     )
-    items.write.mode("overwrite").json(f"{output_dir}/classification_feed")
+    feed_folders(items.sparkSession, output_dir).replace(items, found.scope)
+
+
+def save_race_pages(found: Crawl, output_dir: str) -> None:
+    """Save the pages for the merge stage."""
+    page_folders(found.reports.sparkSession, output_dir).replace(found.race_pages, found.scope)
 
 
-def read_feed(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The items of the saved feed."""
-    return spark.read.schema(_FEED_SCHEMA).json(f"{output_dir}/classification_feed", mode="FAILFAST")
+def save_rejects(found: Crawl, output_dir: str) -> None:
+    """Save the pages and links that gave no data."""
+    reject_folders(found.reports.sparkSession, output_dir).replace(rejects(found), found.scope)
 
 
-def save_rejects(found: Crawl, output_dir: str) -> DataFrame:
-    """Save and return the pages and links that gave no data."""
-    return save_table(rejects(found), output_dir, REJECTS_TABLE)
+ALL_OUTPUTS = (save_classifications, save_feed, save_race_pages, save_rejects)

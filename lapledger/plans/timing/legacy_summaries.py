@@ -1,4 +1,4 @@
-"""The stop summaries as the legacy tooling made them, to explain and match figures published earlier.
+"""The stop summaries beside those that the legacy tooling made, to explain and match figures published earlier.
 
 That tooling asked for one page of stops per race and a fixed number of driver pages. It also gave up on a whole race
 as soon as one of its drivers was listed without a car number.
@@ -9,25 +9,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE, SERIES_DRIVER, STOP_SEASONS
+from lapledger.domain import RACE, RACE_DRIVER, SERIES_DRIVER, STOP_SEASONS
 from lapledger.functions.urls import DEFAULT_SITES, DRIVER_OFFSETS, Sites
 from lapledger.operators.groups import Groups, with_totals
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import join_large, lookup
 from lapledger.plans.timing import payloads
-from lapledger.plans.timing.stage import parse_once, summarize_declared_rounds
+from lapledger.plans.timing.stage import of_seasons, parse_once, summarize_declared_rounds
 
+_DIFFERENCE = """CASE WHEN is_abandoned THEN 'race_abandoned'
+                      WHEN NOT (legacy_n_pitstops <=> n_pitstops) THEN 'later_stop_pages'
+                      WHEN NOT (legacy_driver_number <=> driver_number) THEN 'later_driver_pages' END"""
+_FIGURES = ["n_pitstops", "median_pit_seconds", "driver_number"]
 
-def summarize_first_pages(
-    responses: DataFrame, seasons: Sequence[int] = STOP_SEASONS, sites: Sites = DEFAULT_SITES
-) -> DataFrame:
-    """Per race and driver: stop count, median stop and car number, in the races that the legacy tooling kept."""
-    request = sites.api_keys(F.col("url"))
-    is_driver_page = (request["kind"] == "drivers") & request["page_offset"].isin(list(DRIVER_OFFSETS))
-    is_first_page = request["season"].isin(list(seasons)) & (request["page_offset"] == 0)
-    parsed = parse_once(responses.where(is_driver_page | is_first_page), payloads.KINDS, sites)
-
-    drivers = payloads.driver_numbers(parsed).withColumn("lacks_number", F.isnull("driver_number"))
-    numbered = lookup(summarize_declared_rounds(parsed), drivers, SERIES_DRIVER)
+
+def _legacy_figures(parsed: DataFrame) -> DataFrame:
+    offset = F.col("page_offset")
+    requested = parsed.where((offset == 0) | (F.col("kind") == "drivers") & offset.isin(list(DRIVER_OFFSETS)))
+    drivers = payloads.driver_numbers(requested).withColumn("lacks_number", F.isnull("driver_number"))
+    numbered = lookup(summarize_declared_rounds(requested), drivers, SERIES_DRIVER)
     # A race is a single page here, so it fits into one task.
     checked = with_totals(numbered, Groups(RACE, hot=False), n_lacking=F.count_if("lacks_number"))
-    return checked.where("n_lacking = 0").drop("lacks_number", "n_lacking")
+    figures = (f"IF(n_lacking = 0, {name}, NULL) AS legacy_{name}" for name in _FIGURES)
+    return checked.selectExpr(*RACE_DRIVER, *figures, "n_lacking > 0 AS is_abandoned")
+
+
+def compare_with_legacy(
+    responses: DataFrame, seasons: Sequence[int] = STOP_SEASONS, sites: Sites = DEFAULT_SITES
+) -> DataFrame:
+    """Every stop summary with its ``legacy_`` figures, which are null if that tooling lost the row.
+
+    ``difference`` gives the first reason why they differ, and is null where they agree.
+    """
+    parsed = parse_once(of_seasons(responses, seasons, sites), payloads.KINDS, sites)
+    whole = lookup(summarize_declared_rounds(parsed), payloads.driver_numbers(parsed), SERIES_DRIVER)
+    compared = join_large(whole, _legacy_figures(parsed), RACE_DRIVER, "left")
+    return compared.withColumn("difference", F.expr(_DIFFERENCE)).drop("is_abandoned")

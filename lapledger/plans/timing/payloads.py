@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE, SEASON, SERIES_DRIVER
+from lapledger.domain import RACE, RACE_SCHEMA, SEASON, SERIES_DRIVER
 from lapledger.functions.json_text import parse_object
 from lapledger.functions.numbers import whole_number
 from lapledger.functions.sharing import with_computed
@@ -18,12 +18,15 @@ KINDS = ("drivers", "last", "stops")
 
 # The fields of the service's JSON that are used. All its leaves are text.
 STOP_FIELDS = "struct<driverId: string, lap: string, stop: string, time: string, duration: string>"
-BODY_SCHEMA = f"""struct<MRData: struct<
+BODY_SCHEMA = f"""MRData struct<
     total: string,
     DriverTable: struct<Drivers: array<struct<driverId: string, permanentNumber: string>>>,
     RaceTable: struct<round: string, Races: array<struct<PitStops: array<{STOP_FIELDS}>>>>
->>"""
+>"""
 
+STOP_PAGE_SCHEMA = (
+    f"url string, fetched_at timestamp, response_id bigint, {RACE_SCHEMA}, page_offset int, stops array<{STOP_FIELDS}>"
+)
 REJECTS_SCHEMA = (
     "url string, kind string, series string, season int, round int, reason string, response_id bigint, status int, "
     "body string"
@@ -76,17 +79,21 @@ def rejects(payloads: DataFrame) -> DataFrame:
     return payloads.where("reason IS NOT NULL").select(column_names(REJECTS_SCHEMA))
 
 
-def driver_numbers(payloads: DataFrame) -> DataFrame:
-    """Each driver's car number per series. The last occurrence over all pages holds, even if it has no number."""
+def last_listings(payloads: DataFrame) -> DataFrame:
+    """Each driver's ``permanent_number`` text per series. The last occurrence holds, even if it has no number."""
     occurrences = (
         payloads.where("kind = 'drivers'")
         .selectExpr("series", "page_offset", "posexplode(drivers) AS (place, driver)")
-        .selectExpr("series", "page_offset", "place", "driver.driverId AS driver_id", "driver.permanentNumber")
+        .selectExpr("*", "driver.driverId AS driver_id", "driver.permanentNumber AS permanent_number")
         .where("driver_id IS NOT NULL")
     )
-    return latest(occurrences, SERIES_DRIVER, ["page_offset", "place"]).select(
-        *SERIES_DRIVER, whole_number(F.col("permanentNumber")).alias("driver_number")
-    )
+    return latest(occurrences, SERIES_DRIVER, ["page_offset", "place"]).select(*SERIES_DRIVER, "permanent_number")
+
+
+def driver_numbers(payloads: DataFrame) -> DataFrame:
+    """Each driver's car number per series, from their last listing over all pages."""
+    number = whole_number(F.col("permanent_number"))
+    return last_listings(payloads).select(*SERIES_DRIVER, number.alias("driver_number"))
 
 
 def round_counts(payloads: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def stop_summary(
 
 
 def stop_summary_compat(spark: SparkSession, data_dir: str, seasons: Sequence[int] = STOP_SEASONS) -> DataFrame:
-    """Summarise stops as the legacy tooling did: first pages only, and no race with an unnumbered driver."""
-    return legacy_summaries.summarize_first_pages(_responses(spark, data_dir), seasons)
+    """Set every stop summary beside the legacy tooling's figures, with the reason for any difference."""
+    return legacy_summaries.compare_with_legacy(_responses(spark, data_dir), seasons)
 
 
 def flatten_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE_DRIVER, SEASON, SERIES_DRIVER, STOP_SEASONS
+from lapledger.domain import RACE, RACE_DRIVER, SEASON, SERIES_DRIVER, STOP_SEASONS
 from lapledger.functions.urls import DEFAULT_SITES, Sites
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import lookup, union_all
+from lapledger.operators.ranges import count_up
 from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, summarize_stops
 from lapledger.plans.timing import payloads
-from lapledger.sources.csv_tables import CsvTable, SeasonFolders
+from lapledger.sources.csv_tables import CsvTable
+from lapledger.sources.race_folders import RaceFolders, in_scope
 from lapledger.sources.tables import save_table
 from lapledger.workspace import materialize, run_together
 
 DRIVER_REJECTS_TABLE = "driver_page_rejects"
-STOP_REJECTS_TABLE = "stop_page_rejects"
+
+# Why a page of stops is left out for its round, given its season's ``n_rounds``. Null if the round is declared.
+UNDECLARED = """CASE WHEN n_rounds IS NULL THEN 'no_round_count'
+                     WHEN round NOT BETWEEN 1 AND n_rounds THEN 'beyond_last_round' END"""
 
 
 def driver_table(spark: SparkSession, output_dir: str) -> CsvTable:
@@ -24,9 +29,15 @@ def driver_table(spark: SparkSession, output_dir: str) -> CsvTable:
     return CsvTable(spark, f"{output_dir}/drivers", schema, headers=["Series", "DriverId", "DriverNumber"])
 
 
-def summary_folders(spark: SparkSession, output_dir: str) -> SeasonFolders:
+def summary_folders(spark: SparkSession, output_dir: str) -> RaceFolders:
     """The saved stop summaries. ``load_no`` tells which run wrote a row."""
-    return SeasonFolders(spark, f"{output_dir}/stop_summaries", f"{SUMMARY_SCHEMA}, driver_number int, load_no int")
+    schema = f"{SUMMARY_SCHEMA}, driver_number int, load_no int"
+    return RaceFolders(spark, f"{output_dir}/stop_summaries", schema, "csv")
+
+
+def reject_folders(spark: SparkSession, output_dir: str) -> RaceFolders:
+    """All that the stop stage could not use, with the bodies at fault."""
+    return RaceFolders(spark, f"{output_dir}/stop_page_rejects", payloads.REJECTS_SCHEMA)
 
 
 def summarize_pages(pages: DataFrame) -> DataFrame:
@@ -37,14 +48,34 @@ def summarize_pages(pages: DataFrame) -> DataFrame:
     return summaries.select(*RACE_DRIVER, "n_pitstops", "median_pit_seconds")
 
 
+def pages_with_round_counts(parsed: DataFrame) -> DataFrame:
+    """The pages of stops, each with the ``n_rounds`` that the response for its season's last race gives."""
+    return lookup(payloads.stop_pages(parsed).drop("n_rounds"), payloads.round_counts(parsed), SEASON)
+
+
 def summarize_declared_rounds(parsed: DataFrame) -> DataFrame:
-    """``summarize_pages`` for each season's rounds from 1 to the last, as the response for its last race gives it."""
-    pages = payloads.stop_pages(parsed).drop("n_rounds")
-    declared = lookup(pages, payloads.round_counts(parsed), SEASON, "semi", where="round BETWEEN 1 AND n_rounds")
-    return summarize_pages(declared)
+    """``summarize_pages`` for each season's rounds from 1 to the last."""
+    return summarize_pages(pages_with_round_counts(parsed).where(f"{UNDECLARED} IS NULL"))
+
+
+def unused_inputs(parsed: DataFrame, sites: Sites) -> DataFrame:
+    """The unusable responses, the usable pages of undeclared rounds, and the declared rounds that have no page."""
+    undeclared = pages_with_round_counts(parsed).where("reason IS NULL").withColumn("reason", F.expr(UNDECLARED))
+    first_page = sites.api_url(F.col("series"), F.concat_ws("/", "season", "round", F.lit("pitstops")), F.lit(0))
+    missing = (
+        count_up(payloads.round_counts(parsed), "n_rounds", "round")
+        .join(payloads.stop_pages(parsed).select(RACE), RACE, "anti")
+        .select(first_page.alias("url"), F.lit("stops").alias("kind"), *RACE, F.lit("not_stored").alias("reason"))
+    )
+    return union_all(payloads.rejects(parsed), payloads.rejects(undeclared), missing)
+
 
+def of_seasons(responses: DataFrame, seasons: Sequence[int], sites: Sites = DEFAULT_SITES) -> DataFrame:
+    """The responses whose URL names one of the ``seasons``, or no season as those for drivers do."""
+    return responses.where(F.coalesce(sites.api_keys(F.col("url"))["season"].isin(list(seasons)), F.lit(True)))
 
-def parse_once(responses: DataFrame, kinds: Sequence[str], sites: Sites) -> DataFrame:
+
+def parse_once(responses: DataFrame, kinds: Sequence[str], sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Current payloads, stored for several uses. Only the bodies bound for quarantine are kept."""
     parsed = payloads.current_payloads(responses, kinds, sites)
     return materialize(parsed.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
@@ -68,21 +99,32 @@ def run_stop_stage(
     sites: Sites = DEFAULT_SITES,
     *,
     load_no: int = 1,
-    whole_seasons: bool = False,
+    scope: DataFrame | None = None,
+    drivers: DataFrame | None = None,
 ) -> None:
-    """Save the stop summaries of ``seasons``, from round 1 to each one's declared last, and the unusable responses.
+    """Save the stop summaries of ``seasons``, from round 1 to each one's declared last, and all input left unused.
 
-    The summaries replace earlier ones of the same races or, with ``whole_seasons``, of the same seasons. The driver
-    table must have been saved to ``output_dir``; otherwise ``FileNotFoundError`` is raised before any work is done.
+    The run covers the races that have a stored page of stops, or else the given ``scope`` within those seasons, and
+    replaces all their earlier output. Car numbers come from ``drivers``, by default the table that the driver stage
+    saved to ``output_dir``. If there is none, ``FileNotFoundError`` is raised before any work is done.
     """
     spark = responses.sparkSession
-    drivers = driver_table(spark, output_dir).read()
-    in_seasons = sites.api_keys(F.col("url"))["season"].isin(list(seasons))
-    parsed = parse_once(responses.where(in_seasons), ["last", "stops"], sites)
-    numbered = lookup(summarize_declared_rounds(parsed), drivers, SERIES_DRIVER).withColumn("load_no", F.lit(load_no))
+    drivers = driver_table(spark, output_dir).read() if drivers is None else drivers
+    wanted = of_seasons(responses, seasons, sites)
+    if scope is not None and "round" in scope.columns:
+        with_last_races = scope.unionByName(scope.withColumn("round", F.lit(None)))
+        wanted = in_scope(payloads.requests(wanted, sites=sites), with_last_races).select(responses.columns)
+    parsed = parse_once(wanted, ["last", "stops"], sites)
 
-    folders = summary_folders(spark, output_dir)
-    replace = folders.replace_seasons if whole_seasons else folders.replace_races
-    run_together(
-        spark, lambda: replace(numbered), lambda: save_table(payloads.rejects(parsed), output_dir, STOP_REJECTS_TABLE)
-    )
+    def save(folders: RaceFolders, rows: DataFrame, examined: DataFrame) -> None:
+        folders.replace(in_scope(rows, scope), examined.select(RACE).distinct() if scope is None else scope)
+
+    def save_summaries() -> None:
+        numbered = lookup(summarize_declared_rounds(parsed), drivers, SERIES_DRIVER)
+        save(summary_folders(spark, output_dir), numbered.withColumn("load_no", F.lit(load_no)), payloads.stop_pages(parsed))
+
+    def save_rejects() -> None:
+        unused = unused_inputs(parsed, sites)
+        save(reject_folders(spark, output_dir), unused, union_all(parsed, unused))
+
+    run_together(spark, save_summaries, save_rejects)

@@ -4,23 +4,27 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE, RESULT_SEASONS, STOP_SEASONS
+from lapledger.domain import RACE, RACE_SCHEMA, RESULT_SEASONS, STOP_SEASONS
+from lapledger.functions.headers import LABELLED_CELLS
 from lapledger.functions.urls import DEFAULT_SITES, Sites
-from lapledger.operators.joins import lookup, union_all
-from lapledger.operators.picks import latest
+from lapledger.operators.joins import union_all
 from lapledger.plans.cleaning.results import races_without_base_time
 from lapledger.plans.crawl import links
 from lapledger.plans.crawl import stage as crawl_stage
+from lapledger.plans.crawl.tables import result_records
 from lapledger.plans.merging.export import publish_merged
-from lapledger.plans.merging.join import merge_races, unpaired
+from lapledger.plans.merging.join import MERGED_SCHEMA, merge_races, unpaired
 from lapledger.plans.timing import stage as timing_stage
 from lapledger.sources import filesystem
+from lapledger.sources.race_folders import RaceFolders, season_scope
 from lapledger.sources.tables import read_table, save_table
-from lapledger.workspace import run_together
+from lapledger.workspace import materialize, materialize_measured, run_together
 
 _log = logging.getLogger(__name__)
 
@@ -42,7 +46,9 @@ class FullRun:
     """A run over the input tables in ``data_dir``. Its stages hand over through their outputs in ``output_dir``.
 
     A stage is noted as finished only after all its outputs are saved, and the note holds the run's settings. So output
-    that is half written, or was made for other seasons, is never taken as finished.
+    that is half written, or was made for other seasons, is never taken as finished. A run replaces the output of
+    the races that it covers, and leaves all others. With ``as_of``, it sees only what was fetched before that time.
+    ``extra_headers`` are the page columns that get a column of their own in the export.
     """
 
     spark: SparkSession
@@ -51,6 +57,8 @@ class FullRun:
     result_seasons: Sequence[int] = RESULT_SEASONS
     stop_seasons: Sequence[int] = STOP_SEASONS
     sites: Sites = DEFAULT_SITES
+    extra_headers: Sequence[str] = ()
+    as_of: datetime | None = None
 
     def start(self) -> RunResult:
         """Run every stage, whatever the output folder holds."""
@@ -58,13 +66,38 @@ class FullRun:
         return self.resume()
 
     def resume(self) -> RunResult:
-        """Run the stages that are not finished. The pages do not wait for the timing service's stages."""
+        """Run the stages that are not finished."""
+        self._finish_sources()
+        self.finish("merge")
+        return self._result()
+
+    def rerun(self, races: DataFrame, load_no: int) -> RunResult:
+        """Take just the listed ``races`` through all stages again. Their rows get ``load_no``, and no others change.
+
+        Only their folders are read and rewritten. The driver table, the export and the list of rejects are single
+        editions, and are published anew. If this is cut short, call it again.
+        """
+        races = materialize(races.select(RACE).dropna().distinct())
+
+        def run_timing_stages() -> None:
+            self._run_drivers()
+            self._run_stops(races, load_no)
+
+        run_together(self.spark, lambda: self._run_pages(races), run_timing_stages)
+        self._run_merge(races, load_no)
+        return self._result()
+
+    def unpaired_races(self) -> DataFrame:
+        """The races that only one ``source`` has. This runs the unfinished stages before the merge, and no more."""
+        self._finish_sources()
+        return _unpaired(self._summaries.read(), self._pages.read())
+
+    def _finish_sources(self) -> None:
+        """The pages do not wait for the timing service's stages."""
         if not all(map(self.is_finished, DEPENDENT_STAGES)):
             # Done here, so that the two branches never write this note at the same time.
             self._mark_unfinished(["merge"])
         run_together(self.spark, lambda: self.finish("pages"), lambda: self.finish("drivers", "stops"))
-        self.finish("merge")
-        return RunResult(*map(self._saved, ("merged", "unpaired_races", "rejects")))
 
     def finish(self, *stages: str) -> None:
         """Run those of ``stages`` that are not finished, in order."""
@@ -91,65 +124,85 @@ class FullRun:
         return f"{self.output_dir}/_stages/{stage}.json"
 
     def _settings(self, stage: str) -> str:
-        seasons = {"pages": self.result_seasons, "stops": self.stop_seasons}.get(stage, ())
-        return json.dumps({"data_dir": self.data_dir, "seasons": sorted(seasons), **vars(self.sites)})
+        own = {"pages": sorted(self.result_seasons), "stops": sorted(self.stop_seasons), "merge": list(self.extra_headers)}
+        return json.dumps({"data_dir": self.data_dir, "as_of": str(self.as_of), stage: own.get(stage), **vars(self.sites)})
 
     def _mark_unfinished(self, stages: Sequence[str]) -> None:
         for path in map(self._note_path, stages):
             if filesystem.read_note(self.spark, path):
                 filesystem.write_note(self.spark, path)
 
-    def _input(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def _fetched(self, name: str) -> DataFrame:
+        log = read_table(self.spark, self.data_dir, name)
+        return log.where(F.col("fetched_at") < self.as_of) if self.as_of else log
 
-    def _saved(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output_dir}/{name}")
+    @property
+    def _pages(self) -> RaceFolders:
+        return crawl_stage.page_folders(self.spark, self.output_dir)
 
-    def _run_pages(self) -> None:
-        found = links.crawl(self._input("page_fetches"), self.result_seasons, self.sites)
-        run_together(
-            self.spark,
-            lambda: crawl_stage.save_classifications(found, self.output_dir),
-            lambda: crawl_stage.save_feed(found, self.output_dir),
-            lambda: crawl_stage.save_rejects(found, self.output_dir),
-        )
+    @property
+    def _summaries(self) -> RaceFolders:
+        return timing_stage.summary_folders(self.spark, self.output_dir)
+
+    @property
+    def _merged(self) -> RaceFolders:
+        schema = f"{MERGED_SCHEMA}, unknown_cells {LABELLED_CELLS}, load_no int"
+        return RaceFolders(self.spark, f"{self.output_dir}/merged", schema)
+
+    @property
+    def _findings(self) -> RaceFolders:
+        """What the merge has to report: races with a single ``source``, and rejects with their ``reason``."""
+        schema = f"{RACE_SCHEMA}, source string, url string, reason string"
+        return RaceFolders(self.spark, f"{self.output_dir}/merge_findings", schema)
+
+    def _result(self) -> RunResult:
+        unpaired_races = self._findings.read().where("source IS NOT NULL").select(*RACE, "source")
+        return RunResult(self._merged.read(), unpaired_races, self.spark.read.parquet(f"{self.output_dir}/rejects"))
+
+    def _run_pages(self, races: DataFrame | None = None) -> None:
+        found = links.crawl(self._fetched("page_fetches"), self.result_seasons, self.sites, races)
+        run_together(self.spark, *(partial(save, found, self.output_dir) for save in crawl_stage.ALL_OUTPUTS))
 
     def _run_drivers(self) -> None:
-        timing_stage.run_driver_stage(self._input("api_responses"), self.output_dir, self.sites)
-
-    def _run_stops(self) -> None:
-        timing_stage.run_stop_stage(self._input("api_responses"), self.output_dir, self.stop_seasons, self.sites)
-
-    def _run_merge(self) -> None:
-        summary_folders = timing_stage.summary_folders(self.spark, self.output_dir)
-        summaries = summary_folders.read()
-        all_records = crawl_stage.read_classifications(self.spark, self.output_dir)
-        records = _one_page_per_race(all_records)
-        in_timed_seasons = records.where(F.col("season").isin(summary_folders.seasons()))
-        merged = merge_races(summaries, in_timed_seasons, self._input("number_overrides"))
-        sources = union_all(
-            summaries.selectExpr(*RACE, "'API' AS source"), all_records.selectExpr(*RACE, "'WIKI' AS source")
-        )
-        run_together(
+        timing_stage.run_driver_stage(self._fetched("api_responses"), self.output_dir, self.sites)
+
+    def _run_stops(self, races: DataFrame | None = None, load_no: int = 1) -> None:
+        responses = self._fetched("api_responses")
+        timing_stage.run_stop_stage(responses, self.output_dir, self.stop_seasons, self.sites, load_no=load_no, scope=races)
+
+    def _run_merge(self, races: DataFrame | None = None, load_no: int = 1) -> None:
+        scope = season_scope(self.spark, [*self.result_seasons, *self.stop_seasons]) if races is None else races
+        pages, (summaries, timed_seasons) = run_together(
             self.spark,
-            lambda: publish_merged(save_table(merged, self.output_dir, "merged"), self.output_dir),
-            lambda: save_table(unpaired(sources.distinct()), self.output_dir, "unpaired_races"),
-            lambda: save_table(self._all_rejects(records), self.output_dir, "rejects"),
+            lambda: self._pages.read(scope),
+            lambda: materialize_measured(self._summaries.read(scope), F.collect_set("season")),
         )
+        records = result_records(pages.where("chosen"))
+
+        def save_merged() -> None:
+            overrides = read_table(self.spark, self.data_dir, "number_overrides")
+            merged = merge_races(summaries, records.where(F.col("season").isin(timed_seasons)), overrides)
+            self._merged.replace(merged.withColumn("load_no", F.lit(load_no)), scope)
+            publish_merged(self._merged.read(), self.output_dir, self.extra_headers)
+
+        def save_findings() -> None:
+            superseded = pages.where("NOT chosen").selectExpr(*RACE, "url", "'superseded_page' AS reason")
+            untimed = races_without_base_time(records).withColumn("reason", F.lit("no_base_time"))
+            self._findings.replace(union_all(_unpaired(summaries, pages), superseded, untimed), scope)
+            save_table(self._all_rejects(), self.output_dir, "rejects")
+
+        run_together(self.spark, save_merged, save_findings)
 
-    def _all_rejects(self, records: DataFrame) -> DataFrame:
+    def _all_rejects(self) -> DataFrame:
         by_stage = {
-            "pages": self._saved(crawl_stage.REJECTS_TABLE),
-            "drivers": self._saved(timing_stage.DRIVER_REJECTS_TABLE),
-            "stops": self._saved(timing_stage.STOP_REJECTS_TABLE),
-            "merge": races_without_base_time(records).withColumn("reason", F.lit("no_base_time")),
+            "pages": crawl_stage.reject_folders(self.spark, self.output_dir).read(),
+            "drivers": self.spark.read.parquet(f"{self.output_dir}/{timing_stage.DRIVER_REJECTS_TABLE}"),
+            "stops": timing_stage.reject_folders(self.spark, self.output_dir).read(),
+            "merge": self._findings.read().where("reason IS NOT NULL"),
         }
         tagged = (rejects.withColumn("stage", F.lit(stage)) for stage, rejects in by_stage.items())
         return union_all(*tagged).select("stage", "url", *RACE, "reason")
 
 
-def _one_page_per_race(records: DataFrame) -> DataFrame:
-    """Where several pages claim a race, keep the records of the one with the greatest name, then the greatest URL."""
-    page = [*RACE, "url"]
-    chosen = latest(records.where("row_idx = 0"), RACE, ["race", "url"]).select(page)
-    return lookup(records, chosen, page, "semi")
+def _unpaired(summaries: DataFrame, pages: DataFrame) -> DataFrame:
+    return unpaired(union_all(summaries.selectExpr(*RACE, "'API' AS source"), pages.selectExpr(*RACE, "'WIKI' AS source")))

@@ -7,15 +7,20 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE_DRIVER, RESULT_SEASONS, STOP_SEASONS
-from lapledger.operators.changes import compare_states
+from lapledger.domain import RACE, RESULT_SEASONS, STOP_SEASONS
 from lapledger.plans.archive.stage import merge_files
+from lapledger.plans.crawl.links import crawl
 from lapledger.plans.feeds.merge import Feeds, merged
 from lapledger.plans.merging.join import MERGED_COLUMNS
+from lapledger.plans.timing import payloads
 from lapledger.plans.timing import stage as timing_stage
+from lapledger.plans.workflow.control_totals import account_for_run
 from lapledger.plans.workflow.full_run import FullRun
 from lapledger.plans.workflow.intakes import unite_intakes
+from lapledger.plans.workflow.race_files import save_race_files
 from lapledger.plans.workflow.updates import StoredRegister, StoredSummaries
+from lapledger.sources import filesystem
+from lapledger.sources.race_folders import season_scope
 from lapledger.sources.tables import read_table, save_table
 from lapledger.workspace import new_folder, run_together
 
@@ -51,8 +56,8 @@ def resume_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def unmatched_races(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the races of a full run that only one ``source`` has. A finished run in ``output_dir`` is not repeated."""
-    return FullRun(spark, data_dir, output_dir or new_folder(spark, "unmatched_races")).resume().unpaired_races
+    """List the races of a full run that only one ``source`` has. Finished stages in ``output_dir`` are reused."""
+    return FullRun(spark, data_dir, output_dir or new_folder(spark, "unmatched_races")).unpaired_races()
 
 
 def run_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,6 +65,48 @@ def run_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return FullRun(spark, data_dir, output_dir or new_folder(spark, "run_rejects")).resume().rejects
 
 
+def run_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how many stops and records of a full run reach the merged table, and at which step the others drop out."""
+    found, parsed = run_together(
+        spark,
+        lambda: crawl(read_table(spark, data_dir, "page_fetches")),
+        lambda: timing_stage.parse_once(read_table(spark, data_dir, "api_responses"), payloads.KINDS),
+    )
+    return account_for_run(found, parsed, read_table(spark, data_dir, "number_overrides"))
+
+
+def rerun_chosen_races(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    races: DataFrame | None = None,
+    since: datetime = datetime(2025, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Mend the listed races in the store of a run made at ``since``, and return its merged table. Others stay as is.
+
+    An empty store is first filled by that run. Without a list, the races to mend are those of timed seasons that it
+    left unpaired, and those whose stops were requested afterwards.
+    """
+    output_dir = output_dir or new_folder(spark, "rerun_chosen_races")
+    stored = FullRun(spark, data_dir, output_dir, as_of=since).resume()
+    if races is None:
+        later = read_table(spark, data_dir, "api_responses").where(F.col("fetched_at") >= since)
+        unpaired = stored.unpaired_races.where(F.col("season") >= min(STOP_SEASONS))
+        races = unpaired.select(RACE).union(payloads.requests(later, ["stops"]).select(RACE))
+    return FullRun(spark, data_dir, output_dir).rerun(races, load_no=2).merged.select(*MERGED_COLUMNS, "load_no")
+
+
+def export_race_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the classifications and stop summaries over as a table of race files, which ``merge_sources`` can read."""
+    responses = timing_stage.of_seasons(read_table(spark, data_dir, "api_responses"), STOP_SEASONS)
+    found, parsed = run_together(
+        spark,
+        lambda: crawl(read_table(spark, data_dir, "page_fetches")),
+        lambda: timing_stage.parse_once(responses, payloads.KINDS),
+    )
+    return save_race_files(found, parsed, output_dir or new_folder(spark, "export_race_files")).drop("modified_at")
+
+
 def merge_all_intakes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the crawled, the archived and the fed series, and save them as one table of results and pit stops."""
     output_dir = output_dir or new_folder(spark, "merge_all_intakes")
@@ -84,7 +131,7 @@ def backfill_seasons(
     responses = read_table(spark, data_dir, "api_responses")
     timing_stage.run_driver_stage(responses, output_dir)
     for load_no, seasons in enumerate(loads, start=1):
-        timing_stage.run_stop_stage(responses, output_dir, seasons, load_no=load_no, whole_seasons=True)
+        timing_stage.run_stop_stage(responses, output_dir, seasons, load_no=load_no, scope=season_scope(spark, seasons))
     return timing_stage.summary_folders(spark, output_dir).read()
 
 
@@ -101,11 +148,10 @@ def refresh_changed_races(
     store = StoredSummaries(spark, output_dir or new_folder(spark, "refresh_changed_races"))
     responses = read_table(spark, data_dir, "api_responses")
     is_new = F.col("fetched_at") >= since
-    if store.table.next_batch_id() == 0:
-        store.load(responses.where(~is_new))
-    before = store.table.read()
-    store.refresh(responses, responses.where(is_new))
-    return compare_states(before, store.table.read(), RACE_DRIVER)
+    if not filesystem.exists(spark, filled := f"{store.output_dir}/_summaries_filled"):
+        store.apply(responses.where(~is_new))
+        filesystem.write_note(spark, filled)
+    return store.refresh(responses.where(is_new))
 
 
 def upsert_driver_numbers(

@@ -7,47 +7,50 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE, RACE_DRIVER, SERIES_DRIVER
 from lapledger.functions.urls import DEFAULT_SITES, Sites
+from lapledger.operators.changes import compare_states
 from lapledger.plans.cleaning.car_numbers import LISTING_ORDER, LISTING_SCHEMA, listings
 from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA
 from lapledger.plans.fetches.log import SUCCEEDED
 from lapledger.plans.timing import payloads
-from lapledger.plans.timing.stage import parse_once, summarize_pages
-from lapledger.sources.incremental import KeyedTable, race_scope
+from lapledger.plans.timing.stage import summarize_pages
+from lapledger.sources.history import DerivedTable
+from lapledger.sources.incremental import KeyedTable
+from lapledger.sources.race_folders import RaceFolders, in_scope
 from lapledger.sources.tables import SCHEMAS
-from lapledger.workspace import materialize_measured, run_together
+from lapledger.workspace import materialize, run_together
 
 
 @dataclass(frozen=True)
 class StoredSummaries:
-    """The stop summaries of all races, kept in step with a growing log of responses."""
+    """The stop summaries of all races, kept in step with a growing log of responses.
+
+    The parsed current page of every URL is stored with them, so an update reads no response but the new ones.
+    """
 
     spark: SparkSession
     output_dir: str
     sites: Sites = DEFAULT_SITES
 
     @property
-    def table(self) -> KeyedTable:
-        """One row per race and driver."""
-        return KeyedTable(self.spark, f"{self.output_dir}/current_stop_summaries", SUMMARY_SCHEMA, RACE_DRIVER)
-
-    def load(self, log: DataFrame) -> None:
-        """Fill an empty table from all responses so far."""
-        self.table.upsert(self._summaries(log), batch_id=0)
-
-    def refresh(self, log: DataFrame, new_responses: DataFrame) -> None:
-        """Recompute the races that ``new_responses`` touch, and merge the differences into the table.
-
-        The other pages of those races come from ``log``, which holds all responses so far, the new ones included. No
-        body of any other race is parsed.
-        """
-        new_pages = payloads.requests(new_responses.where(SUCCEEDED), ["stops"], self.sites)
-        races, seasons = materialize_measured(new_pages.select(RACE).distinct(), F.collect_set("season"))
-        touched = race_scope(races, seasons)
-        relevant = touched(payloads.requests(log, ["stops"], self.sites)).select(log.columns)
-        self.table.merge(self._summaries(relevant), touched, self.table.next_batch_id())
-
-    def _summaries(self, responses: DataFrame) -> DataFrame:
-        return summarize_pages(parse_once(responses, ["stops"], self.sites))
+    def table(self) -> DerivedTable:
+        """The pages, and one row per race and driver."""
+        pages = RaceFolders(self.spark, f"{self.output_dir}/current_stop_pages", payloads.STOP_PAGE_SCHEMA)
+        summaries = RaceFolders(self.spark, f"{self.output_dir}/current_stop_summaries", SUMMARY_SCHEMA)
+        return DerivedTable(pages, summaries, summarize_pages, ["url"], ["fetched_at", "response_id"])
+
+    def apply(self, responses: DataFrame) -> None:
+        """Recompute the races that ``responses`` touch. One that is older than its URL's stored page changes nothing."""
+        self.table.add(payloads.current_payloads(responses.where(SUCCEEDED), ["stops"], self.sites))
+
+    def refresh(self, responses: DataFrame) -> DataFrame:
+        """``apply`` the responses, and return every row of the old or the new summaries with its ``change``."""
+        summaries = self.table.results
+        summaries.recover()
+        touched = materialize(payloads.requests(responses.where(SUCCEEDED), ["stops"], self.sites).select(RACE).distinct())
+        before = materialize(summaries.read(touched))
+        self.apply(responses)
+        untouched = in_scope(summaries.read(), touched, "anti").withColumn("change", F.lit("unchanged"))
+        return compare_states(before, summaries.read(touched), RACE_DRIVER).unionByName(untouched)
 
 
 @dataclass(frozen=True)

@@ -4,13 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapledger.domain import RACE
-from lapledger.operators.joins import lookup
 from lapledger.sources import filesystem
-from lapledger.sources.tables import column_names, no_rows
-from lapledger.workspace import materialize_measured
+from lapledger.sources.tables import column_names
 
 _DIALECT = {
     "header": True,
@@ -23,10 +19,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # A file that may hold quoted line breaks is read by one task, so files are kept to a size that suits one.
-_WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": 2_000_000}
+WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": 2_000_000}
 # Null is written as an empty field and empty text as "". Spark tells them apart only if the null marker is some other
 # text, so it is a Unicode noncharacter here.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0", "mode": "FAILFAST"}
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0", "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -41,51 +37,10 @@ class CsvTable:
     def replace(self, rows: DataFrame) -> None:
         """Write a new edition of the table. Sorted rows stay sorted across the files, taken in name order."""
         published = rows.select(column_names(self.schema)).toDF(*self.headers)
-        published.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(self.path)
+        published.write.mode("overwrite").options(**WRITE_OPTIONS).csv(self.path)
 
     def read(self) -> DataFrame:
         """The saved rows. Raises ``FileNotFoundError`` if the table was never written."""
         if not filesystem.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no table at {self.path}; run the stage that saves it first.")
-        return self.spark.read.schema(self.schema).options(**_READ_OPTIONS).csv(self.path)
-
-
-@dataclass(frozen=True)
-class SeasonFolders:
-    """Rows of races as CSV files in one ``season=...`` folder per season.
-
-    Races share files, since a file per race would mean millions of tiny ones.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    @property
-    def _columns(self) -> list[str]:
-        return column_names(self.schema)
-
-    def seasons(self) -> list[int]:
-        """The seasons that have a folder."""
-        names = filesystem.list_names(self.spark, self.path)
-        return [int(name.removeprefix("season=")) for name in names if name.startswith("season=")]
-
-    def read(self) -> DataFrame:
-        """The saved rows. A filter on ``season`` skips the other folders."""
-        if not filesystem.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).options(**_READ_OPTIONS).csv(self.path).select(self._columns)
-
-    def replace_seasons(self, rows: DataFrame) -> None:
-        """Replace each season that occurs in ``rows``, and leave the files of the others alone."""
-        # Rebalancing gives well-sized files, and shares a large season between tasks.
-        writer = rows.select(self._columns).hint("rebalance", "season").write.partitionBy("season")
-        writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS).csv(self.path)
-
-    def replace_races(self, rows: DataFrame) -> None:
-        """Replace each race that occurs in ``rows`` and keep all others. Only the seasons touched are rewritten."""
-        if filesystem.exists(self.spark, self.path):
-            rows, seasons = materialize_measured(rows.select(self._columns), F.collect_set("season"))
-            earlier = self.read().where(F.col("season").isin(list(seasons)))
-            rows = rows.unionByName(lookup(earlier, rows.select(RACE).distinct(), RACE, "anti"))
-        self.replace_seasons(rows)
+        return self.spark.read.schema(self.schema).options(**READ_OPTIONS).csv(self.path)

@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in ``folder`` and below it."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file."""
     system, location = _locate(spark, path)
@@ -54,13 +60,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 class ScratchFolder:
-    """A new folder with a random name, inside ``parent``. It is removed when the application ends, or on request."""
+    """A new folder with a random name, inside ``parent``. It goes on request, or by default with the application."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, outlives_application: bool = False) -> None:
         self.path = f"{parent}/step-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if not outlives_application:
+            self._system.deleteOnExit(self._location)
 
     def discard(self) -> None:
         """Remove the folder now."""

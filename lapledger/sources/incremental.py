@@ -4,27 +4,16 @@ Each batch goes to a folder of its own and counts only once its marker exists. A
 never read, and a batch that is delivered again is not applied twice. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.domain import RACE
-from lapledger.operators.changes import compare_states
-from lapledger.operators.joins import lookup
 from lapledger.operators.picks import latest
 from lapledger.sources import filesystem
 from lapledger.sources.tables import no_rows
 
-# Narrows a table to some of its keys.
-Scope = Callable[[DataFrame], DataFrame]
-
-
-def race_scope(races: DataFrame, seasons: Sequence[int]) -> Scope:
-    """The scope of some ``races``. Filtering on their ``seasons`` as well lets scans skip the files of other years."""
-    return lambda table: lookup(table.where(F.col("season").isin(list(seasons))), races, RACE, "semi")
-
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -42,11 +31,11 @@ class BatchLog:
         """Where the rows of a batch lie."""
         return f"{self.path}/batch-{batch_id:08d}"
 
-    def append(self, rows: DataFrame, batch_id: int, **write_options: str | int) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless one with this id is already finished."""
         marker = f"{self.path}/_finished/{batch_id}"
         if not filesystem.exists(self.spark, marker):
-            rows.write.mode("overwrite").options(**write_options).parquet(self.folder(batch_id))
+            rows.write.mode("overwrite").parquet(self.folder(batch_id))
             filesystem.write_note(self.spark, marker)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -74,50 +63,42 @@ class KeyedTable:
     snapshot_every: int = 20
 
     def _log(self, name: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/{name}", f"{self.schema}, _deleted boolean, _batch bigint")
+        return BatchLog(self.spark, f"{self.path}/{name}", f"{self.schema}, _batch bigint")
 
-    def _live_ids(self) -> tuple[list[int], list[int]]:
-        """The id of the newest snapshot, if any, and those of the batches after it."""
-        snapshot = self._log("snapshots").batch_ids()[-1:]
-        folded_up_to = max(snapshot, default=-1)
-        return snapshot, [batch_id for batch_id in self._log("changes").batch_ids() if batch_id > folded_up_to]
+    def _live(self) -> tuple[int, BatchLog]:
+        """The id of the newest snapshot, or -1, and the batches after it. Those are never more than a few."""
+        snapshot_id = int(filesystem.read_note(self.spark, f"{self.path}/_snapshot") or self._find_snapshot())
+        return snapshot_id, self._log(f"changes/from-{snapshot_id + 1}")
 
-    def _current(self, scope: Scope | None) -> DataFrame:
-        snapshot, later = self._live_ids()
-        written = self._log("snapshots").read(snapshot).unionByName(self._log("changes").read(later))
-        return latest(scope(written) if scope else written, self.key, [*self.version, "_batch"]).where("NOT _deleted")
+    def _find_snapshot(self) -> int:
+        return max(self._log("snapshots").batch_ids(), default=-1)
 
-    def _commit(self, changes: DataFrame, batch_id: int) -> None:
-        self._log("changes").append(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-        _, later = self._live_ids()
-        if len(later) >= self.snapshot_every:
-            self._log("snapshots").append(self._current(None), later[-1])
+    def _current(self) -> DataFrame:
+        snapshot_id, changes = self._live()
+        snapshot = self._log("snapshots").read([snapshot_id] if snapshot_id >= 0 else [])
+        return latest(snapshot.unionByName(changes.read()), self.key, [*self.version, "_batch"])
 
     def next_batch_id(self) -> int:
-        """The id for a new batch, for writers that do not number their own."""
-        return max(self._log("changes").batch_ids(), default=-1) + 1
+        """The least id that a new batch may have."""
+        snapshot_id, changes = self._live()
+        return max(changes.batch_ids(), default=snapshot_id) + 1
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table as it is now. Later batches do not alter the returned DataFrame."""
-        return self._current(scope).drop("_deleted", "_batch")
+        return self._current().drop("_batch")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert ``rows``, each in place of the stored row of its key unless that has a greater version."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)), batch_id)
-
-    def merge(self, rows: DataFrame, scope: Scope, batch_id: int) -> None:
-        """Make the part of the table within ``scope`` equal ``rows``, by writing the inserts, updates and deletes."""
-        if self.version:
-            raise ValueError("A table with version columns takes upserts only: a delete would have no version.")
-        changes = compare_states(self.read(scope), rows, self.key).where("change != 'unchanged'")
-        self._commit(changes.withColumn("_deleted", F.expr("change = 'deleted'")).drop("change"), batch_id)
+        snapshot_id, changes = self._live()
+        if batch_id <= snapshot_id:
+            return
+        changes.append(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        if len(batch_ids := changes.batch_ids()) >= self.snapshot_every:
+            self._log("snapshots").append(self._current(), batch_ids[-1])
+            filesystem.write_note(self.spark, f"{self.path}/_snapshot", str(batch_ids[-1]))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest snapshot has made unnecessary. Retention is the owner's choice, so they are kept."""
-        logs = (self._log("snapshots"), self._log("changes"))
-        return [
-            log.folder(batch_id)
-            for log, live in zip(logs, self._live_ids())
-            for batch_id in log.batch_ids()
-            if batch_id not in live
-        ]
+        snapshots, newest = self._log("snapshots"), self._live()[0]
+        older = [snapshot_id for snapshot_id in [-1, *snapshots.batch_ids()] if snapshot_id < newest]
+        return [*map(snapshots.folder, older[1:]), *(f"{self.path}/changes/from-{each + 1}" for each in older)]

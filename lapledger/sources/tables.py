@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. Raises ``FileNotFoundError`` if ``data_dir`` lacks it."""
     path = table_path(data_dir, name)
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(SCHEMAS[name]).parquet(path).select(column_names(SCHEMAS[name]))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"There is no input table at {path}.") from None

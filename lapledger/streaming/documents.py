@@ -52,11 +52,8 @@ class ResponseStops(StreamJob):
 
     @property
     def _pages(self) -> KeyedTable:
-        schema = (
-            f"url string, fetched_at timestamp, response_id bigint, {RACE_SCHEMA}, page_offset int, "
-            f"stops array<{payloads.STOP_FIELDS}>"
-        )
-        return KeyedTable(self.spark, f"{self.output_dir}/stop_pages", schema, ["url"], ["fetched_at", "response_id"])
+        path = f"{self.output_dir}/stop_pages"
+        return KeyedTable(self.spark, path, payloads.STOP_PAGE_SCHEMA, ["url"], ["fetched_at", "response_id"])
 
     @property
     def quarantine(self) -> BatchLog:

@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from lapledger.domain import RACE_DRIVER
 from lapledger.operators.joins import union_all
 from lapledger.plans.feeds.merge import MERGED_SCHEMA, Feeds, merged
-from lapledger.sources.incremental import KeyedTable
+from lapledger.sources.history import DerivedTable
 from lapledger.sources.tables import SCHEMAS, column_names
-from lapledger.streaming.history import RaceHistory
-from lapledger.streaming.job import StreamJob
+from lapledger.streaming.job import DerivingJob
 
 
 def both_feeds(stop_messages: DataFrame, result_rows: DataFrame) -> DataFrame:
@@ -20,7 +17,7 @@ def both_feeds(stop_messages: DataFrame, result_rows: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class MergedFeeds(StreamJob):
+class MergedFeeds(DerivingJob):
     """The merged table over the stream of ``both_feeds``, with a static ``driver_register`` and ``overrides``.
 
     A late winner revises every finish time of its race, which a join of two streams cannot express. So the raw rows
@@ -31,23 +28,12 @@ class MergedFeeds(StreamJob):
     overrides: DataFrame
 
     @property
-    def _raw_rows(self) -> RaceHistory:
+    def table(self) -> DerivedTable:
         columns = dict.fromkeys(f"{SCHEMAS['pit_stops']}, {SCHEMAS['result_rows']}".split(", "))
-        return RaceHistory(self.spark, f"{self.output_dir}/feed_rows", ", ".join(columns))
+        raw_rows = self._folders("feed_rows", ", ".join(columns))
+        return DerivedTable(raw_rows, self._folders("merged_feeds", MERGED_SCHEMA), self._merge, ["stop_id", "result_id"])
 
-    @property
-    def _merged(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/merged_feeds", MERGED_SCHEMA, [*RACE_DRIVER, "row_idx"])
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched, rows = self._raw_rows.add(batch, batch_id)
+    def _merge(self, rows: DataFrame) -> DataFrame:
         stop_messages = rows.where("stop_id IS NOT NULL").select(column_names(SCHEMAS["pit_stops"]))
         result_rows = rows.where("result_id IS NOT NULL").select(column_names(SCHEMAS["result_rows"]))
-        feeds = Feeds(stop_messages, result_rows, self.driver_register, self.overrides)
-        self._merged.merge(merged(feeds), touched, batch_id)
-
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        return [self._for_each_batch(stream, self._apply)]
-
-    def read(self) -> DataFrame:
-        return self._merged.read()
+        return merged(Feeds(stop_messages, result_rows, self.driver_register, self.overrides))

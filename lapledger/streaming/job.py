@@ -2,14 +2,16 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lapledger.sources.history import DerivedTable
 from lapledger.sources.incremental import KeyedTable
+from lapledger.sources.race_folders import RaceFolders
 from lapledger.workspace import short_lived_tables
 
 # No input is dropped for being late, so state is never evicted. RocksDB keeps it on disk instead of on the heap.
@@ -95,3 +97,21 @@ class StreamJob(ABC):
 
     def _set_aside(self, stream: DataFrame, name: str) -> StreamingQuery:
         return self._begin(stream.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}"), name)
+
+
+class DerivingJob(StreamJob):
+    """A job that adds each batch to a ``DerivedTable``, and so needs no streaming state."""
+
+    @property
+    @abstractmethod
+    def table(self) -> DerivedTable:
+        """The stored input and result."""
+
+    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+        return [self._for_each_batch(stream, lambda batch, _: self.table.add(batch))]
+
+    def read(self) -> DataFrame:
+        return self.table.results.read()
+
+    def _folders(self, name: str, schema: str, **layout: str | Sequence[str]) -> RaceFolders:
+        return RaceFolders(self.spark, f"{self.output_dir}/{name}", schema, **layout)

@@ -1,27 +1,32 @@
 """Reads the input tables as streams."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.sources.incremental import BatchLog
+from lapledger.sources import filesystem
 from lapledger.sources.tables import SCHEMAS, read_table, table_path
 
+MAX_BATCH_BYTES = 4 << 30
+
+_MAX_LANDED_ROWS_PER_FILE = 1_000_000
+
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, table: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The rows of an input ``table`` as a stream, from the Parquet files that land in ``folder``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, output_dir: str, n_batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of about ``n_batches`` batches, to bring a job up to date with history.
+def stream_table(spark: SparkSession, data_dir: str, table: str, output_dir: str, min_batches: int = 3) -> DataFrame:
+    """A stored input table as a stream, to bring a job up to date with it.
 
-    A stream takes whole files. A table with too few is therefore first copied, in smaller files, to a landing folder
-    under ``output_dir``. That happens once, so a restarted job finds the same files.
+    A stream takes whole files, however large. So each call first lands the table's files that are new since the last
+    call in one folder under ``output_dir``, cut into smaller ones. Batches hold at most ``MAX_BATCH_BYTES`` of those,
+    and less if the table would otherwise make fewer than ``min_batches``.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < n_batches:
-        landing = BatchLog(spark, f"{output_dir}/landing/{table}", SCHEMAS[table])
-        landing.append(rows, batch_id=0, maxRecordsPerFile=max(1, rows.count() // (2 * n_batches)))
-        rows, folder = landing.read(), landing.folder(0)
-    return watch_folder(spark, folder, table, max(1, math.ceil(len(rows.inputFiles()) / n_batches)))
+    landing = f"{output_dir}/landing/{table}"
+    rows_per_file = min(read_table(spark, data_dir, table).count() // min_batches + 1, _MAX_LANDED_ROWS_PER_FILE)
+    # Written as a pattern, the path may be a file as well as a folder. A stored file counts however old it is.
+    pattern = table_path(data_dir, f"{{{table}}}")
+    new_files = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d").parquet(pattern)
+    writer = new_files.writeStream.trigger(availableNow=True).option("maxRecordsPerFile", rows_per_file)
+    writer.start(landing, "parquet", checkpointLocation=f"{output_dir}/_landed/{table}").awaitTermination()
+    return watch_folder(spark, landing, table, min(filesystem.size(spark, landing) // min_batches + 1, MAX_BATCH_BYTES))

@@ -1,10 +1,11 @@
-"""Jobs over the stream of stop messages. Copies of a message count once, however far apart they arrive."""
+"""Jobs over the stream of stop messages.
+
+Copies of a message count once and late stops all count, however long they take, which rules out a watermark. Instead of
+streaming state that would grow with every stop, the stops are stored, and each batch recomputes what it touches.
+"""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,109 +14,86 @@ from lapledger.domain import RACE, RACE_DRIVER, RACE_SCHEMA
 from lapledger.functions.times import to_seconds
 from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.intervals import with_session_start
-from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, with_duration_ms, without_copies
-from lapledger.sources.incremental import KeyedTable
-from lapledger.sources.tables import column_names
-from lapledger.streaming.history import RaceHistory
-from lapledger.streaming.job import StreamJob
-
+from lapledger.operators.joins import join_large
+from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, summarize_stops, with_duration_ms
+from lapledger.sources.history import DerivedTable
+from lapledger.streaming.job import DerivingJob
 
-def first_deliveries(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """The first message of each stop. A ``horizon`` sets a watermark that far behind the latest ``stopped_at``.
+_DAY = ("series", "year", "day")
 
-    Spark sends all copies of a message to one task, with no partial step before that shuffle. So the copies within each
-    Arrow batch are dropped first, which thins a flood of them ten thousandfold.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch["stop_id"].to_numpy(), return_index=True)
-            yield batch.take(first_places)
+def _summaries(stops: DataFrame) -> DataFrame:
+    last_stops = stops.groupBy(RACE_DRIVER).agg(F.max("stopped_at").alias("last_stopped_at"))
+    return join_large(summarize_stops(stops), last_stops, RACE_DRIVER)
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if horizon:
-        return thinned.withWatermark("stopped_at", horizon).dropDuplicates(["stop_id", "stopped_at"])
-    return thinned.dropDuplicates(["stop_id"])
 
-
-class StopSummaries(StreamJob):
+class StopSummaries(DerivingJob):
     """Each driver's stop count and median stop time per race. Messages without a driver go to a side table."""
 
     @property
-    def _table(self) -> KeyedTable:
-        schema = f"{SUMMARY_SCHEMA}, last_stopped_at timestamp"
-        return KeyedTable(self.spark, f"{self.output_dir}/stop_summaries", schema, RACE_DRIVER)
+    def table(self) -> DerivedTable:
+        stops = f"stop_id bigint, {RACE_SCHEMA}, driver_id string, duration string, stopped_at timestamp"
+        summaries = self._folders("stop_summaries", f"{SUMMARY_SCHEMA}, last_stopped_at timestamp")
+        return DerivedTable(self._folders("driver_stops", stops), summaries, _summaries, ["stop_id"])
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        messages = with_duration_ms(stream.where("driver_id IS NOT NULL"))
-        stops = first_deliveries(messages.select("stop_id", *RACE_DRIVER, "duration_ms", "stopped_at"))
-        # The median's state is a count per distinct duration, not a list of stops.
-        summaries = stops.groupBy(RACE_DRIVER).agg(
-            F.count("*").alias("n_pitstops"),
-            to_seconds(F.median("duration_ms")).alias("median_pit_seconds"),
-            F.max("stopped_at").alias("last_stopped_at"),
-        )
         return [
-            self._upsert_into(summaries, self._table),
+            *super().start(stream.where("driver_id IS NOT NULL")),
             self._set_aside(stream.where("driver_id IS NULL"), "stops_without_driver"),
         ]
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+
+def _window_totals(stops: DataFrame) -> DataFrame:
+    return stops.groupBy(*_DAY, "window_start").agg(
+        F.count("*").alias("n_stops"),
+        F.expr("count_if(duration_ms IS NULL) AS n_unreadable"),
+        to_seconds(F.min("duration_ms")).alias("min_seconds"),
+        to_seconds(F.max("duration_ms")).alias("max_seconds"),
+    )
 
 
 @dataclass(frozen=True)
-class StopWindows(StreamJob):
+class StopWindows(DerivingJob):
     """Pit-lane activity per series in sliding windows of event time. Late and untimed stops go to a side table.
 
     A stop is late if it was received more than ``max_delay`` after it happened. That is a fact of the message, whereas
-    a watermark would drop different stops depending on where the batches are cut.
-
-    For a live feed that arrives roughly in order, a ``horizon`` such as ``"2 days"`` bounds the state. Windows that far
-    behind the latest stop are then closed, and any further messages for them are ignored.
+    a watermark would drop different stops depending on where the batches are cut. A window may span races, so stops
+    are stored and recomputed by series and the UTC day on which their window starts.
     """
 
     length: str = "10 minutes"
     slide: str = "5 minutes"
     max_delay: str = "1 hour"
-    horizon: str | None = None
 
     @property
-    def _table(self) -> KeyedTable:
-        schema = (
-            "series string, window_start timestamp, n_stops bigint, n_unreadable bigint, min_seconds double, "
-            "max_seconds double"
-        )
-        return KeyedTable(self.spark, f"{self.output_dir}/stop_windows", schema, ["series", "window_start"])
+    def table(self) -> DerivedTable:
+        window = "series string, year int, day int, window_start timestamp"
+        totals = "n_stops bigint, n_unreadable bigint, min_seconds double, max_seconds double"
+        stops = self._folders("windowed_stops", f"{window}, stop_id bigint, duration_ms bigint", key=_DAY, period="year")
+        windows = self._folders("stop_windows", f"{window}, {totals}", key=_DAY, period="year")
+        return DerivedTable(stops, windows, _window_totals, ["stop_id", "window_start"])
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         delay = "(unix_micros(received_at) - unix_micros(stopped_at)) * INTERVAL '0.000001' SECOND"
         on_time = F.expr(f"coalesce({delay} <= INTERVAL {self.max_delay}, false)")
-        messages = with_duration_ms(stream.where(on_time))
-        windows = (
-            first_deliveries(messages.select("stop_id", "series", "duration_ms", "stopped_at"), self.horizon)
-            .groupBy("series", F.window("stopped_at", self.length, self.slide))
-            .agg(
-                F.count("*").alias("n_stops"),
-                F.expr("count_if(duration_ms IS NULL) AS n_unreadable"),
-                to_seconds(F.min("duration_ms")).alias("min_seconds"),
-                to_seconds(F.max("duration_ms")).alias("max_seconds"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
+        windowed = (
+            with_duration_ms(stream.where(on_time))
+            .withColumn("window_start", F.window("stopped_at", self.length, self.slide)["start"])
+            .withColumn("day", F.expr("int(floor(unix_seconds(window_start) / 86400))"))
+            .withColumn("year", F.year(F.date_from_unix_date("day")))
         )
-        return [self._upsert_into(windows, self._table), self._set_aside(stream.where(~on_time), "late_stops")]
+        return [*super().start(windowed), self._set_aside(stream.where(~on_time), "late_stops")]
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return super().read().drop("year", "day")
 
 
-def find_waves(messages: DataFrame, gap_seconds: int, min_stops: int) -> DataFrame:
-    """The runs of at least ``min_stops`` timed stops of a race with no pause over ``gap_seconds``."""
+def find_waves(stops: DataFrame, gap_seconds: int, min_stops: int) -> DataFrame:
+    """The runs of at least ``min_stops`` distinct timed ``stops`` of a race with no pause over ``gap_seconds``."""
 
     def sessions(rows: DataFrame, races: Groups) -> DataFrame:
         return (
-            with_session_start(without_copies(rows), races, "stopped_at", gap_seconds, "first_at")
+            with_session_start(rows, races, "stopped_at", gap_seconds, "first_at")
             .groupBy(*RACE, "first_at")
             .agg(
                 F.max("stopped_at").alias("last_at"),
@@ -124,37 +102,22 @@ def find_waves(messages: DataFrame, gap_seconds: int, min_stops: int) -> DataFra
             )
         )
 
-    return per_group(messages, RACE, sessions).where(f"n_stops >= {min_stops}")
+    return per_group(stops, RACE, sessions).where(f"n_stops >= {min_stops}")
 
 
 @dataclass(frozen=True)
-class PitWaves(StreamJob):
-    """Waves of cars entering the pits together.
-
-    A stop that is weeks late may still join two waves into one, which session windows with a watermark cannot do. So
-    the stops are stored, and each batch finds the waves of the races it touches anew.
-    """
+class PitWaves(DerivingJob):
+    """Waves of cars entering the pits together. A stop that is weeks late may still join two waves into one."""
 
     gap_seconds: int = 30
     min_stops: int = 5
 
     @property
-    def _stops(self) -> RaceHistory:
-        schema = f"stop_id bigint, {RACE_SCHEMA}, driver_id string, stopped_at timestamp"
-        return RaceHistory(self.spark, f"{self.output_dir}/timed_stops", schema)
-
-    @property
-    def _waves(self) -> KeyedTable:
-        schema = f"{RACE_SCHEMA}, first_at timestamp, last_at timestamp, n_stops bigint, n_drivers bigint"
-        return KeyedTable(self.spark, f"{self.output_dir}/pit_waves", schema, [*RACE, "first_at"])
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched, stops = self._stops.add(batch, batch_id)
-        self._waves.merge(find_waves(stops, self.gap_seconds, self.min_stops), touched, batch_id)
+    def table(self) -> DerivedTable:
+        stops = self._folders("timed_stops", f"stop_id bigint, {RACE_SCHEMA}, driver_id string, stopped_at timestamp")
+        wave = "first_at timestamp, last_at timestamp, n_stops bigint, n_drivers bigint"
+        waves = self._folders("pit_waves", f"{RACE_SCHEMA}, {wave}")
+        return DerivedTable(stops, waves, lambda rows: find_waves(rows, self.gap_seconds, self.min_stops), ["stop_id"])
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        timed = stream.where("stopped_at IS NOT NULL").select(column_names(self._stops.schema))
-        return [self._for_each_batch(timed, self._apply)]
-
-    def read(self) -> DataFrame:
-        return self._waves.read()
+        return super().start(stream.where("stopped_at IS NOT NULL"))

@@ -205,6 +205,10 @@ def _body(random, data):
         text[: len(text) // 2],
         f"{text} trailing",
         f"{text}}}",
+        f'{text},"x":1',
+        f'{text},"ended":true}}garbage',
+        f"{text},{text}",
+        f"{text}]}}",
         f"[{text}]",
         text.replace('"', "'"),
         text.replace('",', '"', 1),
@@ -214,7 +218,12 @@ def _body(random, data):
         '{"MRData": "down"}',
         '{"MRData": {"DriverTable": {"Drivers": {}}, "RaceTable": {"round": "3", "Races": "none"}}}',
     ]
-    return random.choice(damaged) if random.random() < 0.15 else random.choice([text, f" \n{text}\n"])
+    with_odd_elements = [
+        text.replace("}]}]", '}]}, "x"]'),
+        text.replace("}]}]", '}, "x", 7, [], null]}]'),
+        text.replace('"Drivers": [{', '"Drivers": ["x", {'),
+    ]
+    return random.choice(damaged if random.random() < 0.15 else [text, f" \n{text}\n", *with_odd_elements])
 
 
 def _responses(random):

@@ -7,7 +7,9 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,24 +73,22 @@ def evaluate(spark, function, texts):
 
 
 def lines_in(folder):
-    """The lines of the text files that Spark wrote to a folder, in the order of their names."""
-    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text(encoding="utf-8").splitlines()]
+    """The lines of the text files that Spark wrote to a folder or below it, in the order of their names."""
+    return [line for file in sorted(folder.rglob("part-*")) for line in file.read_text(encoding="utf-8").splitlines()]
+
+
+def files_in(folder, *tables):
+    """The data files of some tables in a folder."""
+    return {file for name in tables for file in (folder / name).rglob("part-*")}
 
 
 @contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def watching_writes(watch):
+    """Show ``watch`` every DataFrame that is written within a block."""
+    writer_of = ClassicDataFrame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(lambda rows: (watch(rows), writer_of(rows))[1]))
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def run_ahead(request, job) -> Iterator:

@@ -1,11 +1,14 @@
 """The expected rows of every query with an exact result."""
 
+import csv
+import io
+import tempfile
 from operator import itemgetter
 
 from lapledger.sql_checks import has_check_sql
 from tests.support import plain_files, plain_pages, plain_ratings, plain_responses
-from tests.support.plain_cleaning import base_time, grouped, merge, race_of
-from tests.support.tables import load, sql_rows
+from tests.support.plain_cleaning import base_time, corrected_number, grouped, merge, race_of, whole
+from tests.support.tables import at, load, sql_rows, write_data_dir
 
 
 def _kept_records(data_dir):
@@ -25,12 +28,71 @@ def _unmatched_races(data_dir):
 
 def _run_rejects(data_dir):
     yield from ({**reject, "stage": "pages"} for reject in plain_pages.page_rejects(data_dir))
-    for reject in plain_responses.response_rejects(data_dir):
+    for reject in (*plain_responses.response_rejects(data_dir), *plain_responses.unused_rounds(data_dir)):
         if reject["kind"] == "drivers" or 2019 <= reject["season"] <= 2023:
             yield {**reject, "stage": "drivers" if reject["kind"] == "drivers" else "stops"}
     for race, rows in grouped(_kept_records(data_dir), race_of).items():
         if base_time(rows) is None:
             yield "merge", None, *race, "no_base_time"
+    page_of = itemgetter("url", "series", "season", "round")
+    all_pages = set(map(page_of, plain_pages.extract_classifications(data_dir)))
+    yield from (("merge", *page, "superseded_page") for page in all_pages - set(map(page_of, _kept_records(data_dir))))
+
+
+def _run_control_totals(data_dir):
+    rounds, rules = plain_responses.round_counts(data_dir), load(data_dir, "number_overrides")
+    numbers = {(*race_of(row), row["driver_id"]): corrected_number(row, rules) for row in plain_responses.stop_summary(data_dir)}
+    unpaired = {race[:3] for race in _unmatched_races(data_dir)}
+    merged = {(*race_of(row), row["driver_number"]) for row in _end_to_end(data_dir)}
+    kept_urls = {row["url"] for row in _kept_records(data_dir)}
+
+    def item(row, side, number, **faults):
+        race = race_of(row)
+        faults |= {"unpaired_race": race in unpaired, "no_number": number is None, "no_partner": (*race, number) not in merged}
+        return *race[:2], side, next(filter(faults.get, faults), "merged"), race[2]
+
+    items = [
+        item(
+            stop,
+            "stops",
+            numbers.get((*race_of(stop), stop["driver_id"])),
+            other_season=not 2019 <= stop["season"] <= 2023,
+            undeclared_round=plain_responses.round_fault(rounds, stop),
+            no_driver=stop["driver_id"] is None,
+        )
+        for stop in plain_responses.flatten_pit_stops(data_dir)
+    ]
+    for row in plain_pages.extract_classifications(data_dir):
+        items.append(item(row, "results", whole(row["car_no"]), superseded_page=row["url"] not in kept_urls))
+    return [(*key, len(alike), len(set(alike))) for key, alike in grouped(items, itemgetter(0, 1, 2, 3)).items()]
+
+
+def _rerun_chosen_races(data_dir):
+    def rows_of(name):
+        return [tuple(row.values()) for row in load(data_dir, name) if row.get("fetched_at", at()).year < 2025]
+
+    with tempfile.TemporaryDirectory() as folder:
+        write_data_dir(folder, **{name: rows_of(name) for name in ("page_fetches", "api_responses", "number_overrides")})
+        first, listed = list(_end_to_end(folder)), {race[:3] for race in _unmatched_races(folder) if race[1] >= 2019}
+    listed |= plain_responses.requested_races(row for row in load(data_dir, "api_responses") if row["fetched_at"].year >= 2025)
+    yield from ({**row, "load_no": 1} for row in first if race_of(row) not in listed)
+    yield from ({**row, "load_no": 2} for row in _end_to_end(data_dir) if race_of(row) in listed)
+
+
+def _export_race_files(data_dir):
+    def file(source, race, title, lines):
+        content = io.StringIO()
+        csv.writer(content, lineterminator="\n").writerows(lines)
+        path = "data/{}/{}/{source}_{}_{title}.csv".format(*race, source=source, title=title)
+        return path, source, *race, len(lines) - 1, "\ufeff" * (source == "WIKI") + content.getvalue()
+
+    kept_urls = {row["url"] for row in _kept_records(data_dir)}
+    for page in plain_pages.classification_pages(data_dir):
+        if page["url"] in kept_urls:
+            yield file("WIKI", race_of(page), page["race"], [page["headers"], *page["records"]])
+    for race, rows in grouped(plain_responses.stop_summary(data_dir), race_of).items():
+        records = sorted(map(itemgetter("driver_id", "n_pitstops", "median_pit_seconds", "driver_number"), rows))
+        yield file("API", race, race[1], [["DriverId", "NPitstops", "MedianPitStopDuration", "DriverNumber"], *records])
 
 
 def _merge_all_intakes(data_dir):
@@ -50,6 +112,9 @@ PLAIN_VERSIONS = {
     "resume_end_to_end": _end_to_end,
     "unmatched_races": _unmatched_races,
     "run_rejects": _run_rejects,
+    "run_control_totals": _run_control_totals,
+    "rerun_chosen_races": _rerun_chosen_races,
+    "export_race_files": _export_race_files,
     "merge_all_intakes": _merge_all_intakes,
     "stream_response_ingest": plain_responses.flatten_pit_stops,
     **{

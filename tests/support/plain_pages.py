@@ -152,7 +152,7 @@ def season_links(data_dir):
     return [row for row in _index_rows(data_dir) if row["url"]]
 
 
-def _reports(data_dir):
+def classification_pages(data_dir):
     pages = _pages(data_dir)
     for url, links in grouped(season_links(data_dir), itemgetter("url")).items():
         if url in pages and (table := _classification(pages[url]["html"]))["records"]:
@@ -160,11 +160,11 @@ def _reports(data_dir):
 
 
 def extract_classifications(data_dir):
-    return [{**report, **row} for report in _reports(data_dir) for row in _result_rows(report)]
+    return [{**report, **row} for report in classification_pages(data_dir) for row in _result_rows(report)]
 
 
 def classification_feed(data_dir):
-    for report in _reports(data_dir):
+    for report in classification_pages(data_dir):
         header = sorted(set(report["headers"]))
         texts = [[record[report["headers"].index(name)] for name in header] for record in report["records"]]
         yield {**report, "year": report["season"], "header": header, "records": texts}
@@ -195,7 +195,7 @@ def page_rejects(data_dir):
 
 
 def header_drift(data_dir):
-    for season, reports in grouped(_reports(data_dir), itemgetter("season")).items():
+    for season, reports in grouped(classification_pages(data_dir), itemgetter("season")).items():
         uses = [(header, index, report["url"]) for report in reports for index, header in enumerate(report["headers"])]
         for header, found in grouped(uses, itemgetter(0)).items():
             _, places, urls = map(set, zip(*found))

@@ -58,17 +58,21 @@ def _responses(data_dir):
     return load(data_dir, "api_responses")
 
 
+def requested_races(responses):
+    return set(map(race_of, _requests(list(responses), "stops")))
+
+
 def _stops(responses):
     for page in _requests(responses, "stops"):
         for stop_idx, stop in enumerate(page["stops"] or [], start=page["page_offset"]):
             yield {
                 **page,
                 "stop_idx": stop_idx,
-                "driver_id": stop.get("driverId"),
-                "lap": whole(stop.get("lap")),
-                "stop_no": whole(stop.get("stop")),
-                "time_of_day": stop.get("time"),
-                "duration": stop.get("duration"),
+                "driver_id": _dig(stop, "driverId"),
+                "lap": whole(_dig(stop, "lap")),
+                "stop_no": whole(_dig(stop, "stop")),
+                "time_of_day": _dig(stop, "time"),
+                "duration": _dig(stop, "duration"),
             }
 
 
@@ -87,10 +91,10 @@ def flatten_pit_stops(data_dir):
 
 def _numbers(responses):
     return {
-        (page["series"], driver["driverId"]): whole(driver.get("permanentNumber"))
+        (page["series"], driver["driverId"]): whole(_dig(driver, "permanentNumber"))
         for page in sorted(_requests(responses, "drivers"), key=itemgetter("page_offset"))
         for driver in page["drivers"] or []
-        if driver.get("driverId") is not None
+        if _dig(driver, "driverId") is not None
     }
 
 
@@ -98,12 +102,12 @@ def driver_dimension(data_dir):
     return [(*key, number) for key, number in _numbers(_responses(data_dir)).items()]
 
 
-def _round_counts(data_dir):
+def round_counts(data_dir):
     return {(last["series"], last["season"]): last["n_rounds"] for last in _requests(_responses(data_dir), "last")}
 
 
 def stop_summary(data_dir, seasons=range(2019, 2024)):
-    rounds, numbers = _round_counts(data_dir), {row[:2]: row[2] for row in driver_dimension(data_dir)}
+    rounds, numbers = round_counts(data_dir), {row[:2]: row[2] for row in driver_dimension(data_dir)}
     for (series, season, race, driver), (n_pitstops, seconds) in _summaries(_responses(data_dir)).items():
         if season in seasons and 1 <= race <= (rounds.get((series, season)) or 0):
             yield {
@@ -120,11 +124,34 @@ def stop_summary(data_dir, seasons=range(2019, 2024)):
 def stop_summary_compat(data_dir):
     endings = ("offset=0", *(f"drivers?limit=100&offset={offset}" for offset in range(100, 1200, 100)))
     requested = [response for response in _responses(data_dir) if response["url"].endswith(endings)]
-    rounds, numbers, summaries = _round_counts(data_dir), _numbers(requested), _summaries(requested)
-    for (series, season, race), keys in grouped(summaries, itemgetter(0, 1, 2)).items():
-        all_numbered = all(numbers.get((series, key[3]), "unlisted") is not None for key in keys)
-        if 2019 <= season <= 2023 and 1 <= race <= (rounds.get((series, season)) or 0) and all_numbered:
-            yield from ((*key, *summaries[key], numbers.get((series, key[3]))) for key in keys)
+    numbers, summaries = _numbers(requested), _summaries(requested)
+    abandoned = {key[:3] for key in summaries if numbers.get((key[0], key[3]), "unlisted") is None}
+    for row in stop_summary(data_dir):
+        key = *race_of(row), row["driver_id"]
+        legacy = (*summaries[key], numbers.get((key[0], key[3]))) if key in summaries else (None,) * 3
+        reasons = {
+            "race_abandoned": key in summaries and key[:3] in abandoned,
+            "later_stop_pages": legacy[0] != row["n_pitstops"],
+            "later_driver_pages": legacy[2] != row["driver_number"],
+        }
+        yield *row.values(), *((None,) * 3 if reasons["race_abandoned"] else legacy), next(filter(reasons.get, reasons), None)
+
+
+def round_fault(rounds, row):
+    """Why the round of a page or a stop is not one of its season's, if so."""
+    if (n_rounds := rounds.get((row["series"], row["season"]))) is None:
+        return "no_round_count"
+    return None if 1 <= row["round"] <= n_rounds else "beyond_last_round"
+
+
+def unused_rounds(data_dir):
+    """The usable pages of undeclared rounds, and the declared rounds that have no page."""
+    rounds, pages = round_counts(data_dir), list(_requests(_responses(data_dir), "stops"))
+    yield from ({**page, "reason": fault} for page in pages if page["stops"] and (fault := round_fault(rounds, page)))
+    declared = {(*season, race) for season, n_rounds in rounds.items() for race in range(1, (n_rounds or 0) + 1)}
+    for series, season, race in declared - set(map(race_of, pages)):
+        url = f"https://api.example/{series}/{season}/{race}/pitstops?limit=100&offset=0"
+        yield {"url": url, "kind": "stops", "series": series, "season": season, "round": race, "reason": "not_stored"}
 
 
 def backfill_seasons(data_dir):
@@ -155,7 +182,7 @@ def response_rejects(data_dir):
 
 def season_round_counts(data_dir):
     stored = {race_of(page) for page in _requests(_responses(data_dir), "stops") if page["response_id"]}
-    for season, n_rounds in _round_counts(data_dir).items():
+    for season, n_rounds in round_counts(data_dir).items():
         within = [1 <= race[2] <= (n_rounds or 0) for race in stored if race[:2] == season]
         yield *season, n_rounds, within.count(True), within.count(False)
 
@@ -181,7 +208,7 @@ def expected_inputs(data_dir):
             for race in range(1, (rounds.get((series, season)) or 0) + 1):
                 yield f"{api}/{season}/{race}/pitstops?limit=100&offset=0", "stops", series, season, race, 0
 
-    rounds = _round_counts(data_dir)
+    rounds = round_counts(data_dir)
     history = grouped([*load(data_dir, "page_fetches"), *_responses(data_dir)], itemgetter("url"))
     for championship in load(data_dir, "championships"):
         for request in needed(championship["series"]) if championship["intake"] == "crawl" else []:

@@ -134,8 +134,17 @@ def test_only_whole_json_objects_are_parsed(spark):
         '{"a": {"x": 1}}': {"a": None},
         "{}": {"a": None},
         **dict.fromkeys([None, "", "null", '[{"a": []}]', '{"a": ["x"]', '{"a": ["x"]} x', "{'a': []}", '{"a": []}}']),
+        **dict.fromkeys(['{"a": []},"x":1', '{"a": []},"ended":true}garbage', "{},{}", "{}]}", '{}],"x":[{}', "7", '"x"']),
     }
-    assert_examples(spark, lambda text: parse_object(text, "struct<a: array<string>>"), examples)
+    assert_examples(spark, lambda text: parse_object(text, "a array<string>"), examples)
+
+
+def test_an_element_of_another_type_leaves_the_rest_of_its_array(spark):
+    examples = {
+        '{"a": [{"b": "1"}, "x"]}': {"a": [{"b": "1"}, None]},
+        '{"a": ["{\\"b\\": \\"0\\"}", [], 5, {"b": "2"}]}': {"a": [None, None, None, {"b": "2"}]},
+    }
+    assert_examples(spark, lambda text: parse_object(text, "a array<struct<b: string>>"), examples)
 
 
 @few_batches

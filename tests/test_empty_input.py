@@ -8,6 +8,10 @@ from tests.support.tables import write_data_dir
 
 JOBS = [
     "merge_all_intakes",
+    "run_control_totals",
+    "rerun_chosen_races",
+    "export_race_files",
+    "merge_sources_legacy_export",
     "backfill_seasons",
     "refresh_changed_races",
     "upsert_driver_numbers",

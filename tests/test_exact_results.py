@@ -7,28 +7,38 @@ import pytest
 
 from lapledger.catalog import all_queries
 from lapledger.sql_checks import has_check_sql
-from tests.support.checks import assert_rows, physical_plan, run_ahead
+from tests.support.checks import assert_rows, physical_plan, run_ahead, watching_writes
 from tests.support.expected import PLAIN_VERSIONS, expected_rows
+from tests.support.result_schemas import RESULT_SCHEMAS
 
 EXACT_QUERIES = [name for name in all_queries() if has_check_sql(name) or name in PLAIN_VERSIONS]
 
 
+def assert_scalable(plan):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
+
+
 @pytest.fixture(scope="module")
 def result_of(request, spark, mixed_dir):
+    """A query fails here if any table that it writes on the way has a step that cannot scale."""
+
     def run(name):
         rows = all_queries()[name](spark, mixed_dir)
-        return SimpleNamespace(rows=rows.toArrow(), plan=physical_plan(rows))
+        schema = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+        return SimpleNamespace(rows=rows.toArrow(), plan=physical_plan(rows), schema=schema)
 
-    yield from run_ahead(request, run)
+    with watching_writes(lambda rows: assert_scalable(physical_plan(rows))):
+        yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_query_returns_the_expected_rows(result_of, mixed_dir, name):
     expected = expected_rows(name, mixed_dir)
     assert expected
+    assert result_of(name=name).schema == RESULT_SCHEMAS[name]
     assert_rows(result_of(name=name).rows, expected)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_query_ends_without_a_step_that_cannot_scale(result_of, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", result_of(name=name).plan)
+    assert_scalable(result_of(name=name).plan)

@@ -10,7 +10,7 @@ from lapledger.plans.workflow.queries import refresh_changed_races, upsert_drive
 from lapledger.plans.workflow.updates import StoredRegister
 from lapledger.sources.tables import read_table
 from tests.support import one_race
-from tests.support.checks import assert_rows, lines_in
+from tests.support.checks import assert_rows, files_in, lines_in
 from tests.support.expected import expected_rows
 from tests.support.tables import load
 
@@ -20,15 +20,11 @@ def race_dir(tmp_path_factory):
     return one_race.write_tables(tmp_path_factory.mktemp("one_race"))
 
 
-def files_in(folder, *tables):
-    return {file for name in tables for file in (folder / name).rglob("part-*")}
-
-
 def test_a_failed_run_resumes_without_repeating_finished_stages(spark, race_dir, tmp_path, monkeypatch):
     save_stops = timing_stage.run_stop_stage
 
-    def fail_after_saving(*arguments):
-        save_stops(*arguments)
+    def fail_after_saving(*arguments, **options):
+        save_stops(*arguments, **options)
         raise OSError("lost the cluster")
 
     run = FullRun(spark, race_dir, str(tmp_path))
@@ -51,16 +47,16 @@ def test_a_failed_run_resumes_without_repeating_finished_stages(spark, race_dir,
 
 
 def test_a_run_saves_every_output(spark, race_dir, tmp_path):
-    result = FullRun(spark, race_dir, str(tmp_path)).start()
+    result = FullRun(spark, race_dir, str(tmp_path), extra_headers=["Tyres"]).start()
     assert_rows(result.unpaired_races, [("gt", 2022, 3, "WIKI")])
     rejects = result.rejects.select("stage", "round", "reason")
-    assert_rows(rejects, [("pages", 2, "no_link"), ("stops", 3, "bad_status")])
+    assert_rows(rejects, [("pages", 2, "no_link"), ("stops", 2, "not_stored"), ("stops", 3, "bad_status")])
     assert lines_in(tmp_path / "merged_csv") == [
         "DriverId,NPitstops,MedianPitStopDuration,DriverNumber,Position,Driver,Constructor,Laps,Time/Retired,Grid,"
-        "Points,Tyres,Season,RaceNumber,Series",
-        "ann,2,42.0,1,1,Ann,,58,5127.325,,26.00,Soft,2022,1,gt",
-        "bo,2,23.5,16,2,Bo,,58,5148.211,,18.00,,2022,1,gt",
-        "cy,1,24.0,44,3,Cy,,57,5148.211,,7.50,Hard,2022,1,gt",
+        "Points,Tyres,OtherCells,Season,RaceNumber,Series",
+        "ann,2,42.0,1,1,Ann,,58,5127.325,,26.00,Soft,,2022,1,gt",
+        "bo,2,23.5,16,2,Bo,,58,5148.211,,18.00,,,2022,1,gt",
+        "cy,1,24.0,44,3,Cy,,57,5148.211,,7.50,Hard,,2022,1,gt",
     ]
     assert lines_in(tmp_path / "drivers")[:2] == ["Series,DriverId,DriverNumber", "gt,ann,33"]
     items = {item["race"]: item for item in map(json.loads, lines_in(tmp_path / "classification_feed"))}

@@ -20,7 +20,8 @@ from lapledger.operators.pairs import count_companions, count_concordant, pairs_
 from lapledger.operators.quantiles import MEDIAN, exact_quantiles
 from lapledger.operators.ranges import count_up
 from lapledger.operators.similarity import nearest_within_two_edits
-from tests.support.checks import assert_rows, physical_plan, settings, table
+from lapledger.workspace import session_settings
+from tests.support.checks import assert_rows, physical_plan, table
 from tests.support.plain_cleaning import grouped
 
 _random = Random(7)
@@ -43,7 +44,7 @@ def test_only_groups_over_the_limit_are_hot(spark, rows, monkeypatch):
     def keys_by_heat():
         return {part.hot: {row.key for row in found.collect()} for found, part in split_by_size(rows, ["key"])}
 
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: str(len(GROUPS["b"]))}):
+    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: str(len(GROUPS["b"]))}):
         assert keys_by_heat() == {True: {"a"}, False: {"b", "c", "alone"}}
         monkeypatch.setattr(groups_module, "MAX_LISTED_GROUPS", 0)
         assert keys_by_heat() == {True: set(GROUPS)}
@@ -135,7 +136,7 @@ def test_a_hot_key_is_split_in_a_lookup_of_its_own_totals(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
     }
-    with settings(spark, small_cluster):
+    with session_settings(spark, small_cluster):
         joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in physical_plan(joined)
@@ -163,7 +164,7 @@ def test_distances_follow_long_chains_and_ignore_cycles(spark):
 def test_components_form_when_no_batch_holds_a_whole_one(spark):
     edges = [*pairwise(range(100)), *((200, leaf) for leaf in range(201, 260)), (301, 300), (300, 301), (400, 400)]
     members = [range(100), range(200, 260), range(300, 302)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         found = connected_components(table(spark, edges, "source int, target int"))
     assert_rows(found, [(node, nodes[0], len(nodes)) for nodes in members for node in nodes])
 

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from lapledger.catalog import all_queries
+from lapledger.plans.analysis import ratings
 from lapledger.plans.feeds.merge import Feeds, merged
-from tests.support.checks import physical_plan
+from lapledger.sources.tables import read_table
+from lapledger.workspace import session_settings
+from tests.support.checks import physical_plan, watching_writes
 
 
 @pytest.fixture
@@ -58,3 +61,44 @@ def test_the_merge_reads_each_table_once_and_broadcasts_neither_feed(spark, samp
     plan = physical_plan(merged(Feeds.read(spark, sample_dir)))
     assert plan.count("FileScan") == 4
     assert re.search(r"SortMergeJoin \[series#\d+, season#\d+, round#\d+, driver_number#\d+\]", plan)
+
+
+def plans_without_broadcasts(spark, job):
+    """The plans of all that ``job`` writes and of its result, as they are when no table is small."""
+    plans = []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+            result = job()
+        return [*plans, physical_plan(result)]
+
+
+@pytest.mark.parametrize("rate", [ratings.rank_by_wins, ratings.pit_factors])
+def test_a_rating_pass_shuffles_the_entries_twice(spark, awkward_dir, rate):
+    entries = read_table(spark, awkward_dir, "pit_stops").where("driver_id IS NOT NULL").selectExpr("*", "lap AS place")
+    exchanges = []
+
+    def above_cache(node, n_exchanges):
+        if node.nodeName().startswith("InMemoryTableScan"):
+            exchanges.append(n_exchanges)
+        for place in range(node.children().size()):
+            above_cache(node.children().apply(place), n_exchanges + (node.nodeName() == "Exchange"))
+
+    def watch(rows):
+        if "InMemoryTableScan" in physical_plan(rows):
+            above_cache(rows._jdf.queryExecution().executedPlan().executedPlan(), 0)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching_writes(watch):
+        rate(entries, iterations=2)
+    assert exchanges == [2, 2]
+
+
+def test_link_arrays_are_not_carried_from_level_to_level(spark, awkward_dir):
+    plans = plans_without_broadcasts(spark, lambda: all_queries()["crawl_depth"](spark, awkward_dir))
+    levels = [plan.split("InMemoryRelation")[0] for plan in plans[1:-1]]
+    assert levels and all("InMemoryTableScan" in level and "targets" not in level for level in levels)
+
+
+def test_standings_never_join_on_a_whole_season(spark, awkward_dir):
+    plans = plans_without_broadcasts(spark, lambda: all_queries()["standings_progression"](spark, awkward_dir))
+    keys = [re.findall(r"(\w+)#", key) for plan in plans for key in re.findall(r"Join \[(.*?)\]", plan)]
+    assert keys and ["series", "season"] not in keys

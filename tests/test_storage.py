@@ -8,12 +8,13 @@ import pytest
 
 from lapledger.domain import RACE_SCHEMA
 from lapledger.plans.archive.catalog import catalog
-from lapledger.sources.csv_tables import CsvTable, SeasonFolders
+from lapledger.sources.csv_tables import CsvTable
 from lapledger.sources.folders import read_data_folder
 from lapledger.sources.incremental import BatchLog, KeyedTable
+from lapledger.sources.race_folders import BUCKETS_SETTING, RaceFolders, season_scope
 from lapledger.sources.tables import read_table
-from lapledger.workspace import materialize, run_together, shared_folder, short_lived_tables
-from tests.support.checks import assert_rows, settings, table
+from lapledger.workspace import materialize, run_together, session_settings, shared_folder, short_lived_tables
+from tests.support.checks import assert_rows, files_in, table
 
 # Every text of up to three of the characters that CSV readers and writers treat specially.
 TEXTS = [None, "NULL", *("".join(text) for size in range(4) for text in product('é",\n\r \\#\0\ufeff', repeat=size))]
@@ -28,16 +29,47 @@ def test_csv_text_reads_back_unchanged(spark, tmp_path):
     assert all(file.read_text().startswith("Time/Retired,No.\n") for file in tmp_path.glob("texts/*.csv"))
 
 
-def test_rewriting_a_race_leaves_all_others(spark, tmp_path):
-    schema = f"{RACE_SCHEMA}, note string"
-    folders = SeasonFolders(spark, str(tmp_path / "races"), schema)
-    kept = [("gt", 2021, 1, "old"), ("gt", 2022, 2, "old"), ("kart", 2022, 1, "old")]
-    folders.replace_races(table(spark, [*kept, ("gt", 2022, 1, "old"), ("gt", 2022, 1, "old too")], schema))
-    files_of_2021 = set(tmp_path.glob("races/season=2021/*.csv"))
+NOTES_SCHEMA = f"{RACE_SCHEMA}, note string"
+NOTES = [(series, season, race, "old") for series in ("gt", "kart") for season in (2021, 2022) for race in range(9)]
 
-    folders.replace_races(table(spark, [("gt", 2022, 1, "new")], schema))
-    assert_rows(folders.read(), [*kept, ("gt", 2022, 1, "new")])
-    assert files_of_2021 and files_of_2021 == set(tmp_path.glob("races/season=2021/*.csv"))
+
+def stored_notes(spark, folder, file_format="parquet"):
+    folders = RaceFolders(spark, str(folder), NOTES_SCHEMA, file_format)
+    folders.replace(table(spark, NOTES, NOTES_SCHEMA), season_scope(spark, [2021, 2022]))
+    return folders
+
+
+def test_one_race_is_read_and_rewritten_in_its_own_folder(spark, tmp_path):
+    folders, race = stored_notes(spark, tmp_path), table(spark, [("gt", 2022, 1)], RACE_SCHEMA)
+    before = files_in(tmp_path, ".")
+    with session_settings(spark, {BUCKETS_SETTING: "7"}):
+        [own_file] = folders.read(race).inputFiles()
+        folders.replace(table(spark, [("gt", 2022, 1, "new")], NOTES_SCHEMA), race)
+    assert [own_file.endswith(str(file)) for file in before - files_in(tmp_path, ".")] == [True]
+    assert len(files_in(tmp_path, ".")) == len(before) == 8
+    assert_rows(folders.read(), [(*row[:3], "new" if row[:3] == ("gt", 2022, 1) else "old") for row in NOTES])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_a_scope_is_replaced_even_with_nothing(spark, tmp_path, file_format):
+    folders, nothing = stored_notes(spark, tmp_path, file_format), table(spark, [], NOTES_SCHEMA)
+    folders.replace(nothing, season_scope(spark, [2021, 2030]))
+    folders.replace(nothing, table(spark, [("gt", 2022)], "series string, season int"))
+    assert_rows(folders.read(), [row for row in NOTES if row[:2] == ("kart", 2022)])
+
+
+def test_a_crash_in_the_middle_of_an_overwrite_loses_no_other_race(spark, tmp_path, monkeypatch):
+    def lose_files_and_fail(*_):
+        for file in files_in(tmp_path, "season=2022"):
+            file.unlink()
+        raise OSError("lost the cluster")
+
+    folders, nothing = stored_notes(spark, tmp_path), table(spark, [], NOTES_SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(RaceFolders, "_overwrite_folders", lose_files_and_fail)
+        folders.replace(nothing, table(spark, [("gt", 2022)], "series string, season int"))
+    folders.replace(nothing, season_scope(spark, [2021]))
+    assert_rows(folders.read(), [row for row in NOTES if row[:2] == ("kart", 2022)])
 
 
 def test_only_finished_batches_count_and_each_once(spark, tmp_path):
@@ -57,20 +89,10 @@ def test_an_older_version_never_displaces_a_newer_one(spark, tmp_path):
     for batch in ([(1, 5, "newer"), (2, 1, "x")], [(2, 2, None)], [(1, 4, "older")]):
         stored.upsert(table(spark, batch, schema), stored.next_batch_id())
     assert_rows(stored.read(), [(1, 5, "newer"), (2, 2, None)])
-    assert len(stored.superseded_folders()) == 2
+    assert stored.superseded_folders() == [f"{tmp_path}/changes/from-0"]
     assert not any(folder in file for folder in stored.superseded_folders() for file in stored.read().inputFiles())
 
 
-def test_a_merge_changes_only_its_scope(spark, tmp_path):
-    schema = "id int, text string"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["id"])
-    stored.upsert(table(spark, [(1, "a"), (2, "b"), (10, "outside")], schema), 0)
-    before = stored.read()
-    stored.merge(table(spark, [(2, "changed"), (3, "added")], schema), lambda rows: rows.where("id < 10"), 1)
-    assert_rows(stored.read(), [(2, "changed"), (3, "added"), (10, "outside")])
-    assert_rows(before, [(1, "a"), (2, "b"), (10, "outside")])
-
-
 def test_a_real_folder_reads_like_the_table_of_files(spark, tmp_path):
     root = tmp_path / "race data é"
     contents = {"gt/2021/WIKI_1_São 100%25.csv": "\ufeffPos.\r\n1", "gt/2021/old/API_1_a.csv": "x", "notes.txt": "y"}
@@ -92,8 +114,8 @@ def test_missing_inputs_are_named(spark, tmp_path):
 
 
 def test_short_lived_tables_go_and_nothing_else_does(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             lasting = materialize(spark.range(2))
             with short_lived_tables():
                 run_together(spark, lambda: materialize(lasting), lambda: materialize(lasting))

@@ -1,11 +1,14 @@
-"""What the streaming jobs are built from: replay in batches, the history of races, horizons and triggers."""
+"""What the streaming jobs are built from: replay in batches, the history of races, and triggers."""
 
-from lapledger.domain import RACE_SCHEMA
+import pytest
+
+from lapledger.domain import RACE, RACE_SCHEMA
+from lapledger.sources.history import DerivedTable
+from lapledger.sources.race_folders import RaceFolders
 from lapledger.streaming.documents import FilePairs
-from lapledger.streaming.history import RaceHistory
 from lapledger.streaming.sources import stream_table, watch_folder
-from lapledger.streaming.stops import StopWindows
-from tests.support.checks import assert_rows, records, table
+from lapledger.streaming.stops import StopSummaries, StopWindows
+from tests.support.checks import assert_rows, files_in, physical_plan, records, table, watching_writes
 from tests.support.tables import at, load, write_file
 
 
@@ -18,26 +21,29 @@ def test_a_table_of_one_file_is_replayed_whole_in_several_batches(spark, awkward
     assert sorted(sum(batches, [])) == sorted(stop["stop_id"] for stop in load(awkward_dir, "pit_stops"))
 
 
-def test_a_late_row_brings_back_only_the_batches_of_its_race(spark, tmp_path):
-    schema = f"{RACE_SCHEMA}, note string"
-    history = RaceHistory(spark, str(tmp_path), schema)
-    history.add(table(spark, [("gt", 2022, 1, "early"), ("gt", 2022, 2, "other race")], schema), 0)
-    history.add(table(spark, [("gt", 2022, 3, "other batch")], schema), 1)
-    _, rows = history.add(table(spark, [("gt", 2022, 1, "late")], schema), 2)
-    assert_rows(rows.select("note"), [("early",), ("late",)])
-    assert not any("rows/batch-00000001" in file for file in rows.inputFiles())
+def test_a_late_row_reads_and_rewrites_only_the_bucket_of_its_race(spark, tmp_path):
+    schema = f"{RACE_SCHEMA}, id int"
+    inputs = RaceFolders(spark, f"{tmp_path}/inputs", schema)
+    results = RaceFolders(spark, f"{tmp_path}/results", f"{RACE_SCHEMA}, count bigint")
+    counts = DerivedTable(inputs, results, lambda rows: rows.groupBy(RACE).count(), ["id"])
+    counts.add(table(spark, [("gt", 2022, race, race) for race in range(20)], schema))
+    before, read = files_in(tmp_path, "."), set()
 
+    with watching_writes(lambda rows: read.update(rows.inputFiles())):
+        counts.add(table(spark, [("gt", 2022, 1, 1), ("gt", 2022, 1, 99), ("gt", 2022, 1, 99)], schema))
+    assert_rows(results.read(), [("gt", 2022, race, 2 if race == 1 else 1) for race in range(20)])
+    touched = {file for file in before if not file.exists() or any(name.endswith(str(file)) for name in read)}
+    assert len({file.parent.name for file in touched}) == 1 < len({file.parent.name for file in before})
 
-def test_a_horizon_closes_old_windows(spark, tmp_path):
-    def land_and_run(name, *seconds):
-        stops = [(second, "gt", 2023, 1, "ann", 1, 1, "22.000", at(second), at(second)) for second in seconds]
-        write_file(tmp_path / f"landing/{name}.parquet", "pit_stops", stops)
-        return job.run(watch_folder(spark, f"{tmp_path}/landing", "pit_stops"))
 
-    job = StopWindows(spark, f"{tmp_path}/output", slide="10 minutes", horizon="1 hour")
-    land_and_run("first", 0, 7200)
-    windows = land_and_run("second", 1, 7200, 7201)
-    assert_rows(windows.select("window_start", "n_stops"), [(at(0), 1), (at(7200), 2)])
+@pytest.mark.parametrize("kind", [StopSummaries, StopWindows])
+def test_the_stop_streams_need_no_state_and_no_python(spark, tmp_path, kind):
+    write_file(tmp_path / "landing/a.parquet", "pit_stops", [(1, "gt", 2023, 1, "ann", 1, 1, "22.000", at(), at())])
+    plans = []
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        assert not kind(spark, f"{tmp_path}/output").run(watch_folder(spark, f"{tmp_path}/landing", "pit_stops")).isEmpty()
+    assert plans and not any("Arrow" in plan or "Python" in plan for plan in plans)
+    assert not list(tmp_path.glob("output/_progress/*/state"))
 
 
 def test_a_running_job_takes_files_as_they_land(spark, tmp_path):

@@ -1,82 +1,73 @@
-"""Streaming jobs get their input in random order, and are restarted after losing the record of a finished batch."""
+"""Each streaming entry point runs three times on one output folder, while shuffled files land in its tables.
+
+Before the last time, it loses the record of its last finished batch.
+"""
 
-from dataclasses import dataclass
-from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
-from lapledger.plans.cleaning.car_numbers import current_register
-from lapledger.sources.tables import read_table
-from lapledger.streaming.documents import FilePairs, PageClassifications, ResponseStops
-from lapledger.streaming.feeds import MergedFeeds, both_feeds
-from lapledger.streaming.job import StreamJob
-from lapledger.streaming.sources import watch_folder
-from lapledger.streaming.stops import PitWaves, StopSummaries, StopWindows
+from lapledger.catalog import all_queries
+from lapledger.streaming.documents import ResponseStops
 from tests.support.checks import assert_rows, records, run_ahead
 from tests.support.expected import expected_rows
-from tests.support.tables import load, write_file
+from tests.support.tables import load, write_data_dir, write_file
 
 JOBS = {
-    "stream_stop_summary": (StopSummaries, ["pit_stops"]),
-    "stream_stop_windows": (StopWindows, ["pit_stops"]),
-    "stream_pit_waves": (PitWaves, ["pit_stops"]),
-    "stream_response_ingest": (ResponseStops, ["api_responses"]),
-    "stream_page_classifications": (PageClassifications, ["page_fetches"]),
-    "stream_file_pairs": (FilePairs, ["data_files"]),
-    "stream_merge_feeds": (MergedFeeds, ["pit_stops", "result_rows"]),
+    "stream_stop_summary": ["pit_stops"],
+    "stream_stop_windows": ["pit_stops"],
+    "stream_pit_waves": ["pit_stops"],
+    "stream_response_ingest": ["api_responses"],
+    "stream_page_classifications": ["page_fetches"],
+    "stream_file_pairs": ["data_files"],
+    "stream_merge_feeds": ["pit_stops", "result_rows"],
 }
+N_FILES = 3
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Lands the shuffled rows of input tables in watched folders, half at a time."""
-
-    data_dir: str
-    folder: Path
-    tables: list[str]
-
-    def land(self, half):
-        for name in self.tables:
-            rows = [tuple(row.values()) for row in load(self.data_dir, name)]
-            Random(1).shuffle(rows)
-            write_file(self.folder / name / f"{half}.parquet", name, rows[half::2])
+def shuffled(data_dir, name):
+    rows = [tuple(row.values()) for row in load(data_dir, name)]
+    Random(1).shuffle(rows)
+    return rows
 
-    def stream(self, spark):
-        streams = [watch_folder(spark, str(self.folder / name), name) for name in self.tables]
-        return both_feeds(*streams) if len(streams) == 2 else streams[0]
 
-
-def forget_commits(output_dir):
+def forget_last_commits(output_dir):
     """Leave the progress as a crash would after a batch was stored, so that the batch is delivered again."""
-    commits = list(output_dir.glob("_progress/*/commits/*"))
-    assert commits
-    for commit in commits:
-        commit.unlink()
+    logs = list(output_dir.glob("_progress/*/commits"))
+    assert logs
+    for log in logs:
+        max(log.glob("[0-9]*"), key=lambda commit: int(commit.name)).unlink()
 
 
 @pytest.fixture(scope="module")
 def restarted(request, spark, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("streams")
-
-    def run(name) -> StreamJob:
-        kind, tables = JOBS[name]
-        register = current_register(read_table(spark, awkward_dir, "driver_entries"))
-        static = [register, read_table(spark, awkward_dir, "number_overrides")] if kind is MergedFeeds else []
-        job, delivery = kind(spark, str(folder / name), *static), Delivery(awkward_dir, folder / name / "input", tables)
-        delivery.land(0)
-        job.run(delivery.stream(spark))
-        forget_commits(folder / name)
-        delivery.land(1)
-        job.run(delivery.stream(spark))
-        return job
+    static = {table: shuffled(awkward_dir, table) for table in ("driver_entries", "number_overrides")}
+
+    def run(name):
+        data_dir, output_dir, runs = folder / name / "input", folder / name / "output", []
+        for table, rows in static.items():
+            write_file(data_dir / f"{table}.parquet", table, rows)
+        landed = {table: [] for table in JOBS[name]}
+        for number in range(N_FILES):
+            for table, so_far in landed.items():
+                rows = shuffled(awkward_dir, table)[number::N_FILES]
+                write_file(data_dir / f"{table}.parquet/{number}.parquet", table, rows)
+                so_far += rows
+            if number == N_FILES - 1:
+                forget_last_commits(output_dir)
+            result = all_queries()[name](spark, str(data_dir), str(output_dir)).toArrow()
+            runs.append((result, write_data_dir(folder / name / f"as-of-{number}", **static, **landed)))
+        return SimpleNamespace(runs=runs, output_dir=str(output_dir))
 
     yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_restart_neither_loses_nor_doubles_rows(restarted, awkward_dir, name):
-    assert_rows(restarted(name=name).read(), expected_rows(name, awkward_dir))
+def test_a_restart_neither_loses_nor_doubles_rows(restarted, name):
+    for result, data_so_far in restarted(name=name).runs:
+        assert_rows(result, expected_rows(name, data_so_far))
 
 
 def is_late(stop):
@@ -94,8 +85,8 @@ def test_unusable_messages_are_set_aside_once(spark, restarted, awkward_dir, nam
 
 
 @pytest.mark.parametrize("name", ["stream_response_ingest"])
-def test_bad_responses_are_quarantined_once(restarted, awkward_dir, name):
-    quarantined = records(restarted(name=name).quarantine.read())
+def test_bad_responses_are_quarantined_once(spark, restarted, awkward_dir, name):
+    quarantined = records(ResponseStops(spark, restarted(name=name).output_dir).quarantine.read())
     ids = [row["response_id"] for row in quarantined]
     rejects = [row for row in expected_rows("response_rejects", awkward_dir) if row["kind"] == "stops"]
     assert len(ids) == len(set(ids))
