@@ -18,7 +18,7 @@ from lapledger.llm.tables import read_corpus_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which include null and empty texts. Repeated rows fare alike."""
+    """Drop the documents that the quality rules reject, such as null and empty texts. Repeated rows fare alike."""
     return keep_good_documents(docs)
 
 

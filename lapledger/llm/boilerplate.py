@@ -21,7 +21,7 @@ _STANDARD_ERRORS = 5
 def remove_boilerplate(
     docs: DataFrame, min_sites: int = 8, site: str = "source", sketch_bits: int = 10, count_as: str = "n_removed_lines"
 ) -> DataFrame:
-    """Take out of every ``text`` the lines that occur on ``min_sites`` or more sites, and add a column that counts them.
+    """Take out of every ``text`` the lines that occur on ``min_sites`` or more sites, and add their count.
 
     Lines end at ``\\n``, and are compared by a 64-bit hash, without their outer ASCII white space. Blank lines stay.
     A text that loses every line becomes empty, and a null text stays null. A null ``site`` counts as one site, and so
@@ -58,7 +58,8 @@ def _shared_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFra
     margin = max(_STANDARD_ERRORS * 1.04 / math.sqrt(1 << sketch_bits) * min_sites, 1)
     estimated = store(
         lines.groupBy("line_hash")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("n_sites"), F.count("*").alias("n_lines"))
+        .agg(F.hll_sketch_agg("site", sketch_bits).alias("sites"), F.count("*").alias("n_lines"))
+        .select("line_hash", "n_lines", F.hll_sketch_estimate("sites").alias("n_sites"))
         .where((F.col("n_sites") >= min_sites - margin) & (F.col("n_lines") >= min_sites))
     )
     is_certain = F.col("n_sites") > min_sites + margin

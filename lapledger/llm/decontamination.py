@@ -54,7 +54,7 @@ class LeakRules:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Add ``leaks``, the items of the ``benchmark`` (``item_id``, ``text``) that a document copies, and ``contaminated``.
+    """Add ``contaminated``, and the ``leaks`` of items of the ``benchmark`` (``item_id``, ``text``) into each row.
 
     Each leak has the ``item_id``, the alignment's ``score``, the ``similarity`` (1 for the whole item, word for word)
     and the document's ``first_word`` and exclusive ``end_word``. The most similar come first, ties by ``item_id``.
@@ -121,10 +121,11 @@ def _distinct_items(benchmark: DataFrame, n: int) -> DataFrame:
 
 
 def _word_surprisals(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """For each ``word`` of the items: their ``n_uses`` of it, and minus the logarithm of its frequency in the corpus."""
+    """For each ``word`` of the items: their ``n_uses`` of it, and minus the log of its frequency in the corpus."""
     words = store(items.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_uses")))
     count = partial(_count_words, wanted=_bit_filter(words.select("word")))
-    counts = store(texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    counted = texts.select("text").mapInArrow(count, "word bigint, n bigint")
+    counts = store(counted.groupBy("word").agg(F.sum("n").alias("n")))
     [(total,)] = counts.select(F.sum("n")).collect()
     surprisal = math.log((total or 0) + 1) - F.log(F.coalesce("n", F.lit(0)) + 1)
     return store(words.join(counts, "word", "left").select("word", "n_uses", surprisal.alias("surprisal")))

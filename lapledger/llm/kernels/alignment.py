@@ -16,7 +16,7 @@ class Alignment(NamedTuple):
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
-    """Align two arrays of word hashes. Of equally good alignments, the first to end in the item wins, then the shortest.
+    """Align two arrays of word hashes. Of equally good alignments, the first to end wins, then the shortest.
 
     The matrix is filled a row at a time. Gaps along a row cost the same at each step, so they are a running maximum.
     Each cell holds its score in its upper half and the start of its alignment in the lower, which spares a traceback.

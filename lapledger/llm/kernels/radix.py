@@ -65,7 +65,9 @@ def buckets(data: np.ndarray, runs: Runs, depth: int, width: int) -> np.ndarray:
     return mix(cores + mix(cells)).view(np.int64)
 
 
-def equal_groups(data: np.ndarray, starts: np.ndarray, leading: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_groups(
+    data: np.ndarray, starts: np.ndarray, leading: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` by their ``leading`` digit and then by ``depth`` bytes, and keep the ties.
 
     Each pass orders every group of ties by its next digit. A suffix that is left alone takes no part in later passes.

@@ -104,7 +104,7 @@ class Tile:
         return shared / (total - shared) if shared * self._of >= total * self._needed else None
 
     def links(self, labels: np.ndarray, n_left: int, spanning: bool) -> Iterator[tuple[int, int, float]]:
-        """Similar rows with different ``labels``: one of the first ``n_left`` and a later one, or any two if that is all.
+        """Similar rows with different ``labels``: one of the first ``n_left`` and one of the rest, or else any two.
 
         With ``spanning``, rows that earlier links connect are not compared, so there are fewer links than rows.
         """

@@ -16,7 +16,7 @@ NAMES = {
     "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"),
     "cc-by": ("CC BY", "CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike License"),
-    "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial License"),
+    "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA 4.0", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial License"),
     "cc-by-nd": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives License"),
     "public-domain": ("CC0", "CC0 1.0 Universal", "Unlicense"),
 }

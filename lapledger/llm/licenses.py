@@ -65,7 +65,7 @@ def fit_classifier(
 
 
 def standard_classifier(docs: DataFrame, n_ordinary: int = 300, per_family: int = 150) -> LicenseClassifier:
-    """Fit on notices in the wording of ``license_texts``, and a sample of ``n_ordinary`` short paragraphs of ``docs``."""
+    """Fit on notices in the wording of ``license_texts``, and on ``n_ordinary`` short paragraphs of ``docs``."""
     short = _paragraphs(docs, "\n").where(F.octet_length("paragraph").between(1, _ORDINARY_CHARS)).where(~_has_cue())
     drawn = short.select("paragraph").orderBy(F.xxhash64("paragraph")).limit(n_ordinary).collect()
     families, paragraphs = zip(*labelled_paragraphs([row.paragraph for row in drawn], per_family))
@@ -96,7 +96,7 @@ def scan_licenses(
     weights = spark.createDataFrame(
         pa.table({"ngram": list(classifier.weights), "weights": list(classifier.weights.values())})
     )
-    logits = (F.coalesce(F.sum(F.col("weights")[n]), F.lit(0.0)) + value for n, value in enumerate(classifier.intercepts))
+    logits = (F.zeroifnull(F.sum(F.col("weights")[n])) + value for n, value in enumerate(classifier.intercepts))
     best = F.array_max("logits")
     confidence = 1 / F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - best))
     family = F.lit(families)[F.array_position("logits", best) - 1]
@@ -146,7 +146,7 @@ def _ngrams(paragraph: Column) -> Column:
 
 
 def _calibration(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The factor on the logits that best predicts held-out labels. As in Platt scaling, no label is taken as certain."""
+    """The factor on the logits that best predicts held-out labels. As in Platt scaling, no label is certain."""
     if not len(labels):
         return 1.0
     n_rows, n_classes = logits.shape

@@ -72,7 +72,8 @@ def score_documents(
         probabilities = (uses + prior_weight * vocabulary.probabilities) / (n_pieces + prior_weight)
     end_probability = (n_ends + 1) / (n_pieces + n_ends + 2)
     log_probs = np.log(probabilities * (1 - end_probability))
-    scores = store(words.mapInArrow(partial(_score_words, trie=trie, log_probs=log_probs, total=base_total), _WORD_SCORES))
+    score_words = partial(_score_words, trie=trie, log_probs=log_probs, total=base_total)
+    scores = store(words.mapInArrow(score_words, _WORD_SCORES))
 
     return _sum_over_words(texts, scores, n_frequent_words).select(
         "doc_id",

@@ -114,7 +114,8 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             .agg(*map(F.expr, ["sum(size) AS size", "count(*) AS n_docs", "min(lot) AS lot", "max(lot) AS last_lot"]))
         )
         words_before = F.sum("size").over(Window.partitionBy("source_key").orderBy("bucket")) - F.col("size")
-        found = store(histogram.withColumn("budget", F.col("budget") - words_before).where("0 < budget AND budget <= size"))
+        remaining = histogram.withColumn("budget", F.col("budget") - words_before)
+        found = store(remaining.where("0 < budget AND budget <= size"))
         threshold = F.expr("lot + IF(2 * budget >= size, 1, 0) AS threshold")
         settled.append(found.where("lot = last_lot").select("source_key", threshold))
         boundaries = found.where("lot < last_lot").select("source_key", "bucket", "n_docs", "budget")

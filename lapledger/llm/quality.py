@@ -102,7 +102,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _cutoffs(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each ``group`` of language and source: ``n_docs``, and the ``low`` and ``high`` ``cutoffs`` of every ratio."""
+    """Per ``group`` of language and source: ``n_docs``, and the ``low`` and ``high`` ``cutoffs`` of every ratio."""
     is_sound = ~F.col("base_failed")
 
     def cutoffs_of(ratio: Ratio) -> Column:

@@ -49,7 +49,8 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that many sources share, and how many it lost."""
-    return remove_boilerplate(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "n_removed_lines", "text")
+    cleaned = remove_boilerplate(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_removed_lines", "text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

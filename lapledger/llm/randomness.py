@@ -29,7 +29,7 @@ _ERFC_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.06
 
 
 def encoding_of(token: Column) -> Column:
-    """The name of the smallest alphabet that spells ``token``. Null if none does, or if it is a plain word or number."""
+    """The name of the smallest alphabet that spells ``token``. Null if none does, or for a plain word or number."""
     is_plain = token.rlike("^(?:[0-9+/_-]*+|[A-Z]?[a-z+/_-]*+|[A-Z+/_-]*+)$")
     fitting = (F.when(F.translate(token, alphabet, "") == "", name) for name, alphabet in ALPHABETS.items())
     return F.when(~is_plain, F.coalesce(*fitting))
@@ -44,7 +44,8 @@ def randomness(token: Column, encoding: Column) -> Column:
     alphabet = F.create_map(*(F.lit(text) for entry in ALPHABETS.items() for text in entry))[encoding]
 
     def battery(symbols: Column) -> Column:
-        values = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, symbols) - (F.length(symbols) + 1) / 2)
+        middle = (F.octet_length(symbols) + 1) / 2
+        values = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, symbols) - middle)
         products = evaluate_once(values, _neighbour_products)
         in_sequence = evaluate_once(products, lambda each: F.array(_runs(each), _serial_correlation(each, symbols)))
         return F.concat(F.array(_symbol_uniformity(token, symbols), _class_uniformity(token, symbols)), in_sequence)

@@ -128,7 +128,8 @@ def _sort_slices(batches: Iterator[pa.RecordBatch], depth: int, width: int) -> I
         onward = distinct.pick(is_sliced[np.searchsorted(offsets, distinct.firsts, "right") - 1])
         as_rows = partial(_run_rows, batch["row_key"], offsets, batch["start"].to_numpy())
         contents = _bytes_of(data, onward.firsts, onward.counts, depth)
-        yield pa.concat_batches([as_rows(repeated), as_rows(onward, radix.buckets(data, onward, depth, width), contents)])
+        buckets = radix.buckets(data, onward, depth, width)
+        yield pa.concat_batches([as_rows(repeated), as_rows(onward, buckets, contents)])
 
 
 def _bytes_of(data: np.ndarray, firsts: np.ndarray, n_windows: np.ndarray, depth: int) -> pa.Array:

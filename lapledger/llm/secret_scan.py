@@ -28,8 +28,9 @@ class _Pattern(NamedTuple):
     min_length: int = 0
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _KNOWN = (
-    _Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    _Pattern("assign", _ASSIGNMENT, group=2, min_length=8),
     _Pattern("access", "AKIA[A-Z0-9]{12,}"),
     _Pattern("hex", "[0-9a-f]{32,}"),
 )
@@ -81,7 +82,7 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_dismissals: float
 
 
 def _matches(docs: DataFrame, patterns: tuple[_Pattern, ...]) -> DataFrame:
-    """The span of each match. A token to test also has its ``encoding``, length ``band`` and p-value's grid ``step``."""
+    """The span of each match. A token to test also has its ``encoding``, length ``band`` and p-value's ``step``."""
 
     def listed(kind_no: int, pattern: _Pattern) -> Column:
         def described(match: Column, gap: Column) -> Column:
@@ -104,7 +105,8 @@ def _matches(docs: DataFrame, patterns: tuple[_Pattern, ...]) -> DataFrame:
         docs.select(row_key(), text())
         .select("row_key", F.posexplode(every_match).alias("match_no", "found"))
         .select("row_key", "match_no", "found.*")
-        .withColumns({"length": F.length(match), "encoding": F.when(F.col("kind_no") == len(_KNOWN), encoding_of(match))})
+        .withColumn("length", F.length(match))
+        .withColumn("encoding", F.when(F.col("kind_no") == len(_KNOWN), encoding_of(match)))
         .withColumns(
             {
                 "token_hash": F.when(F.isnotnull("encoding"), F.xxhash64(match)),
@@ -121,7 +123,7 @@ def _matches(docs: DataFrame, patterns: tuple[_Pattern, ...]) -> DataFrame:
 
 
 def _cutoffs(tokens: DataFrame, false_dismissals: float, min_length: int) -> DataFrame:
-    """For each ``encoding`` and ``band``, the step from which on tokens are dismissed. A histogram replaces the sort."""
+    """Per ``encoding`` and ``band``, the step from which on tokens are dismissed. A histogram replaces the sort."""
     stratum = Window.partitionBy("encoding", "band")
     share_dismissed = F.sum("n_tokens").over(stratum.orderBy(F.desc("step"))) / F.sum("n_tokens").over(stratum)
     level = false_dismissals * F.least(min_length / F.pow(2, F.col("band") / 2), F.lit(1.0))

@@ -44,7 +44,7 @@ class TreeSettings:
 
 
 def looks_like_junk(html: Column) -> Column:
-    """A noisy label from a page's own text: it is full of symbols or capitals, or has a spam word. Null if it is null."""
+    """A noisy label from a page's own text: it is full of symbols or capitals, or has a spam word. Null for null."""
 
     def judge(visible: Column) -> Column:
         def share_of(characters: str) -> Column:
@@ -58,7 +58,7 @@ def looks_like_junk(html: Column) -> Column:
 def judge_urls(
     pages: DataFrame, is_bad: Column, rules: Mapping[str, str] | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``template``, its ``purity``, the ``rule`` that applies, and the ``verdict`` of each ``url``.
+    """Add each ``url``'s ``host``, ``path``, ``template``, that template's ``purity``, ``rule`` and ``verdict``.
 
     ``is_bad`` labels a page, or is null. ``rules`` maps a host and path, such as ``example.com/de/``, to ``allow`` or
     ``block``. A rule fits its host and all subdomains if the path starts with its own. The longest wins, and of equally

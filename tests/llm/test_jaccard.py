@@ -22,10 +22,10 @@ def shingles_of(text, n):
 def all_links(sets, threshold):
     least = Fraction(str(threshold))
     for (one, left), (other, right) in combinations(enumerate(sets), 2):
-        if left and right and min(len(left), len(right)) * least.denominator >= least.numerator * max(len(left), len(right)):
-            shared = len(left & right)
-            if shared >= least * (union := len(left) + len(right) - shared):
-                yield one, other, shared / union
+        shared = len(left & right)
+        union = len(left) + len(right) - shared
+        if shared and shared * least.denominator >= least.numerator * union:
+            yield one, other, shared / union
 
 
 def components(rows, n, threshold):
@@ -43,7 +43,8 @@ def components(rows, n, threshold):
 def rows():
     """Groups whose similarities lie on both sides of the thresholds, a long chain, and texts of very few words."""
     chance = random.Random(0)
-    texts = [edited(prose(size, size), n, chance.randint(0, 1 + size // 45)) for size in (66, 135, 260) for n in range(40)]
+    sizes = (66, 135, 260)
+    texts = [edited(prose(size, size), n, chance.randint(0, 1 + size // 45)) for size in sizes for n in range(40)]
     sliding = prose("chain", 200).split()
     texts += [" ".join(sliding[start : start + 100]) for start in range(0, 100, 4)]
     texts += [" ".join(sliding[::-1][:length]) for length in (11, 12, 60, 65, 66, 67, 72, 81)]

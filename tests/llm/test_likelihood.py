@@ -15,7 +15,9 @@ from lapledger.llm.likelihood import score_documents
 from lapledger.llm.vocabulary import Vocabulary, read_vocabulary
 from tests.llm.corpus import frame, lower, numbered, odd_documents, prose, words_of
 
-TINY = Vocabulary.from_weights({b" a": 9, b"ab": 7, b"ba": 5, b" aba": 4, b"bbb": 3, "éa".encode(): 2, b"a b": 50, b"a": 1})
+TINY = Vocabulary.from_weights(
+    {b" a": 9, b"ab": 7, b"ba": 5, b" aba": 4, b"bbb": 3, "éa".encode(): 2, b"a b": 50, b"a": 1}
+)
 
 
 def segmentations(data):

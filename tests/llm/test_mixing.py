@@ -52,7 +52,8 @@ def test_each_source_comes_as_near_its_target_as_any_threshold_allows(spark, row
 
 def test_smaller_budgets_take_subsets_however_rows_are_partitioned(spark, rows):
     docs = frame(spark, rows)
-    weights = spark.createDataFrame([("b", 1.0), (None, 1.0), ("c", None), ("absent", 9.0)], "source string, weight double")
+    listed = [("b", 1.0), (None, 1.0), ("c", None), ("absent", 9.0)]
+    weights = spark.createDataFrame(listed, "source string, weight double")
     small, large = (bag(Mixture(docs.repartition(n), weights, n / 10).documents()) for n in (2, 5))
     assert small and small < large
     assert {row[3] for row in large} == {"b", None}

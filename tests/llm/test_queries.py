@@ -53,7 +53,8 @@ def test_url_verdicts(spark, sample_dir, without_python):
     assert schema_of(result).startswith("page_id bigint, host string, path string, rule string, verdict string")
     judged = result.collect()
     assert bag(row[:4] for row in judged) == bag((page[0], *ruled(page[1])) for page in read(sample_dir, "pages"))
-    assert all(row.verdict == queries.URL_RULES.get(row.rule, "block" if row.purity >= 0.7 else "allow") for row in judged)
+    for row in judged:
+        assert row.verdict == queries.URL_RULES.get(row.rule, "block" if row.purity >= 0.7 else "allow")
 
 
 def test_lattice_scores(spark, sample_dir, documents):
@@ -95,7 +96,7 @@ def test_boilerplate_removal(spark, sample_dir):
 
 def test_quality_verdicts(spark, sample_dir, documents):
     result = queries.quality_verdicts(spark, sample_dir)
-    assert result.dtypes[:8] == [*((name, "bigint") for name in COUNTS[:6]), ("base_failed", "boolean"), ("kept", "boolean")]
+    assert schema_of(result).startswith(" bigint, ".join(COUNTS) + " boolean, kept boolean")
     judged = {row.doc_id: row for row in result.collect()}
     assert bag(row[:7] for row in judged.values()) == bag(counts_of(*row[:2]) for row in documents)
     labelled = [(judged[doc_id], quality) for doc_id, quality, _ in read(sample_dir, "labels")]
@@ -117,10 +118,11 @@ def test_source_mix(spark, sample_dir, documents):
 
 
 def test_license_findings(spark, sample_dir, documents, without_python):
-    markers = {"apache": "Apache", "cc-by-nc": "CC BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "All rights"}
-    expected = [(row[0], ",".join(family for family, marker in markers.items() if marker in row[1])) for row in documents]
+    marks = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "All rights"}
+    expected = [(row[0], ",".join(family for family, mark in marks.items() if mark in row[1])) for row in documents]
     assert any(families for _, families in expected)
-    assert bag(without_python(queries.license_findings(spark, sample_dir)).select("doc_id", "licenses")) == bag(expected)
+    result = without_python(queries.license_findings(spark, sample_dir))
+    assert bag(result.select("doc_id", "licenses")) == bag(expected)
 
 
 def test_jaccard_components(spark, sample_dir, documents):

@@ -10,7 +10,7 @@ from lapledger.llm.randomness import ALPHABETS, encoding_of, randomness
 from lapledger.llm.secret_scan import find_secrets
 from tests.llm.corpus import bag, document, frame, numbered, odd_documents, prose
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def known_secrets(text):
@@ -43,7 +43,8 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
     ordinary = ["0123456789ABCDEF0123456789ABCDEF", "AAAAAAAAAAAAAAAAAAAAAAA2", "123e4567-e89b-12d3-a456-426614174000"]
     for n in range(200):
         words = random.Random(n).sample(names, 5)
-        ordinary += ["".join(map(str.title, words)), "-".join(words) + f"-{n}", "/".join(words).title(), "_".join(words)]
+        ordinary += ["".join(map(str.title, words)), "-".join(words) + f"-{n}"]
+        ordinary += ["/".join(words).title(), "_".join(words)]
     rows = numbered(f"é {token} {prose(token, 20)}" for token in keys + ordinary)
     found = {row.doc_id: row.secrets for row in find_secrets(frame(spark, rows)).collect() if row.secrets}
 

@@ -23,10 +23,10 @@ def ruled(url):
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    urls = [None, "", "example.net/en/", "://", "http://example.net", "http://example.net?x=/en/", "x://net/", "x://net/"]
+    urls = [None, "", "example.net/en/", "://", "http://example.net", "http://example.net?x=/en/"]
     urls += ["https://A.Example.NET/en/1?q#f", "https://example.net/EN/1", "https://myexample.net/en/", "x://internet/"]
     urls += ["x://example.com/de", "x://example.com/de/#", "x://É.org/fr/\na", "x://a.com/?u=http://b.net/"]
-    urls += ["x://example.net:80/", "x://a.org/fr/" + "deep/" * 5000]
+    urls += ["x://net/", "x://net/", "x://example.net:80/", "x://a.org/fr/" + "deep/" * 5000]
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
     judged = judge_urls(pages, F.lit(None).cast("boolean"), URL_RULES, TreeSettings(max_depth=2))
     expected = ((url, *ruled(url), URL_RULES.get(ruled(url)[2], "allow")) for url in urls)
