@@ -13,7 +13,7 @@ _MARKER = f"end_{uuid.uuid4().hex}"
 
 
 def parse_object(text: Column, schema: str) -> Column:
-    """The JSON object in ``text`` as a struct with the fields of ``schema``, or null unless the text is one valid object.
+    """The JSON object in ``text`` as a struct with the fields of ``schema``, or null unless it is one valid object.
 
     A field or an element that is missing or of another type is null. On its own, ``from_json`` returns the first part
     of a body that was cut off, and ignores text after the object. So the body is put into an array, whose second

@@ -31,7 +31,7 @@ def _n_shares(entries: DataFrame) -> Column:
 
 @contextmanager
 def _cached_by_driver(entries: DataFrame, drivers: DataFrame) -> Iterator[Callable[[DataFrame, _RaceStep], DataFrame]]:
-    """Gives a function that adds a revised table of ``drivers`` to the stored ``entries``, and runs a step on each race.
+    """Gives a function that adds a revised table of ``drivers`` to the stored ``entries``, and runs a race step.
 
     Every such table has the drivers' ``n_shares``.
     """

@@ -28,7 +28,7 @@ from lapledger.operators.groups import Groups, with_totals
 from lapledger.operators.joins import join_large, lookup, union_all
 from lapledger.plans.archive.contents import SUMMARY_HEADERS, inferred_type
 from lapledger.plans.cleaning.car_numbers import apply_overrides
-from lapledger.plans.merging.export import with_line_numbers
+from lapledger.plans.merging.export import RACE_HEADERS, with_line_numbers
 from lapledger.workspace import materialize
 
 # The texts that pandas reads as missing values by default.
@@ -157,9 +157,9 @@ def _layouts(lines: DataFrame) -> DataFrame:
             F.expr("bool_or(cell.type = 'text') AS has_text"),
         )
         .join(n_races, "series")
+        .withColumn("floats", F.expr("n_integer < n_races AND NOT has_text"))
         .groupBy("series")
-        .agg(F.expr("collect_list(struct(first_seen, header, n_integer < n_races AND NOT has_text AS floats)) AS columns"))
-        .withColumn("columns", F.array_sort("columns"))
+        .agg(F.expr("sort_array(collect_list(struct(first_seen, header, floats))) AS columns"))
     )
 
 
@@ -177,11 +177,12 @@ def publish(parsed: DataFrame, overrides: DataFrame, path: str) -> None:
     files = _retyped(parsed)
     summaries = _summaries(files.where("source = 'API'"), overrides)
     joined = join_large(summaries, _classifications(files.where("source = 'WIKI'")), [*RACE, "car"])
-    keys = (_cell(F.lit(header), F.col(name), F.lit("text")) for header, name in [("Season", "season"), ("RaceNumber", "round")])
-    lines = materialize(joined.select(*_LINE_ORDER, F.concat("summary_cells", "result_cells", F.array(*keys)).alias("cells")))
+    keys = F.array(*(_cell(F.lit(RACE_HEADERS[name]), F.col(name), F.lit("text")) for name in ("season", "round")))
+    lines = materialize(joined.select(*_LINE_ORDER, F.concat("summary_cells", "result_cells", keys).alias("cells")))
     layouts = materialize(_layouts(lines))
     records = lookup(lines, layouts, ["series"]).select(*_LINE_ORDER, F.transform("columns", _field).alias("fields"))
-    in_order = union_all(records, layouts.select("series", F.col("columns.header").alias("fields"))).orderBy(_LINE_ORDER)
+    # A header has no season, so it sorts before the records of its series.
+    in_order = union_all(records, layouts.selectExpr("series", "columns.header AS fields")).orderBy(_LINE_ORDER)
     in_order.select("series", csv_line(F.col("fields"))).write.partitionBy("series").mode("overwrite").text(path)
 
 

@@ -23,10 +23,13 @@ MISSING_FILES_TABLE = "missing_driver_files"
 def _register(parsed_files: DataFrame) -> DataFrame:
     """Each listed driver's number. Columns are found by their headers, and of repeated ids the last holds."""
     headers, record = F.col("headers"), F.col("record")
-    listed = parsed_files.selectExpr("*", "posexplode(records) AS (place, record)").withColumns(
-        {"driver_id": cell(headers, record, "DriverId"), "driver_number": whole_number(cell(headers, record, "DriverNumber"))}
+    listed = (
+        parsed_files.selectExpr("*", "posexplode(records) AS (place, record)")
+        .withColumn("driver_id", cell(headers, record, "DriverId"))
+        .withColumn("driver_number", whole_number(cell(headers, record, "DriverNumber")))
+        .where("driver_id IS NOT NULL")
     )
-    return latest(listed.where("driver_id IS NOT NULL"), SERIES_DRIVER, ["path", "place"]).select(*SERIES_DRIVER, "driver_number")
+    return latest(listed, SERIES_DRIVER, ["path", "place"]).select(*SERIES_DRIVER, "driver_number")
 
 
 def summarize_with_driver_files(

@@ -121,7 +121,8 @@ def run_stop_stage(
 
     def save_summaries() -> None:
         numbered = lookup(summarize_declared_rounds(parsed), drivers, SERIES_DRIVER)
-        save(summary_folders(spark, output_dir), numbered.withColumn("load_no", F.lit(load_no)), payloads.stop_pages(parsed))
+        summaries = numbered.withColumn("load_no", F.lit(load_no))
+        save(summary_folders(spark, output_dir), summaries, payloads.stop_pages(parsed))
 
     def save_rejects() -> None:
         unused = unused_inputs(parsed, sites)

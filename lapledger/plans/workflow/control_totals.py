@@ -24,14 +24,16 @@ _OUTCOME_OF_MERGE = """CASE WHEN dropped IS NOT NULL THEN dropped
 
 
 def _stops(parsed: DataFrame, overrides: DataFrame, seasons: Sequence[int]) -> DataFrame:
-    counted = payloads.flatten_stops(payloads.stop_pages(parsed)).groupBy(RACE_DRIVER).agg(F.count("*").alias("n_items"))
+    stops = payloads.flatten_stops(payloads.stop_pages(parsed))
+    counted = stops.groupBy(RACE_DRIVER).agg(F.count("*").alias("n_items"))
     numbered = apply_overrides(lookup(counted, payloads.driver_numbers(parsed), SERIES_DRIVER), overrides)
     dropped = (
         F.when(~F.col("season").isin(list(seasons)), "other_season")
         .when(F.expr(UNDECLARED).isNotNull(), "undeclared_round")
         .when(F.isnull("driver_id"), "no_driver")
     )
-    return lookup(numbered, payloads.round_counts(parsed), SEASON).withColumns({"side": F.lit("stops"), "dropped": dropped})
+    placed = lookup(numbered, payloads.round_counts(parsed), SEASON)
+    return placed.withColumns({"side": F.lit("stops"), "dropped": dropped})
 
 
 def _records(found: Crawl) -> DataFrame:

@@ -124,8 +124,9 @@ class FullRun:
         return f"{self.output_dir}/_stages/{stage}.json"
 
     def _settings(self, stage: str) -> str:
-        own = {"pages": sorted(self.result_seasons), "stops": sorted(self.stop_seasons), "merge": list(self.extra_headers)}
-        return json.dumps({"data_dir": self.data_dir, "as_of": str(self.as_of), stage: own.get(stage), **vars(self.sites)})
+        own = {"pages": sorted(self.result_seasons), "stops": sorted(self.stop_seasons), "merge": self.extra_headers}
+        inputs = {"data_dir": self.data_dir, "as_of": str(self.as_of), **vars(self.sites)}
+        return json.dumps({**inputs, stage: list(own.get(stage, ()))})
 
     def _mark_unfinished(self, stages: Sequence[str]) -> None:
         for path in map(self._note_path, stages):
@@ -167,8 +168,9 @@ class FullRun:
         timing_stage.run_driver_stage(self._fetched("api_responses"), self.output_dir, self.sites)
 
     def _run_stops(self, races: DataFrame | None = None, load_no: int = 1) -> None:
-        responses = self._fetched("api_responses")
-        timing_stage.run_stop_stage(responses, self.output_dir, self.stop_seasons, self.sites, load_no=load_no, scope=races)
+        timing_stage.run_stop_stage(
+            self._fetched("api_responses"), self.output_dir, self.stop_seasons, self.sites, load_no=load_no, scope=races
+        )
 
     def _run_merge(self, races: DataFrame | None = None, load_no: int = 1) -> None:
         scope = season_scope(self.spark, [*self.result_seasons, *self.stop_seasons]) if races is None else races
@@ -205,4 +207,5 @@ class FullRun:
 
 
 def _unpaired(summaries: DataFrame, pages: DataFrame) -> DataFrame:
-    return unpaired(union_all(summaries.selectExpr(*RACE, "'API' AS source"), pages.selectExpr(*RACE, "'WIKI' AS source")))
+    sources = summaries.selectExpr(*RACE, "'API' AS source"), pages.selectExpr(*RACE, "'WIKI' AS source")
+    return unpaired(union_all(*sources))

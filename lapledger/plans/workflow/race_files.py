@@ -1,6 +1,6 @@
 """Writes the output of the crawl and stop stages as the per-race CSV files that the folder merge reads.
 
-The files are rows of one table, shaped like ``data_files``, since a real file per race would mean millions of tiny ones.
+The files are rows of one table, shaped like ``data_files``, since real ones would be tiny and come in millions.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -39,14 +39,15 @@ class StoredSummaries:
         return DerivedTable(pages, summaries, summarize_pages, ["url"], ["fetched_at", "response_id"])
 
     def apply(self, responses: DataFrame) -> None:
-        """Recompute the races that ``responses`` touch. One that is older than its URL's stored page changes nothing."""
+        """Recompute the races that ``responses`` touch. One older than its URL's stored page changes nothing."""
         self.table.add(payloads.current_payloads(responses.where(SUCCEEDED), ["stops"], self.sites))
 
     def refresh(self, responses: DataFrame) -> DataFrame:
         """``apply`` the responses, and return every row of the old or the new summaries with its ``change``."""
         summaries = self.table.results
         summaries.recover()
-        touched = materialize(payloads.requests(responses.where(SUCCEEDED), ["stops"], self.sites).select(RACE).distinct())
+        new_pages = payloads.requests(responses.where(SUCCEEDED), ["stops"], self.sites)
+        touched = materialize(new_pages.select(RACE).distinct())
         before = materialize(summaries.read(touched))
         self.apply(responses)
         untouched = in_scope(summaries.read(), touched, "anti").withColumn("change", F.lit("unchanged"))

@@ -69,7 +69,8 @@ class RaceFolders:
         # Overwriting a folder is not atomic, so all that it is to hold is put aside first.
         staged = filesystem.ScratchFolder(self.spark, f"{self.path}/_staged", outlives_application=True)
         rows.write.parquet(staged.path, mode="append")
-        filesystem.write_note(self.spark, f"{self.path}/_pending", json.dumps({"rows": staged.path, "folders": earlier}))
+        pending = {"rows": staged.path, "folders": earlier}
+        filesystem.write_note(self.spark, f"{self.path}/_pending", json.dumps(pending))
         self.recover()
         staged.discard()
 
@@ -111,7 +112,8 @@ class RaceFolders:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(basePath=self.path, **_READ_OPTIONS[self.file_format])
-        return reader.load([f"{self.path}/{name}" for name in folders], self.file_format).select(column_names(self.schema))
+        paths = [f"{self.path}/{name}" for name in folders]
+        return reader.load(paths, self.file_format).select(column_names(self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode("overwrite").options(**_WRITE_OPTIONS[self.file_format])

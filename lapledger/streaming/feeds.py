@@ -30,8 +30,8 @@ class MergedFeeds(DerivingJob):
     @property
     def table(self) -> DerivedTable:
         columns = dict.fromkeys(f"{SCHEMAS['pit_stops']}, {SCHEMAS['result_rows']}".split(", "))
-        raw_rows = self._folders("feed_rows", ", ".join(columns))
-        return DerivedTable(raw_rows, self._folders("merged_feeds", MERGED_SCHEMA), self._merge, ["stop_id", "result_id"])
+        raw_rows, results = self._folders("feed_rows", ", ".join(columns)), self._folders("merged_feeds", MERGED_SCHEMA)
+        return DerivedTable(raw_rows, results, self._merge, ["stop_id", "result_id"])
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         stop_messages = rows.where("stop_id IS NOT NULL").select(column_names(SCHEMAS["pit_stops"]))

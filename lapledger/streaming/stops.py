@@ -69,8 +69,9 @@ class StopWindows(DerivingJob):
     def table(self) -> DerivedTable:
         window = "series string, year int, day int, window_start timestamp"
         totals = "n_stops bigint, n_unreadable bigint, min_seconds double, max_seconds double"
-        stops = self._folders("windowed_stops", f"{window}, stop_id bigint, duration_ms bigint", key=_DAY, period="year")
-        windows = self._folders("stop_windows", f"{window}, {totals}", key=_DAY, period="year")
+        by_day = {"key": _DAY, "period": "year"}
+        stops = self._folders("windowed_stops", f"{window}, stop_id bigint, duration_ms bigint", **by_day)
+        windows = self._folders("stop_windows", f"{window}, {totals}", **by_day)
         return DerivedTable(stops, windows, _window_totals, ["stop_id", "window_start"])
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:

@@ -41,14 +41,16 @@ def _run_rejects(data_dir):
 
 def _run_control_totals(data_dir):
     rounds, rules = plain_responses.round_counts(data_dir), load(data_dir, "number_overrides")
-    numbers = {(*race_of(row), row["driver_id"]): corrected_number(row, rules) for row in plain_responses.stop_summary(data_dir)}
+    summaries = plain_responses.stop_summary(data_dir)
+    numbers = {(*race_of(row), row["driver_id"]): corrected_number(row, rules) for row in summaries}
     unpaired = {race[:3] for race in _unmatched_races(data_dir)}
     merged = {(*race_of(row), row["driver_number"]) for row in _end_to_end(data_dir)}
     kept_urls = {row["url"] for row in _kept_records(data_dir)}
 
     def item(row, side, number, **faults):
         race = race_of(row)
-        faults |= {"unpaired_race": race in unpaired, "no_number": number is None, "no_partner": (*race, number) not in merged}
+        faults |= {"unpaired_race": race in unpaired, "no_number": number is None}
+        faults["no_partner"] = (*race, number) not in merged
         return *race[:2], side, next(filter(faults.get, faults), "merged"), race[2]
 
     items = [
@@ -72,9 +74,11 @@ def _rerun_chosen_races(data_dir):
         return [tuple(row.values()) for row in load(data_dir, name) if row.get("fetched_at", at()).year < 2025]
 
     with tempfile.TemporaryDirectory() as folder:
-        write_data_dir(folder, **{name: rows_of(name) for name in ("page_fetches", "api_responses", "number_overrides")})
+        names = ("page_fetches", "api_responses", "number_overrides")
+        write_data_dir(folder, **{name: rows_of(name) for name in names})
         first, listed = list(_end_to_end(folder)), {race[:3] for race in _unmatched_races(folder) if race[1] >= 2019}
-    listed |= plain_responses.requested_races(row for row in load(data_dir, "api_responses") if row["fetched_at"].year >= 2025)
+    later = [row for row in load(data_dir, "api_responses") if row["fetched_at"].year >= 2025]
+    listed |= plain_responses.requested_races(later)
     yield from ({**row, "load_no": 1} for row in first if race_of(row) not in listed)
     yield from ({**row, "load_no": 2} for row in _end_to_end(data_dir) if race_of(row) in listed)
 

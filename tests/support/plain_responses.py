@@ -59,7 +59,7 @@ def _responses(data_dir):
 
 
 def requested_races(responses):
-    return set(map(race_of, _requests(list(responses), "stops")))
+    return set(map(race_of, _requests(responses, "stops")))
 
 
 def _stops(responses):
@@ -134,7 +134,8 @@ def stop_summary_compat(data_dir):
             "later_stop_pages": legacy[0] != row["n_pitstops"],
             "later_driver_pages": legacy[2] != row["driver_number"],
         }
-        yield *row.values(), *((None,) * 3 if reasons["race_abandoned"] else legacy), next(filter(reasons.get, reasons), None)
+        published = (None,) * 3 if reasons["race_abandoned"] else legacy
+        yield *row.values(), *published, next(filter(reasons.get, reasons), None)
 
 
 def round_fault(rounds, row):

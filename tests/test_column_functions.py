@@ -134,7 +134,8 @@ def test_only_whole_json_objects_are_parsed(spark):
         '{"a": {"x": 1}}': {"a": None},
         "{}": {"a": None},
         **dict.fromkeys([None, "", "null", '[{"a": []}]', '{"a": ["x"]', '{"a": ["x"]} x', "{'a': []}", '{"a": []}}']),
-        **dict.fromkeys(['{"a": []},"x":1', '{"a": []},"ended":true}garbage', "{},{}", "{}]}", '{}],"x":[{}', "7", '"x"']),
+        **dict.fromkeys(['{"a": []},"x":1', '{"a": []},"ended":true}garbage']),
+        **dict.fromkeys(["{},{}", "{}]}", '{}],"x":[{}', "7", '"x"']),
     }
     assert_examples(spark, lambda text: parse_object(text, "a array<string>"), examples)
 

@@ -12,7 +12,8 @@ def test_numbers_come_from_the_files_alone_and_a_missing_file_is_reported(spark,
         for name in ("gt", "kart")
     )
     content = "\ufeffDriverNumber,DriverId\r\n5,ann\r\n07,ann\r\nTBA,bo\r\n9,\r\n44.0,Cy\r\n"
-    files = table(spark, [("data/gt/drivers.csv", content), ("kart/old_drivers.csv", content)], "path string, content string")
+    paths = ["data/gt/drivers.csv", "kart/old_drivers.csv"]
+    files = table(spark, [(path, content) for path in paths], "path string, content string")
     summaries = summarize_with_driver_files(gt.union(kart), files, str(tmp_path))
     expected = [("gt", "ann", 2, 7, True), ("gt", "bo", 2, None, True), ("gt", "cy", 1, None, False)]
     assert_rows(summaries.select("series", "driver_id", "n_pitstops", "driver_number", "listed"), expected)

@@ -26,7 +26,10 @@ FILES = {
     "gt/2022/API_10_2022.csv": [SUMMARY_HEADER, "bo,1,22.1,16"],
     "gt/2022/WIKI_10_Omega.csv": [f"Stops,{RESULT_HEADER}", "2,1,16,Bo,Blue,30,25:27.325,07,26 1"],
     "kart/2022/API_1_2022.csv": [SUMMARY_HEADER, "ann,1,9.5,7"],
-    "kart/2022/WIKI_1_Hall.csv": ["No.,Pos.,Driver,Laps,Grid,Time/Retired,Points,Driver,", "7,1,Ann,,PL,3:27.071,12.5,B,4"],
+    "kart/2022/WIKI_1_Hall.csv": [
+        "No.,Pos.,Driver,Laps,Grid,Time/Retired,Points,Driver,",
+        "7,1,Ann,,PL,3:27.071,12.5,B,4",
+    ],
 }
 LINES = {
     "gt": [

@@ -19,7 +19,8 @@ def test_standings_carry_over_from_block_to_block(spark, awkward_dir):
 def test_the_export_has_the_named_columns_however_many_unknown_headers_there_are(spark, tmp_path):
     notes = [f"Note {number}" for number in range(150)]
     page = f"No.,Tyres,Season,Tyres,{','.join(notes)}\n1,Soft,Wet,Worn{',x' * 150}\n2,Hard"
-    files = [("data/gt/2022/API_1_a.csv", at(), "DriverId,DriverNumber\nann,1\nbo,2"), ("data/gt/2022/WIKI_1_a.csv", at(), page)]
+    summary = "DriverId,DriverNumber\nann,1\nbo,2"
+    files = [("data/gt/2022/API_1_a.csv", at(), summary), ("data/gt/2022/WIKI_1_a.csv", at(), page)]
     merged_csv_export(spark, write_data_dir(tmp_path, data_files=files), str(tmp_path), ["Fuel", "Tyres"])
 
     ann, bo = csv.DictReader(dict.fromkeys(lines_in(tmp_path / "merged_csv")))

@@ -21,7 +21,10 @@ NO_RACES = json.dumps({"MRData": {"RaceTable": {"Races": []}}})
 
 def series_tables(folder, names, later_pages=(), later_responses=()):
     """The made-up season in each of some series, and later fetches of some URLs."""
-    each = [one_race.write_tables(folder / name, f"https://wiki.example/{name}", f"https://api.example/{name}") for name in names]
+    each = [
+        one_race.write_tables(folder / name, f"https://wiki.example/{name}", f"https://api.example/{name}")
+        for name in names
+    ]
 
     def log(name, later):
         rows = [tuple(row.values()) for data_dir in each for row in load(data_dir, name)]
@@ -98,7 +101,8 @@ def test_a_backfill_empties_a_listed_season_and_keeps_the_rejects_of_others(spar
 def test_exported_race_files_merge_like_a_run_and_are_replaced_by_a_rerun(spark, first_dir, revised_dir, tmp_path):
     export_race_files(spark, first_dir, str(tmp_path))
     write_file(tmp_path / "number_overrides.parquet", "number_overrides", one_race.OVERRIDES)
-    assert_rows(merge_sources(spark, str(tmp_path)).where("series = 'gt'").select(one_race.MERGED_COLUMNS), one_race.MERGED)
+    merged = merge_sources(spark, str(tmp_path))
+    assert_rows(merged.where("series = 'gt'").select(one_race.MERGED_COLUMNS), one_race.MERGED)
 
     files = export_race_files(spark, revised_dir, str(tmp_path))
     assert_rows(files.where("series = 'gt'").select("path"), [("data/gt/2022/WIKI_2_2022_Gamma.csv",)])

@@ -12,10 +12,13 @@ from tests.support.tables import at, load, write_data_dir
 
 def test_compacted_logs_hold_each_current_fetch(spark, awkward_dir, tmp_path):
     current_fetches(spark, awkward_dir, str(tmp_path))
-    logs = {"current_pages": ("page_fetches", "fetch_id", "html"), "current_responses": ("api_responses", "response_id", "body")}
-    for saved, (log, id_column, content) in logs.items():
+    for saved, log, id_column, content in [
+        ("current_pages", "page_fetches", "fetch_id", "html"),
+        ("current_responses", "api_responses", "response_id", "body"),
+    ]:
         current = current_by_url(load(awkward_dir, log), id_column).values()
-        assert_rows(spark.read.parquet(f"{tmp_path}/{saved}"), [{**row, content: row[content] or ""}.values() for row in current])
+        expected = [{**row, content: row[content] or ""}.values() for row in current]
+        assert_rows(spark.read.parquet(f"{tmp_path}/{saved}"), expected)
 
 
 def test_overlong_lines_are_set_aside_with_their_fields(spark, tmp_path):
@@ -35,6 +38,7 @@ def test_races_without_a_base_time_are_reported(spark, awkward_dir, tmp_path):
 def test_the_quarantine_holds_the_bodies_at_fault(spark, awkward_dir, tmp_path):
     response_rejects(spark, awkward_dir, str(tmp_path))
     current = current_by_url(load(awkward_dir, "api_responses"), "response_id")
-    faulty = [current[row["url"]] for row in expected_rows("response_rejects", awkward_dir) if row["reason"] != "bad_status"]
+    rejects = expected_rows("response_rejects", awkward_dir)
+    faulty = [current[row["url"]] for row in rejects if row["reason"] != "bad_status"]
     quarantine = spark.read.parquet(f"{tmp_path}/response_quarantine")
     assert_rows(quarantine.where("reason != 'bad_status'").select("url", "response_id", "body"), faulty)

@@ -39,9 +39,9 @@ def test_a_late_row_reads_and_rewrites_only_the_bucket_of_its_race(spark, tmp_pa
 @pytest.mark.parametrize("kind", [StopSummaries, StopWindows])
 def test_the_stop_streams_need_no_state_and_no_python(spark, tmp_path, kind):
     write_file(tmp_path / "landing/a.parquet", "pit_stops", [(1, "gt", 2023, 1, "ann", 1, 1, "22.000", at(), at())])
-    plans = []
+    job, plans = kind(spark, f"{tmp_path}/output"), []
     with watching_writes(lambda rows: plans.append(physical_plan(rows))):
-        assert not kind(spark, f"{tmp_path}/output").run(watch_folder(spark, f"{tmp_path}/landing", "pit_stops")).isEmpty()
+        assert not job.run(watch_folder(spark, f"{tmp_path}/landing", "pit_stops")).isEmpty()
     assert plans and not any("Arrow" in plan or "Python" in plan for plan in plans)
     assert not list(tmp_path.glob("output/_progress/*/state"))
 
