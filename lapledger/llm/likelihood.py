@@ -24,6 +24,7 @@ from lapledger.llm.kernels.lattice import Lattice, PieceTrie
 from lapledger.llm.kernels.words import split_words
 from lapledger.llm.rows import salted_lookup, store, text
 from lapledger.llm.vocabulary import Vocabulary
+from lapledger.workspace import shuffle_partitions
 
 _WORD_SCORES = "word string, n_uses bigint, n_known bigint, base_score double, score double"
 _SUMMED = ("n_known", "base_score", "score")
@@ -64,7 +65,7 @@ def score_documents(
     context = docs.sparkSession.sparkContext
     trie = context.broadcast(PieceTrie(vocabulary.pieces))
     # The table is small next to the work that each of its rows takes, so its files would make too few tasks.
-    words = counts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
+    words = counts.repartition(shuffle_partitions(docs.sparkSession), "word")
     probabilities, n_pieces = vocabulary.probabilities, n_words
     for _ in range(passes):
         uses = _piece_uses(words.where("n_trained > 0"), trie, probabilities)

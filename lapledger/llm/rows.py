@@ -11,6 +11,7 @@ from lapledger.workspace import materialize, session_settings, short_lived_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_BROADCAST_KEYS = 10_000
+MAX_BROADCAST_BYTES = 8 << 20
 ROWS_PER_SALT = 256
 MAX_SALTS = 4096
 
@@ -75,20 +76,30 @@ def salted_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a stored ``table`` with one row per ``key``, without sending a hot key to one task.
 
-    The table's column ``n_rows`` counts the rows that have each key. A table of at most ``MAX_BROADCAST_KEYS`` rows
-    is broadcast. Of a larger one, only that many of the most frequent keys are: their rows are dealt out by the hash
-    of ``spread``, and each share meets a copy of the table's row. Any other key has a negligible part of the rows.
+    The table's column ``n_rows`` counts the rows that have each key. A table that is measured to be small is
+    broadcast. Of any other, only the hashes of the ``MAX_BROADCAST_KEYS`` most frequent keys are: their rows are dealt
+    out by ``spread``, and each share meets a copy of the table's row. Any other key has a negligible part of the rows.
     """
-    if table.count() <= MAX_BROADCAST_KEYS:
+    if _is_small(table):
         return rows.join(F.broadcast(table), list(key), how)
-    salt, n_salts = unused_name(rows, "salt"), unused_name(rows, "n_salts")
-    hot = F.broadcast(
+    key_hash, salt, n_salts = (unused_name(rows, name) for name in ("key_hash", "salt", "n_salts"))
+    hot = (
         table.where(F.col(n_rows) > ROWS_PER_SALT)
-        .orderBy(F.desc(n_rows), *key)
+        .groupBy(F.xxhash64(*key).alias(key_hash))
+        .agg(F.ceil(F.sum(n_rows) / ROWS_PER_SALT).alias(n_salts))
+        .orderBy(F.desc(n_salts), key_hash)
         .limit(MAX_BROADCAST_KEYS)
-        .select(*key, F.least(F.ceil(F.col(n_rows) / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int").alias(n_salts))
     )
-    shares = F.coalesce(n_salts, F.lit(1))
-    dealt = rows.join(hot, list(key), "left").withColumn(salt, F.pmod(F.hash(spread), shares))
-    copies = table.join(hot, list(key), "left").withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.drop(n_salts).join(copies.drop(n_salts).hint("merge"), [*key, salt], how).drop(salt)
+    shares = F.least(F.coalesce(n_salts, F.lit(1)), F.lit(MAX_SALTS)).cast("int")
+
+    def salted(side: DataFrame, salts: Column) -> DataFrame:
+        counted = side.withColumn(key_hash, F.xxhash64(*key)).join(F.broadcast(hot), key_hash, "left")
+        return counted.withColumn(salt, salts).drop(key_hash, n_salts)
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted(rows, F.pmod(F.hash(spread), shares)).join(copies.hint("merge"), [*key, salt], how).drop(salt)
+
+
+def _is_small(table: DataFrame) -> bool:
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(MAX_BROADCAST_KEYS + 1)
+    return len(sizes) <= MAX_BROADCAST_KEYS and sum(size for [size] in sizes) <= MAX_BROADCAST_BYTES
