@@ -16,12 +16,13 @@ _COUNTED_BYTES = {
     "n_capitals": bytes(bytes([byte]).isupper() for byte in range(256)),
 }
 
-MEASURES = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words", "n_echo_words")
 
 
 def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     """Each of the ``MEASURES`` for every text."""
     words = split_words(texts)
+    hashes = words.hashes()
     characters = {
         name: piece_sums(translate(words.data, table), words.byte_offsets) for name, table in _COUNTED_BYTES.items()
     }
@@ -31,7 +32,8 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
         **characters,
         "n_lines": n_lines,
         "n_dup_lines": n_lines - n_distinct_lines,
-        "n_repeat_words": _count_repeat_words(words),
+        "n_repeat_words": _count_repeat_words(hashes, words.offsets),
+        "n_echo_words": piece_sums(~changes(hashes, owners(words.offsets)), words.offsets),
     }
 
 
@@ -48,15 +50,15 @@ def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(rows, minlength=n_texts), np.bincount(rows[distinct], minlength=n_texts)
 
 
-def _count_repeat_words(words: Words) -> np.ndarray:
+def _count_repeat_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many words of each text lie in a window of words that the text has more than once."""
-    windows = ngrams(words.hashes(), words.offsets, REPEAT_WINDOW)
+    windows = ngrams(hashes, offsets, REPEAT_WINDOW)
     keys = windows.hashes + windows.texts.astype(np.uint64)
     order = np.argsort(keys)
     repeated = ~changes(keys[order])
     repeated[:-1] |= repeated[1:]
     firsts = windows.firsts[order[repeated]]
-    covered = np.zeros(len(words.starts), bool)
+    covered = np.zeros(len(hashes), bool)
     for place in range(REPEAT_WINDOW):
         covered[firsts + place] = True
-    return np.bincount(owners(words.offsets)[covered], minlength=len(words.offsets) - 1)
+    return piece_sums(covered, offsets)

@@ -40,7 +40,7 @@ RATIOS = (
     Ratio("letters", "n_letters", "word_chars", 0.08, limits_low=True, limits_high=False),
     Ratio("capitals", "n_capitals", "n_letters", 0.05),
     Ratio("repeated_lines", "n_dup_lines", "n_lines", 0.1),
-    Ratio("repeated_words", "n_repeat_words", "n_words", 0.05),
+    Ratio("echoed_words", "n_echo_words", "n_words", 0.05),
 )
 
 
@@ -66,8 +66,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     Words are runs of anything but ASCII white space. The counts are ``n_words``; ``word_chars``, the code points in
     words; ``n_symbols``, those of ``#*$%&|<>``; ``n_letters``; ``n_capitals``; ``n_lines`` that have a word;
-    ``n_dup_lines``, those equal to an earlier one; and ``n_repeat_words``. ``base_failed`` tells that the document
-    fails outright, ``outliers`` names the ratios beyond their cutoffs, and ``kept`` that neither is the case.
+    ``n_dup_lines``, those equal to an earlier one; ``n_repeat_words``; and ``n_echo_words``, those equal to the word
+    before. ``base_failed`` tells that the document fails outright, ``outliers`` names the ratios beyond their cutoffs,
+    and ``kept`` tells that neither is the case.
 
     A null or empty text has no words and fails. A null language or source is a group like any other. A ratio that
     equals its cutoff passes. Repeated rows each count, and get the same verdict.

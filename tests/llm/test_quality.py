@@ -46,10 +46,12 @@ def test_cutoffs_follow_the_group_and_fall_back_to_language_and_corpus(spark):
     strays = {("en", "news"): False, ("xx", "tiny"): True, ("en", None): False, (None, "forum"): False}
     rows += [document(1000, tagged("stray"), *group) for group in strays]
     rows += [document(2000, prose("loud", 60).upper(), "xx", "forum"), document(2001, "too short", "en", "news")]
+    rows += [document(2002, " ".join(word for word in prose("stutter", 10).split() for _ in range(5)))]
     docs = frame(spark, rows)
 
     judged = judge_documents(docs).collect()
     assert all(row.kept for row in judged if row.doc_id < 1000)
     assert {(row.lang, row.source): row.kept for row in judged if row.doc_id == 1000} == strays
-    assert [row.outliers for row in judged if row.doc_id == 2000] == [["capitals"]]
+    outliers = {row.doc_id: row.outliers for row in judged}
+    assert (outliers[2000], outliers[2002]) == (["capitals"], ["echoed_words"])
     assert bag(keep_good_documents(docs)) == bag([*rows[:360], document(1000, tagged("stray"), "xx", "tiny")])
