@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.rows import WORD, salted_lookup, store, text, unused_name
+from lapledger.operators.groups import Groups
 from lapledger.operators.joins import union_all
+from lapledger.operators.ordered import Ordering, sum_before, with_running
 
 _LOT_BITS = 60
 _DIGIT_BITS = 12
@@ -20,8 +22,11 @@ _DIGIT_BITS = 12
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: in order of code points, null last, they take turns through ``cycle``."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(map(float, cycle)))[turn])
+    in_order = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    sources = store(in_order.withColumns({"everything": F.lit(0), "part": F.spark_partition_id()}))
+    ordering = Ordering(Groups(["everything"]), ["is_null", "source"], [F.col("part")])
+    ranked = with_running(sources.withColumn("is_null", F.isnull("source")), ordering, rank=sum_before(F.lit(1)))
+    return ranked.select("source", F.lit(list(map(float, cycle)))[F.col("rank") % len(cycle)].alias("weight"))
 
 
 class Mixture:
@@ -43,7 +48,7 @@ class Mixture:
         self._lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text()), 64 - _LOT_BITS)
         size = F.regexp_count(text(), F.lit(WORD)).cast("bigint")
         self._sizes = store(docs.select("doc_id", _source_key(), size.alias("size"), self._lot.alias("lot")))
-        targets = store(_targets(self._sizes, weights, budget_share, max_epochs))
+        targets = _targets(self._sizes, weights, budget_share, max_epochs)
         self._plan = store(targets.join(_thresholds(self._sizes, targets), "source_key", "left"))
 
     def report(self) -> DataFrame:
@@ -80,28 +85,33 @@ def _copies(plan: Column, lot: Column) -> Column:
 def _targets(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Each source's ``target``, the whole ``epochs`` that fit it, and the ``budget`` of words left after those."""
     weights = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
-    sources = (
+    sources = store(
         sizes.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
         .join(weights, "source_key", "left")
         .withColumns({"weight": F.greatest("weight", F.lit(0.0)), "limit": F.col("source_size") * max_epochs})
     )
-    # Sources fill up in this order. Supposing that all before one are full gives too low a rate, or the right one.
-    filling = Window.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source_key")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words_left = budget_share * F.sum("source_size").over(everything) - F.sum("limit").over(so_far) + F.col("limit")
-    weight_left = F.sum("weight").over(everything) - F.sum("weight").over(so_far) + F.col("weight")
-    rate = F.coalesce(F.max("rate").over(everything), F.lit(0.0))
+    share = _words_per_weight(sources, budget_share) * F.col("weight")
     return (
-        sources.withColumn("rate", F.when(F.col("weight") > 0, words_left / weight_left))
-        .withColumn("target", F.least(F.col("limit").cast("double"), rate * F.col("weight")))
+        sources.withColumn("target", F.least(F.col("limit").cast("double"), share))
         .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
         .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
         .select("source_key", "n_docs", "source_size", "target", "epochs", "budget")
     )
 
 
+def _words_per_weight(sources: DataFrame, budget_share: float) -> float:
+    """Share the budget by weight, and share anew what full sources cannot take, until no further one fills up."""
+    rate = 0.0
+    while True:
+        is_full = F.col("limit") <= rate * F.col("weight")
+        words_left = budget_share * F.sum("source_size") - F.sum(F.when(is_full, F.col("limit")).otherwise(0))
+        [(raised,)] = sources.select(F.try_divide(words_left, F.sum(F.when(~is_full, F.col("weight"))))).collect()
+        if raised is None or raised <= rate:
+            return rate
+        rate = raised
+
+
 def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source with a ``budget``: the ``threshold`` below which the lots' words come nearest to it."""
     boundaries = targets.where("budget > 0").select("source_key", F.lit(0).alias("bucket"), "n_docs", "budget")
