@@ -99,10 +99,7 @@ def labelled_paragraphs(ordinary: Sequence[str], per_family: int, seed: int = 0)
         before, after = (chance.choice(ordinary) if ordinary and chance.random() < 0.3 else "" for _ in range(2))
         return " ".join([before, *words, after])
 
-    notices = [
-        (family, varied(NAMES.get(family, ()), SENTENCES.get(family, ())))
-        for family in templates()
-        for _ in range(per_family)
-    ]
+    families = templates().items()
+    notices = [(name, varied(NAMES.get(name, ()), phrases)) for name, phrases in families for _ in range(per_family)]
     others = [varied(_OTHER_NAMES, _LOOKALIKES) for _ in range(3 * per_family)]
     return notices + [(UNKNOWN, paragraph) for paragraph in (*others, *ordinary)]

@@ -5,10 +5,15 @@ class is for everything else, and the probabilities are calibrated on held-out p
 reported as unknown and not guessed at. A prediction counts once the paragraph also contains most of one of that
 family's templates.
 
-The model is fitted on a bounded sample. The corpus is scored with built-in functions, by a join to the weights.
+The model is fitted on a bounded sample. The corpus is scored with built-in functions, by a join to the weights. Only
+paragraphs that neither speak of terms of use nor have enough words of any template to be confirmed are spared that.
 """
 
+import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +27,14 @@ from lapledger.llm.license_texts import UNKNOWN, labelled_paragraphs, templates
 from lapledger.llm.rows import attach, row_key, store, text
 
 # A paragraph is about terms of use if it has a word that begins in one of these ways.
-_CUE = (
-    "(?i)(?<![a-z])(?:licen|unlicen|copyright|rights|permission|redistribut|public domain|proprietary"
-    "|creative commons|cc[ -]by|cc0|gpl|lgpl|agpl|mpl|bsd|apache)"
+_CUES = (
+    "licen|unlicen|copyright|rights|permission|redistribut|public domain|proprietary"
+    "|creative commons|cc[ -]by|cc0|gpl|lgpl|agpl|mpl|bsd|apache"
 )
 
+MIN_SIMILARITY = 0.75
+
+_TOKEN = "[a-z0-9]+"
 _MAX_FEATURES = 1 << 15
 _ORDINARY_CHARS = 200
 
@@ -41,7 +49,7 @@ class LicenseClassifier:
 
 
 def fit_classifier(
-    labelled: DataFrame, max_rows: int = 20_000, penalty: float = 1e-4, iterations: int = 40
+    labelled: DataFrame, max_rows: int = 20_000, penalty: float = 1e-3, iterations: int = 40
 ) -> LicenseClassifier:
     """Fit on at most ``max_rows`` of ``family`` and ``paragraph``. A fifth of them only calibrate the probabilities."""
     usable = labelled.where("family IS NOT NULL AND paragraph IS NOT NULL").withColumn("lot", F.xxhash64("paragraph"))
@@ -66,8 +74,9 @@ def fit_classifier(
 
 def standard_classifier(docs: DataFrame, n_ordinary: int = 300, per_family: int = 150) -> LicenseClassifier:
     """Fit on notices in the wording of ``license_texts``, and on ``n_ordinary`` short paragraphs of ``docs``."""
-    short = _paragraphs(docs, "\n").where(F.octet_length("paragraph").between(1, _ORDINARY_CHARS)).where(~_has_cue())
-    drawn = short.select("paragraph").orderBy(F.xxhash64("paragraph")).limit(n_ordinary).collect()
+    short = _paragraphs(docs, "\n").where(F.octet_length("paragraph").between(1, _ORDINARY_CHARS))
+    ordinary = short.where(~_may_be_notice(MIN_SIMILARITY)).select("paragraph")
+    drawn = ordinary.orderBy(F.xxhash64("paragraph")).limit(n_ordinary).collect()
     families, paragraphs = zip(*labelled_paragraphs([row.paragraph for row in drawn], per_family))
     return fit_classifier(docs.sparkSession.createDataFrame(pa.table({"family": families, "paragraph": paragraphs})))
 
@@ -76,23 +85,24 @@ def scan_licenses(
     docs: DataFrame,
     classifier: LicenseClassifier,
     min_confidence: float = 0.5,
-    min_similarity: float = 0.75,
+    min_similarity: float = MIN_SIMILARITY,
     paragraph_break: str = "\n",
 ) -> DataFrame:
     """Add the ``notices`` of each document, and ``licenses``, the sorted families of those that are confirmed.
 
-    A notice is any paragraph that mentions licences, copyright or permissions. It has its ``paragraph_no``, the
-    predicted ``family`` and its ``confidence``, the ``similarity`` (the largest share of a template's n-grams that it
-    contains) and whether it is ``confirmed``. Below ``min_confidence`` the family is ``unknown``. A paragraph gets one
-    family, on a tie the first by name.
+    A notice is a paragraph that is confirmed, or mentions licences, copyright or permissions. It has its
+    ``paragraph_no``, the predicted ``family`` and its ``confidence``, the ``similarity`` (the largest share of a
+    template's n-grams that it contains) and whether it is ``confirmed``. Below ``min_confidence`` the family is
+    ``unknown``. A paragraph gets one family, on a tie the first by name.
 
     Null and empty texts have no notices. Repeated rows get the same ones.
     """
     spark, families = docs.sparkSession, classifier.families
     key = ["row_key", "paragraph_no"]
-    notices = store(
-        _paragraphs(docs, paragraph_break).where(_has_cue()).select(*key, _ngrams(F.col("paragraph"))).distinct()
-    )
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must lie in (0, 1].")
+    paragraphs = _paragraphs(docs, paragraph_break).where(_may_be_notice(min_similarity))
+    notices = store(paragraphs.select(*key, _has_cue().alias("has_cue"), _ngrams(F.col("paragraph"))).distinct())
     weights = spark.createDataFrame(
         pa.table({"ngram": list(classifier.weights), "weights": list(classifier.weights.values())})
     )
@@ -117,6 +127,7 @@ def scan_licenses(
         .join(F.broadcast(wording.withColumn("templates", F.transform("templates", _ngrams))), "family", "left")
         .withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
         .withColumn("confirmed", F.col("similarity") >= min_similarity)
+        .where("confirmed OR has_cue")
         .groupBy("row_key")
         .agg(F.array_sort(F.collect_list(notice)).alias("notices"))
     )
@@ -130,8 +141,30 @@ def _paragraphs(docs: DataFrame, paragraph_break: str) -> DataFrame:
     return texts.select("row_key", F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "paragraph"))
 
 
+def _at_word_start(pattern: str) -> str:
+    return f"(?i)(?<![a-z])(?:{pattern})"
+
+
 def _has_cue() -> Column:
-    return F.col("paragraph").rlike(_CUE)
+    return F.col("paragraph").rlike(_at_word_start(_CUES))
+
+
+def _may_be_notice(min_similarity: float) -> Column:
+    key_words = "|".join(sorted(set(_key_words(min_similarity)))).replace("license", "licen[cs]e")
+    return F.col("paragraph").rlike(_at_word_start(f"{_CUES}|(?:{key_words})(?![a-z])"))
+
+
+def _key_words(min_similarity: float) -> Iterator[str]:
+    """So many of each template's words that no paragraph without them is similar enough. Long, rare ones go first."""
+    worded = [re.findall(_TOKEN, template.lower()) for template in chain.from_iterable(templates().values())]
+    n_uses = Counter(chain.from_iterable(worded))
+    for words in worded:
+        ngrams = remaining = {*zip(words), *pairwise(words)}
+        for word in sorted(words, key=lambda each: (-len(each), n_uses[each])):
+            if len(remaining) / len(ngrams) < min_similarity:
+                break
+            remaining = {ngram for ngram in remaining if word not in ngram}
+            yield word
 
 
 def _ngrams(paragraph: Column) -> Column:
@@ -142,7 +175,7 @@ def _ngrams(paragraph: Column) -> Column:
         return F.array_distinct(F.concat(words, F.array_compact(bigrams)))
 
     spelt = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
-    return evaluate_once(F.regexp_extract_all(spelt, F.lit("[a-z0-9]+"), 0), with_bigrams).alias("ngrams")
+    return evaluate_once(F.regexp_extract_all(spelt, F.lit(_TOKEN), 0), with_bigrams).alias("ngrams")
 
 
 def _calibration(logits: np.ndarray, labels: np.ndarray) -> float:

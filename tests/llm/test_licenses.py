@@ -29,7 +29,7 @@ HELD_OUT = {
 
 def test_new_wordings_get_their_family_and_lookalikes_none(spark):
     rows = numbered(f"{prose(n, 20)}\n{notice}\n{prose(~n, 20)}" for n, notice in enumerate(HELD_OUT))
-    two_notices = document(None, "All rights reserved.\n\nCode samples are under the Apache License, Version 2.0.")
+    two_notices = document(None, "All rights reserved.\n\nThe code samples are released under MIT.")
     docs = frame(spark, [*rows, two_notices, two_notices, *odd_documents()])
     scanned = scan_licenses(docs, standard_classifier(docs)).collect()
 
@@ -38,5 +38,5 @@ def test_new_wordings_get_their_family_and_lookalikes_none(spark):
     assert sum(found == expected for found, expected in outcomes) >= 0.9 * len(HELD_OUT), outcomes
     assert [(found, expected) for found, expected in outcomes if found not in ([], expected)] == []
     assert all([notice.paragraph_no for notice in by_id[n].notices] == [1] for n in range(len(HELD_OUT)))
-    assert [row.licenses for row in scanned if row.text == two_notices[1]] == [["apache", "proprietary"]] * 2
+    assert [row.licenses for row in scanned if row.text == two_notices[1]] == [["mit", "proprietary"]] * 2
     assert sum(row.notices == row.licenses == [] for row in scanned) == len(odd_documents())
