@@ -1,5 +1,6 @@
 """The lattice of all ways to cut a batch of words into subword pieces, and sums over its paths in log space."""
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -8,6 +9,9 @@ import pyarrow as pa
 
 from lapledger.llm.kernels.arrays import changes, flat_bytes, piece_sums
 
+# Hardly a segment is longer than this, so beyond it an array operation would have next to nothing to work on.
+_ARRAY_DEPTH = 64
+
 
 class PieceTrie:
     """Finds all pieces of a vocabulary in a buffer. Every single byte must be a piece, so that any text has a path."""
@@ -60,17 +64,26 @@ class Lattice:
         self._starts, self._ends, self._pieces = starts[order], ends[order], pieces[order]
         self._weights, self._n_pieces = log_probs[self._pieces], len(log_probs)
         # Within one step, edges have the same depth and length, so no two of them share a start or an end.
-        firsts = np.flatnonzero(changes(depths[order], self._ends - self._starts))
-        self._steps = [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(order)])]
-        self._forward = self._recurse(self._steps, self._starts, self._ends)
-
-    def _recurse(self, steps: list[slice], origins: np.ndarray, goals: np.ndarray) -> np.ndarray:
-        """For each position, the log of the summed probability of all paths to it from the nearest cut."""
-        reached = np.full(len(self._is_cut), -np.inf)
+        self._n_shallow = np.count_nonzero(depths < _ARRAY_DEPTH)
+        firsts = np.flatnonzero(changes(depths[order], self._ends - self._starts)[: self._n_shallow])
+        self._steps = [slice(first, end) for first, end in pairwise([*firsts.tolist(), self._n_shallow])]
+        # For each position, the log of the summed probability of all paths to it from the last cut.
+        self._forward = np.full(len(places), -np.inf)
+        self._take_steps(self._forward, self._steps, self._starts, self._ends)
+        self._take_edges(self._forward, range(self._n_shallow, len(order)), self._starts, self._ends)
+
+    def _take_steps(self, reached: np.ndarray, steps: list[slice], origins: np.ndarray, goals: np.ndarray) -> None:
         for step in steps:
             so_far = self._leaving(reached, origins[step]) + self._weights[step]
             reached[goals[step]] = np.logaddexp(reached[goals[step]], so_far)
-        return reached
+
+    def _take_edges(self, reached: np.ndarray, edges: range, origins: np.ndarray, goals: np.ndarray) -> None:
+        reached, origins, goals = reached.data, origins.data, goals.data
+        weights, is_cut = self._weights.data, self._is_cut.data
+        for edge in edges:
+            origin, goal = origins[edge], goals[edge]
+            new, old = weights[edge] + (0.0 if is_cut[origin] else reached[origin]), reached[goal]
+            reached[goal] = max(new, old) + math.log1p(math.exp(-abs(new - old)))
 
     def _leaving(self, reached: np.ndarray, places: np.ndarray) -> np.ndarray:
         return np.where(self._is_cut[places], 0.0, reached[places])
@@ -81,7 +94,9 @@ class Lattice:
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the segmentations, if the words occur this often."""
-        backward = self._recurse(self._steps[::-1], self._ends, self._starts)
+        backward = np.full(len(self._is_cut), -np.inf)
+        self._take_edges(backward, range(self._n_shallow, len(self._starts))[::-1], self._ends, self._starts)
+        self._take_steps(backward, self._steps[::-1], self._ends, self._starts)
         cuts = np.flatnonzero(self._is_cut)
         totals = np.repeat(self._forward[cuts[1:]], np.diff(cuts))
         through = self._leaving(self._forward, self._starts) + self._weights + self._leaving(backward, self._ends)

@@ -62,8 +62,7 @@ def score_documents(
     n_ends = texts.where("NOT held_out").count()
     base_total = n_words + n_ends + n_distinct + (n_ends > 0) + 1
 
-    context = docs.sparkSession.sparkContext
-    trie = context.broadcast(PieceTrie(vocabulary.pieces))
+    trie = PieceTrie(vocabulary.pieces)
     # The table is small next to the work that each of its rows takes, so its files would make too few tasks.
     words = counts.repartition(shuffle_partitions(docs.sparkSession), "word")
     probabilities, n_pieces = vocabulary.probabilities, n_words
@@ -87,13 +86,13 @@ def score_documents(
     )
 
 
-def _piece_uses(words: DataFrame, trie: Broadcast, probabilities: np.ndarray) -> np.ndarray:
+def _piece_uses(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
     """The expected number of uses of each piece in the training words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_probs, uses = np.log(probabilities), np.zeros(len(probabilities))
         for batch in small_batches(batches, "word", _WORD_BYTES):
-            uses += Lattice(batch["word"], trie.value, log_probs).expected_counts(batch["n_trained"].to_numpy())
+            uses += Lattice(batch["word"], trie, log_probs).expected_counts(batch["n_trained"].to_numpy())
         used = np.flatnonzero(uses)
         yield pa.record_batch({"piece": used, "uses": uses[used]})
 
@@ -148,7 +147,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _score_words(
-    batches: Iterator[pa.RecordBatch], trie: Broadcast, log_probs: np.ndarray, total: int
+    batches: Iterator[pa.RecordBatch], trie: PieceTrie, log_probs: np.ndarray, total: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "word", _WORD_BYTES):
         n_trained = batch["n_trained"].to_numpy()
@@ -158,7 +157,7 @@ def _score_words(
                 "n_uses": batch["n_uses"],
                 "n_known": (n_trained > 0).astype(np.int64),
                 "base_score": np.log10((n_trained + 1) / total),
-                "score": Lattice(batch["word"], trie.value, log_probs).log_probabilities() / math.log(10),
+                "score": Lattice(batch["word"], trie, log_probs).log_probabilities() / math.log(10),
             }
         )
 

@@ -69,6 +69,18 @@ def test_the_lattice_sums_over_every_segmentation(words):
     assert lattice.expected_counts(np.array(list(words.values()))) == pytest.approx(uses)
 
 
+def test_a_very_long_word_without_a_cut_does_not_underflow():
+    length, log_probs = 100_000, np.log(TINY.probabilities)
+    space, single, triple = (TINY.pieces.index(piece) for piece in (b" ", b"b", b"bbb"))
+    reached = [-math.inf, -math.inf, log_probs[space]]
+    for _ in range(length):
+        reached.append(np.logaddexp(reached[-1] + log_probs[single], reached[-3] + log_probs[triple]))
+    lattice = Lattice(pa.array(["b" * length]), PieceTrie(TINY.pieces), log_probs)
+    uses = lattice.expected_counts(np.ones(1))
+    assert lattice.log_probabilities() == pytest.approx(reached[-1:])
+    assert (uses[space], uses[single] + 3 * uses[triple]) == pytest.approx((1, length), rel=1e-5)
+
+
 def test_a_pass_of_training_learns_from_all_but_the_held_out_documents(spark):
     texts = ["aba AB abab", "ab bbbb", None, "éa aba"]
     _, uses = by_listing(Counter("aba ab abab ab bbbb".split()), TINY.probabilities)
