@@ -29,6 +29,8 @@ from lapledger.operators.joins import join_large, lookup, union_all
 from lapledger.plans.archive.contents import SUMMARY_HEADERS, inferred_type
 from lapledger.plans.cleaning.car_numbers import apply_overrides
 from lapledger.plans.merging.export import RACE_HEADERS, with_line_numbers
+from lapledger.sources import filesystem
+from lapledger.sources.tables import no_rows
 from lapledger.workspace import materialize
 
 # The texts that pandas reads as missing values by default.
@@ -188,5 +190,7 @@ def publish(parsed: DataFrame, overrides: DataFrame, path: str) -> None:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the exports, with its ``series`` and its ``line_no``. The header is line 1."""
+    if not any(name.startswith("series=") for name in filesystem.list_names(spark, path)):
+        return no_rows(spark, "series string, line_no bigint, line string")
     lines = spark.read.schema("line string, series string").text(path, lineSep="\n")
     return with_line_numbers(lines).select("series", "line_no", "line")

@@ -28,9 +28,12 @@ def test_a_run_over_other_sites(spark, tmp_path, capsys):
     data_dir = one_race.write_tables(tmp_path, wiki="https://gt.example/wiki", api="https://timing.example/v2/gt")
     sites = "--wiki-root https://gt.example/wiki --wiki-series gt --api-root https://timing.example/v2"
     main(["run", data_dir, f"{tmp_path}/output", "--stop-seasons", "2021-2022", *sites.split()])
-    assert capsys.readouterr().out == "merged: 3 rows\nunpaired_races: 1 rows\nrejects: 2 rows\n"
+    assert capsys.readouterr().out == "merged: 3 rows\nunpaired_races: 1 rows\nrejects: 3 rows\n"
     assert_rows(spark.read.parquet(f"{tmp_path}/output/merged").select(one_race.MERGED_COLUMNS), one_race.MERGED)
 
+    main(["run", data_dir, f"{tmp_path}/output", "--race", "gt/2022/1", "--load-no", "7", *sites.split()])
+    assert_rows(spark.read.parquet(f"{tmp_path}/output/merged").select("load_no"), [(7,)] * 3)
+
 
 def test_a_job_saves_its_outputs_and_its_rows(spark, tmp_path):
     main(["query", "driver_dimension", one_race.write_tables(tmp_path), f"{tmp_path}/output"])
