@@ -9,17 +9,17 @@ The model is fitted on a bounded sample. The corpus is scored with built-in func
 paragraphs that neither speak of terms of use nor have enough words of any template to be confirmed are spared that.
 """
 
+import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.sharing import evaluate_once
@@ -77,8 +77,8 @@ def standard_classifier(docs: DataFrame, n_ordinary: int = 300, per_family: int
     short = _paragraphs(docs, "\n").where(F.octet_length("paragraph").between(1, _ORDINARY_CHARS))
     ordinary = short.where(~_may_be_notice(MIN_SIMILARITY)).select("paragraph")
     drawn = ordinary.orderBy(F.xxhash64("paragraph")).limit(n_ordinary).collect()
-    families, paragraphs = zip(*labelled_paragraphs([row.paragraph for row in drawn], per_family))
-    return fit_classifier(docs.sparkSession.createDataFrame(pa.table({"family": families, "paragraph": paragraphs})))
+    labelled = labelled_paragraphs([row.paragraph for row in drawn], per_family)
+    return fit_classifier(_table_of(docs.sparkSession, labelled, family="string", paragraph="string"))
 
 
 def scan_licenses(
@@ -97,15 +97,12 @@ def scan_licenses(
 
     Null and empty texts have no notices. Repeated rows get the same ones.
     """
-    spark, families = docs.sparkSession, classifier.families
-    key = ["row_key", "paragraph_no"]
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie in (0, 1].")
+    spark, families, key = docs.sparkSession, classifier.families, ["row_key", "paragraph_no"]
     paragraphs = _paragraphs(docs, paragraph_break).where(_may_be_notice(min_similarity))
     notices = store(paragraphs.select(*key, _has_cue().alias("has_cue"), _ngrams(F.col("paragraph"))).distinct())
-    weights = spark.createDataFrame(
-        pa.table({"ngram": list(classifier.weights), "weights": list(classifier.weights.values())})
-    )
+    weights = _table_of(spark, classifier.weights.items(), ngram="string", weights="array<double>")
     logits = (F.zeroifnull(F.sum(F.col("weights")[n])) + value for n, value in enumerate(classifier.intercepts))
     best = F.array_max("logits")
     confidence = 1 / F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - best))
@@ -119,7 +116,7 @@ def scan_licenses(
         .withColumn("family", F.when(F.col("confidence") >= min_confidence, family).otherwise(UNKNOWN))
     )
 
-    wording = spark.createDataFrame(pa.table({"family": list(templates()), "templates": list(templates().values())}))
+    wording = _table_of(spark, templates().items(), family="string", templates="array<string>")
     shares = F.transform("templates", lambda template: F.size(F.array_intersect(template, "ngrams")) / F.size(template))
     notice = F.struct("paragraph_no", "family", "confidence", "similarity", "confirmed")
     found = (
@@ -136,6 +133,13 @@ def scan_licenses(
     return marked.withColumn("licenses", F.array_sort(F.array_distinct(confirmed["family"])))
 
 
+def _table_of(spark: SparkSession, rows: Iterable[tuple], **types: str) -> DataFrame:
+    """A few rows as a literal in the plan, which tasks read without starting Python."""
+    listed = F.lit(json.dumps([dict(zip(types, row)) for row in rows]))
+    fields = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, f"array<struct<{fields}>>")))
+
+
 def _paragraphs(docs: DataFrame, paragraph_break: str) -> DataFrame:
     texts = docs.select(row_key(), text())
     return texts.select("row_key", F.posexplode(F.split("text", paragraph_break)).alias("paragraph_no", "paragraph"))
