@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.kernels.arrays import small_batches
 from lapledger.llm.kernels.text_measures import MEASURES, measure_texts
+from lapledger.llm.quantile_sketch import QuantileSketch
 from lapledger.llm.rows import attach, row_key, salted_lookup, store, text
 
 
@@ -43,6 +44,8 @@ RATIOS = (
     Ratio("echoed_words", "n_echo_words", "n_words", 0.05),
 )
 
+_POOL_RATIO = ["pool", "ratio"]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -57,7 +60,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     tolerance: float = 5.0
     min_group_docs: int = 50
-    sketch_accuracy: int = 1000
+    sketch: QuantileSketch = QuantileSketch()
     ratios: tuple[Ratio, ...] = RATIOS
 
 
@@ -91,47 +94,49 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     def is_outlier(ratio: Ratio) -> Column:
         cutoffs = F.col("cutoffs")[ratio.name]
-        return (ratio.value() < cutoffs["low"]) | (ratio.value() > cutoffs["high"])
+        too_low, too_high = ratio.value() < cutoffs["low"], ratio.value() > cutoffs["high"]
+        return too_low & ratio.limits_low | too_high & ratio.limits_high
 
     grouped = measured.withColumn("group", F.struct("lang", "source"))
     return (
-        salted_lookup(grouped, _cutoffs(measured, rules), ["group"], "n_docs", F.col("row_key"))
+        salted_lookup(grouped, _cutoffs(grouped, rules), ["group"], "n_docs", F.col("row_key"))
         .withColumn("outliers", F.array_compact(F.array(*(F.when(is_outlier(r), r.name) for r in rules.ratios))))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
         .drop("group", "n_docs", "cutoffs")
     )
 
 
-def _cutoffs(measured: DataFrame, rules: QualityRules) -> DataFrame:
+def _pool(level: int) -> Column:
+    """The documents whose quartiles a ``group`` may use: at level 0 its own, at 1 its language's, at 2 all."""
+    lang, source = F.when(F.lit(level < 2), F.col("group.lang")), F.when(F.lit(level < 1), F.col("group.source"))
+    return F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+
+
+def _cutoffs(grouped: DataFrame, rules: QualityRules) -> DataFrame:
     """Per ``group`` of language and source: ``n_docs``, and the ``low`` and ``high`` ``cutoffs`` of every ratio."""
-    is_sound = ~F.col("base_failed")
-
-    def cutoffs_of(ratio: Ratio) -> Column:
-        quartiles = F.percentile_approx(F.when(is_sound, ratio.value()), [0.25, 0.75], rules.sketch_accuracy)
-        margin = rules.tolerance * F.greatest(quartiles[1] - quartiles[0], F.lit(ratio.least_spread))
-        low = F.when(F.lit(ratio.limits_low), quartiles[0] - margin)
-        high = F.when(F.lit(ratio.limits_high), quartiles[1] + margin)
-        return F.struct(low.alias("low"), high.alias("high")).alias(ratio.name)
-
-    # Level 0 is a language and source, level 1 a whole language, and level 3 the corpus.
-    suffices = (F.count_if(is_sound) >= rules.min_group_docs) | (F.grouping_id() == 3)
-    levels = store(
-        measured.rollup("lang", "source").agg(
-            F.grouping_id().alias("level"),
-            F.count("*").alias("n_docs"),
-            F.when(suffices, F.struct(*map(cutoffs_of, rules.ratios))).alias("cutoffs"),
-        )
-    )
-    groups, languages = (levels.where(f"level = {level}").withColumn("language", F.struct("lang")) for level in (0, 1))
-    of_corpus = levels.where("level = 3").select("cutoffs").scalar()
-    return store(
-        groups.join(languages.select("language", F.col("cutoffs").alias("of_language")), "language").select(
-            F.struct("lang", "source").alias("group"),
-            "n_docs",
-            F.coalesce("cutoffs", "of_language", of_corpus).alias("cutoffs"),
-        )
+    values = F.create_map(*(part for ratio in rules.ratios for part in (F.lit(ratio.name), ratio.value())))
+    sound = grouped.where("NOT base_failed").select("group", F.explode(values).alias("ratio", "value"))
+    of_groups = rules.sketch.build(sound, ["group", "ratio"], "value")
+    merged = rules.sketch.merge(of_groups.withColumn("pool", F.explode(F.array(*map(_pool, range(3))))), _POOL_RATIO)
+
+    spreads = F.create_map(*(F.lit(part) for ratio in rules.ratios for part in (ratio.name, ratio.least_spread)))
+    margin = rules.tolerance * F.greatest(F.col("upper") - F.col("lower"), spreads[F.col("ratio")])
+    cutoffs = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
+    pools = store(
+        rules.sketch.quantiles(merged, _POOL_RATIO, lower=0.25, upper=0.75)
+        .withColumn("entry", F.struct("ratio", cutoffs))
+        .groupBy("pool")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("cutoffs"), F.max("n_values").alias("n"))
+        .where((F.col("n") >= rules.min_group_docs) | (F.col("pool.level") == 2))
     )
 
+    groups = grouped.groupBy("group").agg(F.count("*").alias("n_docs"))
+    for level, name in enumerate(("own", "of_language")):
+        offered = pools.select("pool", F.col("cutoffs").alias(name))
+        groups = groups.withColumn("pool", _pool(level)).join(offered, "pool", "left")
+    of_corpus = pools.where("pool.level = 2").select("cutoffs").scalar()
+    return store(groups.select("group", "n_docs", F.coalesce("own", "of_language", of_corpus).alias("cutoffs")))
+
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", 1 << 19):

@@ -2,7 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from lapledger.llm.quality import judge_documents, keep_good_documents
+from lapledger.llm.quantile_sketch import QuantileSketch
 from tests.llm.corpus import bag, document, frame, numbered, odd_documents, prose, words_of
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -55,3 +60,14 @@ def test_cutoffs_follow_the_group_and_fall_back_to_language_and_corpus(spark):
     outliers = {row.doc_id: row.outliers for row in judged}
     assert (outliers[2000], outliers[2002]) == (["capitals"], ["echoed_words"])
     assert bag(keep_good_documents(docs)) == bag([*rows[:360], document(1000, tagged("stray"), "xx", "tiny")])
+
+
+def test_merged_sketches_give_the_quantiles_of_all_their_values(spark):
+    values = np.random.default_rng(0).lognormal(0, 2, 3000)
+    rows = spark.createDataFrame(pa.table({"lang": ["en"] * 3001, "source": np.arange(3001) % 7, "x": [*values, None]}))
+    sketch = QuantileSketch()
+    merged = sketch.merge(sketch.build(rows, ["lang", "source"], "x"), ["lang"])
+    assert bag(merged) == bag(sketch.build(rows, ["lang"], "x"))
+    [(_, n_values, *found)] = sketch.quantiles(merged, ["lang"], low=0.1, middle=0.5, top=1).collect()
+    assert n_values == 3000
+    assert found == pytest.approx(np.quantile(values, [0.1, 0.5, 1], method="inverted_cdf"), rel=0.01)
