@@ -36,7 +36,7 @@ _BLOCK_BYTES = 1 << 18
 _NARROWING = 8
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_runs_per_sort: int = 512) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_runs_per_sort: int = 128) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_bytes`` which also starts anywhere else in the corpus.
 
     Texts are taken as UTF-8. A repeat may lie in the same text and overlap itself, but never crosses two texts, and
@@ -123,7 +123,12 @@ def _sort_slices(batches: Iterator[pa.RecordBatch], depth: int, width: int) -> I
         data, offsets = flat_bytes(batch["bytes"])
         runs = Runs(offsets[:-1], np.diff(offsets) - depth + 1, offsets[:-1] + batch["lead"].to_numpy())
         slices = np.cumsum(changes(batch["slice"].to_numpy()))
-        repeated, distinct = radix.settle(data, offsets, runs, slices, depth, width)
+        # Equal runs would tie in every window and every pass, so one of them is sorted for all.
+        versions = slices * len(batch) + batch["bytes"].dictionary_encode().indices.to_numpy()
+        _, firsts, version_of, n_alike = np.unique(versions, return_index=True, return_inverse=True, return_counts=True)
+        firsts.sort()
+        repeated, distinct = radix.settle(data, offsets, runs.pick(firsts), slices[firsts], depth, width)
+        repeated = repeated.plus(runs.pick(n_alike[version_of] > 1))
         is_sliced = batch["is_sliced"].to_numpy(zero_copy_only=False)
         onward = distinct.pick(is_sliced[np.searchsorted(offsets, distinct.firsts, "right") - 1])
         as_rows = partial(_run_rows, batch["row_key"], offsets, batch["start"].to_numpy())
