@@ -35,7 +35,7 @@ def page_folders(spark: SparkSession, output_dir: str) -> RaceFolders:
 
 def reject_folders(spark: SparkSession, output_dir: str) -> RaceFolders:
     """The pages and links that gave no data."""
-    return RaceFolders(spark, f"{output_dir}/page_rejects", f"url string, {RACE_SCHEMA}, reason string")
+    return RaceFolders(spark, f"{output_dir}/page_rejects", f"url string, {RACE_SCHEMA}, reason string", bucketed=False)
 
 
 def save_classifications(found: Crawl, output_dir: str) -> None:

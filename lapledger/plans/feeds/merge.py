@@ -10,7 +10,7 @@ from lapledger.operators.joins import join_large, lookup
 from lapledger.plans.cleaning import results
 from lapledger.plans.cleaning.car_numbers import current_register, with_car_numbers
 from lapledger.plans.cleaning.stops import summarize_stops
-from lapledger.sources.tables import column_names, read_table
+from lapledger.sources.tables import declared_columns, read_table
 
 MERGED_SCHEMA = (
     "series string, season int, round int, driver_id string, row_idx int, driver_number int, n_pitstops bigint, "
@@ -53,7 +53,7 @@ def numbered_summaries(feeds: Feeds) -> DataFrame:
 def merged(feeds: Feeds) -> DataFrame:
     """Every pair of a stop summary and a cleaned result with the same race and car number, as ``MERGED_SCHEMA``."""
     joined = join_large(numbered_summaries(feeds), results.clean_results(feeds.result_rows), RACE_CAR)
-    return joined.select(column_names(MERGED_SCHEMA))
+    return joined.transform(declared_columns, MERGED_SCHEMA)
 
 
 def with_first_result(drivers: DataFrame, result_rows: DataFrame) -> DataFrame:

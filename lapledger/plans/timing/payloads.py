@@ -12,7 +12,7 @@ from lapledger.functions.sharing import with_computed
 from lapledger.functions.urls import DEFAULT_SITES, Sites
 from lapledger.operators.picks import latest
 from lapledger.plans.fetches.log import current_or_last_failure
-from lapledger.sources.tables import column_names
+from lapledger.sources.tables import declared_columns
 
 KINDS = ("drivers", "last", "stops")
 
@@ -76,7 +76,7 @@ def current_payloads(responses: DataFrame, kinds: Sequence[str] = KINDS, sites:
 
 def rejects(payloads: DataFrame) -> DataFrame:
     """The URLs without a usable payload, with the ``reason`` and the body at fault."""
-    return payloads.where("reason IS NOT NULL").select(column_names(REJECTS_SCHEMA))
+    return payloads.where("reason IS NOT NULL").transform(declared_columns, REJECTS_SCHEMA)
 
 
 def last_listings(payloads: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ class FullRun:
     def _findings(self) -> RaceFolders:
         """What the merge has to report: races with a single ``source``, and rejects with their ``reason``."""
         schema = f"{RACE_SCHEMA}, source string, url string, reason string"
-        return RaceFolders(self.spark, f"{self.output_dir}/merge_findings", schema)
+        return RaceFolders(self.spark, f"{self.output_dir}/merge_findings", schema, bucketed=False)
 
     def _result(self) -> RunResult:
         unpaired_races = self._findings.read().where("source IS NOT NULL").select(*RACE, "source")

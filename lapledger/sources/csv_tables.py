@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.sources import filesystem
-from lapledger.sources.tables import column_names
+from lapledger.sources.tables import declared_columns
 
 _DIALECT = {
     "header": True,
@@ -36,7 +36,7 @@ class CsvTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Write a new edition of the table. Sorted rows stay sorted across the files, taken in name order."""
-        published = rows.select(column_names(self.schema)).toDF(*self.headers)
+        published = rows.transform(declared_columns, self.schema).toDF(*self.headers)
         published.write.mode("overwrite").options(**WRITE_OPTIONS).csv(self.path)
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from lapledger.operators.picks import latest
 from lapledger.sources.race_folders import RaceFolders
-from lapledger.sources.tables import column_names
+from lapledger.sources.tables import declared_columns
 from lapledger.workspace import materialize, run_together
 
 
@@ -27,7 +27,7 @@ class DerivedTable:
 
     def add(self, new_rows: DataFrame) -> None:
         """Store ``new_rows``, and derive the races that they touch anew. No folder of any other race is read."""
-        new_rows = materialize(new_rows.select(column_names(self.inputs.schema)))
+        new_rows = materialize(new_rows.transform(declared_columns, self.inputs.schema))
         touched = materialize(new_rows.select(*self.inputs.key).distinct())
         self.inputs.recover()
         seen = self.inputs.read(touched).unionByName(new_rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapledger.domain import RACE
 from lapledger.sources import csv_tables, filesystem
-from lapledger.sources.tables import column_names, no_rows
+from lapledger.sources.tables import declared_columns, no_rows
 
 BUCKETS_SETTING = "spark.lapledger.raceBuckets"
 DEFAULT_BUCKETS = 4
@@ -40,8 +40,9 @@ class RaceFolders:
     """Rows of races in folders ``season=.../bucket=...``, where the bucket is a hash of the race.
 
     Races share files, since a file per race would mean millions of tiny ones. ``BUCKETS_SETTING`` decides how many
-    buckets a new table gets. Rows that belong to something other than races may name its ``key``, and the ``period``
-    column in it that takes the place of the season. A table has one writer at a time.
+    buckets a new table gets, unless it is a short list and not ``bucketed``. Rows that belong to something other than
+    races may name its ``key``, and the ``period`` column in it that takes the place of the season. A table has one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -50,6 +51,7 @@ class RaceFolders:
     file_format: str = "parquet"
     key: Sequence[str] = tuple(RACE)
     period: str = "season"
+    bucketed: bool = True
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The saved rows. With a ``scope``, just those in it, and no other folder is touched."""
@@ -60,7 +62,7 @@ class RaceFolders:
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make the table within ``scope`` equal ``rows``, which all lie in it. Only its folders are rewritten."""
         self.recover()
-        rows = rows.select(column_names(self.schema))
+        rows = rows.transform(declared_columns, self.schema)
         if not (earlier := self._folders_of(scope)):
             self._overwrite_folders(rows)
             return
@@ -86,6 +88,8 @@ class RaceFolders:
         filesystem.write_note(self.spark, f"{self.path}/_pending")
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.bucketed:
+            return rows.withColumn("bucket", F.lit(0))
         note = f"{self.path}/_buckets"
         if not (n_buckets := filesystem.read_note(self.spark, note)):
             n_buckets = self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
@@ -113,7 +117,7 @@ class RaceFolders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(basePath=self.path, **_READ_OPTIONS[self.file_format])
         paths = [f"{self.path}/{name}" for name in folders]
-        return reader.load(paths, self.file_format).select(column_names(self.schema))
+        return reader.load(paths, self.file_format).transform(declared_columns, self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode("overwrite").options(**_WRITE_OPTIONS[self.file_format])

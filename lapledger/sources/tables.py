@@ -1,5 +1,7 @@
 """The input tables, stored as ``{data_dir}/{name}.parquet``, and their declared schemas."""
 
+from functools import cache
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,9 +35,15 @@ SCHEMAS = {
 }
 
 
-def column_names(schema: str) -> list[str]:
+@cache
+def _column_names(schema: str) -> tuple[str, ...]:
     """The names of a declared schema's columns."""
-    return StructType.fromDDL(schema).names
+    return tuple(StructType.fromDDL(schema).names)
+
+
+def declared_columns(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns that ``schema`` declares, in its order."""
+    return rows.selectExpr(*(f"`{name}`" for name in _column_names(schema)))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -52,7 +60,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. Raises ``FileNotFoundError`` if ``data_dir`` lacks it."""
     path = table_path(data_dir, name)
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path).select(column_names(SCHEMAS[name]))
+        return declared_columns(spark.read.schema(SCHEMAS[name]).parquet(path), SCHEMAS[name])
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"There is no input table at {path}.") from None

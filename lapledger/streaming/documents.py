@@ -18,7 +18,7 @@ from lapledger.plans.crawl.tables import result_records, with_classification
 from lapledger.plans.fetches.log import SUCCEEDED, current
 from lapledger.plans.timing import payloads
 from lapledger.sources.incremental import BatchLog, KeyedTable
-from lapledger.sources.tables import column_names
+from lapledger.sources.tables import declared_columns
 from lapledger.streaming.job import StreamJob
 from lapledger.workspace import run_together
 
@@ -35,7 +35,7 @@ class PageClassifications(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = with_classification(current(batch, "fetch_id"))
-        self._pages.upsert(parsed.select(column_names(self._pages.schema)), batch_id)
+        self._pages.upsert(parsed.transform(declared_columns, self._pages.schema), batch_id)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         return [self._for_each_batch(stream, self._apply)]
@@ -62,7 +62,7 @@ class ResponseStops(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = payloads.with_payload(batch.withColumn("is_current", F.expr(SUCCEEDED))).persist()
-        pages = parsed.where("is_current").select(column_names(self._pages.schema))
+        pages = parsed.where("is_current").transform(declared_columns, self._pages.schema)
         try:
             run_together(
                 self.spark,

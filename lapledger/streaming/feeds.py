@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lapledger.operators.joins import union_all
 from lapledger.plans.feeds.merge import MERGED_SCHEMA, Feeds, merged
 from lapledger.sources.history import DerivedTable
-from lapledger.sources.tables import SCHEMAS, column_names
+from lapledger.sources.tables import SCHEMAS, declared_columns
 from lapledger.streaming.job import DerivingJob
 
 
@@ -34,6 +34,6 @@ class MergedFeeds(DerivingJob):
         return DerivedTable(raw_rows, results, self._merge, ["stop_id", "result_id"])
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        stop_messages = rows.where("stop_id IS NOT NULL").select(column_names(SCHEMAS["pit_stops"]))
-        result_rows = rows.where("result_id IS NOT NULL").select(column_names(SCHEMAS["result_rows"]))
+        stop_messages = rows.where("stop_id IS NOT NULL").transform(declared_columns, SCHEMAS["pit_stops"])
+        result_rows = rows.where("result_id IS NOT NULL").transform(declared_columns, SCHEMAS["result_rows"])
         return merged(Feeds(stop_messages, result_rows, self.driver_register, self.overrides))

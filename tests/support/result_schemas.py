@@ -24,9 +24,9 @@ RESULT_SCHEMAS = {
     ),
     "merge_all_intakes": (
         "intake string, series string, season int, round int, driver_id string, row_idx int, driver_number int, "
-        "n_pitstops bigint, median_pit_seconds double, position string, driver string, constructor string, laps int, "
-        "finish_kind string, finish_seconds double, finish_status string, grid string, points decimal(6,2), "
-        "title string, category string"
+        "n_pitstops bigint, median_pit_seconds double, position string, constructor string, laps int, "
+        "finish_kind string, finish_seconds double, finish_status string, points decimal(6,2), title string, "
+        "category string"
     ),
     "backfill_seasons": (
         "series string, season int, round int, driver_id string, n_pitstops bigint, median_pit_seconds double, "

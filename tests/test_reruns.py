@@ -74,7 +74,8 @@ def test_a_rerun_equals_a_fresh_run_and_leaves_other_series(spark, first_run, re
 
 def test_a_rerun_of_one_race_touches_only_its_bucket(spark, first_run, revised_dir, tmp_path):
     store = shutil.copytree(first_run[0], tmp_path / "store")
-    before, read = {file for file in files_in(store, ".") if "bucket=" in str(file)}, set()
+    bucketed = ["classifications", "classification_feed", "race_pages", "stop_summaries", "stop_page_rejects", "merged"]
+    before, read = files_in(store, *bucketed), set()
     with watching_writes(lambda rows: read.update(rows.inputFiles())):
         result = FullRun(spark, revised_dir, str(store)).rerun(table(spark, [("gt", 2022, 1)] * 2, RACE_SCHEMA), 2)
 
