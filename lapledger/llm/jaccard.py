@@ -2,9 +2,10 @@
 
 Sets are compared in *tiles* of one size band. There, bit counts of hashed bitmaps bound each overlap from above, and
 the few pairs that remain are intersected as sorted arrays. So that the work does not grow with the square of a band,
-a band is first divided into *neighbourhoods*, without losing a pair: similar sets always share a signature (see
-``kernels.shingles``), each shared signature elects a leader, and a neighbourhood is all who follow one leader. Only
-texts with a neighbour have their shingles shuffled, and copies of a text count once.
+a band is first divided into *neighbourhoods*, without losing a pair. Similar sets always share several signatures (see
+``kernels.shingles``), so each set can ignore its commonest ones, such as those of a passage that many documents quote.
+Each signature elects a leader, and a neighbourhood is all who follow one leader. Only texts with a neighbour have their
+shingles shuffled, and copies of a text count once.
 
 A neighbourhood that is too large for a tile is cut into blocks. To find groups, each block is first compared with the
 next, which connects a large group of near copies in linear time. After that, only the sets outside a neighbourhood's
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.kernels.arrays import changes, flat_values, list_array, small_batches, whole_groups
-from lapledger.llm.kernels.shingles import N_BANDS, Tile, shingle_sets, signatures
+from lapledger.llm.kernels.shingles import N_BANDS, Tile, n_spare, shingle_sets, signatures
 from lapledger.llm.rows import WORD, attach, row_key, salted_lookup, store, text, unused_name
 from lapledger.operators.graphs import connected_components
 
@@ -33,6 +34,8 @@ _SHINGLED = "set_id bigint, hoods array<struct<hood: bigint, n_sets: bigint>>, s
 _LINKS = "source bigint, target bigint, jaccard double"
 
 _SHINGLES_PER_BLOCK = 1 << 19
+# In a chain a set goes to two tiles whatever their size, so small blocks cost no copies and save comparisons.
+_CHAIN_BLOCK_ROWS = 32
 
 
 def near_duplicate_groups(
@@ -103,7 +106,7 @@ class _Join:
         self._block_rows = block_rows
         self._texts = self._distinct_texts(docs, shingle_words)
         members = self._neighbourhoods()
-        self._sizes = store(members.groupBy("hood").agg(F.count("*").alias("n_sets")))
+        self._sizes = store(members.groupBy("hood").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
         wanted = (
             salted_lookup(members, self._sizes, ["hood"], "n_sets", F.col("set_id"))
             .groupBy("set_id")
@@ -129,13 +132,17 @@ class _Join:
         posted = self._texts.select("set_id", F.explode("signatures").alias("signature"))
         elected = posted.groupBy("signature").agg(F.min("set_id").alias("leader"), F.count("*").alias("n_sets"))
         followers = salted_lookup(posted, store(elected.where("n_sets > 1")), ["signature"], "n_sets", F.col("set_id"))
-        hood = F.col("leader") * N_BANDS + F.pmod("signature", N_BANDS)
-        return store(followers.select(hood.alias("hood"), "set_id").distinct())
+        band = F.pmod("signature", N_BANDS)
+        rank = F.row_number().over(Window.partitionBy("set_id", band).orderBy(F.desc("n_sets"), "signature"))
+        spare = F.lit(n_spare(np.arange(N_BANDS), self._threshold).tolist())[band]
+        telling = followers.withColumn("rank", rank).where(F.col("rank") > spare)
+        return store(telling.select((F.col("leader") * N_BANDS + band).alias("hood"), "set_id").distinct())
 
-    def _n_blocks(self, n_sets: Column) -> Column:
+    def _n_blocks(self, n_sets: Column, in_chain: bool = False) -> Column:
         """Into how many blocks so many sets of a neighbourhood go. Blocks of large sets have fewer rows."""
         fitting = F.floor(_SHINGLES_PER_BLOCK / F.pow(2, F.pmod("hood", N_BANDS)))
-        return F.ceil(n_sets / F.greatest(F.least(fitting, F.lit(self._block_rows)), F.lit(1)))
+        most_rows = min(self._block_rows, _CHAIN_BLOCK_ROWS) if in_chain else self._block_rows
+        return F.ceil(n_sets / F.greatest(F.least(fitting, F.lit(most_rows)), F.lit(1)))
 
     def _compare(self, members: DataFrame, tile: list[Column], on_right: Column, spanning: bool) -> DataFrame:
         dealt = members.select(
@@ -146,7 +153,7 @@ class _Join:
 
     def _chain_links(self) -> DataFrame:
         """Links within each block and to the next. With one or two blocks, that is a whole neighbourhood."""
-        n_blocks = self._n_blocks(F.col("n_sets"))
+        n_blocks = self._n_blocks(F.col("n_sets"), in_chain=True)
         block = _block_among(n_blocks)
         steps = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, F.greatest(n_blocks - 2, F.lit(0))))
         members = self._sets.select("set_id", F.col("set_id").alias("label"), "shingles", F.inline("hoods"))
@@ -169,7 +176,7 @@ class _Join:
     def _components(self) -> DataFrame:
         """The ``label`` of each ``set_id`` that is similar to another."""
         labels = _labels(self._chain_links())
-        is_large = self._n_blocks(F.col("n_sets")) > 2
+        is_large = self._n_blocks(F.col("n_sets"), in_chain=True) > 2
         if self._sizes.where(is_large).isEmpty():
             return labels
 

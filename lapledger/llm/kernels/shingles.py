@@ -42,12 +42,17 @@ def _max_differences(smaller_size: np.ndarray | int, threshold: Fraction) -> np.
     return smaller_size * (threshold.denominator - threshold.numerator) // threshold.numerator
 
 
+def n_spare(bands: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many signatures the sets of each band get beyond those that it takes to share one."""
+    return (_max_differences((1 << bands) - 1, threshold) + 1) // 4
+
+
 def signatures(shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of each set, and their offsets. Two sets that reach the threshold are sure to share one.
+    """Signatures of each set, and their offsets. Sets that reach the threshold share more than ``n_spare``.
 
     Two sets meet in the size band of the smaller. Each band cuts the range of hashes into a fixed number of parts, and
     ``d`` differences can spoil only ``d`` of them. With its parts ordered by size and number, a set therefore shares
-    one of its first ``d + 1`` with every similar set. A signature is the hash of all that such a part contains.
+    ``k`` of its first ``d + k`` with every similar set. A signature is the hash of all that such a part contains.
     """
     sizes = np.diff(offsets)
     lowest = _band(-(-sizes * threshold.numerator // threshold.denominator))
@@ -56,7 +61,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction) -
     sets, bands = owners(visits), ranges(lowest, n_bands)
     largest = (1 << bands) - 1
     n_parts = (_max_differences(largest, threshold) + 1) * 3 // 2
-    n_needed = _max_differences(np.minimum(sizes[sets], largest), threshold) + 1
+    n_needed = _max_differences(np.minimum(sizes[sets], largest), threshold) + 1 + n_spare(bands, threshold)
 
     part_offsets = offsets_of(n_parts)
     members = shingles[ranges(offsets[sets], sizes[sets])]

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from lapledger.llm.kernels.shingles import Tile, signatures
+from lapledger.llm.kernels.shingles import N_BANDS, Tile, n_spare, signatures
 from tests.llm.corpus import bag, document, edited, frame, lower, numbered, odd_documents, prose, words_of
+from tests.support.checks import watching_writes
 
 
 def shingles_of(text, n):
@@ -74,9 +75,17 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(drop_near_duplicates(frame(spark, go + stay))) == bag(stay)
 
 
+def test_a_passage_that_fills_half_of_every_text_makes_few_neighbours(spark):
+    docs, stored = frame(spark, numbered(f"{prose('passage', 200)} {prose(n, 200)}" for n in range(300))), []
+    with watching_writes(stored.append):
+        assert near_duplicate_groups(docs, 3, 0.9).where("component_id != doc_id").isEmpty()
+    [with_neighbours] = (table.count() for table in stored if "shingles" in table.columns)
+    assert with_neighbours < 10
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 600), st.fractions(0, 1), st.sampled_from(["1", "0.9", "0.8", "0.5", "0.3"]), st.integers(0, 999))
-def test_sets_at_the_threshold_share_a_signature_and_pass_the_bound(n_shared, split, threshold, seed):
+def test_sets_at_the_threshold_share_enough_signatures_and_pass_the_bound(n_shared, split, threshold, seed):
     threshold = Fraction(threshold)
     n_different = int(n_shared / threshold) - n_shared
     hashes = np.random.default_rng(seed).integers(0, 1 << 64, n_shared + n_different, np.uint64)
@@ -84,7 +93,9 @@ def test_sets_at_the_threshold_share_a_signature_and_pass_the_bound(n_shared, sp
     left, right = np.sort(hashes[: n_left + n_shared]), np.sort(hashes[n_left:])
     both = np.concatenate([left, right]), np.cumsum([0, len(left), len(right)])
     signed, offsets = signatures(*both, threshold)
-    assert set(signed[: offsets[1]]) & set(signed[offsets[1] :])
+    band = min(len(left), len(right)).bit_length()
+    shared = set(signed[: offsets[1]]) & set(signed[offsets[1] :])
+    assert sum(signature % N_BANDS == band for signature in shared) > n_spare(band, threshold)
     assert len(list(Tile(*both, threshold).links(np.arange(2), 2, spanning=True))) == 1
 
 
