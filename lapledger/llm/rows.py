@@ -17,6 +17,8 @@ MAX_SALTS = 4096
 
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # An Arrow batch is held off the heap, and once more in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Nothing reads a step's shuffle files once its table is written, and they are the bulk of the disk in use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
