@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 last return the columns that they were given, whatever those are called. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from lapledger.llm.quality import keep_good_documents
 from lapledger.llm.queries import SOURCE_WEIGHT_CYCLE
 from lapledger.llm.rows import WORD, store_step, unused_name
 from lapledger.llm.tables import read_corpus_table
+from lapledger.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_step(stage, spark, docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixed corpus")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
