@@ -104,9 +104,10 @@ def run_stop_stage(
 ) -> None:
     """Save the stop summaries of ``seasons``, from round 1 to each one's declared last, and all input left unused.
 
-    The run covers the races that have a stored page of stops, or else the given ``scope`` within those seasons, and
-    replaces all their earlier output. Car numbers come from ``drivers``, by default the table that the driver stage
-    saved to ``output_dir``. If there is none, ``FileNotFoundError`` is raised before any work is done.
+    The run replaces the summaries of the races that have a stored page of stops, and the rejects of their series'
+    seasons. Given a ``scope`` within ``seasons``, it covers and replaces just that. Car numbers come from ``drivers``,
+    by default the table that the driver stage saved to ``output_dir``. If there is none, ``FileNotFoundError`` is
+    raised before any work is done.
     """
     spark = responses.sparkSession
     drivers = driver_table(spark, output_dir).read() if drivers is None else drivers
@@ -117,15 +118,14 @@ def run_stop_stage(
     parsed = parse_once(wanted, ["last", "stops"], sites)
 
     def save(folders: RaceFolders, rows: DataFrame, examined: DataFrame) -> None:
-        folders.replace(in_scope(rows, scope), examined.select(RACE).distinct() if scope is None else scope)
+        folders.replace(in_scope(rows, scope), examined.distinct() if scope is None else scope)
 
     def save_summaries() -> None:
         numbered = lookup(summarize_declared_rounds(parsed), drivers, SERIES_DRIVER)
         summaries = numbered.withColumn("load_no", F.lit(load_no))
-        save(summary_folders(spark, output_dir), summaries, payloads.stop_pages(parsed))
+        save(summary_folders(spark, output_dir), summaries, payloads.stop_pages(parsed).select(RACE))
 
     def save_rejects() -> None:
-        unused = unused_inputs(parsed, sites)
-        save(reject_folders(spark, output_dir), unused, union_all(parsed, unused))
+        save(reject_folders(spark, output_dir), unused_inputs(parsed, sites), parsed.select(SEASON))
 
     run_together(spark, save_summaries, save_rejects)
