@@ -1,7 +1,8 @@
 """Turns raw documents into a training mix: filter, clean, deduplicate, decontaminate, and mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given, whatever those are called. An empty table passes through every stage.
+last return the columns that they were given, whatever those are called. An empty table passes through every stage,
+texts of any length are read whole, and a null id, language or source is a value like any other.
 """
 
 import argparse

@@ -4,7 +4,8 @@ Most take a table of documents, with an integer ``doc_id`` and a ``text``, and a
 
 - A null text is an empty text. A null in any other column is a value of its own, equal to other nulls.
 - Every row is a document. Ids may be null or repeated; rows that repeat each other are copies, and get the same result.
-- Other columns are carried along. One that is named like a column of the operator's result is replaced by it.
+- An operator that adds columns carries the others along, and replaces any of the same name. A report ignores them.
+- A text is never cut short. It has to fit into a task's memory several times over.
 - An empty table gives an empty table with the usual columns.
 """
 

@@ -26,6 +26,7 @@ def remove_boilerplate(
     Lines end at ``\\n``, and are compared by a 64-bit hash, without their outer ASCII white space. Blank lines stay.
     A text that loses every line becomes empty, and a null text stays null. A null ``site`` counts as one site, and so
     do all rows of a site, however often they are repeated.
+    Texts of any length are read whole, an empty table gives an empty one, and added columns replace their namesakes.
     """
     lines = _lines(docs, site)
     shared = _shared_lines(lines, min_sites, sketch_bits)

@@ -62,6 +62,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     Words are lower-cased runs of letters and digits; every character beyond ASCII counts as a letter. Items with the
     same words count once, under their least id. Texts and items that are null or shorter than a seed match nothing,
     and with no items every document is clean. Repeated rows get the same leaks.
+    Texts of any length are read whole, an empty table gives an empty one, and added columns replace their namesakes.
     """
     leak = F.struct((-F.col("similarity")).alias("order"), "item_id", "score", "similarity", "first_word", "end_word")
     in_order = F.transform(F.array_sort(F.collect_list(leak)), lambda each: each.dropFields("order"))

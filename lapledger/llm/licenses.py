@@ -96,6 +96,7 @@ def scan_licenses(
     ``unknown``. A paragraph gets one family, on a tie the first by name.
 
     Null and empty texts have no notices. Repeated rows get the same ones.
+    Texts of any length are read whole, an empty table gives an empty one, and added columns replace their namesakes.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie in (0, 1].")

@@ -53,6 +53,7 @@ def score_documents(
 
     A null or empty text is just an end. Repeated rows each count in training, and get the same scores. With nothing to
     learn from, the vocabulary alone scores. ``n_frequent_words`` bounds the broadcast and does not affect the result.
+    Texts of any length are read whole, an empty table gives an empty report, and other columns are ignored.
     """
     is_held_out = F.coalesce(F.lit(False) if held_out is None else held_out, F.lit(False)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("bigint"), is_held_out, text())

@@ -39,6 +39,7 @@ class Mixture:
 
     Words are runs of anything but ASCII white space; a null text has none. A null source is a source like any other.
     Rows with the same id and text draw the same lot, and count as one larger document. Reruns agree for one ``seed``.
+    Texts of any length are read whole, an empty table gives an empty one, and added columns replace their namesakes.
     """
 
     def __init__(

@@ -75,6 +75,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     A null or empty text has no words and fails. A null language or source is a group like any other. A ratio that
     equals its cutoff passes. Repeated rows each count, and get the same verdict.
+    Texts of any length are read whole, an empty table gives an empty report, and other columns are ignored.
     """
     return _verdicts(docs, rules).drop("row_key")
 

@@ -45,6 +45,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_runs_per_sort: int
 
     Null, empty and short texts lose nothing. Repeated rows are repeats of each other, so long ones lose everything.
     ``max_runs_per_sort`` bounds the memory of a task, and has no effect on the result.
+    Texts of any length are read whole, an empty table gives an empty one, and added columns replace their namesakes.
     """
     if min_bytes < 1 or max_runs_per_sort < 2:
         raise ValueError("min_bytes must be at least 1 and max_runs_per_sort at least 2.")

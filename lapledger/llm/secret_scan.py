@@ -55,6 +55,7 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_dismissals: float
 
     Null and empty texts have no secrets. Repeated rows get the same ones, and a token counts once however often it
     occurs.
+    Texts of any length are read whole, an empty table gives an empty one, and added columns replace their namesakes.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2.")

@@ -67,6 +67,7 @@ def judge_urls(
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path runs on to
     ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Repeated rows each count as a label. Without
     any label, templates allow everything.
+    URLs of any length are read whole, an empty table gives an empty one, and added columns replace their namesakes.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
