@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.kernels.arrays import changes, flat_values, list_array, small_batches, whole_groups
 from lapledger.llm.kernels.shingles import N_BANDS, Tile, n_spare, shingle_sets, signatures
-from lapledger.llm.rows import WORD, attach, row_key, salted_lookup, store, text, unused_name
+from lapledger.llm.rows import WORD, row_key, salted_lookup, store, text, unused_name
 from lapledger.operators.graphs import connected_components
 
 _SIGNED = "text_key binary, row_key binary, doc_id bigint, n_shingles bigint, signatures array<bigint>"
@@ -49,6 +49,7 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and is its own component. Repeated rows are in one component. Null ids link
     like any other, but name a component only if it has no other id. ``block_rows`` has no effect on the result.
+    Texts of any length are read whole, an empty table gives an empty one, and added columns replace their namesakes.
     """
     groups = _Join(docs, shingle_words, threshold, block_rows).groups()
     key, n_rows = unused_name(docs, "text_key"), unused_name(docs, "n_rows")
@@ -77,7 +78,7 @@ def drop_near_duplicates(
     firsts = groups.where("n_shingles > 0 AND row_key = first.row_key").select("row_key")
     blanks = docs.where(~text().rlike(WORD)).select(row_key()).distinct()
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    kept = attach(docs.withColumn(key, row_key()), firsts.union(blanks), "left_semi", F.col(key))
+    kept = docs.withColumn(key, row_key()).join(firsts.union(blanks).toDF(key), key, "left_semi")
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name.lower() != "text"]
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     return kept.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(key, place)
