@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and cells compress so well that a small shuffle can still hold seconds of parsing or writing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Stages and streaming batches repeat each other's steps, and then need not compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
