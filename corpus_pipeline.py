@@ -29,12 +29,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and update ``n_chars`` where a text changed.
 
-    A document that thereby loses its last word is dropped. Null and blank texts lose nothing, and stay.
+    The copies of an article that many sources carry keep its lines, so that the next stage can keep one of them. A
+    document that loses its last word is dropped. Null and blank texts lose nothing, and stay.
     """
     n_removed = unused_name(docs, "n_removed")
     changed = F.col(n_removed) > 0
     return (
-        remove_boilerplate(docs, count_as=n_removed)
+        remove_boilerplate(docs, count_as=n_removed, spare_copies=True)
         .where(~changed | F.col("text").rlike(WORD))
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .drop(n_removed)

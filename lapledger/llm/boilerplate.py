@@ -4,11 +4,14 @@ Counting a line's occurrences would also condemn a refrain or the headings of on
 Each line hash gets a HyperLogLog sketch of them. Sketches merge inside the aggregation, so a line on a third of all
 pages leaves each task as one small row. Only lines whose estimate is too close to the threshold to trust are counted
 exactly.
+
+The lines of an article that many sites carry are spread just as widely. They differ in that they make up most of the
+documents that hold them, so they can be spared, and a later search for duplicates can keep one whole copy.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.sharing import evaluate_once
@@ -19,10 +22,18 @@ _STANDARD_ERRORS = 5
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 8, site: str = "source", sketch_bits: int = 10, count_as: str = "n_removed_lines"
+    docs: DataFrame,
+    min_sites: int = 8,
+    site: str = "source",
+    sketch_bits: int = 10,
+    count_as: str = "n_removed_lines",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take out of every ``text`` the lines that occur on ``min_sites`` or more sites, and add their count.
 
+    With ``spare_copies``, a text that has over half of its bytes in such lines is taken for a copy of an article. It
+    keeps each line that has over half of its occurrences in copies, where rows with the same id and text count once.
+
     Lines end at ``\\n``, and are compared by a 64-bit hash, without their outer ASCII white space. Blank lines stay.
     A text that loses every line becomes empty, and a null text stays null. A null ``site`` counts as one site, and so
     do all rows of a site, however often they are repeated.
@@ -31,6 +42,8 @@ def remove_boilerplate(
     lines = _lines(docs, site)
     shared = _shared_lines(lines, min_sites, sketch_bits)
     found = salted_lookup(lines.drop("site"), shared, ["line_hash"], "n_lines", F.col("row_key"))
+    if spare_copies:
+        found = _outside_articles(found)
     # The numbers of the lines travel in the column that ends up counting them.
     marked = attach(docs, found.groupBy("row_key").agg(F.collect_set("line_no").alias(count_as)))
     numbers = F.col(count_as)
@@ -45,12 +58,15 @@ def remove_boilerplate(
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """The ``row_key``, ``site``, ``line_no`` and ``line_hash`` of every line that has a word."""
-    keyed = docs.select(row_key(), F.xxhash64(F.col(site).cast("string")).alias("site"), text())
+    """Every line that has a word, as ``line_no``, ``line_hash`` and ``n_bytes``, with its row's key, site and size."""
+    site_hash = F.xxhash64(F.col(site).cast("string")).alias("site")
+    keyed = docs.select(row_key(), site_hash, F.octet_length(text()).alias("text_bytes"), text())
+    line_hash = F.xxhash64(F.btrim("line", F.lit(" \t\v\f\r")))
     return store(
-        keyed.select("row_key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        keyed.select("row_key", "site", "text_bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
-        .select("row_key", "site", "line_no", F.xxhash64(F.btrim("line", F.lit(" \t\v\f\r"))).alias("line_hash"))
+        .withColumns({"line_hash": line_hash, "n_bytes": F.octet_length("line")})
+        .drop("line")
     )
 
 
@@ -72,3 +88,16 @@ def _shared_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFra
         .where(F.col("n_sites") >= min_sites)
     )
     return store(estimated.where(is_certain).unionByName(confirmed).drop("n_sites"))
+
+
+def _outside_articles(found: DataFrame) -> DataFrame:
+    """The ``found`` occurrences of shared lines, except those that make up the copies of an article."""
+    is_copy = 2 * F.sum("n_bytes").over(Window.partitionBy("row_key")) > F.col("text_bytes")
+    placed = store(found.distinct().select("row_key", "line_no", "line_hash", is_copy.alias("in_copy")))
+    of_articles = store(
+        placed.groupBy("line_hash")
+        .agg(F.count("*").alias("n_lines"), F.count_if("in_copy").alias("n_in_copies"))
+        .where("2 * n_in_copies > n_lines")
+    )
+    marked = salted_lookup(placed, of_articles, ["line_hash"], "n_lines", F.col("row_key"), "left")
+    return marked.where("NOT in_copy OR n_in_copies IS NULL")

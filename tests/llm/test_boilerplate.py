@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 
+import corpus_pipeline
 from lapledger.llm.boilerplate import remove_boilerplate
-from tests.llm.corpus import bag, document, frame, odd_documents, prose
+from tests.llm.corpus import bag, document, edited, frame, odd_documents, prose
 
 SPACE = " \t\v\f\r"
+ARTICLE = "\n".join(prose(f"paragraph {n}", 60) for n in range(5))
 
 
 def without_boilerplate(rows, min_sites):
@@ -23,6 +25,10 @@ def cleaned(spark, rows, **options):
     return bag(remove_boilerplate(frame(spark, rows), **options).select("doc_id", "text", "n_removed_lines"))
 
 
+def on_own_sites(texts):
+    return [document(n, text, source=f"site {n}") for n, text in enumerate(texts)]
+
+
 def test_lines_go_by_their_sites_and_not_by_their_occurrences(spark):
     rows = [document(n, f"Home\n{prose(n, 9)}\n\nOur motto", source="a") for n in range(20)]
     rows += [document(20, " Home\r\nOur motto\n\nHome", source="b"), document(21, "Home", source=None)]
@@ -39,3 +45,30 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
         for site in range(300)
     ]
     assert cleaned(spark, rows, min_sites=100, sketch_bits=6) == bag(without_boilerplate(rows, 100))
+
+
+def test_spared_copies_keep_their_article_and_lose_their_menu(spark):
+    bodies = [ARTICLE] * 4 + [prose(n, 30) for n in range(7)]
+    rows = on_own_sites([f"Home\n{body}" for body in bodies] + ["Home"])
+    expected = [(n, body, 1) for n, body in enumerate([*bodies, ""])]
+    result = cleaned(spark, rows + rows[:1] * 20 + odd_documents(), min_sites=3, spare_copies=True)
+    assert result == bag([*expected, *expected[:1] * 20, *without_boilerplate(odd_documents(), 3)])
+
+
+def test_many_copies_do_not_save_a_line_in_other_documents(spark):
+    others = [prose(n, 30) for n in range(2)]
+    rows = on_own_sites(f"Home\n{body}" for body in others + [ARTICLE] * 30)
+    expected = [(n, body, 1) for n, body in enumerate(others)] + [(*row[:2], 0) for row in rows[2:]]
+    assert cleaned(spark, rows, spare_copies=True) == bag(expected)
+
+
+def test_a_text_with_exactly_half_in_shared_lines_is_no_copy(spark):
+    rows = on_own_sites(f"Home\n{n:03}" for n in range(8))
+    assert cleaned(spark, rows, spare_copies=True) == bag((n, f"{n:03}", 1) for n in range(8))
+
+
+def test_the_pipeline_keeps_one_whole_copy_of_an_article_that_many_sites_carry(spark, sample_dir):
+    docs = frame(spark, on_own_sites([ARTICLE] * 10 + [edited(ARTICLE, n, 1) for n in range(10)]))
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_duplicates):
+        docs = stage(spark, docs, sample_dir)
+    assert bag(docs) == bag(on_own_sites([ARTICLE]))
