@@ -1,6 +1,7 @@
 """The forward recursion against listing every segmentation, and document scores against plain Python."""
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -107,3 +108,18 @@ def test_with_nothing_to_learn_from_the_vocabulary_prefers_english(spark):
     scored = score_documents(frame(spark, rows), read_vocabulary(), F.lit(True)).orderBy("doc_id").collect()
     assert_same_scores(scored, base_scores(rows, lambda _: True))
     assert scored[0].score > scored[1].score + 5
+
+
+def test_the_scores_of_a_unigram_file_are_used_as_they_are(tmp_path):
+    def entry(piece, score, kind):
+        """One piece in the wire format of a model file. Kind 1 is an ordinary piece, and 2 the unknown one."""
+        spelt = piece.encode()
+        fields = struct.pack(f"<BB{len(spelt)}sBfBB", 0x0A, len(spelt), spelt, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    scores = {"\N{LOWER ONE EIGHTH BLOCK}a": -0.75, "ab": -1.5, "b": -4.25}
+    model = tmp_path / "unigram.model"
+    model.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(*scored, 1) for scored in scores.items()))
+    read = dict(zip(*read_vocabulary(str(model))))
+    assert [math.log(read[piece] / read[b" a"]) for piece in (b"ab", b"b")] == pytest.approx([-0.75, -3.5])
+    assert b"<unk>" not in read and sum(read.values()) == pytest.approx(1)
