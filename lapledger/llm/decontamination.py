@@ -72,7 +72,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, unchanged."""
-    return attach(docs, store(_leaks(docs, benchmark, rules).select("row_key").distinct()), "left_anti")
+    return attach(docs, _leaks(docs, benchmark, rules).select("row_key").distinct(), "left_anti")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:

@@ -78,10 +78,11 @@ def drop_near_duplicates(
     firsts = groups.where("n_shingles > 0 AND row_key = first.row_key").select("row_key")
     blanks = docs.where(~text().rlike(WORD)).select(row_key()).distinct()
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    kept = docs.withColumn(key, row_key()).join(firsts.union(blanks).toDF(key), key, "left_semi")
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name.lower() != "text"]
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
-    return kept.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(key, place)
+    # Ranking before the join lets each task drop its own repeats ahead of the one shuffle that both steps share.
+    ranked = docs.withColumn(key, row_key()).withColumn(place, F.row_number().over(among_repeats))
+    return ranked.where(F.col(place) == 1).join(firsts.union(blanks).toDF(key), key).drop(key, place)
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 256) -> DataFrame:

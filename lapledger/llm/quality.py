@@ -82,7 +82,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, unchanged."""
-    rejected = _verdicts(docs, rules).where("NOT kept").select("row_key")
+    rejected = _verdicts(docs, rules).where("NOT kept").select("row_key").distinct()
     return attach(docs, rejected, "left_anti", row_key("lang", "source"))
 
 

@@ -58,9 +58,13 @@ def store_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left", key: Column | None = None) -> DataFrame:
-    """Join ``docs`` to the one row of ``findings`` with their ``row_key``. Its columns replace their namesakes."""
+    """Join ``docs`` to the one row of ``findings`` with their ``row_key``. Its columns replace their namesakes.
+
+    The findings are stored first. Spark then knows their size, so a few findings move no text. It can also share the
+    repeats of one row between tasks, which it cannot do in a join that directly follows an aggregation.
+    """
     name = unused_name(docs, "row_key")
-    findings = findings.withColumnRenamed("row_key", name)
+    findings = store(findings).withColumnRenamed("row_key", name)
     keyed = docs.withColumn(name, row_key() if key is None else key)
     return keyed.drop(*set(findings.columns) - {name}).join(findings, name, how).drop(name)
 
