@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.kernels.arrays import changes, flat_values, list_array, small_batches, whole_groups
 from lapledger.llm.kernels.shingles import N_BANDS, Tile, n_spare, shingle_sets, signatures
-from lapledger.llm.rows import WORD, row_key, salted_lookup, store, text, unused_name
+from lapledger.llm.rows import WORD, row_key, salted_lookup, store, text, thin_copies, unused_name
 from lapledger.operators.graphs import connected_components
 
 _SIGNED = "text_key binary, row_key binary, doc_id bigint, n_shingles bigint, signatures array<bigint>"
@@ -113,9 +113,10 @@ class _Join:
             salted_lookup(members, self._sizes, ["hood"], "n_sets", F.col("set_id"))
             .groupBy("set_id")
             .agg(F.collect_list(F.struct("hood", "n_sets")).alias("hoods"))
-            .join(self._texts.select("set_id", "first.row_key"), "set_id")
+            .join(self._texts.select("set_id", "text_key"), "set_id")
         )
-        texts = docs.select(row_key(), text()).join(wanted, "row_key").drop("row_key").dropDuplicates(["set_id"])
+        texts = thin_copies(docs.select(_text_key(), text()), "text_key", self._texts)
+        texts = texts.join(wanted, "text_key").dropDuplicates(["text_key"]).drop("text_key")
         self._sets = store(texts.mapInArrow(partial(_shingle, n_words=shingle_words), _SHINGLED))
 
     def _distinct_texts(self, docs: DataFrame, shingle_words: int) -> DataFrame:

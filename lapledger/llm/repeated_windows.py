@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lapledger.llm.kernels import radix
 from lapledger.llm.kernels.arrays import changes, flat_bytes, list_array, offsets_of, small_batches, whole_groups
 from lapledger.llm.kernels.radix import Runs
-from lapledger.llm.rows import attach, row_key, salted_lookup, store, text, with_fields
+from lapledger.llm.rows import attach, row_key, salted_lookup, store, text, thin_copies, with_fields
 from lapledger.operators.joins import union_all
 
 # A row without a bucket lists windows that are known to be repeated. One with a bucket is a run still to be sorted.
@@ -62,6 +62,9 @@ def _repeated_windows(texts: DataFrame, depth: int, max_runs: int) -> DataFrame:
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("start", "n_windows", "lead", "slice", "is_sliced")).alias("runs"))
     )
+    # The runs at the start of a text show how often its row is repeated. Two repeats find as much as any more would.
+    repeats = found[0].where("start = 0").groupBy("row_key").agg(F.count("*").alias("n_rows"))
+    texts = thin_copies(texts, "row_key", repeats, n_kept=2)
     runs = texts.join(wanted, "row_key").mapInArrow(partial(_fetch_bytes, depth=depth), _RUNS_TO_SORT)
     width = radix.reach_of(depth)
     while True:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.workspace import materialize, session_settings, short_lived_tables
@@ -106,6 +106,23 @@ def salted_lookup(
     return salted(rows, F.pmod(F.hash(spread), shares)).join(copies.hint("merge"), [*key, salt], how).drop(salt)
 
 
+def thin_copies(rows: DataFrame, key: str, counts: DataFrame, n_kept: int = 1) -> DataFrame:
+    """Keep only ``n_kept`` of the ``rows`` of each hot ``key``. Rows with the same key must be copies of each other.
+
+    ``counts`` has each key's ``n_rows``, and keys are hot as in ``salted_lookup``. Each task drops its own surplus, so
+    the copies never meet. The rows of all other keys pass through without a shuffle.
+    """
+    frequent = counts.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), key)
+    hot = store(frequent.limit(MAX_BROADCAST_KEYS).select(key))
+    if hot.isEmpty():
+        return rows
+    place = unused_name(rows, "place")
+    numbered = rows.join(F.broadcast(hot), key, "left_semi").withColumn(
+        place, F.row_number().over(Window.partitionBy(key).orderBy(key))
+    )
+    return rows.join(F.broadcast(hot), key, "left_anti").unionByName(numbered.where(F.col(place) <= n_kept).drop(place))
+
+
 def _is_small(table: DataFrame) -> bool:
     sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(MAX_BROADCAST_KEYS + 1)
     return len(sizes) <= MAX_BROADCAST_KEYS and sum(size for [size] in sizes) <= MAX_BROADCAST_BYTES
