@@ -1,7 +1,7 @@
 """Joins for tables in which a few keys hold many of the rows.
 
-None of them hints at a broadcast. Spark broadcasts a side only if its size is under the session's threshold, and
-shuffles it otherwise.
+Only ``prefilter`` hints at a broadcast, of keys that it has counted. Otherwise Spark broadcasts a side only if its size
+is under the session's threshold.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_PREFILTER_KEYS = 500_000
+
 
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of ``tables``, with columns aligned by name and absent ones null."""
@@ -21,6 +23,18 @@ def join_large(left: DataFrame, right: DataFrame, key: Sequence[str], how: str =
     return left.join(right.hint("merge"), list(key), how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop at the scan ``rows`` whose ``key`` is not in the stored table ``wanted``, so that they are never shuffled.
+
+    This only saves work for a join that follows. Keys are compared by their hashes, and all rows stay if ``wanted``
+    has more than ``MAX_PREFILTER_KEYS``.
+    """
+    if wanted.count() > MAX_PREFILTER_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(*key).alias("_wanted_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted_hash"), "semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
     """Join ``rows`` to the one row of ``table`` with their ``key`` that fits ``where``, so that a hot key can be split.
 

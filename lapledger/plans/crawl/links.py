@@ -12,7 +12,7 @@ from lapledger.functions.sharing import with_computed
 from lapledger.functions.text import non_empty
 from lapledger.functions.urls import DEFAULT_SITES, Sites, resolve_url
 from lapledger.operators.graphs import hop_distances
-from lapledger.operators.joins import join_large, union_all
+from lapledger.operators.joins import join_large, prefilter, union_all
 from lapledger.operators.picks import earliest
 from lapledger.plans.crawl import tables
 from lapledger.plans.fetches.log import SUCCEEDED, current, current_or_last_failure
@@ -101,13 +101,13 @@ def crawl(
 ) -> Crawl:
     """Visit each linked URL once, for the first race that links to it, if that is among the ``races``.
 
-    No other report is parsed.
+    No other report is parsed. A crawl of some races or seasons drops the other pages before they are shuffled.
     """
     indexes = materialize(index_pages(fetches, seasons, sites))
     visits = earliest(report_links(indexes).select("url", *RACE), ["url"], RACE)
-    if races is not None:
+    if races is not None or set(RESULT_SEASONS) - set(seasons):
         visits = materialize(in_scope(visits, races))
-        fetches = fetches.join(visits, "url", "semi")
+        fetches = prefilter(fetches, visits, ["url"])
     pages = join_large(visits, _stored_pages(fetches).select("url", "is_current", "html"), ["url"], "left")
     reason = "CASE WHEN is_current IS NULL THEN 'not_stored' WHEN NOT is_current THEN 'bad_status' ELSE reason END"
     reports = tables.with_classification(pages).selectExpr(

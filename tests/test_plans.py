@@ -5,7 +5,9 @@ import re
 import pytest
 
 from lapledger.catalog import all_queries
+from lapledger.operators import joins
 from lapledger.plans.analysis import ratings
+from lapledger.plans.crawl.links import crawl
 from lapledger.plans.feeds.merge import Feeds, merged
 from lapledger.sources.tables import read_table
 from lapledger.workspace import session_settings
@@ -102,3 +104,19 @@ def test_standings_never_join_on_a_whole_season(spark, awkward_dir):
     plans = plans_without_broadcasts(spark, lambda: all_queries()["standings_progression"](spark, awkward_dir))
     keys = [re.findall(r"(\w+)#", key) for plan in plans for key in re.findall(r"Join \[(.*?)\]", plan)]
     assert keys and ["series", "season"] not in keys
+
+
+def test_a_crawl_of_one_season_shuffles_only_its_pages_unless_they_are_too_many(spark, mixed_dir, monkeypatch):
+    fetches, found = read_table(spark, mixed_dir, "page_fetches"), []
+
+    def one_season():
+        reports = crawl(fetches, [2022]).reports
+        found.append(reports.orderBy("url").collect())
+        return reports
+
+    filtered = plans_without_broadcasts(spark, one_season)[-2]
+    monkeypatch.setattr(joins, "MAX_PREFILTER_KEYS", 1)
+    unfiltered = plans_without_broadcasts(spark, one_season)[-2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", filtered.split("Exchange hashpartitioning")[-1])
+    assert "Broadcast" not in unfiltered
+    assert found[0] and found[0] == found[1]
