@@ -5,7 +5,8 @@
 2. A bit filter of fixed size lets through only the documents that may hold a seed. A join on the seeds then pairs
    them with items, so the benchmark may have any size, and clean documents are not shuffled.
 3. Smith-Waterman alignment of the item with the passages around its seeds scores each pair, allowing for words that
-   were replaced, added or left out.
+   were replaced, added or left out. A seed may be in any number of items. They are paired and aligned in blocks, in
+   which variants that differ only in words that the passage lacks share one alignment.
 """
 
 import math
@@ -17,31 +18,39 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.kernels.alignment import MATCH, align
+from lapledger.llm.kernels.alignment import MATCH, Alignment, align
 from lapledger.llm.kernels.arrays import flat_values, list_array, offsets_of, ranges, small_batches
 from lapledger.llm.kernels.words import LETTERS_AND_DIGITS, ngrams, split_words
 from lapledger.llm.rows import attach, row_key, salted_lookup, store, text
 
 _WORDED = "key binary, words array<bigint>, ngrams array<struct<seed: bigint, place: bigint>>"
-_ALIGNED = "row_key binary, item_id bigint, n_item_words bigint, score bigint, first_word bigint, end_word bigint"
+_ALIGNED = (
+    "row_key binary, item_id bigint, n_item_words bigint, n_template_words bigint, "
+    "score bigint, first_word bigint, end_word bigint"
+)
 
 _MAX_FILTER_BITS = 1 << 28
 _FILTER_BITS_PER_ENTRY = 512
+_ITEMS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a copy of an item.
 
-    A seed has ``seed_words`` words, a chance of at most ``max_seed_chance`` to start at any one word, and is in at most
-    ``max_seed_items`` items. An item without ``min_seeds`` such n-grams takes its rarest ones.
+    A seed has ``seed_words`` words and a chance of at most ``max_seed_chance`` to start at any one word, however many
+    items have it. An item without ``min_seeds`` such n-grams takes its rarest ones.
 
     An alignment earns 2 for a matching word and loses 1 for any other. It is a copy if it earns ``min_similarity`` of
     what the whole item would, but no less than ``min_words`` matches do unless the item is shorter. What
     ``enough_words`` matches earn is always enough, so that an excerpt of a long item counts.
+
+    Wording that is in more than ``max_seed_items`` items is *shared*. If it makes up ``min_similarity`` of an item, it
+    counts like the item's own, and has its own ``min_seeds``. If it is less, it is a prompt template: an excerpt that
+    is seeded only there must earn what the template and ``min_words`` more matches do.
     """
 
     seed_words: int = 3
@@ -83,36 +92,48 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     scan = partial(_worded, n=rules.seed_words, wanted=_bit_filter(seeds.select("seed")))
     suspects = store(texts.mapInArrow(scan, _WORDED).withColumnRenamed("key", "row_key").dropDuplicates(["row_key"]))
     hits = suspects.select("row_key", F.inline("ngrams"))
+    # A seed has a row for each block of its items, and a hit meets them all.
+    use = F.struct("item_key", F.col("place").alias("item_place"), "n_template_words")
     uses = store(
-        seeds.groupBy("seed")
-        .agg(F.collect_list(F.struct("item_key", F.col("place").alias("item_place"))).alias("uses"))
+        seeds.groupBy("seed", _block_among(F.col("n_items")))
+        .agg(F.collect_list(use).alias("uses"))
         .join(hits.groupBy("seed").agg(F.count("*").alias("n_hits")), "seed")
     )
+    shifts = F.array_sort(F.collect_set(F.col("place") - F.col("item_place")))
     pairs = store(
         salted_lookup(hits, uses, ["seed"], "n_hits", F.col("row_key"))
         .select("row_key", "place", F.inline("uses"))
         .groupBy("row_key", "item_key")
-        .agg(F.array_sort(F.collect_set(F.col("place") - F.col("item_place"))).alias("shifts"))
+        .agg(shifts.alias("shifts"), F.min("n_template_words").alias("n_template_words"))
+        .select("*", _block_among(F.count("*").over(Window.partitionBy("row_key"))))
     )
     paired_items = store(
         items.select("item_key", "item_id", F.col("words").alias("item_words")).join(
             pairs.groupBy("item_key").agg(F.count("*").alias("n_pairs")), "item_key"
         )
     )
+    paired_texts = pairs.select("row_key", "block").distinct().join(suspects.select("row_key", "words"), "row_key")
     aligned = (
         salted_lookup(pairs, paired_items, ["item_key"], "n_pairs", F.col("row_key"))
-        .groupBy("row_key")
-        .agg(F.collect_list(F.struct("item_id", "item_words", "shifts")).alias("pairs"))
-        .join(suspects.select("row_key", "words"), "row_key")
+        .groupBy("row_key", "block")
+        .agg(F.collect_list(F.struct("item_id", "item_words", "n_template_words", "shifts")).alias("pairs"))
+        .join(paired_texts, ["row_key", "block"])
         .mapInArrow(_align_pairs, _ALIGNED)
     )
 
     n_words = F.col("n_item_words")
     share = F.greatest(rules.min_similarity * n_words, F.least(n_words, F.lit(rules.min_words)))
-    copies = aligned.where(F.col("score") >= MATCH * F.least(share, F.lit(rules.enough_words)))
+    beyond_template = F.when(F.col("n_template_words") > 0, F.col("n_template_words") + rules.min_words)
+    excerpt = F.greatest(F.lit(rules.enough_words), beyond_template)
+    copies = aligned.where(F.col("score") >= MATCH * F.least(share, excerpt))
     return copies.withColumn("similarity", F.col("score") / (MATCH * n_words))
 
 
+def _block_among(n_items: Column) -> Column:
+    """The ``block`` of an ``item_key`` that is one of so many."""
+    return F.pmod(F.xxhash64("item_key"), F.ceil(n_items / _ITEMS_PER_BLOCK)).alias("block")
+
+
 def _distinct_items(benchmark: DataFrame, n: int) -> DataFrame:
     """``item_key``, ``item_id``, ``words`` and ``ngrams`` of each distinct item that has an n-gram."""
     named = benchmark.select(F.col("item_id").cast("bigint").alias("key"), text())
@@ -133,7 +154,10 @@ def _word_surprisals(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, surprisals: DataFrame, rules: LeakRules) -> DataFrame:
-    """The ``seed`` hashes of each ``item_key``, with their ``place`` in it."""
+    """The ``seed`` hashes of each ``item_key``, with their ``place`` in it and the ``n_items`` that have them.
+
+    ``n_template_words`` is the length of the item's prompt template for a seed within it, and 0 for any other.
+    """
     words = items.select("item_key", F.posexplode("words").alias("place", "word"))
     ngram = Window.partitionBy("item_key").orderBy("place").rowsBetween(0, rules.seed_words - 1)
     rated = salted_lookup(words, surprisals, ["word"], "n_uses", F.col("item_key")).select(
@@ -141,16 +165,19 @@ def _rare_seeds(items: DataFrame, surprisals: DataFrame, rules: LeakRules) -> Da
     )
     listed = items.select("item_key", F.inline("ngrams"))
     spread = store(listed.groupBy("seed").agg(F.count_distinct("item_key").alias("n_items")))
-    is_template = F.col("n_items") > rules.max_seed_items
-    rarest_first = Window.partitionBy("item_key").orderBy(is_template, F.desc("surprisal"), "place")
-    # An n-gram of a template that many items share seeds only an item that has no other.
-    n_sure = F.when(is_template, 1).otherwise(rules.min_seeds)
+    item, overhang = Window.partitionBy("item_key"), rules.seed_words - 1
+    n_shared_words = F.count_if("is_shared").over(item) + overhang
+    is_template = F.col("is_shared") & (n_shared_words < rules.min_similarity * (F.count("*").over(item) + overhang))
+    rarest_first = Window.partitionBy("item_key", "is_shared").orderBy(F.desc("surprisal"), "place")
+    is_sure = (F.col("rank") <= rules.min_seeds) & (F.col("n_template_words") == 0)
     return store(
         salted_lookup(listed, spread, ["seed"], "n_items", F.col("item_key"))
         .join(rated, ["item_key", "place"])
+        .withColumn("is_shared", F.col("n_items") > rules.max_seed_items)
+        .withColumn("n_template_words", F.when(is_template, n_shared_words).otherwise(0))
         .withColumn("rank", F.row_number().over(rarest_first))
-        .where((F.col("rank") <= n_sure) | ~is_template & (F.col("surprisal") >= -math.log(rules.max_seed_chance)))
-        .select("seed", "item_key", "place")
+        .where(is_sure | (F.col("surprisal") >= -math.log(rules.max_seed_chance)))
+        .select("seed", "item_key", "place", "n_items", "n_template_words")
     )
 
 
@@ -215,6 +242,8 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         all_shifts, shift_offsets = flat_values(pairs.field("shifts"))
         best = np.zeros((len(rows), 3), np.int64)
         for pair, row in enumerate(rows):
+            if pair == 0 or row != rows[pair - 1]:
+                known = {}
             document = words[offsets[row] : offsets[row + 1]]
             item = item_words[item_offsets[pair] : item_offsets[pair + 1]]
             shifts = all_shifts[shift_offsets[pair] : shift_offsets[pair + 1]]
@@ -222,7 +251,7 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slack = 2 * len(item)
             for near in np.split(shifts, np.flatnonzero(np.diff(shifts) > len(item) + 2 * slack) + 1):
                 begin = max(near[0] - slack, 0)
-                score, first, end = align(item, document[begin : near[-1] + len(item) + slack])
+                score, first, end = _align_once(item, document, begin, near[-1] + len(item) + slack, known)
                 if score > best[pair, 0]:
                     best[pair] = score, begin + first, begin + end
         yield pa.record_batch(
@@ -230,6 +259,17 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "row_key": batch["row_key"].take(rows),
                 "item_id": pairs.field("item_id"),
                 "n_item_words": np.diff(item_offsets),
+                "n_template_words": pairs.field("n_template_words"),
                 **dict(zip(("score", "first_word", "end_word"), best.T.copy())),
             }
         )
+
+
+def _align_once(item: np.ndarray, document: np.ndarray, begin: int, end: int, known: dict) -> Alignment:
+    """Align with a passage of the ``document``. Words that it lacks all score alike, so variants may be ``known``."""
+    passage = document[begin:end]
+    present = np.isin(item, passage)
+    key = begin, len(passage), present.tobytes(), item[present].tobytes()
+    if key not in known:
+        known[key] = align(item, passage)
+    return known[key]

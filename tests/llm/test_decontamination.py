@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lapledger.llm.decontamination import LeakRules, decontaminate, find_contamination
 from lapledger.llm.kernels.alignment import align
@@ -67,3 +68,23 @@ def test_a_widely_leaked_item_is_found_and_a_shared_template_is_no_leak(spark):
     rows = numbered([f"{prose(~n, 5)} {items[0][1]}" for n in range(300)] + [f"{template} {prose('own', 30)}"])
     found = find_contamination(frame(spark, rows), benchmark_of(spark, items), LeakRules(max_seed_items=3))
     assert [row.item_id for row in found.orderBy("doc_id").select("leaks.item_id").collect()] == [[0]] * 300 + [[]]
+
+
+def test_wording_that_many_items_share_is_found_unless_it_is_a_small_part_of_them(spark):
+    def question(number):
+        return f"{prose('before', 20)} {number} {prose('after', 19)}"
+
+    passage, template = prose("passage", 60), prose("template", 14)
+    items = [(n, question(n)) for n in range(300)]
+    items += [(n, f"{passage} {prose(n, 20)}") for n in range(300, 370)]
+    items += [(n, f"{template} {prose(n, 30)}") for n in range(400, 470)]
+    blurred = " ".join(word if place % 3 else "other" for place, word in enumerate(prose(400, 30).split()))
+    copies = [question(999), question(7), passage, f"{template} {blurred}", template]
+    rows = numbered([f"{prose(~n, 10)} {copy}" for n, copy in enumerate(copies)] + [prose("clean", 20000)])
+    docs, benchmark = frame(spark, rows), benchmark_of(spark, items)
+
+    found = find_contamination(docs, benchmark).select("doc_id", F.inline("leaks")).select("doc_id", "item_id", "score")
+    expected = [(0, n, 77) for n in range(300)] + [(1, n, 80 if n == 7 else 77) for n in range(300)]
+    expected += [(2, n, 120) for n in range(300, 370)] + [(3, 400, 2 * 34 - 10)]
+    assert bag(found) == bag(expected)
+    assert bag(decontaminate(docs, benchmark)) == bag(rows[4:])
