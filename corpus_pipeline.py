@@ -20,6 +20,9 @@ from lapledger.llm.rows import WORD, store_step, unused_name
 from lapledger.llm.tables import read_corpus_table
 from lapledger.session import build_session
 
+# Line removal spares only copies that the next stage links, so both must mean the same by a near copy.
+NEAR_COPIES = {"shingle_words": 5, "threshold": 0.8}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, such as null and empty texts. Repeated rows fare alike."""
@@ -29,13 +32,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and update ``n_chars`` where a text changed.
 
-    The copies of an article that many sources carry keep its lines, so that the next stage can keep one of them. A
-    document that loses its last word is dropped. Null and blank texts lose nothing, and stay.
+    The copies of an article that many sources carry keep its lines, so that the next stage can keep one of them. All
+    other texts lose them. A document that loses its last word is dropped. Null and blank texts lose nothing, and stay.
     """
     n_removed = unused_name(docs, "n_removed")
     changed = F.col(n_removed) > 0
     return (
-        remove_boilerplate(docs, count_as=n_removed, spare_copies=True)
+        remove_boilerplate(docs, count_as=n_removed, spare_copies=True, **NEAR_COPIES)
         .where(~changed | F.col("text").rlike(WORD))
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .drop(n_removed)
@@ -44,7 +47,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of copies and near copies, and one of any repeated rows."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, **NEAR_COPIES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

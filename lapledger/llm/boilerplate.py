@@ -6,7 +6,8 @@ pages leaves each task as one small row. Only lines whose estimate is too close
 exactly.
 
 The lines of an article that many sites carry are spread just as widely. They differ in that they make up most of the
-documents that hold them, so they can be spared, and a later search for duplicates can keep one whole copy.
+documents that hold them, so they can be spared, and a later search for duplicates can keep one whole copy. A long
+footer on short pages looks the same, so each line is spared in only one group of texts that this search does link.
 """
 
 import math
@@ -15,11 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.sharing import evaluate_once
+from lapledger.llm.jaccard import near_duplicate_groups
 from lapledger.llm.rows import WORD, attach, row_key, salted_lookup, store, text
 
 # An estimate is trusted if it lies this many standard errors from the threshold.
 _STANDARD_ERRORS = 5
 
+_OCCURRENCE = ["row_key", "line_no", "line_hash"]
+
 
 def remove_boilerplate(
     docs: DataFrame,
@@ -28,11 +32,15 @@ def remove_boilerplate(
     sketch_bits: int = 10,
     count_as: str = "n_removed_lines",
     spare_copies: bool = False,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
 ) -> DataFrame:
     """Take out of every ``text`` the lines that occur on ``min_sites`` or more sites, and add their count.
 
-    With ``spare_copies``, a text that has over half of its bytes in such lines is taken for a copy of an article. It
-    keeps each line that has over half of its occurrences in copies, where rows with the same id and text count once.
+    With ``spare_copies``, a text that has over half of its bytes in such lines may be a copy of an article. A line with
+    over half of its occurrences in such texts stays in one of their ``near_duplicate_groups`` by ``shingle_words`` and
+    ``threshold``, so dropping near duplicates leaves it in one text at most. That is the group which has it most often,
+    ties going by a hash, and it may be a single text. Rows with the same id and text count once.
 
     Lines end at ``\\n``, and are compared by a 64-bit hash, without their outer ASCII white space. Blank lines stay.
     A text that loses every line becomes empty, and a null text stays null. A null ``site`` counts as one site, and so
@@ -43,18 +51,22 @@ def remove_boilerplate(
     shared = _shared_lines(lines, min_sites, sketch_bits)
     found = salted_lookup(lines.drop("site"), shared, ["line_hash"], "n_lines", F.col("row_key"))
     if spare_copies:
-        found = _outside_articles(found)
+        found = _outside_articles(docs, found, shingle_words, threshold)
     # The numbers of the lines travel in the column that ends up counting them.
     marked = attach(docs, found.groupBy("row_key").agg(F.collect_set("line_no").alias(count_as)))
     numbers = F.col(count_as)
+    n_removed = F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint")
+    return marked.withColumns({"text": _without_lines(numbers), count_as: n_removed})
+
+
+def _without_lines(numbers: Column) -> Column:
+    """The ``text`` without the lines that have these ``numbers``, or all of it if they are null."""
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
 
-    cleaned = F.when(numbers.isNull(), F.col("text")).otherwise(evaluate_once(F.split("text", "\n"), remaining))
-    n_removed = F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint")
-    return marked.withColumns({"text": cleaned, count_as: n_removed})
+    return F.when(numbers.isNull(), F.col("text")).otherwise(evaluate_once(F.split("text", "\n"), remaining))
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
@@ -90,7 +102,7 @@ def _shared_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFra
     return store(estimated.where(is_certain).unionByName(confirmed).drop("n_sites"))
 
 
-def _outside_articles(found: DataFrame) -> DataFrame:
+def _outside_articles(docs: DataFrame, found: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """The ``found`` occurrences of shared lines, except those that make up the copies of an article."""
     is_copy = 2 * F.sum("n_bytes").over(Window.partitionBy("row_key")) > F.col("text_bytes")
     placed = store(found.distinct().select("row_key", "line_no", "line_hash", is_copy.alias("in_copy")))
@@ -100,4 +112,38 @@ def _outside_articles(found: DataFrame) -> DataFrame:
         .where("2 * n_in_copies > n_lines")
     )
     marked = salted_lookup(placed, of_articles, ["line_hash"], "n_lines", F.col("row_key"), "left")
-    return marked.where("NOT in_copy OR n_in_copies IS NULL")
+    may_stay = F.col("in_copy") & F.isnotnull("n_in_copies")
+    removed, pending = marked.where(~may_stay).select(_OCCURRENCE), store(marked.where(may_stay).select(_OCCURRENCE))
+    while not pending.isEmpty():
+        groups = near_duplicate_groups(_remaining_texts(docs, pending, removed), shingle_words, threshold)
+        judged = _elect_groups(store(pending.join(groups.select("row_key", "component_id"), "row_key")))
+        removed = removed.union(judged.where("NOT stays").select(_OCCURRENCE))
+        # A group may have been held together by the lines that it lost, so its texts are grouped again.
+        loosened = store(
+            judged.groupBy("component_id")
+            .agg(F.count("*").alias("n_lines"), F.expr("any(NOT stays) AND min(row_key) < max(row_key)").alias("loose"))
+            .where("loose")
+        )
+        staying = salted_lookup(judged.where("stays"), loosened, ["component_id"], "n_lines", F.col("row_key"))
+        pending = staying.select(_OCCURRENCE)
+    return removed
+
+
+def _remaining_texts(docs: DataFrame, pending: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each ``row_key`` that has ``pending`` lines, its ``text`` without the ``removed`` ones, and an id of its own."""
+    lost = pending.select("row_key").distinct().join(removed, "row_key", "left")
+    texts = attach(docs.select("doc_id", "text"), lost.groupBy("row_key").agg(F.collect_set("line_no").alias("lost")))
+    remaining = texts.select(row_key(), _without_lines(F.col("lost")).alias("text")).dropDuplicates(["row_key"])
+    return store(remaining.withColumn("doc_id", F.xxhash64("row_key")))
+
+
+def _elect_groups(grouped: DataFrame) -> DataFrame:
+    """Add whether each occurrence ``stays``, which it does in the ``component_id`` that has its line most often."""
+    elected = store(
+        grouped.groupBy("line_hash", "component_id")
+        .agg(F.count("*").alias("n_lines"))
+        .groupBy("line_hash")
+        .agg(F.max(F.struct("n_lines", "component_id")).alias("keeper"), F.sum("n_lines").alias("n_lines"))
+    )
+    judged = salted_lookup(grouped, elected, ["line_hash"], "n_lines", F.col("row_key"))
+    return store(judged.select(*grouped.columns, F.expr("component_id = keeper.component_id").alias("stays")))

@@ -72,3 +72,16 @@ def test_the_pipeline_keeps_one_whole_copy_of_an_article_that_many_sites_carry(s
     for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_duplicates):
         docs = stage(spark, docs, sample_dir)
     assert bag(docs) == bag(on_own_sites([ARTICLE]))
+
+
+def test_a_long_footer_on_different_short_pages_outlasts_deduplication_only_once(spark, sample_dir):
+    footer, notice, terms = prose("footer", 60), prose("notice", 60), prose("terms", 600)
+    bodies = [prose(n, 40) for n in range(30)]
+    texts = [f"{body}\n{footer}" for body in bodies[:20] + bodies[:10]]
+    # These pages are near copies only until they lose the terms to a larger group.
+    texts += [f"{body}\n{notice}\n{terms}" for body in bodies[20:]] + [f"{ARTICLE}\n{terms}"] * 12
+    docs = frame(spark, on_own_sites(texts))
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_duplicates):
+        docs = stage(spark, docs, sample_dir)
+    lines = [line for row in docs.collect() for line in row.text.split("\n")]
+    assert sorted(lines) == sorted([*bodies, footer, notice, terms, *ARTICLE.split("\n")])
