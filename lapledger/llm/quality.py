@@ -21,7 +21,7 @@ from lapledger.llm.rows import attach, row_key, salted_lookup, store, text
 
 
 class Ratio(NamedTuple):
-    """A rule on the ratio of two counts. ``least_spread`` keeps it lenient in a group whose documents hardly vary."""
+    """A rule on the ratio of two counts. ``least_spread`` is the spread of a group whose documents do not vary."""
 
     name: str
     count: str
@@ -52,8 +52,12 @@ class QualityRules:
     """What a document must meet.
 
     It fails outright with fewer than ``min_words``, or with over ``max_repeat_percent`` of its words in 8-word windows
-    that it has twice. The others set the cutoffs, which lie ``tolerance`` interquartile ranges beyond the quartiles. A
-    group with fewer than ``min_group_docs`` of them takes the cutoffs of its language, or else of the whole corpus.
+    that it has twice. The others set the cutoffs, which lie ``tolerance`` spreads beyond the quartiles. A group with
+    fewer than ``min_group_docs`` of them takes the cutoffs of its language, or else of the whole corpus.
+
+    The spread is the interquartile range. Where that is below a ratio's ``least_spread`` it says too little about the
+    tails, and is widened towards it, but only to the range of the group's middle 90%, gross outliers aside, or of the
+    middle 98% if the quartiles are equal. Only a group whose middle 90% do not vary takes ``least_spread`` outright.
     """
 
     min_words: int = 20
@@ -120,11 +124,10 @@ def _cutoffs(grouped: DataFrame, rules: QualityRules) -> DataFrame:
     of_groups = rules.sketch.build(sound, ["group", "ratio"], "value")
     merged = rules.sketch.merge(of_groups.withColumn("pool", F.explode(F.array(*map(_pool, range(3))))), _POOL_RATIO)
 
-    spreads = F.create_map(*(F.lit(part) for ratio in rules.ratios for part in (ratio.name, ratio.least_spread)))
-    margin = rules.tolerance * F.greatest(F.col("upper") - F.col("lower"), spreads[F.col("ratio")])
+    margin = rules.tolerance * F.col("spread")
     cutoffs = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
     pools = store(
-        rules.sketch.quantiles(merged, _POOL_RATIO, lower=0.25, upper=0.75)
+        _spreads(store(merged), rules)
         .withColumn("entry", F.struct("ratio", cutoffs))
         .groupBy("pool")
         .agg(F.map_from_entries(F.collect_list("entry")).alias("cutoffs"), F.max("n_values").alias("n"))
@@ -139,6 +142,24 @@ def _cutoffs(grouped: DataFrame, rules: QualityRules) -> DataFrame:
     return store(groups.select("group", "n_docs", F.coalesce("own", "of_language", of_corpus).alias("cutoffs")))
 
 
+def _spreads(sketches: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per pool and ratio: its ``n_values``, its ``lower`` and ``upper`` quartiles and its ``spread``."""
+    defaults = F.create_map(*(F.lit(part) for ratio in rules.ratios for part in (ratio.name, ratio.least_spread)))
+    between_quartiles = F.col("upper") - F.col("lower")
+    between_tails = F.when(between_quartiles > 0, F.expr("high - low")).otherwise(F.expr("top - bottom"))
+    widest = F.greatest(between_quartiles, defaults[F.col("ratio")])
+    quartiles = rules.sketch.quantiles(sketches, _POOL_RATIO, lower=0.25, upper=0.75)
+    # Gross junk would stretch the tails, and so shelter milder junk.
+    reach = rules.tolerance * widest
+    plausible = sketches.join(quartiles.drop("n_values"), _POOL_RATIO).where(
+        rules.sketch.value().between(F.col("lower") - reach, F.col("upper") + reach)
+    )
+    tails = rules.sketch.quantiles(plausible, _POOL_RATIO, bottom=0.01, low=0.05, high=0.95, top=0.99).drop("n_values")
+    # Where nearly all values are the same, the few others tell nothing of how far a good document may differ.
+    sketched = F.when(F.col("high") > F.col("low"), F.greatest(between_quartiles, between_tails))
+    return quartiles.join(tails, _POOL_RATIO).withColumn("spread", F.least(sketched, widest))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", 1 << 19):
         others = {name: batch[name] for name in batch.schema.names if name != "text"}

@@ -26,6 +26,10 @@ class QuantileSketch:
     def _growth(self) -> float:
         return (1 + self.relative_error) / (1 - self.relative_error)
 
+    def value(self) -> Column:
+        """The value that a ``bucket`` stands for."""
+        return 2 * F.pow(self._growth, "bucket") / (self._growth + 1)
+
     def build(self, rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         """A sketch of the non-null values of each ``key``."""
         bucket = F.ceil(F.log(F.greatest(value, F.lit(self.least_value))) / math.log(self._growth))
@@ -40,7 +44,7 @@ class QuantileSketch:
         sketch = Window.partitionBy(*key)
         ranked = sketches.withColumns(
             {
-                "value": 2 * F.pow(self._growth, "bucket") / (self._growth + 1),
+                "value": self.value(),
                 "share": F.sum("n_values").over(sketch.orderBy("bucket")) / F.sum("n_values").over(sketch),
             }
         )

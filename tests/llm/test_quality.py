@@ -62,6 +62,19 @@ def test_cutoffs_follow_the_group_and_fall_back_to_language_and_corpus(spark):
     assert bag(keep_good_documents(docs)) == bag([*rows[:360], document(1000, tagged("stray"), "xx", "tiny")])
 
 
+def test_margins_follow_how_much_the_group_varies(spark):
+    # The shouted words are made up for the test.
+    def shouting(seed, n_loud):
+        return f"{prose(f'loud {seed}', n_loud).upper()} {prose(seed, 100 - n_loud)}"
+
+    rows = [document(n, shouting(n, 5 + n % 2), source="steady") for n in range(90)]
+    rows += [document(100 + n, shouting(n, 1 + n % 10), source="varied") for n in range(90)]
+    rows += [document(200 + n, shouting(n, 100), source="steady") for n in range(10)]
+    rows += [document(300, shouting(300, 24), source="steady"), document(301, shouting(300, 24), source="varied")]
+    rejected = judge_documents(frame(spark, rows)).where("NOT kept").collect()
+    assert {row.doc_id: row.outliers for row in rejected} == {n: ["capitals"] for n in [*range(200, 210), 300]}
+
+
 def test_merged_sketches_give_the_quantiles_of_all_their_values(spark):
     values = np.random.default_rng(0).lognormal(0, 2, 3000)
     rows = spark.createDataFrame(pa.table({"lang": ["en"] * 3001, "source": np.arange(3001) % 7, "x": [*values, None]}))
