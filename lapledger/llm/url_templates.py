@@ -25,20 +25,22 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
 # Words that spam pages advertise.
 _SPAM_WORDS = r"\b(?:bets|casino|jackpot|payday loans?|pills|porn|viagra)\b"
 
+_IS_UNFINISHED = "depth < size(shape.segments)"
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown and read.
 
-    A branch stays apart if it has ``min_labels`` and differs by ``min_z`` standard errors. Whatever follows the first
-    ``max_depth - 1`` segments of a path is one last segment. A template's share of bad pages is smoothed with
-    ``prior_labels`` made-up ones at its host's share, which is smoothed likewise with the share of all hosts. From
-    ``min_purity`` on, it is blocked.
+    A branch stays apart if it has ``min_labels`` and differs by ``min_z`` standard errors. The tree is as deep as the
+    paths, unless ``max_depth`` is given: then whatever follows the first ``max_depth - 1`` segments is one last
+    segment. A template's share of bad pages is smoothed with ``prior_labels`` made-up ones at its host's share, which
+    is smoothed likewise with the share of all hosts. From ``min_purity`` on, it is blocked.
     """
 
     min_labels: int = 5
     min_z: float = 2.58
-    max_depth: int = 6
+    max_depth: int | None = None
     prior_labels: float = 2.0
     min_purity: float = 0.7
 
@@ -73,17 +75,16 @@ def judge_urls(
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
     path = F.regexp_extract(url, _HOST_AND_PATH, 2)
     general = F.regexp_replace(F.regexp_replace(F.substr(path, F.lit(2)), _UUID_OR_DIGEST, "{id}"), "[0-9]+", "{n}")
-    shape = F.struct(host.alias("host"), F.split(general, "/", settings.max_depth).alias("segments"))
+    shape = F.struct(host.alias("host"), F.split(general, "/", settings.max_depth or -1).alias("segments"))
 
     leaves = store(
         pages.select(shape.alias("shape"), is_bad.alias("is_bad"))
         .groupBy("shape")
         .agg(F.count("*").alias("n_pages"), F.count("is_bad").alias("n_labels"), F.count_if("is_bad").alias("n_bad"))
-        .withColumn("template", F.col("shape.host"))
+        .withColumns({"leaf": F.monotonically_increasing_id(), "template": F.col("shape.host"), "depth": F.lit(0)})
     )
-    [(depth,)] = leaves.select(F.max(F.size("shape.segments"))).collect()
-    for level in range(depth or 0):
-        leaves = _descend(leaves, level, settings)
+    while not leaves.where(_IS_UNFINISHED).isEmpty():
+        leaves = _descend(leaves, settings)
 
     key, n_pages = unused_name(pages, "shape"), unused_name(pages, "n_pages")
     rated = _with_purity(leaves, settings).withColumnsRenamed({"shape": key, "n_pages": n_pages})
@@ -116,28 +117,41 @@ def _totals(rows: DataFrame, *key: str, prefix: str = "") -> DataFrame:
     return store(rows.groupBy(*key).agg(*sums, F.count("*").alias(f"{prefix}n_leaves")))
 
 
-def _descend(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each leaf's ``template`` by its segment at ``level``, or by the wildcard that its branch merges into."""
-    is_deep = F.size("shape.segments") > level
-    deep = leaves.where(is_deep).withColumn("segment", F.col("shape.segments")[level])
-    branches = _totals(deep, "template", "segment")
+def _descend(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each leaf's ``template`` and ``depth`` to its next fork, by its segments or the wildcards they merge into.
+
+    The leaves of a template stay together until a branch stands apart from its siblings. All levels down to there are
+    therefore named at once, and a path costs a pass for each fork on it, however long it is.
+    """
+    segments = F.posexplode(F.slice("shape.segments", F.col("depth") + 1, F.size("shape.segments")))
+    deep = leaves.where(_IS_UNFINISHED).select("*", segments.alias("level", "segment")).drop("shape")
+    node = ["template", "level"]
+    branches = _totals(deep, *node, "segment")
     share = F.try_divide("n_bad", "n_labels")
     # A median is not swayed by the odd branch. Rounding bounds the number of values that it has to hold.
     typical = F.percentile(F.round(share, 3), 0.5, F.col("n_labels")).alias("typical")
-    nodes = store(branches.groupBy("template").agg(typical, F.count("*").alias("n_branches")))
+    nodes = store(branches.groupBy(*node).agg(typical, F.count("*").alias("n_branches")))
 
     middle = (share + F.col("typical")) / 2
     differs = F.pow(share - F.col("typical"), 2) * F.col("n_labels") > settings.min_z**2 * middle * (1 - middle)
-    stays = (F.col("n_branches") == 1) | differs & (F.col("n_labels") >= settings.min_labels)
+    is_apart = (F.col("n_branches") > 1) & differs & (F.col("n_labels") >= settings.min_labels)
+    name = F.when((F.col("n_branches") == 1) | is_apart, F.col("segment")).otherwise("*")
     named = store(
-        salted_lookup(branches, nodes, ["template"], "n_branches", F.col("segment")).select(
-            "template", "segment", "n_leaves", F.when(stays, F.col("segment")).otherwise("*").alias("name")
+        salted_lookup(branches, nodes, node, "n_branches", F.col("segment")).select(
+            *node, "segment", "n_leaves", name.alias("name"), F.when(is_apart, F.col("level")).alias("fork")
         )
     )
-    extended = salted_lookup(deep, named, ["template", "segment"], "n_leaves", F.col("shape")).withColumn(
-        "template", F.concat_ws("/", "template", "name")
+    forks = store(named.groupBy("template").agg(F.min("fork").alias("fork"), F.sum("n_leaves").alias("n_steps")))
+    steps = salted_lookup(deep, named.drop("fork"), [*node, "segment"], "n_leaves", F.col("leaf"))
+    paths = (
+        salted_lookup(steps, forks, ["template"], "n_steps", F.col("leaf"))
+        .where("fork IS NULL OR level <= fork")
+        .groupBy("leaf")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "name")))["name"].alias("names"))
     )
-    return store(leaves.where(~is_deep).unionByName(extended.select(leaves.columns)))
+    depth = F.col("depth") + F.coalesce(F.array_size("names"), F.lit(0))
+    extended = leaves.join(paths, "leaf", "left").withColumn("template", F.concat_ws("/", "template", "names"))
+    return store(extended.withColumn("depth", depth).drop("names"))
 
 
 def _with_purity(leaves: DataFrame, settings: TreeSettings) -> DataFrame:

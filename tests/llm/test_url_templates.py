@@ -63,3 +63,15 @@ def test_junk_is_judged_on_visible_text(spark):
     }
     table = spark.createDataFrame([(html,) for html in pages], "html string")
     assert dict(table.select("html", looks_like_junk(F.col("html"))).collect()) == pages
+
+
+def test_a_bad_branch_is_found_at_any_depth(spark):
+    slugs = [first + second for first in "klmno" for second in "pqrstu"]
+    stems = ["a.example/a/b/c/d/e", "b.example" + "/deep" * 200]
+    rows = [(f"x://{stem}/news/{slug}", False) for stem in stems for slug in slugs]
+    rows += [(f"x://{stem}/spam/{slug}", True) for stem in stems for slug in slugs[:12]]
+    unlabelled = {f"x://{stem}/spam/new": (f"{stem}/spam/*", "block") for stem in stems}
+    unlabelled |= {f"x://{stem}/news/new": (f"{stem}/*/*", "allow") for stem in stems}
+    pages = spark.createDataFrame(rows + [(url, None) for url in unlabelled], "url string, spam boolean")
+    judged = judge_urls(pages, F.col("spam")).where("spam IS NULL").collect()
+    assert {row.url: (row.template, row.verdict) for row in judged} == unlabelled
