@@ -81,9 +81,13 @@ def clean_races(rows: DataFrame, races: Groups) -> DataFrame:
     return with_finish_times(with_typed_cells(rows), races)
 
 
-def clean_results(rows: DataFrame) -> DataFrame:
-    """``clean_races`` for races of any size."""
-    return per_group(rows, RACE, clean_races)
+def _clean_distinct(rows: DataFrame, races: Groups) -> DataFrame:
+    return clean_races(earliest(rows, ["result_id", *RACE], ["result_id"]), races)
+
+
+def clean_results(rows: DataFrame, drop_copies: bool = False) -> DataFrame:
+    """``clean_races`` for races of any size. With ``drop_copies``, each ``result_id`` of a race counts once."""
+    return per_group(rows, RACE, _clean_distinct if drop_copies else clean_races)
 
 
 def races_without_base_time(rows: DataFrame) -> DataFrame:

@@ -50,9 +50,10 @@ def numbered_summaries(feeds: Feeds) -> DataFrame:
     return with_car_numbers(summarize_stops(feeds.stop_messages), feeds.register, feeds.overrides)
 
 
-def merged(feeds: Feeds) -> DataFrame:
+def merged(feeds: Feeds, drop_result_copies: bool = False) -> DataFrame:
     """Every pair of a stop summary and a cleaned result with the same race and car number, as ``MERGED_SCHEMA``."""
-    joined = join_large(numbered_summaries(feeds), results.clean_results(feeds.result_rows), RACE_CAR)
+    cleaned = results.clean_results(feeds.result_rows, drop_result_copies)
+    joined = join_large(numbered_summaries(feeds), cleaned, RACE_CAR)
     return joined.transform(declared_columns, MERGED_SCHEMA)
 
 

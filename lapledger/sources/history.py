@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lapledger.operators.picks import latest
-from lapledger.sources.race_folders import RaceFolders
+from lapledger.sources.race_folders import RaceFolders, RaceSet
 from lapledger.sources.tables import declared_columns
-from lapledger.workspace import materialize, run_together
+from lapledger.workspace import materialize, run_together, tasks_sized_for
 
 
 @dataclass(frozen=True)
@@ -17,23 +17,43 @@ class DerivedTable:
 
     Of input rows with the same ``identity``, one is kept: that with the greatest ``version`` columns. Adding the same
     rows again therefore changes nothing, which makes it safe to repeat an update that was cut short.
+
+    Without an ``identity``, input is only appended, which is far cheaper. ``derive`` must then count copies once.
     """
 
     inputs: RaceFolders
     results: RaceFolders
     derive: Callable[[DataFrame], DataFrame]
-    identity: Sequence[str]
+    identity: Sequence[str] = ()
     version: Sequence[str] = ()
 
     def add(self, new_rows: DataFrame) -> None:
         """Store ``new_rows``, and derive the races that they touch anew. No folder of any other race is read."""
-        new_rows = materialize(new_rows.transform(declared_columns, self.inputs.schema))
-        touched = materialize(new_rows.select(*self.inputs.key).distinct())
+        new_rows = new_rows.transform(declared_columns, self.inputs.schema)
+        if self.identity:
+            self._upsert(materialize(new_rows))
+        else:
+            self._append(new_rows)
+
+    def _touched(self, new_rows: DataFrame) -> RaceSet:
+        return RaceSet.of(new_rows.select(*self.inputs.key).distinct())
+
+    def _append(self, new_rows: DataFrame) -> None:
+        touched = self._touched(new_rows)
+        self.inputs.append(new_rows, touched.scope)
+        stored = self.inputs.read_buckets(touched.scope)
+        with tasks_sized_for(self.inputs.spark, stored.count()):
+            self.results.revise(self.derive(touched.pick(stored)), touched)
+
+    def _upsert(self, new_rows: DataFrame) -> None:
+        touched = self._touched(new_rows)
         self.inputs.recover()
-        seen = self.inputs.read(touched).unionByName(new_rows)
-        rows = materialize(latest(seen, [*self.identity, *self.inputs.key], self.version or self.identity))
-        run_together(
-            self.inputs.spark,
-            lambda: self.inputs.replace(rows, touched),
-            lambda: self.results.replace(self.derive(rows), touched),
-        )
+        stored = self.inputs.read_buckets(touched.scope)
+        with tasks_sized_for(self.inputs.spark, stored.unionByName(new_rows).count()):
+            seen = touched.pick(stored).unionByName(new_rows)
+            rows = materialize(latest(seen, [*self.identity, *self.inputs.key], self.version or self.identity))
+            run_together(
+                self.inputs.spark,
+                lambda: self.inputs.revise(rows, touched),
+                lambda: self.results.revise(self.derive(rows), touched),
+            )

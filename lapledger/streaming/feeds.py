@@ -3,13 +3,23 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lapledger.domain import RACE, RACE_SCHEMA
 from lapledger.operators.joins import union_all
 from lapledger.plans.feeds.merge import MERGED_SCHEMA, Feeds, merged
 from lapledger.sources.history import DerivedTable
-from lapledger.sources.tables import SCHEMAS, declared_columns
+from lapledger.sources.race_folders import RaceSet
+from lapledger.sources.tables import declared_columns
 from lapledger.streaming.job import DerivingJob
 
+# What the merge reads of each feed, besides the race.
+_STOP_COLUMNS = "stop_id bigint, driver_id string, duration string"
+_RESULT_COLUMNS = (
+    "result_id bigint, row_idx int, pos string, car_no string, driver string, constructor string, laps string, "
+    "time_retired string, grid string, points string"
+)
+
 
 def both_feeds(stop_messages: DataFrame, result_rows: DataFrame) -> DataFrame:
     """The two streams as one, so that a single checkpoint records the progress of both. Each row has one of the ids."""
@@ -29,11 +39,13 @@ class MergedFeeds(DerivingJob):
 
     @property
     def table(self) -> DerivedTable:
-        columns = dict.fromkeys(f"{SCHEMAS['pit_stops']}, {SCHEMAS['result_rows']}".split(", "))
-        raw_rows, results = self._folders("feed_rows", ", ".join(columns)), self._folders("merged_feeds", MERGED_SCHEMA)
-        return DerivedTable(raw_rows, results, self._merge, ["stop_id", "result_id"])
+        raw_rows = self._folders("feed_rows", f"{RACE_SCHEMA}, {_STOP_COLUMNS}, {_RESULT_COLUMNS}")
+        return DerivedTable(raw_rows, self._folders("merged_feeds", MERGED_SCHEMA), self._merge)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        stop_messages = rows.where("stop_id IS NOT NULL").transform(declared_columns, SCHEMAS["pit_stops"])
-        result_rows = rows.where("result_id IS NOT NULL").transform(declared_columns, SCHEMAS["result_rows"])
-        return merged(Feeds(stop_messages, result_rows, self.driver_register, self.overrides))
+        # A race gives no rows until both feeds have it, so its first feed need not be cleaned before then.
+        races = rows.groupBy(RACE).agg(F.expr("count(stop_id) > 0 AND count(result_id) > 0 AS in_both"))
+        rows = RaceSet.of(races.where("in_both").select(RACE)).pick(rows)
+        stop_messages = declared_columns(rows.where("stop_id IS NOT NULL"), f"{RACE_SCHEMA}, {_STOP_COLUMNS}")
+        result_rows = declared_columns(rows.where("result_id IS NOT NULL"), f"{RACE_SCHEMA}, {_RESULT_COLUMNS}")
+        return merged(Feeds(stop_messages, result_rows, self.driver_register, self.overrides), drop_result_copies=True)

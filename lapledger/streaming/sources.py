@@ -27,6 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, output_dir: str
     # Written as a pattern, the path may be a file as well as a folder. A stored file counts however old it is.
     pattern = table_path(data_dir, f"{{{table}}}")
     new_files = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d").parquet(pattern)
-    writer = new_files.writeStream.trigger(availableNow=True).option("maxRecordsPerFile", rows_per_file)
+    writer = new_files.writeStream.trigger(availableNow=True)
+    writer = writer.options(maxRecordsPerFile=rows_per_file, compression="zstd")
     writer.start(landing, "parquet", checkpointLocation=f"{output_dir}/_landed/{table}").awaitTermination()
     return watch_folder(spark, landing, table, min(filesystem.size(spark, landing) // min_batches + 1, MAX_BATCH_BYTES))
