@@ -34,7 +34,7 @@ class StopSummaries(DerivingJob):
     def table(self) -> DerivedTable:
         stops = f"stop_id bigint, {RACE_SCHEMA}, driver_id string, duration string, stopped_at timestamp"
         summaries = self._folders("stop_summaries", f"{SUMMARY_SCHEMA}, last_stopped_at timestamp")
-        return DerivedTable(self._folders("driver_stops", stops), summaries, _summaries, ["stop_id"])
+        return DerivedTable(self._folders("driver_stops", stops), summaries, _summaries)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         return [

@@ -14,6 +14,7 @@ from tests.support.tables import at, write_file
 # Each stream with the table that holds its input, and the column that counts the stops.
 STREAMS = [
     ("stream_merge_feeds", "feed_rows", "n_pitstops"),
+    ("stream_stop_summary", "driver_stops", "n_pitstops"),
 ]
 
 
