@@ -6,7 +6,7 @@ from lapledger.plans.analysis import drivers, ratings, sketches, standings, stop
 from lapledger.plans.cleaning.results import with_typed_cells
 from lapledger.plans.feeds.merge import Feeds, starts, starts_without_stop_times
 from lapledger.sources.tables import read_table, save_table
-from lapledger.workspace import new_folder
+from lapledger.workspace import new_folder, tasks_sized_for
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,9 @@ def driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate all drivers by whom they beat, so that beating strong drivers counts for more."""
-    return ratings.rank_by_wins(starts_without_stop_times(Feeds.read(spark, data_dir)))
+    feeds = Feeds.read(spark, data_dir)
+    with tasks_sized_for(spark, feeds.stop_messages.count()):
+        return ratings.rank_by_wins(starts_without_stop_times(feeds))
 
 
 def driver_pit_factors(spark: SparkSession, data_dir: str) -> DataFrame:

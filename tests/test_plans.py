@@ -91,7 +91,8 @@ def test_a_rating_pass_shuffles_the_entries_twice(spark, awkward_dir, rate):
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching_writes(watch):
         rate(entries, iterations=2)
-    assert exchanges == [2, 2]
+    # The one shuffle of a pass carries the sums of each block's drivers.
+    assert exchanges == [1, 1]
 
 
 def test_link_arrays_are_not_carried_from_level_to_level(spark, awkward_dir):
