@@ -8,6 +8,7 @@ from tests.support.tables import at, write_data_dir
 
 BY_RACE = [
     "pit_lane_traffic",
+    "stop_sequence_checks",
 ]
 
 
