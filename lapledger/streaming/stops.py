@@ -15,7 +15,7 @@ from lapledger.functions.times import to_seconds
 from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.intervals import with_session_start
 from lapledger.operators.joins import join_large
-from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, summarize_stops, with_duration_ms
+from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, summarize_stops, with_duration_ms, without_copies
 from lapledger.sources.history import DerivedTable
 from lapledger.streaming.job import DerivingJob
 
@@ -94,7 +94,7 @@ def find_waves(stops: DataFrame, gap_seconds: int, min_stops: int) -> DataFrame:
 
     def sessions(rows: DataFrame, races: Groups) -> DataFrame:
         return (
-            with_session_start(rows, races, "stopped_at", gap_seconds, "first_at")
+            with_session_start(races.reusable(without_copies(rows)), races, "stopped_at", gap_seconds, "first_at")
             .groupBy(*RACE, "first_at")
             .agg(
                 F.max("stopped_at").alias("last_at"),
@@ -118,7 +118,7 @@ class PitWaves(DerivingJob):
         stops = self._folders("timed_stops", f"stop_id bigint, {RACE_SCHEMA}, driver_id string, stopped_at timestamp")
         wave = "first_at timestamp, last_at timestamp, n_stops bigint, n_drivers bigint"
         waves = self._folders("pit_waves", f"{RACE_SCHEMA}, {wave}")
-        return DerivedTable(stops, waves, lambda rows: find_waves(rows, self.gap_seconds, self.min_stops), ["stop_id"])
+        return DerivedTable(stops, waves, lambda rows: find_waves(rows, self.gap_seconds, self.min_stops))
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         return super().start(stream.where("stopped_at IS NOT NULL"))

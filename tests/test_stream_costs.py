@@ -15,6 +15,7 @@ from tests.support.tables import at, write_file
 STREAMS = [
     ("stream_merge_feeds", "feed_rows", "n_pitstops"),
     ("stream_stop_summary", "driver_stops", "n_pitstops"),
+    ("stream_pit_waves", "timed_stops", "n_stops"),
 ]
 
 
