@@ -17,7 +17,7 @@ from lapledger.operators.picks import earliest
 from lapledger.plans.crawl import tables
 from lapledger.plans.fetches.log import SUCCEEDED, current, current_or_last_failure
 from lapledger.sources.race_folders import in_scope
-from lapledger.workspace import materialize
+from lapledger.workspace import limit_arrow_batches, materialize
 
 
 @dataclass(frozen=True)
@@ -135,6 +135,7 @@ def rejects(found: Crawl) -> DataFrame:
 
 def link_depths(fetches: DataFrame, seasons: Sequence[int] = RESULT_SEASONS, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Per current page: the fewest links from an index page of ``seasons`` to it, and how many pages link to it."""
+    limit_arrow_batches(fetches.sparkSession)
     url = F.col("url")
     targets = F.array_except(F.transform(html_links(F.col("html")), lambda href: resolve_url(url, href)), F.array(url))
     is_seed = _is_index_url(seasons, sites)

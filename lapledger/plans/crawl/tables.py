@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.headers import RESULT_FIELDS, labelled_cells, other_indexes, result_indexes
 from lapledger.functions.markup import html_tables
 from lapledger.functions.sharing import with_computed
+from lapledger.workspace import limit_arrow_batches
 
 # The classes that mark data tables, and the header words that tell a season's index from a race's result.
 DATA_TABLE_CLASS = "wikitable"
@@ -46,6 +47,7 @@ def _as_records(table: Column) -> Column:
 
 def with_tables(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the array of its data ``tables``. Pages without any table are not sent to Python."""
+    limit_arrow_batches(pages.sparkSession)
     html = F.col("html")
     tables = html_tables(F.when(html.rlike("(?i)<table"), html))
     data_tables = F.filter(tables, lambda table: _has_class(table, DATA_TABLE_CLASS))

@@ -1,8 +1,12 @@
 """More input must make more tasks and batches, not larger ones."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.catalog import all_queries
+from lapledger.functions.markup import html_tables
+from lapledger.plans.crawl import tables
 from lapledger.workspace import ROWS_PER_TASK_SETTING
 from tests.support.tables import at, write_data_dir
 
@@ -10,6 +14,9 @@ BY_RACE = [
     "pit_lane_traffic",
     "stop_sequence_checks",
 ]
+READING_PAGES = [
+    "html_records",
+]
 
 
 @pytest.mark.parametrize("name", BY_RACE)
@@ -20,3 +27,26 @@ def test_the_number_of_tasks_follows_the_number_of_stops(spark, tmp_path, name):
         stops = [(race, "gt", 2023, race, "ann", 2, 1, "22.000", at(), at()) for race in range(n_races)]
         result = all_queries()[name](session, write_data_dir(tmp_path / str(n_races), pit_stops=stops))
         assert (result.rdd.getNumPartitions(), result.count()) == (n_races // 10, n_races)
+
+
+@pytest.fixture(scope="module")
+def long_pages_dir(tmp_path_factory):
+    """Season indexes of half a megabyte each, made up for the test."""
+    html = f"<table class=wikitable></table>{' ' * 500_000}"
+    urls = (f"https://wiki.example/cup{number}/2022_Championship" for number in range(24))
+    pages = [(number, url, at(), 200, html) for number, url in enumerate(urls)]
+    return write_data_dir(tmp_path_factory.mktemp("long_pages"), page_fetches=pages)
+
+
+@pytest.mark.parametrize("name", READING_PAGES)
+def test_python_gets_a_few_megabytes_of_pages_at_a_time(spark, long_pages_dir, tmp_path, monkeypatch, name):
+    @F.arrow_udf("string")
+    def noting_size(pages: pa.Array) -> pa.Array:
+        (tmp_path / str(pages.nbytes)).touch()
+        return pages
+
+    monkeypatch.setattr(tables, "html_tables", lambda html: html_tables(noting_size(html)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    all_queries()[name](session, long_pages_dir).collect()
+    assert 500_000 < max(int(note.name) for note in tmp_path.iterdir()) < 5_000_000
