@@ -15,6 +15,7 @@ from lapledger.functions.times import to_seconds
 from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.intervals import with_session_start
 from lapledger.operators.joins import join_large
+from lapledger.operators.picks import earliest
 from lapledger.plans.cleaning.stops import SUMMARY_SCHEMA, summarize_stops, with_duration_ms, without_copies
 from lapledger.sources.history import DerivedTable
 from lapledger.streaming.job import DerivingJob
@@ -43,8 +44,9 @@ class StopSummaries(DerivingJob):
         ]
 
 
-def _window_totals(stops: DataFrame) -> DataFrame:
-    return stops.groupBy(*_DAY, "window_start").agg(
+def _window_totals(messages: DataFrame, days: Groups) -> DataFrame:
+    stops = earliest(messages, ["stop_id", "window_start", *days.key], ["stop_id"])
+    return stops.groupBy(*days.key, "window_start").agg(
         F.count("*").alias("n_stops"),
         F.expr("count_if(duration_ms IS NULL) AS n_unreadable"),
         to_seconds(F.min("duration_ms")).alias("min_seconds"),
@@ -72,7 +74,7 @@ class StopWindows(DerivingJob):
         by_day = {"key": _DAY, "period": "year"}
         stops = self._folders("windowed_stops", f"{window}, stop_id bigint, duration_ms bigint", **by_day)
         windows = self._folders("stop_windows", f"{window}, {totals}", **by_day)
-        return DerivedTable(stops, windows, _window_totals, ["stop_id", "window_start"])
+        return DerivedTable(stops, windows, lambda rows: per_group(rows, _DAY, _window_totals))
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         delay = "(unix_micros(received_at) - unix_micros(stopped_at)) * INTERVAL '0.000001' SECOND"

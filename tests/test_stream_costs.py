@@ -16,6 +16,7 @@ STREAMS = [
     ("stream_merge_feeds", "feed_rows", "n_pitstops"),
     ("stream_stop_summary", "driver_stops", "n_pitstops"),
     ("stream_pit_waves", "timed_stops", "n_stops"),
+    ("stream_stop_windows", "windowed_stops", "n_stops"),
 ]
 
 
