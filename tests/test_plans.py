@@ -121,3 +121,9 @@ def test_a_crawl_of_one_season_shuffles_only_its_pages_unless_they_are_too_many(
     assert re.search("BroadcastHashJoin .* LeftSemi", filtered.split("Exchange hashpartitioning")[-1])
     assert "Broadcast" not in unfiltered
     assert found[0] and found[0] == found[1]
+
+
+def test_stops_are_deduplicated_and_totalled_for_the_factors_in_one_shuffle(spark, awkward_dir):
+    messages = read_table(spark, awkward_dir, "pit_stops")
+    totals, *_ = plans_without_broadcasts(spark, lambda: ratings.pit_factors(messages, iterations=0))
+    assert totals.count("Exchange ") == 1
