@@ -13,6 +13,7 @@ from tests.support.tables import at, write_data_dir
 BY_RACE = [
     "pit_lane_traffic",
     "stop_sequence_checks",
+    "first_stops_per_race",
 ]
 READING_PAGES = [
     "html_records",
