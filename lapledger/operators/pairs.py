@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.groups import Groups, with_totals
+from lapledger.operators.groups import Groups, per_group, with_totals
 from lapledger.operators.joins import join_large, lookup
 from lapledger.operators.ordered import by_number, with_sums_below
+from lapledger.operators.picks import earliest
 from lapledger.workspace import materialize
 
 
@@ -65,6 +66,21 @@ def pairs_within(rows: DataFrame, key: Sequence[str], member: str, hand_rows: in
     return met.where(f"a.{member} < b.{member}").select(*key, "a", "b")
 
 
+def distinct_rosters(rows: DataFrame, key: Sequence[str], member: str) -> DataFrame:
+    """The ``key`` and ``member`` of distinct ``rows``, with just one of the small groups that have the same members.
+
+    Who shares a group with whom stays the same. Hot groups are all kept, so their members never meet in one task.
+    """
+
+    def thinned(part: DataFrame, groups: Groups) -> DataFrame:
+        if groups.hot:
+            return part
+        rosters = part.groupBy(*key).agg(F.sort_array(F.collect_list(member)).alias("_roster"))
+        return earliest(rosters, ["_roster"], key).select(*key, F.explode("_roster").alias(member))
+
+    return per_group(rows.select(*key, member), key, thinned)
+
+
 def _numbered_members(rows: DataFrame, key: Sequence[str], member: str) -> DataFrame:
     """Each member's largest group as ``_home`` and ``_home_size``, and a ``_number`` close to those of that group."""
     sized = with_totals(rows, Groups(key), _home_size=F.count("*")).withColumn("_home", F.struct(*key))

@@ -10,7 +10,7 @@ from lapledger.operators.graphs import connected_components
 from lapledger.operators.groups import Groups, per_group
 from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import Ordering, steps_of, sum_before, with_running, with_trailing
-from lapledger.operators.pairs import count_companions, pairs_within
+from lapledger.operators.pairs import count_companions, distinct_rosters, pairs_within
 from lapledger.workspace import materialize
 
 FORM_STARTS = 5
@@ -109,7 +109,8 @@ def head_to_head(starts: DataFrame) -> DataFrame:
 def teammate_groups(starts: DataFrame) -> DataFrame:
     """For each driver: the group that chains of teammates connect them to, its size, and their own teammates."""
     entries = materialize(starts.select(*_RACE_TEAM, "driver_id"))
-    entered = entries.where("constructor IS NOT NULL")
+    # A team that fields the same drivers again makes no new teammates.
+    entered = materialize(distinct_rosters(entries.where("constructor IS NOT NULL"), _RACE_TEAM, "driver_id"))
     # Linking a team's drivers to one of them connects the same people as linking them all to each other.
     hubs = entered.groupBy(_RACE_TEAM).agg(F.min("driver_id").alias("target"))
     components = connected_components(lookup(entered, hubs, _RACE_TEAM).selectExpr("driver_id AS source", "target"))

@@ -6,7 +6,7 @@ from lapledger.plans.analysis import drivers, ratings, sketches, standings, stop
 from lapledger.plans.cleaning.results import with_typed_cells
 from lapledger.plans.feeds.merge import Feeds, starts, starts_without_stop_times
 from lapledger.sources.tables import read_table, save_table
-from lapledger.workspace import new_folder, tasks_sized_for
+from lapledger.workspace import materialize, new_folder, tasks_sized_for
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,9 @@ def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the drivers whom chains of teammates connect, and who can so be compared in equal cars."""
-    return drivers.teammate_groups(starts_without_stop_times(Feeds.read(spark, data_dir)))
+    feeds = Feeds.read(spark, data_dir)
+    with tasks_sized_for(spark, feeds.stop_messages.count()):
+        return materialize(drivers.teammate_groups(starts_without_stop_times(feeds)))
 
 
 def points_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from lapledger.operators.groups import MAX_GROUP_ROWS_SETTING, Groups, split_by_
 from lapledger.operators.intervals import count_overlaps
 from lapledger.operators.joins import as_of_lookup, lookup
 from lapledger.operators.ordered import by_number, min_after, sum_before, with_rank, with_running, with_trailing
-from lapledger.operators.pairs import count_companions, count_concordant, pairs_within
+from lapledger.operators.pairs import count_companions, count_concordant, distinct_rosters, pairs_within
 from lapledger.operators.quantiles import MEDIAN, exact_quantiles
 from lapledger.operators.ranges import count_up
 from lapledger.operators.similarity import nearest_within_two_edits
@@ -114,6 +114,14 @@ def test_companions_count_once_however_many_groups_they_share(spark):
     assert_rows(count_companions(table(spark, entries, "team int, member int"), ["team"], "member"), expected)
 
 
+def test_small_groups_with_the_same_members_are_kept_once(spark):
+    teams = {1: "ab", 2: "ba", 3: "ac", 4: "a", 5: "abc", 6: "abc", 7: "ab"}
+    entries = [(team, member) for team, members in teams.items() for member in members]
+    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: "2"}):
+        kept = distinct_rosters(table(spark, entries, "team int, member string"), ["team"], "member")
+    assert_rows(kept, [entry for entry in entries if entry[0] not in (2, 7)])
+
+
 def test_companions_in_a_huge_group_are_counted_without_pairs(spark):
     entries = spark.range(200_000).selectExpr("0 AS team", "int(id) AS member")
     entries = entries.unionByName(table(spark, [(1, 0), (1, 1), (1, -1)], "team int, member int"))
