@@ -21,6 +21,7 @@ READING_PAGES = [
     "rerun_chosen_races",
     "export_race_files",
     "extract_classifications",
+    "run_rejects",
 ]
 
 
