@@ -1,9 +1,13 @@
 """Line removal against exact counts of sites."""
 
 from collections import defaultdict
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
 from lapledger.llm.boilerplate import remove_boilerplate
+from lapledger.workspace import shared_folder
 from tests.llm.corpus import bag, document, edited, frame, odd_documents, prose
 
 SPACE = " \t\v\f\r"
@@ -85,3 +89,14 @@ def test_a_long_footer_on_different_short_pages_outlasts_deduplication_only_once
         docs = stage(spark, docs, sample_dir)
     lines = [line for row in docs.collect() for line in row.text.split("\n")]
     assert sorted(lines) == sorted([*bodies, footer, notice, terms, *ARTICLE.split("\n")])
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_duplicates])
+def test_a_stage_leaves_no_texts_lines_or_shingles_in_working_storage(spark, stage):
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("lapledger/*"))
+    result = stage(spark, frame(spark, on_own_sites([ARTICLE] * 10 + [edited(ARTICLE, 1, 1)])), "")
+    left = set(folder.glob("lapledger/*")) - before
+    columns = {name for stored in left for name in spark.read.parquet(str(stored)).columns}
+    assert columns and not columns & {"text", "line_hash", "signatures", "shingles"}
+    assert ARTICLE in {row.text for row in result.collect()}
