@@ -61,10 +61,14 @@ def check_stop_sequences(messages: DataFrame) -> DataFrame:
 
 def first_stops(messages: DataFrame, count: int = PAGE_SIZE) -> DataFrame:
     """Each race's first ``count`` stops by time, and as ``n_cut`` how many more it has."""
+    by_time = [F.asc_nulls_last("stopped_at"), "stop_id"]
 
     def first_of_races(rows: DataFrame, races: Groups) -> DataFrame:
-        stops = with_totals(without_copies(rows), races, n_stops=F.count("*"))
-        return top_rows(stops, RACE, [F.asc_nulls_last("stopped_at"), "stop_id"], count, "stop_rank")
+        stops = without_copies(rows)
+        if not races.hot:
+            # Each sort holds all rows of its task, so counting and ranking share one.
+            stops = stops.sortWithinPartitions(*RACE, *by_time)
+        return top_rows(with_totals(stops, races, n_stops=F.count("*")), RACE, by_time, count, "stop_rank")
 
     kept = per_group(messages, RACE, first_of_races)
     return kept.selectExpr("stop_id", *RACE_DRIVER, "stop_rank", f"greatest(n_stops - {count}, 0) AS n_cut")

@@ -8,6 +8,7 @@ from lapledger.catalog import all_queries
 from lapledger.functions.markup import html_tables
 from lapledger.plans.crawl import tables
 from lapledger.workspace import ROWS_PER_TASK_SETTING
+from tests.support.checks import physical_plan
 from tests.support.tables import at, write_data_dir
 
 BY_RACE = [
@@ -35,6 +36,14 @@ def test_the_number_of_tasks_follows_the_number_of_stops(spark, tmp_path, name):
         assert (result.rdd.getNumPartitions(), result.count()) == (n_races // 10, n_races)
 
 
+def test_first_stops_are_counted_and_ranked_in_one_sort(spark, tmp_path):
+    stops = [(stop, "gt", 2023, 1, "ann", stop, 1, "22.000", at(-stop), at()) for stop in (1, 2, 2)]
+    result = all_queries()["first_stops_per_race"](spark, write_data_dir(tmp_path, pit_stops=stops))
+    assert sorted((row.stop_id, row.stop_rank) for row in result.collect()) == [(1, 2), (2, 1)]
+    # The other sort drops the copies.
+    assert physical_plan(result).count(" Sort [") == 2
+
+
 @pytest.fixture(scope="module")
 def long_pages_dir(tmp_path_factory):
     """Season indexes of half a megabyte each, made up for the test."""
